@@ -15,6 +15,7 @@ from tidemark.operators.clock import ARRIVAL_ORDER, RECORD_ORDER
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?"
+_ZONE = r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -38,7 +39,7 @@ def event_time(value: object) -> int | None:
     if isinstance(value, Number):
         with localcontext(prec=100, Emin=MIN_EMIN, Emax=MAX_EMAX):
             micros = Decimal(value) * SECOND
-    elif isinstance(value, str) and re.fullmatch(rf"{_LOCAL_TIME}(Z|[+-]\d\d:[0-5]\d)", value, re.A):
+    elif isinstance(value, str) and re.fullmatch(_LOCAL_TIME + _ZONE, value, re.A):
         try:
             micros = (datetime.fromisoformat(value) - _EPOCH) // timedelta(microseconds=1)
         except ValueError:

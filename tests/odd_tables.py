@@ -21,6 +21,7 @@ ODD_TIMES = [
     '"2026-03-08T02:30:00.123456789Z"',
     '"2026-03-08T05:30:00.5+03:00"',
     '"2026-03-07T23:00:00-03:30"',
+    '"2026-03-08T20:30:00+18:00"',
     '"2026-03-09T01:30:00+23:00"',
     '"2026-03-08T02:30:00+24:00"',
     '"2026-03-08T02:30:00+01:60"',

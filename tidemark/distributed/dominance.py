@@ -18,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.sizing import task_count
 from tidemark.distributed.slices import SLICE, Slices
 from tidemark.session import materialize
@@ -39,9 +41,9 @@ def with_weight_preceding(
     # Few enough slices that their grid is well smaller than the input, which ends the recursion.
     count = max(1, min(task_count(rows.sparkSession, row_count), isqrt(row_count) // 2))
     by_first = Slices.of(rows, [*keys, *first], count, row_count)
-    rows = rows.withColumns({"_first": by_first.number(), PRECEDING: F.lit(0).cast("long")})
+    rows = by_first.assign(rows, "_first").withColumn(PRECEDING, F.lit(0).cast("long"))
     if count > 1:
-        is_cut = by_first.is_cut(keys, F.col("_first"))
+        is_cut = by_first.is_cut(keys, "_first")
         cut_rows = _add_earlier_slices(materialize(rows.where(is_cut)), second, keys, count)
         rows = rows.where(~is_cut).unionByName(cut_rows)
     sliced = by_first.distribute(rows.withColumnRenamed("_first", SLICE))
@@ -55,22 +57,19 @@ def _add_earlier_slices(
     row_count = rows.count()
     count = min(task_count(rows.sparkSession, row_count), max_slices)
     by_second = Slices.of(rows, [*keys, *second], count, row_count)
-    sliced = rows.withColumn(SLICE, by_second.number())
+    sliced = by_second.assign(rows)
     if count > 1:
         # Each ordering runs backwards through the other's ties, so ties never precede in both.
-        grid = sliced.groupBy(
+        in_cells = sliced.drop(PRECEDING).withColumn("_cell", F.struct(*keys, "_first", SLICE))
+        grid = in_cells.groupBy(
             *keys,
-            F.struct(*keys, "_first", SLICE).alias("_cell"),
+            F.col("_cell").alias("_of_cell"),
             (F.col("_first").cast("long") * max_slices - F.col(SLICE)).alias("_across"),
             (F.col(SLICE).cast("long") * max_slices - F.col("_first")).alias("_down"),
-        ).agg(F.sum(WEIGHT).alias(WEIGHT))
+        ).agg(F.sum(WEIGHT).alias(WEIGHT), F.count("*").alias(GROUP_ROWS))
         grid = with_weight_preceding(materialize(grid), first=["_across"], second=["_down"], keys=keys)
-        grid = grid.select(F.col("_cell").alias("_grid_cell"), F.col(PRECEDING).alias("_grid_weight"))
-        sliced = (
-            sliced.join(grid, F.struct(*keys, "_first", SLICE) == F.col("_grid_cell"))
-            .withColumn(PRECEDING, F.col("_grid_weight"))
-            .drop(*grid.columns)
-        )
+        cells = materialize(grid.select(F.col("_of_cell").alias("_cell"), PRECEDING, GROUP_ROWS))
+        sliced = join_back(in_cells, cells, ["_cell"]).drop("_cell")
     by_slice_only = ["_first", *map(F.desc, second)]
     return _add_within_slices(by_second.distribute(sliced), by_slice_only, second, keys).drop(SLICE)
 
@@ -79,6 +78,7 @@ def _add_within_slices(
     rows: DataFrame, first: Sequence[Column | str], second: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """Add the weight that precedes each row inside its own slice."""
+    result = to_arrow_schema(rows.schema)
 
     def add_preceding(table: pa.Table) -> pa.Table:
         # A radix sort from the first ordering into the second, highest bit first. At each bit, a
@@ -92,8 +92,8 @@ def _add_within_slices(
             lacking = np.concatenate(([0], np.cumsum(weights[order] * (1 - has_bit))))
             totals[order] += has_bit * (lacking[:-1] - lacking[run_start])
             order = order[np.argsort(prefix, kind="stable")]
-        table = table.drop_columns(["_rank1", "_rank2"])
-        return table.set_column(table.column_names.index(PRECEDING), PRECEDING, pa.array(totals))
+        table = table.drop_columns(PRECEDING).append_column(PRECEDING, pa.array(totals))
+        return table.select(result.names).cast(result)
 
     # The groups run backwards in the second ranking, so other groups never precede in both.
     in_slice = Window.partitionBy(SLICE)

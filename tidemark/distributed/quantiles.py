@@ -1,13 +1,13 @@
 """Exact quantiles of whole numbers per group, without gathering a group's values in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import GROUP_ROWS
 
-_BAND_BITS = 12
+_BAND_BITS = 14
 
 
 def nearest_rank(count: Column, percent: Column | int) -> Column:
@@ -15,52 +15,42 @@ def nearest_rank(count: Column, percent: Column | int) -> Column:
     return F.call_function("div", count * percent + 99, F.lit(100))
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column | str,
-    percents: Mapping[str, int],
-    weight: Column | str | None = None,
-) -> DataFrame:
-    """Per group, its ``GROUP_ROWS`` and the nearest-rank quantile of ``value`` at each named percent.
+def value_at(percent: int) -> Column:
+    """The aggregate that picks one quantile from a group's rows of ``percent`` and ``value``."""
+    return F.max(F.when(F.col("percent") == percent, F.col("value")))
 
-    Keys and values must not be null; a row counts ``weight`` times. The values are counted into a
-    histogram, and the histogram into bands of 4096 consecutive numbers. A group's band totals say
-    which band holds a rank, and only that band is searched.
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group and ``percent``, the nearest-rank quantile ``value``, and the group's ``GROUP_ROWS``.
+
+    ``rows`` has non-null keys and a non-null ``value``, which occurs ``count`` times. The values are
+    summed into a histogram, which is spread over the tasks in bands of 16,384 consecutive numbers.
+    A group's band totals say which band holds a rank, and the rank is looked up there.
     """
-    keys = list(keys)
+    band = [*keys, "_band"]
     histogram = (
-        rows.withColumn("_value", F.col(value) if isinstance(value, str) else value)
-        .groupBy(*keys, "_value")
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("_count"))
-        .withColumn("_band", F.shiftright("_value", _BAND_BITS))
+        rows.groupBy(*keys, "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("_band", F.shiftright("value", _BAND_BITS))
+        .repartition(*band)
     )
-    group = Window.partitionBy(*keys)
-    bands = (
-        histogram.groupBy(*keys, "_band")
-        .agg(F.sum("_count").alias("_band_count"))
+    group, in_band, rank = Window.partitionBy(*keys), F.col("_in_band"), F.col("_rank")
+    targets = (
+        histogram.groupBy(*band)
+        .agg(F.sum("count").alias("_in_band"))
         .withColumns(
             {
-                "_below": F.sum("_band_count").over(group.orderBy("_band")) - F.col("_band_count"),
-                GROUP_ROWS: F.sum("_band_count").over(group),
+                "_below": F.sum(in_band).over(group.orderBy("_band")) - in_band,
+                GROUP_ROWS: F.sum(in_band).over(group),
             }
         )
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("_rank", nearest_rank(F.col(GROUP_ROWS), F.col("percent")) - F.col("_below"))
+        .where(rank.between(1, in_band))
     )
-    targets = (
-        bands.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_rank", nearest_rank(F.col(GROUP_ROWS), F.col("_percent")) - F.col("_below"))
-        .where(F.col("_rank").between(1, F.col("_band_count")))
-    )
-    so_far = F.sum("_count").over(Window.partitionBy(*keys, "_percent").orderBy("_value"))
-    reached = (
-        histogram.join(targets, [*keys, "_band"])
-        .repartition(*keys)
-        .withColumn("_so_far", so_far)
-        .where(F.col("_so_far") >= F.col("_rank"))
-    )
-    return reached.groupBy(*keys, GROUP_ROWS).agg(
-        *(
-            F.min(F.when(F.col("_percent") == percent, F.col("_value"))).alias(name)
-            for name, percent in percents.items()
-        )
+    return (
+        histogram.withColumn("_so_far", F.sum("count").over(Window.partitionBy(*band).orderBy("value")))
+        .join(targets, band)
+        .where(rank.between(F.col("_so_far") - F.col("count") + 1, F.col("_so_far")))
+        .select(*keys, GROUP_ROWS, "percent", "value")
     )

@@ -2,14 +2,13 @@
 
 A window function sorts each group in one task. Here the ordering is cut into slices of equal size,
 whatever the groups are. Each slice is scanned alone and then corrected by the totals of the others.
-The rows are shuffled once; the totals are at most two rows per slice.
+The rows are shuffled once; the totals are a few rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import reduce
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,22 +23,17 @@ class Frame(Enum):
     BEFORE = auto()
     SO_FAR = auto()
     FROM_HERE = auto()
-    AFTER = auto()
     WHOLE = auto()
 
     def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        # Spark computes a frame that shrinks anew for every row, so those are taken backwards.
-        direction = F.desc if self in (Frame.FROM_HERE, Frame.AFTER) else F.asc
-        last = {Frame.BEFORE: -1, Frame.AFTER: -1, Frame.WHOLE: Window.unboundedFollowing}.get(self, 0)
-        ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, last)
-
-    @property
-    def sides(self) -> tuple["Frame", ...]:
-        """The sides of a row that the frame takes in."""
-        if self is Frame.WHOLE:
-            return Frame.BEFORE, Frame.AFTER
-        return (Frame.BEFORE,) if self in (Frame.BEFORE, Frame.SO_FAR) else (Frame.AFTER,)
+        group = Window.partitionBy(*partition)
+        if self is Frame.FROM_HERE:
+            # Spark computes a frame that shrinks anew for every row, so this one is taken backwards.
+            return group.orderBy(*map(F.desc, order))
+        if self is Frame.SO_FAR:
+            return group.orderBy(*order)
+        last = -1 if self is Frame.BEFORE else Window.unboundedFollowing
+        return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
 @dataclass(frozen=True)
@@ -75,17 +69,24 @@ def with_running(
     *,
     order: Sequence[str],
     keys: Sequence[str] = (),
+    row_id: str | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
     """Add ``totals``, each taken in ascending ``order`` within the row's group of ``keys``.
 
-    ``order`` should tell the rows of a group apart. Null is a key like any other. ``rows`` is read
-    several times, so materialize it if it is costly. ``row_count`` is an upper bound on its size
-    that saves one of the passes.
+    Null is a key like any other. ``order`` should tell the rows of a group apart, unless all frames
+    are ``SO_FAR``. Then rows that tie see each other, and the column ``row_id`` lets any number of
+    them be spread over tasks.
+
+    ``rows`` is read several times, so materialize it if it is costly. ``row_count`` is an upper bound
+    on its size that saves one of the passes.
     """
+    if row_id and any(total.frame is not Frame.SO_FAR for total in totals.values()):
+        raise ValueError("only totals so far can be taken over rows that tie")
     row_count = rows.count() if row_count is None else row_count
-    slices = Slices.of(rows, [*keys, *order], task_count(rows.sparkSession, row_count), row_count)
-    sliced = rows.withColumn(SLICE, slices.number())
+    cut_by = [*keys, *order, *filter(None, [row_id])]
+    slices = Slices.of(rows, cut_by, task_count(rows.sparkSession, row_count), row_count)
+    sliced = slices.assign(rows)
     scanned = slices.distribute(sliced).withColumns(
         {
             f"_here_{name}": total.aggregate(total.value).over(
@@ -96,24 +97,37 @@ def with_running(
     )
     elsewhere = dict.fromkeys(totals, F.lit(None))
     if slices.count > 1:
-        carried = _totals_of_other_slices(sliced.where(slices.is_cut(keys, F.col(SLICE))), totals, keys)
-        scanned = scanned.join(F.broadcast(carried), F.struct(SLICE, *keys) == F.col("_part"), "left")
+        tie = F.when(slices.is_cut([*keys, *order]), F.struct(*order)) if row_id else F.lit(0)
+        part = F.struct(SLICE, *keys, tie.alias("_tie"))
+        cut_rows = sliced.where(slices.is_cut(keys)).withColumn("_part", part)
+        carried = F.broadcast(_totals_elsewhere(cut_rows, totals, keys, has_ties=bool(row_id)))
+        scanned = scanned.join(carried, part == F.col("_part"), "left")
         elsewhere = {name: F.col(f"_elsewhere_{name}") for name in totals}
     merged = (t.merge(F.col(f"_here_{n}"), elsewhere[n]).alias(n) for n, t in totals.items())
     return scanned.select(*(name for name in rows.columns if name not in totals), *merged)
 
 
-def _totals_of_other_slices(
-    cut_rows: DataFrame, totals: Mapping[str, Running], keys: Sequence[str]
+def _totals_elsewhere(
+    cut_rows: DataFrame, totals: Mapping[str, Running], keys: Sequence[str], has_ties: bool
 ) -> DataFrame:
-    """One row per slice and group at its edge: at most twice ``MAX_TASKS`` rows."""
-    parts = cut_rows.groupBy(SLICE, *keys).agg(
-        *(total.aggregate(total.value).alias(f"_part_{name}") for name, total in totals.items())
-    )
+    """What other slices add for each ``_part``: a group, or a tie, at the edge of a slice.
+
+    A slice has two edges, so there are at most four parts for each of at most ``MAX_TASKS`` slices.
+    """
+    group, number = [f"_part.{key}" for key in keys], F.col(f"_part.{SLICE}")
+    others = Window.rangeBetween(Window.unboundedPreceding, -1)
+    earlier = others.partitionBy(*group).orderBy(number)
+    later = others.partitionBy(*group).orderBy(number.desc())
 
     def elsewhere(name: str, total: Running) -> Column:
-        part = total.aggregate(f"_part_{name}")
-        sides = (part.over(side.window(keys, [SLICE])) for side in total.frame.sides)
+        value = total.aggregate(name)
+        sides = [] if total.frame is Frame.FROM_HERE else [value.over(earlier)]
+        if total.frame in (Frame.FROM_HERE, Frame.WHOLE):
+            sides.append(value.over(later))
+        if has_ties:
+            rest_of_tie = value.over(later.partitionBy(*group, "_part._tie"))
+            sides.append(F.when(F.isnotnull("_part._tie"), rest_of_tie))
         return reduce(total.merge, sides).alias(f"_elsewhere_{name}")
 
-    return parts.select(F.struct(SLICE, *keys).alias("_part"), *starmap(elsewhere, totals.items()))
+    parts = cut_rows.groupBy("_part").agg(*(t.aggregate(t.value).alias(n) for n, t in totals.items()))
+    return parts.coalesce(1).select("_part", *(elsewhere(n, t) for n, t in totals.items()))

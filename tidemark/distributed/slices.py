@@ -1,8 +1,8 @@
 """Cut an ordering of rows into consecutive slices of about equal size.
 
 ``repartitionByRange`` does the same, but it draws new boundaries for every use of the DataFrame.
-Here they are drawn once and become a constant, so a row's slice is a pure function of its values:
-all branches of a plan agree on it, and so does a task that is run again after an executor is lost.
+Here they are drawn once and stored, so a row's slice is a pure function of its values: all branches
+of a plan agree on it, and so does a task that is run again after an executor is lost.
 """
 
 from collections.abc import Sequence
@@ -11,68 +11,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.frames import computed_once
+from tidemark.session import materialize
+
 SLICE = "_slice"
 
-_SAMPLES_PER_SLICE = 40
+_SAMPLE_PER_SLICE = 400
+_MAX_SAMPLE = 2_000_000
 
 
 @dataclass(frozen=True)
 class Slices:
-    """``count`` ranges of the sort ``fields``, separated by the sorted array ``boundaries``."""
+    """``count`` ranges of the columns ``order``, separated by the sorted array ``boundaries``."""
 
     count: int
-    fields: dict[str, Column]
+    order: Sequence[str]
     boundaries: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], count: int, row_count: int) -> "Slices":
-        """Find boundaries from a sample of ``rows``, of which there are at most ``row_count``.
+        """Find boundaries from a bounded sample of ``rows``, of which there are at most ``row_count``.
 
         Rows that are equal in all of ``order`` share a slice, so it should tell rows apart.
         """
-        types = dict(rows.dtypes)
-        fields = {n: F.unix_micros(n) if types[n] == "timestamp" else F.col(n) for n in order}
         if count == 1:
-            return cls(1, fields)
-        sample = rows.select(_sort_key(fields).alias("key")).sample(
-            min(1.0, count * _SAMPLES_PER_SLICE / row_count), seed=0
-        )
+            return cls(1, order)
+        share = min(count * _SAMPLE_PER_SLICE, _MAX_SAMPLE) / max(row_count, 1)
+        sample = rows.select(F.struct(*order).alias("key")).sample(min(share, 1.0), seed=0)
         picks = f"transform(sequence(1L, {count - 1}), n -> get(keys, n * size(keys) div {count}))"
-        chosen = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(
-            F.array_compact(F.expr(picks)).alias("boundaries")
-        )
-        [(text,)] = chosen.select(F.to_json("boundaries")).collect()
-        constant = F.from_json(F.lit(text), chosen.schema["boundaries"].dataType)
-        return cls(count, fields, F.sort_array(constant))
-
-    def number(self) -> Column:
-        """A row's slice: the number of boundaries below it, found by binary search."""
-        if self.boundaries is None:
-            return F.lit(0)
-        key = _sort_key(self.fields)
-        steps = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
+        keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        return cls(count, order, materialize(keys.selectExpr(f"{picks} AS boundaries")).scalar())
 
-        def advance(below: Column, step: Column) -> Column:
-            passed = F.get(self.boundaries, below + step - 1) < key
-            return F.when(passed, below + step).otherwise(below)
+    def assign(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
+        """Add each row's slice, which is the number of boundaries below it.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def is_cut(self, keys: Sequence[str], number: Column) -> Column:
-        """Whether a row's group, named by the leading sort fields, may go on in another slice."""
-        if self.boundaries is None or not keys:
+        The binary search takes one projection per step, so that it runs as generated code.
+        """
+        key, below = F.struct(*self.order), F.lit(0)
+        for bit in reversed(range((self.count - 1).bit_length())):
+            is_beyond = F.get(self.boundaries, below + ((1 << bit) - 1)) < key
+            rows = rows.withColumn(name, below + F.when(is_beyond, 1 << bit).otherwise(0))
+            below = F.col(name)
+        return rows.withColumn(name, computed_once(below))
+
+    def is_cut(self, leading: Sequence[str], name: str = SLICE) -> Column:
+        """Whether the rows that share a row's ``leading`` sort columns may go on in another slice."""
+        if self.boundaries is None or not leading:
             return F.lit(self.boundaries is not None)
-        group = _sort_key({name: self.fields[name] for name in keys})
         lower, upper = (
-            _sort_key({name: F.get(self.boundaries, index)[name] for name in keys})
-            for index in (number - 1, number)
+            F.struct(*(boundary[column].alias(column) for column in leading))
+            for boundary in (F.get(self.boundaries, F.col(name) - back) for back in (1, 0))
         )
+        group = F.struct(*leading)
         return (group == lower) | (group == upper)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Give each slice of ``rows``, which have the ``SLICE`` column, a task of its own."""
+        """Give each slice of the assigned ``rows`` a task of its own."""
         return rows.repartitionById(self.count, SLICE)
-
-
-def _sort_key(fields: dict[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -8,15 +8,15 @@ band that holds each answer, and the rank within it. A second pass sends the que
 No task sees more than one stretch, or one band, however wide the window is.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.distributed.sizing import task_count
-from tidemark.distributed.slices import Slices
+from tidemark.distributed.slices import SLICE, Slices
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import MICROS_PER_SECOND
 from tidemark.session import materialize
@@ -36,8 +36,8 @@ def ranked_values(values: DataFrame, questions: DataFrame, span_s: int) -> DataF
     lifetime = span_s * MICROS_PER_SECOND + 1
 
     tasks = task_count(spark, 2 * value_count + question_count)
-    bands = Slices.of(values, ["value", "_at"], tasks, max(value_count, 1))
-    changes = values.withColumn("_band", bands.number()).select(
+    bands = Slices.of(values, ["value", "_at"], tasks, value_count)
+    changes = bands.assign(values, "_band").select(
         "_band",
         "value",
         fan_out(
@@ -48,43 +48,57 @@ def ranked_values(values: DataFrame, questions: DataFrame, span_s: int) -> DataF
     located = materialize(_find_bands(changes, asked, tasks, 2 * value_count + question_count))
 
     # Quantiles move slowly, so most questions go to a few bands. Those get more than one task.
-    per_task = question_count // tasks + 1
-    demand = located.groupBy("_band").agg(F.ceil(F.count("*") / per_task).alias("_copies"))
-    demand = F.broadcast(demand)  # one row per band, so at most MAX_TASKS
+    shares = F.ceil(F.count("*") / (question_count // tasks + 1)).cast("int")
+    last_task = F.sum("_tasks").over(Window.orderBy("_band")).cast("int")
+    # One row per band, so at most MAX_TASKS.
+    demand = located.groupBy("_band").agg(shares.alias("_tasks")).withColumn("_last", last_task)
+    demand = F.broadcast(materialize(demand))
     copied = changes.join(demand, "_band").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        SLICE, F.explode(F.sequence(F.col("_last") - F.col("_tasks") + 1, "_last"))
+    )
+    dealt = located.join(demand, "_band").withColumn(
+        SLICE, F.col("_last") - F.pmod(F.hash("_at"), "_tasks")
     )
-    dealt = located.join(demand, "_band").withColumn("_copy", F.pmod(F.xxhash64("_at"), "_copies"))
-    return _answer(copied, dealt, ["_band", "_copy"], "value").select(*questions.columns, "value")
+    answers = _answer(copied, dealt.drop("_band", "_tasks", "_last"), "value", 2 * tasks)
+    return answers.select(*questions.columns, "value")
 
 
 def _find_bands(changes: DataFrame, asked: DataFrame, tasks: int, row_count: int) -> DataFrame:
     """Give each question the ``_band`` of its answer, and its ``_rank`` inside that band."""
     moments = changes.select("_at").unionByName(asked.select("_at"))
-    stretch = Slices.of(moments, ["_at"], tasks, row_count).number().alias("_stretch")
+    stretches = Slices.of(moments, ["_at"], tasks, row_count)
+    changes = stretches.assign(changes)
 
     # A stretch opens with what each band holds at its start, as changes before all others.
-    band_history = Window.partitionBy("_band").orderBy("_stretch")
-    held_through = F.lead("_stretch", default=tasks - 1).over(band_history)
+    band_history = Window.partitionBy("_band").orderBy(SLICE)
+    held_through = F.lead(SLICE, default=tasks - 1).over(band_history)
     openings = (
-        changes.groupBy("_band", stretch)
+        changes.groupBy("_band", SLICE)
         .agg(F.sum("count").alias("count"))
         .withColumns({"count": F.sum("count").over(band_history), "_last": held_through})
-        .where((F.col("count") > 0) & (F.col("_last") > F.col("_stretch")))
-        .withColumn("_stretch", F.explode(F.sequence(F.col("_stretch") + 1, "_last")))
-        .select("_stretch", "_band", F.lit(np.iinfo(np.int64).min).alias("_at"), "count")
+        .where((F.col("count") > 0) & (F.col("_last") > F.col(SLICE)))
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_last")))
+        .select(SLICE, "_band", F.lit(np.iinfo(np.int64).min).alias("_at"), "count")
+    )
+    # An instant with more changes than fit a stretch is a boundary, and is summed up per band.
+    at_boundary = stretches.is_cut(["_at"])
+    timeline = (
+        changes.where(at_boundary)
+        .groupBy(SLICE, "_band", "_at")
+        .agg(F.sum("count").alias("count"))
+        .unionByName(changes.where(~at_boundary).drop("value"))
+        .unionByName(openings)
     )
-    # Summing up keeps an instant that holds a large share of the values down to a row per band.
-    net_changes = changes.groupBy("_band", "_at").agg(F.sum("count").alias("count"))
-    timeline = net_changes.select(stretch, "*").unionByName(openings)
-    return _answer(timeline, asked.select(stretch, "*"), ["_stretch"], "_band").drop("_stretch")
+    return _answer(timeline, stretches.assign(asked), "_band", tasks).drop(SLICE)
 
 
-def _answer(changes: DataFrame, asked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Within each group, add the ``value`` that has each question's ``_rank`` at its time ``_at``.
+def _answer(changes: DataFrame, asked: DataFrame, value: str, tasks: int) -> DataFrame:
+    """Within each ``SLICE``, add the ``value`` that has each question's ``_rank`` at its time ``_at``.
 
     ``_rank`` becomes the rank among the copies of that value.
     """
+    schema = StructType([*asked.schema, changes.schema[value]])
+    result = to_arrow_schema(schema)
 
     def select(changes: pa.Table, asked: pa.Table) -> pa.Table:
         # A wavelet matrix of the changes in time order, built level by level while all
@@ -109,8 +123,8 @@ def _answer(changes: DataFrame, asked: DataFrame, keys: Sequence[str], value: st
             low_first = np.argsort(~is_low, kind="stable")
             codes, counts = codes[low_first], counts[low_first]
         asked = asked.set_column(asked.column_names.index("_rank"), "_rank", pa.array(ranks))
-        return asked.append_column(value, pa.array(distinct[index], changes[value].type))
+        return asked.append_column(value, pa.array(distinct[index])).cast(result)
 
-    changes = changes.select(*dict.fromkeys([*keys, value]), "_at", "count")
-    schema = asked.withColumn(value, F.lit(None).cast(changes.schema[value].dataType)).schema
-    return changes.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(select, schema)
+    sides = changes.select(SLICE, value, "_at", "count"), asked
+    changes, asked = (side.repartitionById(tasks, SLICE).groupBy(SLICE) for side in sides)
+    return changes.cogroup(asked).applyInArrow(select, schema)

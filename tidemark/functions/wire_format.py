@@ -30,17 +30,18 @@ def first_null_field() -> Column:
     return F.coalesce(*(F.when(F.isnull(name), name) for name in EVENT_FIELDS))
 
 
-def plain_pieces(value: Column) -> Column:
-    """A record cut at its quotes, if it is laid out as ``event_json`` writes it, without escapes.
+def is_plain(value: Column) -> Column:
+    """Whether a record is laid out exactly as ``event_json`` writes it, and has no escapes.
 
-    Nearly all records are, and cutting them is several times cheaper than parsing them.
+    Nearly all records are, and cutting out their fields is several times cheaper than parsing them.
     """
-    return F.when(value.rlike(rf"\A\{{{_PLAIN_MEMBERS}\}}"), F.split(value, '"'))
+    return F.coalesce(value.rlike(rf"\A\{{{_PLAIN_MEMBERS}\}}\z"), F.lit(False))
 
 
-def plain_token(pieces: Column, name: str) -> Column:
-    """The value token of one event field among ``plain_pieces``, where a member takes four."""
-    return json_members.string_token(pieces[4 * EVENT_FIELDS.index(name) + 3])
+def plain_field(value: Column, name: str) -> Column:
+    """The text of one event field in a plain record, where each member has four quotes."""
+    members_after = len(EVENT_FIELDS) - 1 - EVENT_FIELDS.index(name)
+    return F.substring_index(F.substring_index(value, '"', -4 * members_after - 2), '"', 1)
 
 
 def lacks_zone(token: Column) -> Column:
@@ -50,7 +51,10 @@ def lacks_zone(token: Column) -> Column:
 
 
 def parse_event_time(token: Column) -> Column:
-    """Zoned ISO-8601 text or a number of epoch seconds, floored to microseconds; else null."""
+    """Zoned ISO-8601 text or a number of epoch seconds, floored to microseconds; else null.
+
+    As in ``java.time``, a zone offset can be at most 18 hours.
+    """
     text = json_members.scalar_text(token)
     return F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text.try_cast("timestamp")).when(
         json_members.json_type(token) == "number", _from_epoch_seconds(text)
@@ -63,5 +67,5 @@ def _from_epoch_seconds(number: Column) -> Column:
     exact = F.floor(shortened.try_cast("decimal(38,25)"), 6) * MICROS_PER_SECOND
     # Extreme exponents are settled as doubles; a decimal would spell out all their zeros.
     rough = number.try_cast("double")
-    micros = F.when(F.abs(rough) < 1e-7, F.floor(rough))
+    micros = F.when(F.abs(rough) < 1e-7, -number.rlike(r"\A-[0.]*+[1-9]").cast("long"))
     return F.timestamp_micros(micros.when(F.abs(rough) <= CALENDAR_END_S, exact.cast("long")))

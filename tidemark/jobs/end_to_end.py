@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.running import Frame, running_max, with_running
 from tidemark.functions.summary_lines import summary_line
 from tidemark.functions.wire_format import EVENT_SCHEMA
 from tidemark.jobs.publishing import publish_outbox, publish_synthetic
-from tidemark.operators.clock import with_clock
 from tidemark.operators.lateness import outcome_counts
 from tidemark.operators.panes import firings_by, list_panes
 from tidemark.operators.producer import SEND_MODES
@@ -41,18 +41,20 @@ def produce_and_count(
     received = materialize(
         topic.read().select("run_id", "seq", "send_mode", "send_pos", event["event_time"].alias("event_time"))
     )
-    outcomes = (
-        with_clock(received, ["send_pos"], keys=["run_id"])
+    clocks = {
+        "clock": running_max("event_time", Frame.BEFORE),
+        "final_clock": running_max("event_time", Frame.WHOLE),
+    }
+    outcomes = materialize(
+        with_running(received, clocks, keys=["run_id"], order=["send_pos"])
         .select("*", settings.start)
         .withColumn("outcome", settings.outcome_at(F.col("clock")))
-        .drop("clock", "clock_after")
     )
-    final_clocks = received.groupBy("run_id").agg(F.max("event_time").alias("clock"))
+    firings = firings_by(F.col("final_clock"), settings)
     windows = materialize(
-        outcomes.groupBy("run_id", "send_mode", "window_start")
+        outcomes.groupBy("run_id", "send_mode", "final_clock", "window_start")
         .agg(*outcome_counts())
-        .join(final_clocks, "run_id")
-        .withColumns({"earlier_firings": F.lit(0), "firings": firings_by(F.col("clock"), settings)})
+        .withColumns({"earlier_firings": F.lit(0), "firings": firings})
     )
     lines = SnapshotTable(folder / "lines", "run_id long, window_start timestamp, pane_no long, line string")
     lines.replace(list_panes(windows, settings, ["run_id"]).withColumn("line", summary_line()))
@@ -60,7 +62,7 @@ def produce_and_count(
     fired = dict(windows.groupBy("send_mode").agg(F.max("firings") > 0).collect())
     fired_by_mode = {mode: fired.get(mode, False) for mode in SEND_MODES}
     WINDOW_LOG.info("whether a window fired, by send mode: %s", fired_by_mode)
-    return Rehearsal(outcomes, lines.read(), fired_by_mode)
+    return Rehearsal(outcomes.drop(*clocks), lines.read(), fired_by_mode)
 
 
 def publish_while_counting(

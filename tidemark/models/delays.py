@@ -33,8 +33,9 @@ def attribute_delays(arrivals: DataFrame, max_sweeps: int = 10) -> DataFrame:
 
     def median_residuals(source: str, other: str, other_effects: DataFrame) -> DataFrame:
         explained = join_back(delays, other_effects, [other], sizes[other])
-        residual = F.col("delay") - F.col("effect_ms")
-        return materialize(exact_quantiles(explained, [source], residual, {"effect_ms": 50}, "count"))
+        residuals = explained.withColumn("value", F.col("delay") - F.col("effect_ms"))
+        medians = exact_quantiles(residuals, [source], [50])
+        return materialize(medians.select(source, GROUP_ROWS, F.col("value").alias("effect_ms")))
 
     partitions = delays.groupBy("partition_id").agg(F.sum("count").alias(GROUP_ROWS))
     partitions = materialize(partitions.withColumn("effect_ms", F.lit(0).cast("long")))

@@ -11,7 +11,7 @@ from tidemark.distributed.running import (
     running_sum,
     with_running,
 )
-from tidemark.models.fitting import feature_vector, in_fixed_layout, is_held_out
+from tidemark.models.fitting import feature_vector, is_held_out
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
@@ -69,9 +69,9 @@ def drop_risks(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS)
     """
     examples = materialize(drop_examples(arrivals, settings))
     training = examples.where(~F.col("held_out")).withColumn("label", F.col("dropped").cast("double"))
-    if size := training.count():
+    if not training.isEmpty():
         tree = DecisionTreeRegressor(maxDepth=7, minInstancesPerNode=30, predictionCol="risk", seed=0)
-        predicted = tree.fit(in_fixed_layout(training, "arrival_id", size)).transform(examples)
+        predicted = tree.fit(training).transform(examples)
     else:
         predicted = examples.withColumn("risk", F.lit(0.0))
     return predicted.drop("features")

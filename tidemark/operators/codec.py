@@ -46,7 +46,7 @@ def decode(records: DataFrame, *, repair: bool = False) -> DataFrame:
 @cache
 def _decoding_steps(repair: bool) -> list[dict[str, Column]]:
     """The columns that ``decode`` adds, step by step. They are built once, as there are many."""
-    value, pieces, members = F.col("record_value"), F.col("pieces"), F.col("members")
+    value, is_plain, members = F.col("record_value"), F.col("is_plain"), F.col("members")
     names = {name: json_members.string_token(F.lit(name)) for name in EVENT_FIELDS}
     tokens = {name: F.col(f"{name}_token") for name in EVENT_FIELDS}
     unknown_names = F.array_except(F.map_keys(members), F.array(*names.values()))
@@ -60,27 +60,26 @@ def _decoding_steps(repair: bool) -> list[dict[str, Column]]:
         has_unknown = F.lit(False)
 
     is_blank = value.isNull() | value.rlike(rf"\A{json_members.WHITE_SPACE}\z")
+    time_verdict = F.when(in_calendar("parsed_time"), None).otherwise("bad_time")
     verdict = (
-        F.when(pieces.isNull() & members.isNull(), F.when(is_blank, "empty").otherwise("malformed"))
+        F.when(is_plain, time_verdict)
+        .when(members.isNull(), F.when(is_blank, "empty").otherwise("malformed"))
         .when(has_unknown, "unknown_field")
         .when(F.greatest(*(token.isNull() for token in tokens.values())), "missing_field")
         .when(F.greatest(*(json_members.is_nested(tokens[n]) for n in TEXT_FIELDS)), "bad_type")
-        .when(F.isnull("parsed_time") | ~in_calendar("parsed_time"), "bad_time")
+        .otherwise(time_verdict)
     )
-    fields = {name: json_members.scalar_text(tokens[name]) for name in TEXT_FIELDS}
+    plain = {name: F.when(is_plain, wire_format.plain_field(value, name)) for name in EVENT_FIELDS}
+    found = {name: json_members.member(members, names[name]) for name in EVENT_FIELDS}
+    found["event_time"] = F.coalesce(json_members.string_token(plain["event_time"]), found["event_time"])
+    fields = {n: F.coalesce(plain[n], json_members.scalar_text(tokens[n])) for n in TEXT_FIELDS}
     fields |= {"event_time": F.col("parsed_time"), **repairs}
     return [
-        {"pieces": wire_format.plain_pieces(value)},
-        {"members": F.when(pieces.isNull(), json_members.members(value))},
-        {
-            f"{name}_token": F.coalesce(
-                wire_format.plain_token(pieces, name), json_members.member(members, name_token)
-            )
-            for name, name_token in names.items()
-        },
+        {"is_plain": wire_format.is_plain(value)},
+        {"members": F.when(~is_plain, json_members.members(value))},
+        {f"{name}_token": token for name, token in found.items()},
         {"parsed_time": wire_format.parse_event_time(time_token)},
-        {"verdict": verdict},
-        {"reason": computed_once(F.col("verdict"))},
+        {"reason": computed_once(verdict)},
         {name: F.when(F.isnull("reason"), field) for name, field in fields.items()},
     ]
 

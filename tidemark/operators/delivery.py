@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.dominance import PRECEDING, WEIGHT, with_weight_preceding
 from tidemark.distributed.joins import GROUP_ROWS, join_back
-from tidemark.distributed.quantiles import exact_quantiles
+from tidemark.distributed.quantiles import exact_quantiles, value_at
 from tidemark.functions.instants import delay_ms
 from tidemark.operators.clock import ARRIVAL_ORDER, timed, with_clock
 from tidemark.operators.producer import known_mode
@@ -28,12 +28,16 @@ def lateness_by_mode(
         with_clock(arrivals)
         .select("*", settings.start)
         .join(runs.select("run_id", known_mode().alias("send_mode")), "run_id", "left")
-        .groupBy(send_mode, settings.outcome_at(F.col("clock")).alias("outcome"), lag_ms.alias("lag"))
+        .groupBy(send_mode, settings.outcome_at(F.col("clock")).alias("outcome"), lag_ms.alias("value"))
         .count()
     )
     percents = {"p50_lag_ms": 50, "p90_lag_ms": 90, "p99_lag_ms": 99, "max_lag_ms": 100}
-    profile = exact_quantiles(materialize(lags), ["send_mode", "outcome"], "lag", percents, "count")
-    return profile.withColumnRenamed(GROUP_ROWS, "event_count")
+    keys = ["send_mode", "outcome"]
+    return (
+        exact_quantiles(materialize(lags), keys, list(percents.values()))
+        .groupBy(*keys, F.col(GROUP_ROWS).alias("event_count"))
+        .agg(*(value_at(percent).alias(name) for name, percent in percents.items()))
+    )
 
 
 def disorder_by_run(arrivals: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Checks of a raw topic dump: is it readable, is it whole, and has its schema drifted?"""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.running import Frame, running_max, running_min, with_running
 from tidemark.functions import json_members
 from tidemark.functions.frames import computed_once
-from tidemark.functions.wire_format import EVENT_FIELDS
+from tidemark.functions.wire_format import EVENT_FIELDS, is_plain
 from tidemark.operators.codec import RECORD_ID, decode
 from tidemark.session import materialize
 
@@ -101,16 +103,23 @@ def member_profile(records: DataFrame) -> DataFrame:
             json_members.json_type(json_members.member(members, name)).alias("json_type"),
         ),
     )
+    # All plain records have the same members and types, so they are summed up and parsed as one.
+    value = F.col("record_value")
+    text = F.when(is_plain(value), json.dumps(dict.fromkeys(EVENT_FIELDS, ""))).otherwise(value)
+    totals = (
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     return (
-        records.select(*RECORD_ID, "appended_at", "record_value")
+        records.select(*RECORD_ID, F.col("appended_at").alias("first_seen"), text.alias("text"))
         .distinct()
-        .withColumn("members", computed_once(json_members.members(F.col("record_value"))))
-        .select("appended_at", F.inline(typed_names))
+        .withColumns({"records": F.lit(1), "last_seen": F.col("first_seen")})
+        .groupBy("text")
+        .agg(*totals)
+        .withColumn("members", computed_once(json_members.members(F.col("text"))))
+        .select("*", F.inline(typed_names))
         .groupBy("member_name", "json_type")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
-        )
+        .agg(*totals)
         .withColumn("expected", F.col("member_name").isin(*EVENT_FIELDS))
     )

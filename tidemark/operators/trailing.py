@@ -42,26 +42,25 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add the ``sums`` of whole numbers over each row's trailing window of ``event_time``.
 
-    Rows of one group and time see each other, and are told apart by the column ``row_id``. Without
-    it there must be only one such row, which saves a third of the work. ``rows`` is read several
-    times, so materialize it if it is costly; ``row_count`` is an upper bound on its size.
+    Rows of one group and time see each other; if there can be many, name their ``row_id``. ``rows`` is
+    read several times, so materialize it if it is costly; ``row_count`` is an upper bound on its size.
     """
-    time, ids = F.col("event_time"), [row_id] if row_id else []
-    carried = {name: F.col(name) for name in rows.columns if name not in (*keys, *ids)}
+    shared = [*keys, *filter(None, [row_id])]
+    entry = {name: F.col(name) for name in rows.columns if name not in shared}
     exits = {name: -value for name, value in sums.items()}
-    moments = [{"event_time": exit_time(time, span_s), "_reads": False, **exits}]
-    if row_id:
-        moments += [{"event_time": time, "_reads": False, **sums}, {**carried, "_reads": True}]
-    else:
-        moments += [{**carried, "_reads": True, **sums}]
+    changes = fan_out(
+        {**entry, "_enters": True, **sums},
+        {"event_time": exit_time("event_time", span_s), "_enters": False, **exits},
+    )
     totals = with_running(
-        rows.select(*keys, *ids, fan_out(*moments)),
+        rows.select(*shared, changes),
         {name: running_sum(name) for name in sums},
         keys=keys,
-        order=["event_time", "_reads", *ids],
-        row_count=len(moments) * (rows.count() if row_count is None else row_count),
+        order=["event_time"],
+        row_id=row_id,
+        row_count=2 * (rows.count() if row_count is None else row_count),
     )
-    return totals.where("_reads").select(*rows.columns, *sums)
+    return totals.where("_enters").select(*rows.columns, *sums)
 
 
 def trailing_counts(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> DataFrame:

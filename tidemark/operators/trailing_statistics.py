@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.quantiles import nearest_rank
+from tidemark.distributed.quantiles import nearest_rank, value_at
 from tidemark.distributed.running import Frame, running_max, running_min, running_sum, with_running
 from tidemark.distributed.sliding_quantiles import ranked_values
 from tidemark.functions.frames import fan_out
@@ -101,8 +101,5 @@ def trailing_delay_quantiles(
         (minutes - 1) * MINUTE_S,
     )
     return answers.groupBy(F.col("time").alias("mark_time"), "event_count").agg(
-        *(
-            F.max(F.when(F.col("percent") == percent, F.col("value"))).alias(f"p{percent}_delay_ms")
-            for percent in percents
-        )
+        *(value_at(percent).alias(f"p{percent}_delay_ms") for percent in percents)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.expand import with_numbered_copies
+from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.functions.frames import computed_once, fan_out
 from tidemark.functions.instants import floor_div, floor_time, period_number
 from tidemark.operators.clock import timed
@@ -38,8 +39,8 @@ def type_breakdown(events: DataFrame, settings: WindowSettings = DEFAULT_SETTING
         .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
     )
     share = F.col("event_count") / F.col("window_total")
-    with_totals = by_type.join(_window_totals(events, settings), "window_start")
-    return with_totals.withColumn("window_share", share).drop("window_total")
+    totals = materialize(_window_totals(events, settings)).withColumn(GROUP_ROWS, F.col("window_total"))
+    return join_back(by_type, totals, ["window_start"]).select(*by_type.columns, share.alias("window_share"))
 
 
 def top_users(

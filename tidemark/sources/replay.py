@@ -19,6 +19,8 @@ REPLAY_BATCHES = "spark.tidemark.replayBatches"
 
 # A batch keeps every core busy for about this many tasks in a row.
 _WAVES_PER_BATCH = 4
+# Building dictionaries takes half the time of a write, and does not pay for a short-lived copy.
+_QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 
 
 def replay(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
@@ -53,7 +55,7 @@ def replay_together(job: StreamJob, tables: Sequence[tuple[DataFrame, str]]) ->
         for n, (rows, time) in enumerate(tables):
             period = floor_div(F.unix_micros(time) - first, (last - first) // periods + 1)
             cut = rows.withColumn("period", F.least(F.greatest(period, F.lit(0)), F.lit(periods - 1)))
-            cut.write.partitionBy("period").parquet((traffic / f"waiting-{n}").path)
+            cut.write.options(**_QUICK_WRITE).partitionBy("period").parquet((traffic / f"waiting-{n}").path)
             (traffic / f"watched-{n}").create()
             source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
             streams.append(source.parquet((traffic / f"watched-{n}").path))
