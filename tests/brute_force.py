@@ -83,6 +83,12 @@ def in_arrival_order(arrivals: Iterable[Row]) -> list[Row]:
     return sorted(timed, key=itemgetter(*ARRIVAL_ORDER))
 
 
+def send_modes(runs: Iterable[Row]) -> dict[int, str]:
+    """The mode of each run that has a known one."""
+    modes = {run["run_id"]: "NORMAL" if run["send_mode"] is None else run["send_mode"].upper() for run in runs}
+    return {run: mode for run, mode in modes.items() if mode in ("NORMAL", "OUT_OF_ORDER", "LATE_EVENTS")}
+
+
 def delay_ms(row: Row) -> int:
     return row["arrived_at"] // 1_000 - row["event_time"] // 1_000
 

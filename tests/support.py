@@ -38,6 +38,22 @@ def at(seconds: float) -> int:
     return NEW_YEAR + round(seconds * SECOND)
 
 
+def arrivals_at(seconds: Iterable[float | None], first_id: int = 0) -> list[Row]:
+    """Arrivals with these event times, which come one per second in the order given."""
+    return [
+        {
+            "arrival_id": n,
+            "arrived_at": at(100 + n),
+            "partition_id": 0,
+            "event_id": f"event-{n}",
+            "user_id": "user-0",
+            "event_type": "view",
+            "event_time": None if time is None else at(time),
+        }
+        for n, time in enumerate(seconds, first_id)
+    ]
+
+
 def arrow_table(rows: Iterable[Row], schema: str) -> pa.Table:
     fields = (field.split() for field in schema.split(","))
     return pa.Table.from_pylist(list(rows), pa.schema((name, _TYPES[kind]) for name, kind in fields))
@@ -79,13 +95,17 @@ def assert_same_rows(actual: DataFrame | Iterable[Row], expected: Iterable[Row |
 
 @contextmanager
 def conf(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,12 @@
-"""Join per-group results back to the rows of their groups, however uneven the groups are."""
+"""Join a table with one row per key to rows of which any share may have the same key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.sizing import broadcast_rows
+from tidemark.distributed.sizing import broadcast_rows, rows_per_task
+from tidemark.session import materialize
 
 GROUP_ROWS = "group_rows"
 
@@ -29,3 +30,42 @@ def join_back(
     hot, cold = F.broadcast(groups.where(is_hot)), groups.where(~is_hot)
     cold_rows = rows.join(hot, keys, "left_anti")
     return rows.join(hot, keys).unionByName(cold_rows.join(cold, keys)).drop(GROUP_ROWS)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join ``rows`` to ``table``, which has one row per ``key``.
+
+    A table within the broadcast limit is broadcast. Otherwise the hot keys are salted: their rows
+    are dealt out to as many tasks as they need, by the columns ``spread_by``, and their table rows
+    are copied to each. The keys are counted in ``source``, if ``rows`` is costly to derive from it.
+    """
+    if table.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), key, "left")
+
+    hot = F.broadcast(_hot_keys(rows if source is None else source, key))
+    is_hot, shares = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_shares", F.lit(1))
+    dealt = rows.join(hot, is_hot, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*spread_by), shares).alias("_salt")
+    )
+    copied = table.join(hot, is_hot, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
+    )
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``_hot_key`` with more rows than fit one share, and the ``_shares`` that it needs.
+
+    A share is at least one limit-th of the rows, so there are no more of them than may be broadcast.
+    """
+    spark = rows.sparkSession
+    share = max(rows_per_task(spark), rows.count() // broadcast_rows(spark))
+    sizes = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.ceil(F.count("*") / share).alias("_shares"))
+    return materialize(sizes.where(F.col("_shares") > 1))

@@ -23,33 +23,32 @@ def value_at(percent: int) -> Column:
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group and ``percent``, the nearest-rank quantile ``value``, and the group's ``GROUP_ROWS``.
 
-    ``rows`` has non-null keys and a non-null ``value``, which occurs ``count`` times. The values are
-    summed into a histogram, which is spread over the tasks in bands of 16,384 consecutive numbers.
-    A group's band totals say which band holds a rank, and the rank is looked up there.
+    ``rows`` has non-null keys and a non-null ``value``, which occurs ``count`` times; it is read twice.
+    The values are cut into bands of 16,384 consecutive numbers. A group's band totals say which band
+    holds a rank, and the rank is looked up in the histogram of that band.
     """
-    band = [*keys, "_band"]
-    histogram = (
-        rows.groupBy(*keys, "value")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("_band", F.shiftright("value", _BAND_BITS))
-        .repartition(*band)
-    )
-    group, in_band, rank = Window.partitionBy(*keys), F.col("_in_band"), F.col("_rank")
+    band, count = [*keys, "_band"], F.sum("count").alias("count")
+    band_of_value = F.shiftright("value", _BAND_BITS).alias("_band")
+    group, rank = Window.partitionBy(*keys), F.col("_rank")
     targets = (
-        histogram.groupBy(*band)
-        .agg(F.sum("count").alias("_in_band"))
+        rows.groupBy(*keys, band_of_value)
+        .agg(count)
         .withColumns(
             {
-                "_below": F.sum(in_band).over(group.orderBy("_band")) - in_band,
-                GROUP_ROWS: F.sum(in_band).over(group),
+                "_below": F.sum("count").over(group.orderBy("_band")) - F.col("count"),
+                GROUP_ROWS: F.sum("count").over(group),
             }
         )
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("_rank", nearest_rank(F.col(GROUP_ROWS), F.col("percent")) - F.col("_below"))
-        .where(rank.between(1, in_band))
+        .where(rank.between(1, F.col("count")))
+        .drop("count")
     )
     return (
-        histogram.withColumn("_so_far", F.sum("count").over(Window.partitionBy(*band).orderBy("value")))
+        rows.groupBy(*keys, "value")
+        .agg(count)
+        .select("*", band_of_value)
+        .withColumn("_so_far", F.sum("count").over(Window.partitionBy(*band).orderBy("value")))
         .join(targets, band)
         .where(rank.between(F.col("_so_far") - F.col("count") + 1, F.col("_so_far")))
         .select(*keys, GROUP_ROWS, "percent", "value")

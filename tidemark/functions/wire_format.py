@@ -17,7 +17,8 @@ EVENT_SCHEMA = "event_id string, user_id string, event_type string, event_time t
 
 _LOCAL_TIME = rf"{ISO_SECONDS_PATTERN}(?:\.[0-9]{{1,9}})?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
-_PLAIN_MEMBERS = ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in EVENT_FIELDS)
+_PLAIN_TEXTS = ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in TEXT_FIELDS)
+_PLAIN_RECORD = rf'\A\{{{_PLAIN_TEXTS},"event_time":"{_LOCAL_TIME}Z"\}}\z'
 
 
 def event_json() -> Column:
@@ -35,7 +36,7 @@ def is_plain(value: Column) -> Column:
 
     Nearly all records are, and cutting out their fields is several times cheaper than parsing them.
     """
-    return F.coalesce(value.rlike(rf"\A\{{{_PLAIN_MEMBERS}\}}\z"), F.lit(False))
+    return F.coalesce(value.rlike(_PLAIN_RECORD), F.lit(False))
 
 
 def plain_field(value: Column, name: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.joins import look_up
 from tidemark.functions.instants import MICROS_PER_MILLI
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators import producer
@@ -21,11 +22,8 @@ def publish_outbox(
     """
     options = producer.check_runs(runs).drop("event_count")
     no_run = F.when(F.isnull("started_at"), "unknown_run")
-    checked = (
-        outbox.distinct()
-        .join(options, "run_id", "left")
-        .withColumn("reason", F.coalesce(no_run, "reason", incomplete_reason()))
-    )
+    events = look_up(outbox.distinct(), options, "run_id", spread_by=["seq"], source=outbox)
+    checked = events.withColumn("reason", F.coalesce(no_run, "reason", incomplete_reason()))
     _send(set_aside(materialize(checked), rejects_path), topic, label)
 
 

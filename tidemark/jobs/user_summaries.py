@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import DAY_S, HALF_HOUR_S, MINUTE_S, floor_time
 from tidemark.functions.sketches import estimated_users, user_sketch
+from tidemark.settings import OptionError
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import SnapshotTable
 
@@ -29,7 +30,7 @@ class UserSummaries:
     def estimates(self, periods_s: Sequence[int] = (MINUTE_S, HALF_HOUR_S, DAY_S)) -> DataFrame:
         """Events and estimated users per period of each length, from the summaries alone."""
         if any(period < MINUTE_S or period % MINUTE_S for period in periods_s):
-            raise ValueError(f"periods must be whole minutes: {periods_s}")
+            raise OptionError(f"periods must be whole minutes: {periods_s}")
         periods = (
             {"period_s": F.lit(period).cast("long"), "period_start": floor_time("minute_start", period)}
             for period in periods_s

@@ -12,7 +12,7 @@ from tidemark.operators.codec import decode_once
 from tidemark.operators.panes import kept_count, window_outcomes
 from tidemark.operators.windows import tumbling_counts
 from tidemark.session import materialize
-from tidemark.settings import DEFAULT_SETTINGS, WindowSettings, require_at_least
+from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings, require_at_least
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import MergeTable, SnapshotTable
 
@@ -95,7 +95,7 @@ class IncrementalCounts:
     def apply_load(self, arrivals: DataFrame, start_s: int) -> None:
         """Add the arrivals of the period that starts at this epoch second, unless they are in."""
         if start_s % self.load_s:
-            raise ValueError(f"no load of {self.load_s} s starts at epoch second {start_s}")
+            raise OptionError(f"no load of {self.load_s} s starts at epoch second {start_s}")
         if start_s in self.applied_loads():
             return
         start, end = (instant(s * MICROS_PER_SECOND) for s in (start_s, start_s + self.load_s))

@@ -71,14 +71,16 @@ def _decoding_steps(repair: bool) -> list[dict[str, Column]]:
     )
     plain = {name: F.when(is_plain, wire_format.plain_field(value, name)) for name in EVENT_FIELDS}
     found = {name: json_members.member(members, names[name]) for name in EVENT_FIELDS}
-    found["event_time"] = F.coalesce(json_members.string_token(plain["event_time"]), found["event_time"])
+    time = F.when(is_plain, plain["event_time"].try_cast("timestamp")).otherwise(
+        wire_format.parse_event_time(time_token)
+    )
     fields = {n: F.coalesce(plain[n], json_members.scalar_text(tokens[n])) for n in TEXT_FIELDS}
     fields |= {"event_time": F.col("parsed_time"), **repairs}
     return [
         {"is_plain": wire_format.is_plain(value)},
         {"members": F.when(~is_plain, json_members.members(value))},
         {f"{name}_token": token for name, token in found.items()},
-        {"parsed_time": wire_format.parse_event_time(time_token)},
+        {"parsed_time": time},
         {"reason": computed_once(verdict)},
         {name: F.when(F.isnull("reason"), field) for name, field in fields.items()},
     ]

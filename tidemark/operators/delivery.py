@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.dominance import PRECEDING, WEIGHT, with_weight_preceding
-from tidemark.distributed.joins import GROUP_ROWS, join_back
+from tidemark.distributed.joins import GROUP_ROWS, join_back, look_up
 from tidemark.distributed.quantiles import exact_quantiles, value_at
 from tidemark.functions.instants import delay_ms
 from tidemark.operators.clock import ARRIVAL_ORDER, timed, with_clock
@@ -23,11 +23,10 @@ def lateness_by_mode(
     """Per send mode and outcome, the number of events and exact quantiles of their lag behind the clock."""
     lag_ms = F.greatest(F.unix_millis("clock") - F.unix_millis("event_time"), F.lit(0))
     send_mode = F.coalesce("send_mode", F.lit(UNKNOWN_MODE)).alias("send_mode")
-    # The join reads a plain shuffle on both sides, so Spark can split the partition of a hot run.
+    modes = runs.select("run_id", known_mode().alias("send_mode"))
     lags = (
-        with_clock(arrivals)
+        look_up(with_clock(arrivals), modes, "run_id", spread_by=["arrival_id"], source=arrivals)
         .select("*", settings.start)
-        .join(runs.select("run_id", known_mode().alias("send_mode")), "run_id", "left")
         .groupBy(send_mode, settings.outcome_at(F.col("clock")).alias("outcome"), lag_ms.alias("value"))
         .count()
     )

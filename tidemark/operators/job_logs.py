@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.joins import look_up
 from tidemark.distributed.running import Frame, running_max, with_running
 from tidemark.functions.frames import computed_once
 from tidemark.functions.instants import in_calendar
@@ -51,10 +52,10 @@ def logged_windows(lines: DataFrame) -> DataFrame:
 
 def replay_disagreements(log: DataFrame, jobs: DataFrame, option_sets: DataFrame) -> DataFrame:
     """Windows whose last counts differ between jobs that read the same topic with the same options."""
-    replays = jobs.join(check_option_sets(option_sets), "setting_id").select("job_id", "topic", *OPTIONS)
+    replays, windows = _with_options(jobs, option_sets), logged_windows(summaries(log))
     return (
-        logged_windows(summaries(log))
-        .join(replays, "job_id")
+        look_up(windows, replays, "job_id", spread_by=["last_line_no"], source=log)
+        .where(F.isnotnull("window_s"))
         .groupBy("topic", *OPTIONS, "window_start", "window_end")
         .agg(
             F.count("*").alias("jobs"),
@@ -68,9 +69,7 @@ def replay_disagreements(log: DataFrame, jobs: DataFrame, option_sets: DataFrame
 def audit_jobs(log: DataFrame, jobs: DataFrame, option_sets: DataFrame) -> DataFrame:
     """Per job: did windows fire, do their bounds fit its options, does each re-firing add one event?"""
     size = F.col("window_s")
-    sizes = jobs.join(check_option_sets(option_sets), "setting_id", "left").select(
-        "job_id", F.when(size >= 1, size).alias("window_s")
-    )
+    sizes = _with_options(jobs, option_sets).select("job_id", F.when(size >= 1, size).alias("window_s"))
     previous = running_max(F.struct("line_no", "event_count"), Frame.BEFORE)
     is_bad_step = F.col("event_count") != F.col("previous.event_count") + 1
     start, end = F.unix_seconds("window_start"), F.unix_seconds("window_end")
@@ -84,12 +83,10 @@ def audit_jobs(log: DataFrame, jobs: DataFrame, option_sets: DataFrame) -> DataF
     lines = with_running(
         materialize(summaries(log)), {"previous": previous}, keys=LOGGED_WINDOW, order=["line_no"]
     )
-    # Not grouping by the bare join key leaves Spark free to split the partition of a hot job.
     per_job = (
-        lines.join(sizes, "job_id")
-        .groupBy(F.struct("job_id").alias("job"))
+        look_up(lines, sizes, "job_id", spread_by=["line_no"], source=log)
+        .groupBy("job_id")
         .agg(*(finding.alias(name) for name, finding in findings.items()))
-        .select("job.job_id", *findings)
     )
     is_clean = (F.col("bad_steps") == 0) & F.col("bad_bounds").eqNullSafe(0)
     return (
@@ -98,3 +95,9 @@ def audit_jobs(log: DataFrame, jobs: DataFrame, option_sets: DataFrame) -> DataF
         .withColumn("bad_bounds", F.when(size.isNotNull(), F.col("bad_bounds")))
         .select("job_id", *findings, ((F.col("summary_lines") > 0) & is_clean).alias("passed"))
     )
+
+
+def _with_options(jobs: DataFrame, option_sets: DataFrame) -> DataFrame:
+    """Each job's topic and the options that it ran with, which are null if they are not known."""
+    known = look_up(jobs, check_option_sets(option_sets), "setting_id", spread_by=["job_id"])
+    return known.select("job_id", "topic", *OPTIONS)

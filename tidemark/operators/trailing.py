@@ -16,6 +16,7 @@ from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, HOUR_S, floor_time, millis_between, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.session import materialize
+from tidemark.settings import OptionError
 
 CLICK = "click"
 VIEW = "view"
@@ -195,7 +196,7 @@ def last_view_before_click(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> Da
 def hop_offsets(span_s: int, hop_s: int) -> range:
     """Seconds from the start of a hop to the end of each hopping window that contains it."""
     if hop_s < 1 or span_s < hop_s or span_s % hop_s:
-        raise ValueError(f"the span must be a multiple of the hop: {span_s} s and {hop_s} s")
+        raise OptionError(f"the span must be a multiple of the hop: {span_s} s and {hop_s} s")
     return range(hop_s, span_s + 1, hop_s)
 
 

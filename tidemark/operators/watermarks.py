@@ -17,7 +17,7 @@ from tidemark.functions.instants import (
     shift,
 )
 from tidemark.operators.clock import ARRIVAL_ORDER, timed, with_clock
-from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
+from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings
 
 # How far a producer's clock may run ahead of the broker's before its events count as future-dated.
 CLOCK_TOLERANCE_S = 5
@@ -91,7 +91,7 @@ class BoundPolicy:
 
     def __post_init__(self) -> None:
         if not 1 <= self.least_s <= self.initial_s <= self.greatest_s:
-            raise ValueError(f"need 1 <= least_s <= initial_s <= greatest_s: {self}")
+            raise OptionError(f"need 1 <= least_s <= initial_s <= greatest_s: {self}")
 
 
 def adaptive_bounds(

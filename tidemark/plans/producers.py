@@ -10,7 +10,7 @@ from tidemark.operators import codec, producer
 from tidemark.plans.sql import KNOWN_MODE, floor_sql, instant_sql
 from tidemark.session import materialize, scratch_path
 from tidemark.sources.tables import FOREIGN_EVENTS, OUTBOX, PRODUCER_RUNS
-from tidemark.sources.topics import FolderTopic, configured_topic
+from tidemark.sources.topics import TOPIC_ADDRESS, FolderTopic, open_topic
 
 
 def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,9 @@ def produce_and_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firings of a running window count while the outbox is published to its topic.
 
-    The topic is on the Kafka servers that the session names, or else in a folder.
+    The topic is the one that the session names, such as a Kafka topic, or else a new folder.
     """
     path = scratch_path(spark, "live")
+    topic = open_topic(spark, spark.conf.get(TOPIC_ADDRESS, f"{path}/topic"))
     outbox, runs = OUTBOX.read(spark, data_dir), PRODUCER_RUNS.read(spark, data_dir)
-    return end_to_end.publish_while_counting(outbox, runs, configured_topic(spark, f"{path}/topic"), path)
+    return end_to_end.publish_while_counting(outbox, runs, topic, path)

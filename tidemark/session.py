@@ -25,6 +25,11 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def active_session() -> SparkSession:
+    """The session that is running already, or else a new one with the recommended settings."""
+    return SparkSession.getActiveSession() or build_session("tidemark")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

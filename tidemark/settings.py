@@ -13,11 +13,15 @@ DROPPED = "dropped"
 OUTCOMES = (ON_TIME, LATE, DROPPED)
 
 
+class OptionError(ValueError):
+    """An option that a job cannot run with."""
+
+
 def require_at_least(least: int, **options: int) -> None:
     """Refuse options that are not whole numbers of at least ``least``."""
     for name, value in options.items():
         if not isinstance(value, int) or value < least:
-            raise ValueError(f"{name} must be a whole number of at least {least}, not {value!r}")
+            raise OptionError(f"{name} must be a whole number of at least {least}, not {value!r}")
 
 
 def outcome(fired: Column, purged: Column) -> Column:

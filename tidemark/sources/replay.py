@@ -12,6 +12,7 @@ from tidemark.functions.instants import floor_div
 from tidemark.operators.clock import ARRIVAL_ORDER
 from tidemark.session import shared_folder
 from tidemark.sinks.folders import Folder
+from tidemark.sources.files import watch_folder
 from tidemark.sources.tables import ARRIVALS, TOPIC_RECORDS
 from tidemark.streaming.job import StreamJob
 
@@ -57,8 +58,7 @@ def replay_together(job: StreamJob, tables: Sequence[tuple[DataFrame, str]]) ->
             cut = rows.withColumn("period", F.least(F.greatest(period, F.lit(0)), F.lit(periods - 1)))
             cut.write.options(**_QUICK_WRITE).partitionBy("period").parquet((traffic / f"waiting-{n}").path)
             (traffic / f"watched-{n}").create()
-            source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-            streams.append(source.parquet((traffic / f"watched-{n}").path))
+            streams.append(watch_folder(spark, (traffic / f"watched-{n}").path, rows.schema))
 
         query = job.start(*streams)
         try:

@@ -13,7 +13,12 @@ class RecordedTable:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """The table under its own name in a folder of tables."""
+        return self.load(spark, f"{data_dir}/{self.name}.parquet")
+
+    def load(self, spark: SparkSession, path: str) -> DataFrame:
+        """A table of this schema under any name."""
+        return spark.read.schema(self.schema).parquet(path)
 
 
 # One row per delivery on a topic. Unreadable event fields are null.

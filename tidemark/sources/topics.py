@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable
+from tidemark.sources.files import watch_folder
 
-KAFKA_SERVERS = "spark.tidemark.kafka.servers"
-KAFKA_TOPIC = "spark.tidemark.kafka.topic"
+# The session's own topic, for queries that need one. See ``open_topic`` for the form.
+TOPIC_ADDRESS = "spark.tidemark.topic"
 
 OUTGOING_SCHEMA = (
     "run_id long, seq long, send_mode string, send_pos long, send_at timestamp, "
@@ -101,8 +102,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         self._records.folder.create()
-        source = self.spark.readStream.schema(OUTGOING_SCHEMA).option("recursiveFileLookup", True)
-        return source.parquet(self._records.folder.path).select(
+        return watch_folder(self.spark, self._records.folder.path, OUTGOING_SCHEMA).select(
             F.col("run_id").alias("partition_id"),
             F.col("send_pos").alias("record_offset"),
             F.col("send_at").alias("appended_at"),
@@ -114,8 +114,9 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def configured_topic(spark: SparkSession, fallback_path: str) -> Topic:
-    """The Kafka topic that the session names; without servers, a topic in ``fallback_path``."""
-    if servers := spark.conf.get(KAFKA_SERVERS, None):
-        return KafkaTopic(spark, servers, spark.conf.get(KAFKA_TOPIC, KafkaTopic.name))
-    return FolderTopic(spark, fallback_path)
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://SERVERS/NAME``, where both parts may be left out, or else in a folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers or KafkaTopic.servers, name or KafkaTopic.name)

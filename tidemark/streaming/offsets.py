@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.joins import look_up
 from tidemark.operators.codec import decode_once
 from tidemark.session import materialize
 from tidemark.streaming.job import MicroBatch
@@ -20,9 +21,9 @@ def decode_batch(batch: MicroBatch, *fields: str) -> DataFrame:
     is_behind = (F.col("record_offset") <= F.col("top_offset")) & (
         F.col("appended_at") <= F.col("top_time")
     )
+    decoded = decode_once(batch.rows, *fields)
     records = materialize(
-        decode_once(batch.rows, *fields)
-        .join(frontier, "partition_id", "left")
+        look_up(decoded, frontier, "partition_id", spread_by=["record_offset"], source=batch.rows)
         .withColumn("maybe_seen", F.coalesce(is_behind, F.lit(False)))
         .drop("top_offset", "top_time")
     )
