@@ -8,8 +8,7 @@ from tests import brute_force
 from tests.odd_tables import iso
 from tests.support import MINUTE, SECOND, assert_same_rows, grouped
 from tidemark.functions.wire_format import EVENT_FIELDS
-from tidemark.jobs.decoding import REPAIRS
-from tidemark.operators.codec import RECORD_ID
+from tidemark.operators.codec import RECORD_ID, REPAIRS
 from tidemark.plans import topics
 from tidemark.sources.tables import TOPIC_RECORDS
 

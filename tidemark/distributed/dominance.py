@@ -16,9 +16,9 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.sizing import task_count
@@ -28,14 +28,16 @@ from tidemark.session import materialize
 WEIGHT = "weight"
 PRECEDING = "preceding_weight"
 
+_SortKeys = list[tuple[str, str]]
+
 
 def with_weight_preceding(
     rows: DataFrame, *, first: Sequence[str], second: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``PRECEDING``: the total ``WEIGHT`` of the group's rows that precede in both orderings.
 
-    Each ordering is ascending and must tell the rows of a group apart. ``rows`` is read several
-    times, so materialize it if it is costly.
+    Each ordering is ascending, has no nulls, and must tell the rows of a group apart. ``rows`` is read
+    several times, so materialize it if it is costly.
     """
     row_count = rows.count()
     # Few enough slices that their grid is well smaller than the input, which ends the recursion.
@@ -47,7 +49,7 @@ def with_weight_preceding(
         cut_rows = _add_earlier_slices(materialize(rows.where(is_cut)), second, keys, count)
         rows = rows.where(~is_cut).unionByName(cut_rows)
     sliced = by_first.distribute(rows.withColumnRenamed("_first", SLICE))
-    return _add_within_slices(sliced, first, second, keys).drop(SLICE)
+    return _add_within_slices(sliced, _ascending(first), _ascending(second), keys).drop(SLICE)
 
 
 def _add_earlier_slices(
@@ -70,36 +72,45 @@ def _add_earlier_slices(
         grid = with_weight_preceding(materialize(grid), first=["_across"], second=["_down"], keys=keys)
         cells = materialize(grid.select(F.col("_of_cell").alias("_cell"), PRECEDING, GROUP_ROWS))
         sliced = join_back(in_cells, cells, ["_cell"]).drop("_cell")
-    by_slice_only = ["_first", *map(F.desc, second)]
-    return _add_within_slices(by_second.distribute(sliced), by_slice_only, second, keys).drop(SLICE)
+    by_slice_only, sliced = _ascending(["_first"]) + _descending(second), by_second.distribute(sliced)
+    return _add_within_slices(sliced, by_slice_only, _ascending(second), keys).drop(SLICE)
 
 
 def _add_within_slices(
-    rows: DataFrame, first: Sequence[Column | str], second: Sequence[str], keys: Sequence[str]
+    rows: DataFrame, first: _SortKeys, second: _SortKeys, keys: Sequence[str]
 ) -> DataFrame:
     """Add the weight that precedes each row inside its own slice."""
-    result = to_arrow_schema(rows.schema)
+    # The groups run backwards in the second ordering, so other groups never precede in both.
+    orderings = _ascending(keys) + first, _descending(keys) + second
 
     def add_preceding(table: pa.Table) -> pa.Table:
+        # Keys are replaced by numbers, which are quicker to compare and never null.
+        sortable = table.drop_columns(keys)
+        for key in keys:
+            codes = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
+            sortable = sortable.append_column(key, codes.indices)
+        by_first, by_second = (pc.sort_indices(sortable, order).to_numpy() for order in orderings)
+        ranks = np.argsort(by_second).astype(np.int32)[by_first]
+        weights, totals = table[WEIGHT].to_numpy()[by_first], table[PRECEDING].to_numpy()[by_first]
+
         # A radix sort from the first ordering into the second, highest bit first. At each bit, a
         # row that has it is preceded in both orderings by the earlier rows of its run that lack it.
-        ranks, weights = table["_rank2"].to_numpy(), table[WEIGHT].to_numpy().astype(np.int64)
-        totals = table[PRECEDING].to_numpy().copy()
-        order = np.argsort(table["_rank1"].to_numpy())
-        for bit in reversed(range(len(order).bit_length())):
-            prefix = ranks[order] >> bit
+        for bit in reversed(range(len(ranks).bit_length())):
+            prefix = ranks >> bit
             has_bit, run_start = prefix & 1, prefix >> 1 << (bit + 1)
-            lacking = np.concatenate(([0], np.cumsum(weights[order] * (1 - has_bit))))
-            totals[order] += has_bit * (lacking[:-1] - lacking[run_start])
-            order = order[np.argsort(prefix, kind="stable")]
-        table = table.drop_columns(PRECEDING).append_column(PRECEDING, pa.array(totals))
-        return table.select(result.names).cast(result)
-
-    # The groups run backwards in the second ranking, so other groups never precede in both.
-    in_slice = Window.partitionBy(SLICE)
-    rankings = {
-        "_rank1": in_slice.orderBy(*keys, *first),
-        "_rank2": in_slice.orderBy(*map(F.desc, keys), *second),
-    }
-    ranked = rows.withColumns({name: F.row_number().over(by) - 1 for name, by in rankings.items()})
-    return ranked.groupBy(SLICE).applyInArrow(add_preceding, rows.schema)
+            lacking = np.concatenate(([0], np.cumsum(weights * (1 - has_bit), dtype=np.int64)))
+            totals += has_bit * (lacking[:-1] - lacking[run_start])
+            step = np.argsort(prefix, kind="stable")
+            ranks, weights, totals = ranks[step], weights[step], totals[step]
+        place = table.column_names.index(PRECEDING)
+        return table.take(by_second).set_column(place, table.field(place), pa.array(totals))
+
+    return rows.groupBy(SLICE).applyInArrow(add_preceding, rows.schema)
+
+
+def _ascending(columns: Sequence[str]) -> _SortKeys:
+    return [(column, "ascending") for column in columns]
+
+
+def _descending(columns: Sequence[str]) -> _SortKeys:
+    return [(column, "descending") for column in columns]

@@ -47,12 +47,12 @@ class Slices:
 
         The binary search takes one projection per step, so that it runs as generated code.
         """
-        key, below = F.struct(*self.order), F.lit(0)
+        rows, below = rows.withColumn("_key", F.struct(*self.order)), F.lit(0)
         for bit in reversed(range((self.count - 1).bit_length())):
-            is_beyond = F.get(self.boundaries, below + ((1 << bit) - 1)) < key
+            is_beyond = F.get(self.boundaries, below + ((1 << bit) - 1)) < F.col("_key")
             rows = rows.withColumn(name, below + F.when(is_beyond, 1 << bit).otherwise(0))
             below = F.col(name)
-        return rows.withColumn(name, computed_once(below))
+        return rows.drop("_key").withColumn(name, computed_once(below))
 
     def is_cut(self, leading: Sequence[str], name: str = SLICE) -> Column:
         """Whether the rows that share a row's ``leading`` sort columns may go on in another slice."""

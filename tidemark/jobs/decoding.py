@@ -8,6 +8,7 @@ from tidemark.operators.codec import (
     DECODED_SCHEMA,
     QUARANTINE_SCHEMA,
     RECORD_ID,
+    REPAIRS,
     accepted,
     decode,
     decode_once,
@@ -18,8 +19,6 @@ from tidemark.session import materialize
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable, SnapshotTable
 
-REPAIRS = ("removed_members", "assumed_utc")
-
 
 class InvalidRecordError(ValueError):
     """A record that stops a strict reader."""

@@ -24,16 +24,18 @@ def publish_outbox(
     no_run = F.when(F.isnull("started_at"), "unknown_run")
     events = look_up(outbox.distinct(), options, "run_id", spread_by=["seq"], source=outbox)
     checked = events.withColumn("reason", F.coalesce(no_run, "reason", incomplete_reason()))
-    _send(set_aside(materialize(checked), rejects_path), topic, label)
+    _send(producer.in_mode_order(set_aside(materialize(checked), rejects_path)), topic, label)
 
 
 def publish_synthetic(runs: DataFrame, topic: Topic, rejects_path: str, label: str = "synthetic") -> None:
     """Generate and publish the events of each run. Runs with an unknown mode are set aside."""
     valid_runs = set_aside(producer.check_runs(runs), rejects_path)
-    _send(producer.with_synthetic_events(valid_runs), topic, label)
+    # The fields are made last, so that ordering shuffles only numbers.
+    ordered = producer.in_mode_order(producer.with_sequence_numbers(valid_runs))
+    _send(producer.with_synthetic_fields(ordered), topic, label)
 
 
-def _send(events: DataFrame, topic: Topic, label: str) -> None:
+def _send(ordered: DataFrame, topic: Topic, label: str) -> None:
     offset = producer.send_offset_ms(F.col("interval_ms")) * MICROS_PER_MILLI
     send_at = F.timestamp_micros(F.unix_micros("started_at") + offset)
-    topic.publish(encode(producer.in_mode_order(events).withColumn("send_at", send_at)), label)
+    topic.publish(encode(ordered.withColumn("send_at", send_at)), label)

@@ -12,6 +12,7 @@ from tidemark.functions.wire_format import EVENT_FIELDS, EVENT_SCHEMA, TEXT_FIEL
 
 RECORD_ID = ("partition_id", "record_offset")
 REJECT_REASONS = ("empty", "malformed", "unknown_field", "missing_field", "bad_type", "bad_time")
+REPAIRS = ("removed_members", "assumed_utc")
 
 _PLACE_SCHEMA = "partition_id long, record_offset long, appended_at timestamp"
 DECODED_SCHEMA = f"{_PLACE_SCHEMA}, {EVENT_SCHEMA}"
@@ -38,52 +39,56 @@ def decode(records: DataFrame, *, repair: bool = False) -> DataFrame:
     With ``repair``, unknown members are ignored and a time without zone is read as UTC. The added
     columns ``removed_members`` and ``assumed_utc`` say which of the two a record needed.
     """
-    steps = _decoding_steps(repair)
-    decoded = reduce(lambda rows, columns: rows.withColumns(columns), steps, records)
-    return decoded.select(*records.columns, *steps[-1], "reason")
+    decoded = reduce(lambda rows, columns: rows.withColumns(columns), _decoding_steps(repair), records)
+    return decoded.select(*records.columns, *EVENT_FIELDS, *(REPAIRS if repair else ()), "reason")
 
 
 @cache
 def _decoding_steps(repair: bool) -> list[dict[str, Column]]:
-    """The columns that ``decode`` adds, step by step. They are built once, as there are many."""
+    """The columns that ``decode`` adds, step by step. They are built once, as there are many.
+
+    A plain record has its fields cut out of the text. Any other is parsed into ``members``, from
+    which each field gets a token.
+    """
     value, is_plain, members = F.col("record_value"), F.col("is_plain"), F.col("members")
     names = {name: json_members.string_token(F.lit(name)) for name in EVENT_FIELDS}
     tokens = {name: F.col(f"{name}_token") for name in EVENT_FIELDS}
     unknown_names = F.array_except(F.map_keys(members), F.array(*names.values()))
     has_unknown = members.isNotNull() & (F.size(unknown_names) > 0)
+    parsing = [
+        {"is_plain": wire_format.is_plain(value)},
+        {"members": F.when(~is_plain, json_members.members(value))},
+        {f"{name}_token": json_members.member(members, names[name]) for name in EVENT_FIELDS},
+    ]
 
-    time_token, repairs = tokens["event_time"], {}
-    if repair:
-        lacks_zone = wire_format.lacks_zone(time_token)
-        repairs = {"removed_members": has_unknown, "assumed_utc": lacks_zone}
-        time_token = F.when(lacks_zone, F.concat(time_token, F.lit("Z"))).otherwise(time_token)
-        has_unknown = F.lit(False)
+    time_token = tokens["event_time"]
+    repairing = [
+        {"removed_members": has_unknown, "assumed_utc": wire_format.lacks_zone(time_token)},
+        {"event_time_token": F.concat(time_token, F.when(F.col("assumed_utc"), "Z").otherwise(""))},
+    ]
 
+    plain = {name: F.when(is_plain, wire_format.plain_field(value, name)) for name in EVENT_FIELDS}
+    time = F.when(is_plain, plain["event_time"].try_cast("timestamp")).otherwise(
+        wire_format.parse_event_time(time_token)
+    )
     is_blank = value.isNull() | value.rlike(rf"\A{json_members.WHITE_SPACE}\z")
     time_verdict = F.when(in_calendar("parsed_time"), None).otherwise("bad_time")
     verdict = (
         F.when(is_plain, time_verdict)
         .when(members.isNull(), F.when(is_blank, "empty").otherwise("malformed"))
-        .when(has_unknown, "unknown_field")
+        .when(F.lit(not repair) & has_unknown, "unknown_field")
         .when(F.greatest(*(token.isNull() for token in tokens.values())), "missing_field")
-        .when(F.greatest(*(json_members.is_nested(tokens[n]) for n in TEXT_FIELDS)), "bad_type")
+        .when(F.greatest(*(json_members.is_nested(tokens[name]) for name in TEXT_FIELDS)), "bad_type")
         .otherwise(time_verdict)
     )
-    plain = {name: F.when(is_plain, wire_format.plain_field(value, name)) for name in EVENT_FIELDS}
-    found = {name: json_members.member(members, names[name]) for name in EVENT_FIELDS}
-    time = F.when(is_plain, plain["event_time"].try_cast("timestamp")).otherwise(
-        wire_format.parse_event_time(time_token)
-    )
-    fields = {n: F.coalesce(plain[n], json_members.scalar_text(tokens[n])) for n in TEXT_FIELDS}
-    fields |= {"event_time": F.col("parsed_time"), **repairs}
-    return [
-        {"is_plain": wire_format.is_plain(value)},
-        {"members": F.when(~is_plain, json_members.members(value))},
-        {f"{name}_token": token for name, token in found.items()},
+    fields = {name: F.coalesce(plain[name], json_members.scalar_text(tokens[name])) for name in TEXT_FIELDS}
+    fields |= {"event_time": F.col("parsed_time"), **{name: F.col(name) for name in REPAIRS if repair}}
+    judging = [
         {"parsed_time": time},
         {"reason": computed_once(verdict)},
         {name: F.when(F.isnull("reason"), field) for name, field in fields.items()},
     ]
+    return parsing + (repairing if repair else []) + judging
 
 
 def decode_once(records: DataFrame, *fields: str) -> DataFrame:

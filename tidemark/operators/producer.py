@@ -64,13 +64,18 @@ def check_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def with_synthetic_events(runs: DataFrame) -> DataFrame:
-    """Repeat each checked run once per event, with its ``seq`` and the four event fields."""
+def with_sequence_numbers(runs: DataFrame) -> DataFrame:
+    """Repeat each checked run once per event, numbered by ``seq``."""
+    return with_numbered_copies(runs, "event_count", "seq")
+
+
+def with_synthetic_fields(numbered: DataFrame) -> DataFrame:
+    """Add the four event fields, which follow from a run's options and ``seq`` alone."""
     seq = F.col("seq")
     digest = F.md5(F.concat_ws(":", "run_id", "seq"))
     uuid_groups = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
     created_ms = F.unix_millis("started_at") + seq * F.col("interval_ms")
-    return with_numbered_copies(runs, "event_count", "seq").withColumns(
+    return numbered.withColumns(
         {
             "event_id": F.concat_ws("-", *(F.substring(digest, *group) for group in uuid_groups)),
             "user_id": F.concat(F.lit("user-"), seq % USER_COUNT),

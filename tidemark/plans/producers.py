@@ -17,7 +17,8 @@ def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable events for every producer run. Runs with an unknown mode are set aside."""
     checked = producer.check_runs(PRODUCER_RUNS.read(spark, data_dir))
     runs = set_aside(checked, scratch_path(spark, "rejected-runs"))
-    return producer.with_synthetic_events(runs).select("run_id", "seq", *EVENT_FIELDS)
+    events = producer.with_synthetic_fields(producer.with_sequence_numbers(runs))
+    return events.select("run_id", "seq", *EVENT_FIELDS)
 
 
 SYNTHETIC_EVENTS_SQL = rf"""

@@ -8,26 +8,27 @@ from tidemark.operators.codec import decode_once
 from tidemark.session import materialize
 from tidemark.streaming.job import MicroBatch
 
-_FRONTIER_SCHEMA = "partition_id long, top_offset long, top_time timestamp"
+_FRONTIER_SCHEMA = (
+    "partition_id long, top_offset long, newest struct<appended_at: timestamp, record_offset: long>"
+)
 
 
 def decode_batch(batch: MicroBatch, *fields: str) -> DataFrame:
     """The batch's records, decoded and each once, with the flag ``maybe_seen``.
 
-    A record beyond the greatest offset or append time that earlier batches had in its partition is
-    certainly new. If a partition comes in the order of either, all others are certainly repeats.
+    A record is certainly new if it lies beyond all that earlier batches had in its partition, by offset
+    or by append time. If a partition comes in either order, all others are certainly repeats.
     """
     frontier = batch.held("frontier", _FRONTIER_SCHEMA)
-    is_behind = (F.col("record_offset") <= F.col("top_offset")) & (
-        F.col("appended_at") <= F.col("top_time")
-    )
+    place = F.struct("appended_at", "record_offset")
+    is_behind = (F.col("record_offset") <= F.col("top_offset")) & (place <= F.col("newest"))
     decoded = decode_once(batch.rows, *fields)
     records = materialize(
         look_up(decoded, frontier, "partition_id", spread_by=["record_offset"], source=batch.rows)
         .withColumn("maybe_seen", F.coalesce(is_behind, F.lit(False)))
-        .drop("top_offset", "top_time")
+        .drop("top_offset", "newest")
     )
-    reached = frontier.union(records.select("partition_id", "record_offset", "appended_at"))
-    tops = (F.max(name).alias(name) for name in ("top_offset", "top_time"))
+    reached = frontier.union(records.select("partition_id", "record_offset", place))
+    tops = (F.max(name).alias(name) for name in ("top_offset", "newest"))
     batch.hold("frontier", reached.groupBy("partition_id").agg(*tops))
     return records
