@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.sizing import task_count
 from tidemark.distributed.slices import SLICE, Slices
-from tidemark.session import materialize
+from tidemark.distributed.staging import materialize
 
 WEIGHT = "weight"
 PRECEDING = "preceding_weight"

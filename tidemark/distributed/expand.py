@@ -8,14 +8,15 @@ from tidemark.distributed.sizing import task_count
 _CHUNKS_PER_TASK = 16
 
 
-def with_numbered_copies(rows: DataFrame, copies: str, number: str) -> DataFrame:
+def with_numbered_copies(rows: DataFrame, copies: str, number: str, total: int | None = None) -> DataFrame:
     """Each row as often as its column ``copies`` says, counted from 0 in the new column ``number``.
 
     A row is first cut into chunks of copies, and these are dealt out to the tasks that expand them.
-    ``rows`` is read twice, so materialize it if it is costly.
+    ``rows`` is read twice, unless the ``total`` of the copies is given.
     """
     rows = rows.where(F.col(copies) > 0)
-    [(total,)] = rows.agg(F.coalesce(F.sum(copies), F.lit(0))).collect()
+    if total is None:
+        [(total,)] = rows.agg(F.coalesce(F.sum(copies), F.lit(0))).collect()
     tasks = task_count(rows.sparkSession, total)
     chunk = total // (tasks * _CHUNKS_PER_TASK) + 1
     last = F.col(copies).cast("long") - 1

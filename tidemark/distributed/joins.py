@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.sizing import broadcast_rows, rows_per_task
-from tidemark.session import materialize
+from tidemark.distributed.staging import materialize
 
 GROUP_ROWS = "group_rows"
 
@@ -39,14 +39,16 @@ def look_up(
     *,
     spread_by: Sequence[str],
     source: DataFrame | None = None,
+    table_count: int | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has one row per ``key``.
 
     A table within the broadcast limit is broadcast. Otherwise the hot keys are salted: their rows
     are dealt out to as many tasks as they need, by the columns ``spread_by``, and their table rows
     are copied to each. The keys are counted in ``source``, if ``rows`` is costly to derive from it.
+    ``table_count`` is an upper bound on the size of the table that saves counting it.
     """
-    if table.count() <= broadcast_rows(rows.sparkSession):
+    if (table.count() if table_count is None else table_count) <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), key, "left")
 
     hot = F.broadcast(_hot_keys(rows if source is None else source, key))

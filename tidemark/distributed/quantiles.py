@@ -20,36 +20,49 @@ def value_at(percent: int) -> Column:
     return F.max(F.when(F.col("percent") == percent, F.col("value")))
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], within: int | None = None
+) -> DataFrame:
     """Per group and ``percent``, the nearest-rank quantile ``value``, and the group's ``GROUP_ROWS``.
 
     ``rows`` has non-null keys and a non-null ``value``, which occurs ``count`` times; it is read twice.
     The values are cut into bands of 16,384 consecutive numbers. A group's band totals say which band
     holds a rank, and the rank is looked up in the histogram of that band.
+
+    If the quantiles are known to lie ``within`` some distance of 0, all values beyond it are counted
+    as one on either side. Few rows are then left to shuffle, and if one band holds them, one pass does.
     """
-    band, count = [*keys, "_band"], F.sum("count").alias("count")
-    band_of_value = F.shiftright("value", _BAND_BITS).alias("_band")
-    group, rank = Window.partitionBy(*keys), F.col("_rank")
-    targets = (
-        rows.groupBy(*keys, band_of_value)
-        .agg(count)
-        .withColumns(
-            {
-                "_below": F.sum("count").over(group.orderBy("_band")) - F.col("count"),
-                GROUP_ROWS: F.sum("count").over(group),
-            }
-        )
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("_rank", nearest_rank(F.col(GROUP_ROWS), F.col("percent")) - F.col("_below"))
-        .where(rank.between(1, F.col("count")))
-        .drop("count")
-    )
+    columns = [*keys, GROUP_ROWS, "percent", "value"]
+    if within is not None:
+        rows = rows.withColumn("value", F.least(F.greatest("value", F.lit(-within)), F.lit(within)))
+        if 2 * within < 1 << _BAND_BITS:
+            return _cells_of_ranks(rows, keys, "value", percents).select(*columns)
+
+    band, band_of_value = [*keys, "_band"], F.shiftright("value", _BAND_BITS).alias("_band")
     return (
         rows.groupBy(*keys, "value")
-        .agg(count)
+        .agg(F.sum("count").alias("count"))
         .select("*", band_of_value)
         .withColumn("_so_far", F.sum("count").over(Window.partitionBy(*band).orderBy("value")))
-        .join(targets, band)
-        .where(rank.between(F.col("_so_far") - F.col("count") + 1, F.col("_so_far")))
-        .select(*keys, GROUP_ROWS, "percent", "value")
+        .join(_cells_of_ranks(rows.select("*", band_of_value), keys, "_band", percents), band)
+        .where(F.col("_rank").between(F.col("_so_far") - F.col("count") + 1, F.col("_so_far")))
+        .select(*columns)
+    )
+
+
+def _cells_of_ranks(rows: DataFrame, keys: Sequence[str], cell: str, percents: Sequence[int]) -> DataFrame:
+    """Per group and ``percent``, the ``cell`` of its histogram that has the quantile, and the ``_rank`` in it."""
+    group = Window.partitionBy(*keys).orderBy(cell)
+    totals = {
+        "_below": F.sum("count").over(group) - F.col("count"),
+        GROUP_ROWS: F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    return (
+        rows.groupBy(*keys, cell)
+        .agg(F.sum("count").alias("count"))
+        .withColumns(totals)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("_rank", nearest_rank(F.col(GROUP_ROWS), F.col("percent")) - F.col("_below"))
+        .where(F.col("_rank").between(1, F.col("count")))
+        .drop("count")
     )

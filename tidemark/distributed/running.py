@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.distributed.sizing import task_count
 from tidemark.distributed.slices import SLICE, Slices
 
+_TIE = "_tie"
+
 
 class Frame(Enum):
     """Which rows of its group a row sees."""
@@ -87,34 +90,33 @@ def with_running(
     cut_by = [*keys, *order, *filter(None, [row_id])]
     slices = Slices.of(rows, cut_by, task_count(rows.sparkSession, row_count), row_count)
     sliced = slices.assign(rows)
+    # The keys lead the sort, because Spark compares rows quickest if their first column differs.
     scanned = slices.distribute(sliced).withColumns(
         {
-            f"_here_{name}": total.aggregate(total.value).over(
-                total.frame.window([SLICE, *keys], order)
-            )
+            f"_here_{name}": total.aggregate(total.value).over(total.frame.window([*keys, SLICE], order))
             for name, total in totals.items()
         }
     )
     elsewhere = dict.fromkeys(totals, F.lit(None))
     if slices.count > 1:
-        tie = F.when(slices.is_cut([*keys, *order]), F.struct(*order)) if row_id else F.lit(0)
-        part = F.struct(SLICE, *keys, tie.alias("_tie"))
-        cut_rows = sliced.where(slices.is_cut(keys)).withColumn("_part", part)
-        carried = F.broadcast(_totals_elsewhere(cut_rows, totals, keys, has_ties=bool(row_id)))
-        scanned = scanned.join(carried, part == F.col("_part"), "left")
+        part = {f"_part_{name}": F.col(name) for name in (SLICE, *keys)}
+        if row_id:
+            part[_TIE] = F.when(slices.is_cut([*keys, *order]), F.struct(*order))
+        parts = sliced.where(slices.is_cut(keys)).withColumns(part).groupBy(*part)
+        parts = parts.agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        in_part = reduce(and_, (own.eqNullSafe(F.col(name)) for name, own in part.items()))
+        scanned = scanned.join(F.broadcast(_totals_elsewhere(parts, totals, keys)), in_part, "left")
         elsewhere = {name: F.col(f"_elsewhere_{name}") for name in totals}
     merged = (t.merge(F.col(f"_here_{n}"), elsewhere[n]).alias(n) for n, t in totals.items())
     return scanned.select(*(name for name in rows.columns if name not in totals), *merged)
 
 
-def _totals_elsewhere(
-    cut_rows: DataFrame, totals: Mapping[str, Running], keys: Sequence[str], has_ties: bool
-) -> DataFrame:
-    """What other slices add for each ``_part``: a group, or a tie, at the edge of a slice.
+def _totals_elsewhere(parts: DataFrame, totals: Mapping[str, Running], keys: Sequence[str]) -> DataFrame:
+    """What other slices add for each of the ``parts``: a group, or a tie, at the edge of a slice.
 
     A slice has two edges, so there are at most four parts for each of at most ``MAX_TASKS`` slices.
     """
-    group, number = [f"_part.{key}" for key in keys], F.col(f"_part.{SLICE}")
+    group, number = [f"_part_{key}" for key in keys], F.col(f"_part_{SLICE}")
     others = Window.rangeBetween(Window.unboundedPreceding, -1)
     earlier = others.partitionBy(*group).orderBy(number)
     later = others.partitionBy(*group).orderBy(number.desc())
@@ -124,10 +126,9 @@ def _totals_elsewhere(
         sides = [] if total.frame is Frame.FROM_HERE else [value.over(earlier)]
         if total.frame in (Frame.FROM_HERE, Frame.WHOLE):
             sides.append(value.over(later))
-        if has_ties:
-            rest_of_tie = value.over(later.partitionBy(*group, "_part._tie"))
-            sides.append(F.when(F.isnotnull("_part._tie"), rest_of_tie))
+        if _TIE in parts.columns:
+            rest_of_tie = value.over(later.partitionBy(*group, _TIE))
+            sides.append(F.when(F.isnotnull(_TIE), rest_of_tie))
         return reduce(total.merge, sides).alias(f"_elsewhere_{name}")
 
-    parts = cut_rows.groupBy("_part").agg(*(t.aggregate(t.value).alias(n) for n, t in totals.items()))
-    return parts.coalesce(1).select("_part", *(elsewhere(n, t) for n, t in totals.items()))
+    return parts.coalesce(1).select("*", *(elsewhere(n, t) for n, t in totals.items())).drop(*totals)

@@ -9,8 +9,10 @@ BROADCAST_ROWS = "spark.tidemark.broadcastRows"
 
 # Bounds everything that has one entry per task, such as slice boundaries and their totals.
 MAX_TASKS = 100_000
+# One task is done with this many rows sooner than they can be sampled and dealt out to several.
+_SMALL_TABLE_ROWS = 250_000
 # Fewer rows than this do not pay for a task of their own, even when cores are idle.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -24,5 +26,6 @@ def broadcast_rows(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, row_count: int) -> int:
     """The number of tasks to spread ``row_count`` rows over."""
     needed = ceil(row_count / rows_per_task(spark))
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(row_count / _MIN_ROWS_PER_TASK))
-    return min(max(needed, worthwhile, 1), MAX_TASKS)
+    if row_count > _SMALL_TABLE_ROWS:
+        needed = max(needed, min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK))
+    return min(max(needed, 1), MAX_TASKS)

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.staging import materialize
 from tidemark.functions.frames import computed_once
-from tidemark.session import materialize
 
 SLICE = "_slice"
 

@@ -17,20 +17,23 @@ from pyspark.sql.types import StructType
 
 from tidemark.distributed.sizing import task_count
 from tidemark.distributed.slices import SLICE, Slices
+from tidemark.distributed.staging import materialize, spool
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import MICROS_PER_SECOND
-from tidemark.session import materialize
 
 
-def ranked_values(values: DataFrame, questions: DataFrame, span_s: int) -> DataFrame:
+def ranked_values(
+    values: DataFrame, questions: DataFrame, span_s: int, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """Answer each question with the ``rank``-th smallest ``value`` in ``[time - span_s, time]``.
 
     ``values`` has one row per distinct ``time`` and non-null ``value``, with its ``count``.
     ``questions`` has a ``time``, a ``rank`` between 1 and the size of its window, and any other
     columns, which are kept. Both are read several times, so materialize them if they are costly.
+    ``sizes`` are upper bounds on the rows of the two that save counting them.
     """
     spark = values.sparkSession
-    value_count, question_count = values.count(), questions.count()
+    value_count, question_count = sizes or (values.count(), questions.count())
     values = values.select(F.unix_micros("time").alias("_at"), "value", "count")
     asked = questions.withColumns({"_at": F.unix_micros("time"), "_rank": F.col("rank")})
     lifetime = span_s * MICROS_PER_SECOND + 1
@@ -45,7 +48,10 @@ def ranked_values(values: DataFrame, questions: DataFrame, span_s: int) -> DataF
             {"_at": F.col("_at") + lifetime, "count": -F.col("count")},
         ),
     )
-    located = materialize(_find_bands(changes, asked, tasks, 2 * value_count + question_count))
+    if tasks == 1:
+        only_band = (side.withColumn(SLICE, F.lit(0)) for side in (changes, asked))
+        return _answer(*only_band, "value", tasks).select(*questions.columns, "value")
+    located = spool(_find_bands(changes, asked, tasks, 2 * value_count + question_count))
 
     # Quantiles move slowly, so most questions go to a few bands. Those get more than one task.
     shares = F.ceil(F.count("*") / (question_count // tasks + 1)).cast("int")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.staging import materialize, spool
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.operators.codec import (
     DECODED_SCHEMA,
@@ -15,7 +16,6 @@ from tidemark.operators.codec import (
     rejected,
 )
 from tidemark.operators.topic_audit import strict_reading_report
-from tidemark.session import materialize
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable, SnapshotTable
 
@@ -42,7 +42,7 @@ class EventStore:
 
     def load(self, records: DataFrame) -> None:
         """Store the valid records as events, and put the others in quarantine."""
-        decoded = materialize(decode_once(records, *EVENT_FIELDS))
+        decoded = spool(decode_once(records, *EVENT_FIELDS))
         self._add_events(_unrepaired(accepted(decoded)))
         self._add_rejects(rejected(decoded))
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.running import Frame, running_max, with_running
+from tidemark.distributed.staging import measure, spool
 from tidemark.functions.summary_lines import summary_line
 from tidemark.functions.wire_format import EVENT_SCHEMA
 from tidemark.jobs.publishing import publish_outbox, publish_synthetic
 from tidemark.operators.lateness import outcome_counts
-from tidemark.operators.panes import firings_by, list_panes
+from tidemark.operators.panes import firings_by, list_panes, panes_due
 from tidemark.operators.producer import SEND_MODES
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import SnapshotTable
@@ -38,29 +38,29 @@ def produce_and_count(
     publish_synthetic(runs, topic, (folder / "rejected_runs").path)
 
     event = F.from_json("record_value", EVENT_SCHEMA, {"mode": "FAILFAST", "timeZone": "UTC"})
-    received = materialize(
-        topic.read().select("run_id", "seq", "send_mode", "send_pos", event["event_time"].alias("event_time"))
-    )
+    received = topic.read().select("run_id", "seq", "send_mode", "send_pos", event["event_time"].alias("event_time"))
+    received, event_count = measure(received, store=spool)
     clocks = {
         "clock": running_max("event_time", Frame.BEFORE),
         "final_clock": running_max("event_time", Frame.WHOLE),
     }
-    outcomes = materialize(
-        with_running(received, clocks, keys=["run_id"], order=["send_pos"])
+    outcomes = spool(
+        with_running(received, clocks, keys=["run_id"], order=["send_pos"], row_count=event_count)
         .select("*", settings.start)
         .withColumn("outcome", settings.outcome_at(F.col("clock")))
     )
     firings = firings_by(F.col("final_clock"), settings)
-    windows = materialize(
+    windows, _, pane_count, fired = measure(
         outcomes.groupBy("run_id", "send_mode", "final_clock", "window_start")
         .agg(*outcome_counts())
-        .withColumns({"earlier_firings": F.lit(0), "firings": firings})
+        .withColumns({"earlier_firings": F.lit(0), "firings": firings}),
+        panes_due(),
+        F.collect_set(F.when(F.col("firings") > 0, F.col("send_mode"))),
     )
     lines = SnapshotTable(folder / "lines", "run_id long, window_start timestamp, pane_no long, line string")
-    lines.replace(list_panes(windows, settings, ["run_id"]).withColumn("line", summary_line()))
+    lines.replace(list_panes(windows, pane_count, settings, ["run_id"]).withColumn("line", summary_line()))
 
-    fired = dict(windows.groupBy("send_mode").agg(F.max("firings") > 0).collect())
-    fired_by_mode = {mode: fired.get(mode, False) for mode in SEND_MODES}
+    fired_by_mode = {mode: mode in fired for mode in SEND_MODES}
     WINDOW_LOG.info("whether a window fired, by send mode: %s", fired_by_mode)
     return Rehearsal(outcomes.drop(*clocks), lines.read(), fired_by_mode)
 

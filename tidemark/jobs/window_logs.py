@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.staging import spool
 from tidemark.functions.instants import DAY_S, period_number
 from tidemark.operators.codec import accepted, rejected
 from tidemark.operators.job_logs import check_lines, logged_windows
-from tidemark.session import materialize
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable, MergeTable
 
@@ -43,7 +43,7 @@ class WindowLogStore:
         )
 
     def load(self, log: DataFrame) -> None:
-        lines = materialize(check_lines(log))
+        lines = spool(check_lines(log))
         for table, rows in ((self.quarantine, rejected(lines)), (self.summaries, accepted(lines))):
             table.append(rows.join(table.read(), _LINE_ID, "left_anti"), table.next_label())
         # This also picks up the lines of a load that stopped before they were counted.

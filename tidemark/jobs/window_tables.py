@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.staging import spool
 from tidemark.functions.instants import DAY_S, HOUR_S, MICROS_PER_SECOND, instant, period_number
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators.clock import RECORD_ORDER, timed
 from tidemark.operators.codec import decode_once
 from tidemark.operators.panes import kept_count, window_outcomes
 from tidemark.operators.windows import tumbling_counts
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings, require_at_least
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import MergeTable, SnapshotTable
@@ -25,7 +25,7 @@ def rebuild_from_topic(
     Invalid records go to ``quarantine``. If the run fails, the old table stays as it is.
     """
     folder = Folder(records.sparkSession, path)
-    events = set_aside(materialize(decode_once(records, "event_time")), (folder / "quarantine").path)
+    events = set_aside(spool(decode_once(records, "event_time")), (folder / "quarantine").path)
     windows = window_outcomes(events, settings, RECORD_ORDER)
     table = SnapshotTable(
         folder / "counts",
@@ -101,7 +101,7 @@ class IncrementalCounts:
         start, end = (instant(s * MICROS_PER_SECOND) for s in (start_s, start_s + self.load_s))
         load = arrivals.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         stamps = {"loads": F.lit(1), "first_load": start, "last_load": start}
-        counts = materialize(tumbling_counts(load, self.settings)).withColumns(stamps)
+        counts = tumbling_counts(load, self.settings).withColumns(stamps)
         self.table.merge(counts, str(start_s))
 
     def apply_pending(self, arrivals: DataFrame, until: datetime | None = None) -> None:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.quantiles import exact_quantiles
+from tidemark.distributed.staging import measure, spool
 from tidemark.functions.frames import no_rows
 from tidemark.functions.instants import delay_ms
 from tidemark.operators.clock import timed
-from tidemark.session import materialize
 from tidemark.settings import require_at_least
 
+_SOURCE_KINDS = ("run", "partition")
 _REGIME_SCHEMA = "regime long, weight double, x_mean double, x_stddev double"
 _MIN_STDDEV = 0.01
 # |x| is below 32 for any two timestamps, so there are at most 128,000 bins.
@@ -22,38 +23,42 @@ _BIN_WIDTH = 0.0005
 def attribute_delays(arrivals: DataFrame, max_sweeps: int = 10) -> DataFrame:
     """Split delay into an effect per producer run and one per partition, by Tukey's median polish.
 
-    A sweep sets each run's effect to the median of what the partitions leave unexplained, and then
-    the reverse. Once a sweep leaves the partitions as they were, no further one changes anything.
+    A sweep moves each run's effect by the median of what both effects leave unexplained, and then each
+    partition's. After the first sweep, no effect can move further than those of the other kind just
+    did. So the later sweeps get cheaper, and once nothing moves, nothing ever will.
     """
     require_at_least(1, max_sweeps=max_sweeps)
     known = timed(arrivals).where(F.isnotnull("run_id"))
-    delays = materialize(known.groupBy("run_id", "partition_id", delay_ms().alias("delay")).count())
-    sources = ("run_id", "partition_id")
-    [sizes] = delays.agg(*(F.count_distinct(name).alias(name) for name in sources)).collect()
-
-    def median_residuals(source: str, other: str, other_effects: DataFrame) -> DataFrame:
-        explained = join_back(delays, other_effects, [other], sizes[other])
-        residuals = explained.withColumn("value", F.col("delay") - F.col("effect_ms"))
-        medians = exact_quantiles(residuals, [source], [50])
-        return materialize(medians.select(source, GROUP_ROWS, F.col("value").alias("effect_ms")))
-
-    partitions = delays.groupBy("partition_id").agg(F.sum("count").alias(GROUP_ROWS))
-    partitions = materialize(partitions.withColumn("effect_ms", F.lit(0).cast("long")))
-    for _ in range(max_sweeps):
-        runs = median_residuals("run_id", "partition_id", partitions)
-        previous, partitions = partitions, median_residuals("partition_id", "run_id", runs)
-        if partitions.exceptAll(previous).isEmpty():
+    delays = spool(known.select("run_id", "partition_id", delay_ms().alias("delay")))
+
+    effects, sizes, moved = {}, {}, None
+    for step, kind in enumerate(max_sweeps * _SOURCE_KINDS):
+        explained = delays.withColumns({f"{k}_effect": F.lit(0) for k in _SOURCE_KINDS if k not in effects})
+        for k, table in effects.items():
+            explained = join_back(explained, table.drop("value"), [f"{k}_id"], sizes[k])
+        residual = F.col("delay") - F.col("run_effect") - F.col("partition_effect")
+        source, effect = f"{kind}_id", f"{kind}_effect"
+        medians = exact_quantiles(
+            explained.withColumns({"value": residual, "count": F.lit(1)}),
+            [source, effect],
+            [50],
+            within=moved if kind in effects else None,
+        )
+        updated = medians.select(source, GROUP_ROWS, (F.col(effect) + F.col("value")).alias(effect), "value")
+        effects[kind], sizes[kind], moved = measure(updated, F.max(F.abs("value")))
+        if step > 0 and not moved:
             break
 
-    def labelled(kind: str, effects: DataFrame) -> DataFrame:
-        return effects.select(
+    runs, partitions = (
+        table.select(
             F.lit(kind).alias("source_kind"),
             F.col(f"{kind}_id").alias("source_id"),
             F.col(GROUP_ROWS).alias("event_count"),
-            "effect_ms",
+            F.col(f"{kind}_effect").alias("effect_ms"),
         )
-
-    return labelled("run", runs).unionByName(labelled("partition", partitions))
+        for kind, table in effects.items()
+    )
+    return runs.unionByName(partitions)
 
 
 def delay_regimes(arrivals: DataFrame, regimes: int = 3) -> DataFrame:

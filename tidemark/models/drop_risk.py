@@ -11,9 +11,9 @@ from tidemark.distributed.running import (
     running_sum,
     with_running,
 )
+from tidemark.distributed.staging import materialize, spool
 from tidemark.models.fitting import feature_vector, is_held_out
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 
 
@@ -29,7 +29,7 @@ def drop_examples(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SETTIN
         "clock": running_max("event_time", Frame.BEFORE),
         "last": running_max(F.struct(*ARRIVAL_ORDER, "event_time"), Frame.BEFORE),
     }
-    labelled = materialize(
+    labelled = spool(
         with_running(events, stream, **in_order)
         .select("*", settings.start)
         .withColumn("dropped", F.coalesce(F.col("clock") >= settings.purge_time, F.lit(False)))

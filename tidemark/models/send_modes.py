@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.running import Frame, running_max, running_min, with_running
+from tidemark.distributed.staging import materialize
 from tidemark.functions.instants import delay_ms
 from tidemark.models.fitting import feature_vector, in_fixed_layout, is_held_out
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.operators.producer import DEFER_PAUSE_MS, SEND_MODES, known_mode
-from tidemark.session import materialize
 
 _LAG_STEPS_MS = (0, 500, 1_500, 5_000, 15_000)
 _EXTRA_DELAY_STEPS_MS = (700, 1_500, 3_000, 8_000, 14_000)

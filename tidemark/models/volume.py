@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.expand import with_numbered_copies
+from tidemark.distributed.staging import materialize, measure
 from tidemark.functions.frames import Extent
 from tidemark.functions.instants import MINUTE_S, instant, period_number
 from tidemark.models.fitting import least_squares
 from tidemark.operators.clock import timed
 from tidemark.operators.lateness import classify
 from tidemark.operators.trailing import with_trailing_sums
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, ON_TIME, WindowSettings
 
 _RECENT_WINDOWS = 60
@@ -27,7 +26,7 @@ def nowcast_final_counts(arrivals: DataFrame, settings: WindowSettings = DEFAULT
     """
     cut = instant(Extent.of(timed(arrivals), "arrived_at").midpoint)
     on_time = F.col("on_time_count")
-    fired = materialize(
+    fired, size = measure(
         classify(arrivals, settings)
         .events.groupBy(F.col("window_start").alias("event_time"))
         .agg(
@@ -38,7 +37,7 @@ def nowcast_final_counts(arrivals: DataFrame, settings: WindowSettings = DEFAULT
         )
         .where((on_time > 0) & F.isnotnull("fired_at"))
     )
-    windows = with_trailing_sums(fired, {"recent": on_time}, _RECENT_WINDOWS * settings.window_s)
+    windows = with_trailing_sums(fired, {"recent": on_time}, _RECENT_WINDOWS * settings.window_s, row_count=size)
     training = windows.where(F.col("fired_at") < cut)
     missing = least_squares(training, [on_time, F.col("recent")], F.col("count_at_cut") - on_time)
     return windows.where(F.col("fired_at") >= cut).select(
@@ -57,11 +56,10 @@ def forecast_arrivals(arrivals: DataFrame) -> DataFrame:
     runs that are still sending.
     """
     is_closing = F.pmod(F.unix_seconds("arrived_at"), MINUTE_S) >= MINUTE_S - _CLOSING_SECONDS
-    counts = materialize(
-        arrivals.groupBy(period_number("arrived_at", MINUTE_S).alias("minute")).agg(
-            F.count("*").alias("arrival_count"), F.count_if(is_closing).alias("closing")
-        )
+    counts = arrivals.groupBy(period_number("arrived_at", MINUTE_S).alias("minute")).agg(
+        F.count("*").alias("arrival_count"), F.count_if(is_closing).alias("closing")
     )
+    counts, _, first, length = measure(counts, F.min("minute"), F.max("minute") - F.min("minute") + 1)
     age, step = F.col("age"), F.col("step")
     history = (
         counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(_LOOKBACK_MINUTES)))))
@@ -75,17 +73,10 @@ def forecast_arrivals(arrivals: DataFrame) -> DataFrame:
             ),
         )
     )
-    span = counts.agg(
-        F.min("minute").alias("first"), (F.max("minute") - F.min("minute") + 1).alias("length")
-    )
-    series = materialize(
-        with_numbered_copies(span, "length", "step")
-        .withColumn("minute", F.col("first") + step)
-        .join(history, "minute", "left")
-        .fillna(0)
-    )
+    minutes = arrivals.sparkSession.range(length or 0).toDF("step").withColumn("minute", step + F.lit(first))
+    series = materialize(minutes.join(history, "minute", "left").fillna(0))
     means = [F.try_divide(f"last_{back}", F.least(step, F.lit(back))) for back in _LOOKBACK_MINUTES]
-    is_training = 2 * step < F.col("length")
+    is_training = 2 * step < F.lit(length)
     predicted = least_squares(
         series.where(is_training), [*means, F.col("closing")], F.col("arrival_count")
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.distributed.dominance import PRECEDING, WEIGHT, with_weight_preceding
 from tidemark.distributed.joins import GROUP_ROWS, join_back, look_up
 from tidemark.distributed.quantiles import exact_quantiles, value_at
+from tidemark.distributed.staging import materialize, measure, spool
 from tidemark.functions.instants import delay_ms
 from tidemark.operators.clock import ARRIVAL_ORDER, timed, with_clock
 from tidemark.operators.producer import known_mode
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 
 UNKNOWN_MODE = "UNKNOWN"
@@ -107,17 +107,17 @@ def conflicting_ids(arrivals: DataFrame) -> DataFrame:
         F.struct(*ARRIVAL_ORDER).alias("position"),
     )
     # Conflicts are rare, so they are found in one aggregation before their versions are told apart.
-    conflicts = materialize(
+    conflicts, conflict_count = measure(
         events.groupBy("event_id")
         .agg(F.count("*").alias(GROUP_ROWS), (F.min("version") != F.max("version")).alias("differs"))
         .where("differs")
     )
     versions = (
-        join_back(events, conflicts, ["event_id"])
+        join_back(events, conflicts, ["event_id"], conflict_count)
         .groupBy("event_id", "version")
         .agg(F.count("*").alias("arrivals"), F.min("position").alias("first"))
     )
-    versions = materialize(versions.drop("version"))
+    versions = spool(versions.drop("version"))
     totals = versions.groupBy("event_id").agg(
         F.sum("arrivals").alias("arrivals"), F.count("*").alias("versions")
     )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import look_up
 from tidemark.distributed.running import Frame, running_max, with_running
+from tidemark.distributed.staging import measure, spool
 from tidemark.functions.frames import computed_once
 from tidemark.functions.instants import in_calendar
 from tidemark.functions.summary_lines import SUMMARY_OPENING, summary_fields, summary_text
 from tidemark.operators.codec import accepted
 from tidemark.operators.tuning import OPTIONS, check_option_sets
-from tidemark.session import materialize
 
 LOGGED_WINDOW = ("job_id", "window_start", "window_end")
 
@@ -80,9 +80,8 @@ def audit_jobs(log: DataFrame, jobs: DataFrame, option_sets: DataFrame) -> DataF
         "bad_steps": F.count_if(is_bad_step),
         "bad_bounds": F.count_if(is_misaligned),
     }
-    lines = with_running(
-        materialize(summaries(log)), {"previous": previous}, keys=LOGGED_WINDOW, order=["line_no"]
-    )
+    lines, line_count = measure(summaries(log), store=spool)
+    lines = with_running(lines, {"previous": previous}, keys=LOGGED_WINDOW, order=["line_no"], row_count=line_count)
     per_job = (
         look_up(lines, sizes, "job_id", spread_by=["line_no"], source=log)
         .groupBy("job_id")

@@ -8,17 +8,16 @@ compared with the positions of their window where they lie, so they are read twi
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.running import Frame, running_min, with_running
+from tidemark.distributed.staging import measure
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import floor_time, instant, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, OUTCOMES, WindowSettings, outcome
 
 
@@ -47,42 +46,30 @@ def with_deadlines(
     events = timed(events).withColumns(
         {"position": F.struct(*order), "window_start": floor_time("event_time", window_s)}
     )
-    # Events of the same tick are in the same window and reach the same deadlines.
-    ticks = events.groupBy(floor_time("event_time", gcd(window_s, *deadlines.values())).alias("tick")).agg(
-        F.min("position").alias("first"),
-        F.count("*").alias(GROUP_ROWS),
-        F.max(F.unix_micros("event_time")).alias("latest"),
+    # A deadline lies some whole windows and a rest after its window's start.
+    rests_s = sorted({0, *(after_s % window_s for after_s in deadlines.values())})
+    firsts = (
+        F.min(F.when(F.col("event_time") >= shift("window_start", rest), F.col("position"))).alias(f"from_{rest}")
+        for rest in rests_s
     )
-    # A tick is noted at the last window whose deadline it reaches, and holds for all before that.
-    own_window = {
-        "window_start": floor_time("tick", window_s),
-        GROUP_ROWS: F.col(GROUP_ROWS),
-        "latest": F.col("latest"),
-    }
-    last_reached = (
-        {"window_start": floor_time(shift("tick", -after_s), window_s), name: F.col("first")}
-        for name, after_s in deadlines.items()
-    )
-    noted = materialize(
-        ticks.select(fan_out(own_window, *last_reached))
-        .groupBy("window_start")
-        .agg(
-            F.sum(GROUP_ROWS).alias(GROUP_ROWS),
-            F.max("latest").alias("latest"),
-            *(F.min(name).alias(name) for name in deadlines),
-        )
-    )
-    [(window_count, event_count, latest)] = noted.agg(
-        F.count("*"), F.sum(GROUP_ROWS), F.max("latest")
-    ).collect()
+    latest = F.max(F.unix_micros("event_time")).alias("latest")
+    summaries = events.groupBy("window_start").agg(F.count("*").alias(GROUP_ROWS), latest, *firsts)
+    summaries, window_count, event_count, final_clock = measure(summaries, F.sum(GROUP_ROWS), F.max("latest"))
+
+    # A position is noted at the last window whose deadline it reaches, and holds for all before that.
+    notes = [{"window_start": F.col("window_start"), GROUP_ROWS: F.col(GROUP_ROWS)}]
+    for name, after_s in deadlines.items():
+        for rest in sorted({0, after_s % window_s}):
+            last_reached = floor_time(shift("window_start", rest - after_s), window_s)
+            notes.append({"window_start": last_reached, name: F.col(f"from_{rest}")})
     windows = with_running(
-        noted.drop("latest"),
+        summaries.select(fan_out(*({**note, "note": n} for n, note in enumerate(notes)))),
         {name: running_min(name, Frame.FROM_HERE) for name in deadlines},
-        order=["window_start"],
-        row_count=window_count,
+        order=["window_start", "note"],
+        row_count=len(notes) * window_count,
     )
-    events = join_back(events, windows, ["window_start"], window_count)
-    return Traffic(events, event_count or 0, latest)
+    events = join_back(events, windows.where(F.col("note") == 0).drop("note"), ["window_start"], window_count)
+    return Traffic(events, event_count or 0, final_clock)
 
 
 def has_passed(deadline: str, time: Column, clock: Column | None = None) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.expand import with_numbered_copies
 from tidemark.distributed.running import running_sum, with_running
+from tidemark.distributed.staging import measure
 from tidemark.functions.instants import millis_between
 from tidemark.operators.clock import ARRIVAL_ORDER
 from tidemark.operators.lateness import classify, outcome_counts
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, DROPPED, LATE, ON_TIME, WindowSettings
 
 PANE_SCHEMA = (
@@ -34,11 +34,16 @@ def firings_by(clock: Column, settings: WindowSettings) -> Column:
     return F.when(clock >= settings.fire_time, panes).otherwise(0)
 
 
-def list_panes(windows: DataFrame, settings: WindowSettings, keys: Sequence[str] = ()) -> DataFrame:
-    """One row for each of a window's ``firings`` beyond its ``earlier_firings``."""
+def panes_due() -> Column:
+    """The aggregate that tells how many rows ``list_panes`` makes."""
+    return F.coalesce(F.sum(F.col("firings") - F.col("earlier_firings")), F.lit(0))
+
+
+def list_panes(windows: DataFrame, pane_count: int, settings: WindowSettings, keys: Sequence[str] = ()) -> DataFrame:
+    """One row for each of a window's ``firings`` beyond its ``earlier_firings``: ``pane_count`` in all."""
     due = windows.withColumn("due", F.col("firings") - F.col("earlier_firings"))
     first_pane = F.col("earlier_firings") + (F.col("on_time_count") == 0).cast("long")
-    numbered = with_numbered_copies(due, "due", "nth")
+    numbered = with_numbered_copies(due, "due", "nth", pane_count)
     return numbered.withColumn("pane_no", first_pane + F.col("nth")).select(
         *keys,
         "window_start",
@@ -66,8 +71,9 @@ def panes(
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """Every pane that a stream of these events fires."""
-    windows = materialize(window_outcomes(events, settings, order))
-    return list_panes(windows.withColumn("earlier_firings", F.lit(0)), settings)
+    windows = window_outcomes(events, settings, order).withColumn("earlier_firings", F.lit(0))
+    windows, _, pane_count = measure(windows, panes_due())
+    return list_panes(windows, pane_count, settings)
 
 
 def latest_panes(fired: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +88,7 @@ def panes_with_causes(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SE
     pane = F.col("outcome")
     cause = F.when(pane == ON_TIME, F.col("fired_by")).when(pane == LATE, F.col("position"))
     # A window's on-time events share their cause, so only the late ones are left to be numbered.
-    firings = (
+    firings, firing_count = measure(
         classify(arrivals, settings)
         .events.where(cause.isNotNull())
         .groupBy(
@@ -98,7 +104,7 @@ def panes_with_causes(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SE
         "event_count": running_sum("count"),
     }
     numbered = with_running(
-        materialize(firings), totals, keys=["window_start"], order=["fired_at", "fired_by"]
+        firings, totals, keys=["window_start"], order=["fired_at", "fired_by"], row_count=firing_count
     )
     return numbered.select("window_start", settings.end, "pane", *totals, "fired_by", "fired_at")
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tidemark.distributed.intervals import NO_END, aggregate_covering
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.running import Frame, running_max, running_min, with_running
+from tidemark.distributed.staging import materialize, measure
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import floor_time, instant, period_number, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.operators.lateness import outcome_counts
 from tidemark.operators.watermarks import watermark_at
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings, outcome
 
 
@@ -51,12 +51,11 @@ def slowest_partition_counts(
         {"window_start": floor_time(shift("previous", size - after_s), size), name: F.col("reached")}
         for name, after_s in deadlines.items()
     )
-    noted = materialize(
+    noted, window_count = measure(
         steps.select(fan_out(own_window, *first_waiting))
         .groupBy("window_start")
         .agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS), *(F.max(name).alias(name) for name in deadlines))
     )
-    window_count = noted.count()
     waits = {name: running_max(name) for name in deadlines}
     windows = with_running(noted, waits, order=["window_start"], row_count=window_count)
 
@@ -104,8 +103,9 @@ def idle_partitions(
         ),
     )
     totals = {"idle": F.sum, "known": F.min, "active": F.min}
-    marks = materialize(aggregate_covering(stretches, reports.select("point").distinct(), totals))
-    return with_running(marks, {"active_watermark": running_max("active")}, order=["point"]).select(
+    marks, mark_count = measure(aggregate_covering(stretches, reports.select("point").distinct(), totals))
+    marks = with_running(marks, {"active_watermark": running_max("active")}, order=["point"], row_count=mark_count)
+    return marks.select(
         F.timestamp_seconds(F.col("point") * period_s).alias("mark_time"),
         F.col("idle").alias("idle_partitions"),
         F.col("known.watermark").alias("held_watermark"),

@@ -1,36 +1,39 @@
 """Checks of a raw topic dump: is it readable, is it whole, and has its schema drifted?"""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.running import Frame, running_max, running_min, with_running
+from tidemark.distributed.running import Frame, Running, running_max, running_min, with_running
+from tidemark.distributed.staging import measure
 from tidemark.functions import json_members
 from tidemark.functions.frames import computed_once
 from tidemark.functions.wire_format import EVENT_FIELDS, is_plain
 from tidemark.operators.codec import RECORD_ID, decode
-from tidemark.session import materialize
 
 _WORD_BITS = 64
 
 
-def _offset_bitmaps(records: DataFrame, **marks: Column) -> DataFrame:
+def _offset_bitmaps(records: DataFrame, totals: Mapping[str, Running], **marks: Column) -> DataFrame:
     """One row per partition and 64 offsets from ``base`` on, with a bit for each record.
 
     ``present`` has the bits of all records, and each of ``marks`` those that meet its condition.
     Setting a bit twice changes nothing, so repeated rows need no shuffle of their own, and
-    neighbouring offsets shrink to one row before they leave their task.
+    neighbouring offsets shrink to one row before they leave their task. ``totals`` run along each
+    partition.
     """
     place = F.pmod("record_offset", _WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-    return materialize(
+    words, size = measure(
         records.groupBy("partition_id", (F.col("record_offset") - place).alias("base")).agg(
             F.count("*").alias("rows"),
             F.bit_or(bit).alias("present"),
             *(F.bit_or(F.when(mark, bit).otherwise(0)).alias(name) for name, mark in marks.items()),
         )
     )
+    return with_running(words, totals, keys=["partition_id"], order=["base"], row_count=size)
 
 
 def _lowest_offset(word: str) -> Column:
@@ -40,12 +43,8 @@ def _lowest_offset(word: str) -> Column:
 
 def strict_reading_report(decoded: DataFrame) -> DataFrame:
     """Per partition, whether all records are valid, and how far a reader gets that stops at a bad one."""
-    words = with_running(
-        _offset_bitmaps(decoded, invalid=F.isnotnull("reason")),
-        {"stops_at": running_min(_lowest_offset("invalid"))},
-        keys=["partition_id"],
-        order=["base"],
-    )
+    first_bad = {"stops_at": running_min(_lowest_offset("invalid"))}
+    words = _offset_bitmaps(decoded, first_bad, invalid=F.isnotnull("reason"))
     bits_read = F.col("stops_at") - F.col("base")
     unread = F.call_function("shiftleft", F.lit(-1).cast("long"), bits_read.cast("int"))
     readable = (
@@ -66,12 +65,9 @@ def offset_report(records: DataFrame) -> DataFrame:
     """Per partition: gaps in its offsets, rows that come twice, and keys that are not the event id."""
     is_mismatch = F.isnull("reason") & ~F.col("record_key").eqNullSafe(F.col("event_id"))
     digits = F.bin("present")
-    words = _offset_bitmaps(decode(records), mismatched=is_mismatch).withColumns(
-        {"first": _lowest_offset("present"), "last": F.col("base") + (F.length(digits) - 1)}
-    )
-    words = with_running(
-        words, {"previous": running_max("last", Frame.BEFORE)}, keys=["partition_id"], order=["base"]
-    )
+    ends = {"first": _lowest_offset("present"), "last": F.col("base") + (F.length(digits) - 1)}
+    previous = {"previous": running_max(ends["last"], Frame.BEFORE)}
+    words = _offset_bitmaps(decode(records), previous, mismatched=is_mismatch).withColumns(ends)
     inner_gaps = F.transform(F.regexp_extract_all(digits, F.lit("(0+)1")), lambda gap: F.length(gap))
     gap_before = F.array(F.col("first") - F.col("previous") - 1)
     lengths = F.filter(F.concat(gap_before, inner_gaps), lambda length: length > 0)

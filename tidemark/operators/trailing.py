@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tidemark.distributed.dominance import PRECEDING, WEIGHT, with_weight_preceding
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.running import running_max, running_sum, with_running
+from tidemark.distributed.staging import measure, spool
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, HOUR_S, floor_time, millis_between, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
-from tidemark.session import materialize
 from tidemark.settings import OptionError
 
 CLICK = "click"
@@ -139,9 +139,8 @@ def trailing_distinct_users(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> D
         .groupBy("event_time")
         .agg(F.sum("change").alias("change"), F.max("has_event").alias("has_event"))
     )
-    present = with_running(
-        materialize(moments), {"user_count": running_sum("change")}, order=["event_time"]
-    )
+    moments, size = measure(moments, store=spool)
+    present = with_running(moments, {"user_count": running_sum("change")}, order=["event_time"], row_count=size)
     return present.where("has_event").select("event_time", "user_count")
 
 
@@ -151,8 +150,8 @@ def rate_alerts(arrivals: DataFrame, limit: int = 30, span_s: int = HALF_HOUR_S)
     An episode ends at an event time within the limit, or with a silence longer than the span.
     """
     per_time = timed(arrivals).where(F.isnotnull("user_id")).groupBy("user_id", "event_time").count()
-    per_time = materialize(per_time)
-    size = {"keys": ["user_id"], "row_count": per_time.count()}
+    per_time, time_count = measure(per_time, store=spool)
+    size = {"keys": ["user_id"], "row_count": time_count}
     loads = with_trailing_sums(per_time, {"load": F.col("count")}, span_s, **size)
 
     time, load = F.col("event_time"), F.col("load")
@@ -160,7 +159,7 @@ def rate_alerts(arrivals: DataFrame, limit: int = 30, span_s: int = HALF_HOUR_S)
     last_break = running_max(F.when((load <= limit) | follows_silence, time))
     peak = F.min(F.struct(-load, time))
     return (
-        with_running(materialize(loads), {"episode": last_break}, order=["event_time"], **size)
+        with_running(spool(loads), {"episode": last_break}, order=["event_time"], **size)
         .where(load > limit)
         .groupBy("user_id", "episode")
         .agg(
@@ -202,20 +201,20 @@ def hop_offsets(span_s: int, hop_s: int) -> range:
 
 def hopping_error(arrivals: DataFrame, span_s: int = HALF_HOUR_S, hop_s: int = 300) -> DataFrame:
     """Per hour, how far the latest finished hopping window is from each event's true trailing count."""
-    per_time = materialize(timed(arrivals).groupBy("event_time").count())
+    per_time, time_count = measure(timed(arrivals).groupBy("event_time").count(), store=spool)
     count, hop = F.col("count"), floor_time("event_time", hop_s).alias("hop")
     later_hops = ({"hop": shift("hop", s), "hopping": count} for s in hop_offsets(span_s, hop_s))
-    hops = materialize(
+    hops, hop_count = measure(
         per_time.groupBy(hop)
         .agg(F.sum(count).alias("count"))
         .select(fan_out({"hop": F.col("hop"), "hopping": 0, GROUP_ROWS: count}, *later_hops))
         .groupBy("hop")
         .agg(F.sum("hopping").alias("hopping"), F.sum(GROUP_ROWS).alias(GROUP_ROWS))
     )
-    exact = with_trailing_sums(per_time, {"exact": count}, span_s).select("*", hop)
+    exact = with_trailing_sums(per_time, {"exact": count}, span_s, row_count=time_count).select("*", hop)
     error = F.col("hopping") - F.col("exact")
     return (
-        join_back(exact, hops, ["hop"])
+        join_back(exact, hops, ["hop"], hop_count)
         .groupBy(floor_time("event_time", HOUR_S).alias("hour_start"))
         .agg(
             F.sum(count).alias("event_count"),

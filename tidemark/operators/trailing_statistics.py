@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.distributed.quantiles import nearest_rank, value_at
 from tidemark.distributed.running import Frame, running_max, running_min, running_sum, with_running
 from tidemark.distributed.sliding_quantiles import ranked_values
+from tidemark.distributed.staging import measure, spool
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, MINUTE_S, delay_ms, floor_time, shift
 from tidemark.operators.clock import timed
 from tidemark.operators.marks import mark_time, over_trailing_marks
-from tidemark.session import materialize
 
 _STATISTICS = {
     "event_count": running_sum,
@@ -30,7 +30,8 @@ def trailing_statistics(events: DataFrame, span_s: int = HALF_HOUR_S) -> DataFra
     """
     value, count = F.col("value"), F.col("count")
     finite = F.when(F.abs(value) < float("inf"), value).alias("value")
-    values = materialize(timed(events).groupBy(F.col("event_time").alias("time"), finite).count())
+    values = timed(events).groupBy(F.col("event_time").alias("time"), finite).count()
+    values, size = measure(values, store=spool)
     per_time = values.groupBy("time").agg(
         F.sum(count).alias("event_count"),
         F.sum(F.when(value.isNotNull(), count)).alias("value_count"),
@@ -38,11 +39,11 @@ def trailing_statistics(events: DataFrame, span_s: int = HALF_HOUR_S) -> DataFra
         F.min(value).alias("value_min"),
         F.max(value).alias("value_max"),
     )
-    windows = materialize(_window_statistics(materialize(per_time), span_s))
+    windows = spool(_window_statistics(spool(per_time), span_s, size))
 
     has_values = F.col("value_count") > 0
     questions = windows.where(has_values).withColumn("rank", nearest_rank(F.col("value_count"), 50))
-    medians = ranked_values(values.where(value.isNotNull()), questions, span_s)
+    medians = ranked_values(values.where(value.isNotNull()), questions, span_s, (size, size))
     without_values = windows.where(~has_values).select("time", "event_count")
     return medians.unionByName(without_values, allowMissingColumns=True).select(
         F.col("time").alias("event_time"),
@@ -55,7 +56,7 @@ def trailing_statistics(events: DataFrame, span_s: int = HALF_HOUR_S) -> DataFra
     )
 
 
-def _window_statistics(per_time: DataFrame, span_s: int) -> DataFrame:
+def _window_statistics(per_time: DataFrame, span_s: int, row_count: int) -> DataFrame:
     """Combine the statistics of single instants into those of their trailing windows.
 
     With time cut into span-long blocks, a window is the head of one block and the tail of the one
@@ -79,7 +80,7 @@ def _window_statistics(per_time: DataFrame, span_s: int) -> DataFrame:
         totals[f"head_{name}"].merge(F.col(f"head_{name}"), F.col(f"tail_{name}")).alias(name)
         for name in _STATISTICS
     )
-    scanned = with_running(parts, totals, keys=["block"], order=["time", "is_tail"])
+    scanned = with_running(parts, totals, keys=["block"], order=["time", "is_tail"], row_count=2 * row_count)
     return scanned.where(~F.col("is_tail")).select("time", *combined)
 
 
@@ -88,17 +89,18 @@ def trailing_delay_quantiles(
 ) -> DataFrame:
     """At the end of each minute with arrivals, exact quantiles of the last ``minutes`` of delays."""
     delays = timed(arrivals).groupBy(mark_time(), delay_ms().alias("value")).count()
-    delays = materialize(delays)
+    delays, delay_count = measure(delays, store=spool)
     per_minute = delays.groupBy("mark_time").agg(F.sum("count").alias("count"))
-    questions = (
+    questions, question_count = measure(
         over_trailing_marks(per_minute, minutes, F.sum("count").alias("event_count"))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", nearest_rank(F.col("event_count"), F.col("percent")))
     )
     answers = ranked_values(
         delays.withColumnRenamed("mark_time", "time"),
-        materialize(questions.withColumnRenamed("mark_time", "time")),
+        questions.withColumnRenamed("mark_time", "time"),
         (minutes - 1) * MINUTE_S,
+        (delay_count, question_count),
     )
     return answers.groupBy(F.col("time").alias("mark_time"), "event_count").agg(
         *(value_at(percent).alias(f"p{percent}_delay_ms") for percent in percents)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.running import Frame, running_count, running_sum, with_running
+from tidemark.distributed.staging import measure
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import (
     MICROS_PER_MILLI,
@@ -20,7 +21,6 @@ from tidemark.functions.instants import (
 from tidemark.operators.clock import timed, with_clock
 from tidemark.operators.codec import accepted
 from tidemark.operators.lateness import classify, outcome_counts
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, OUTCOMES, WindowSettings, outcome
 
 OPTIONS = tuple(asdict(DEFAULT_SETTINGS))
@@ -79,7 +79,7 @@ def bound_advice(
 ) -> DataFrame:
     """For each target, the least watermark bound under which that share of the events is on time."""
     overrun = F.unix_seconds("clock") - F.unix_seconds(settings.end)
-    needs = (
+    needs, size = measure(
         with_clock(arrivals)
         .select("clock", settings.start)
         .groupBy(F.greatest(overrun + 1, F.lit(0)).alias("watermark_s"))
@@ -87,7 +87,7 @@ def bound_advice(
     )
     totals = {"on_time_count": running_sum("count"), "event_count": running_sum("count", Frame.WHOLE)}
     return (
-        with_running(materialize(needs), totals, order=["watermark_s"])
+        with_running(needs, totals, order=["watermark_s"], row_count=size)
         .withColumn("target_percent", _each_of(target_percents))
         .where(F.col("on_time_count") * 100 >= F.col("target_percent") * F.col("event_count"))
         .groupBy("target_percent")
@@ -135,7 +135,7 @@ def retention_profile(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SE
     )
     is_first = F.row_number().over(Window.partitionBy("window_start").orderBy(*moment)) == 1
     events, windows = F.col("events"), F.col("windows")
-    changes = (
+    changes, size = measure(
         intake.withColumn("windows", (is_first & (events > 0)).cast("long"))
         .select(
             fan_out(
@@ -149,7 +149,7 @@ def retention_profile(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SE
     )
     held = {"events": running_sum(events), "windows": running_sum(windows)}
     return (
-        with_running(materialize(changes), held, order=moment)
+        with_running(changes, held, order=moment, row_count=size)
         .where(F.isnotnull("minute_start"))
         .groupBy("minute_start")
         .agg(F.max(events).alias("peak_events"), F.max(windows).alias("peak_windows"))

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.distributed.expand import with_numbered_copies
 from tidemark.distributed.joins import GROUP_ROWS, join_back
+from tidemark.distributed.staging import measure
 from tidemark.functions.frames import computed_once, fan_out
 from tidemark.functions.instants import floor_div, floor_time, period_number
 from tidemark.operators.clock import timed
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 
 
@@ -39,8 +38,9 @@ def type_breakdown(events: DataFrame, settings: WindowSettings = DEFAULT_SETTING
         .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
     )
     share = F.col("event_count") / F.col("window_total")
-    totals = materialize(_window_totals(events, settings)).withColumn(GROUP_ROWS, F.col("window_total"))
-    return join_back(by_type, totals, ["window_start"]).select(*by_type.columns, share.alias("window_share"))
+    totals, window_count = measure(_window_totals(events, settings).withColumn(GROUP_ROWS, F.col("window_total")))
+    with_totals = join_back(by_type, totals, ["window_start"], window_count)
+    return with_totals.select(*by_type.columns, share.alias("window_share"))
 
 
 def top_users(
@@ -71,23 +71,17 @@ def _window_totals(events: DataFrame, settings: WindowSettings) -> DataFrame:
 def dense_series(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every window from the first arrival to the last, with its rows by event and by arrival time."""
     size = settings.window_s
-    counts = materialize(
-        arrivals.select(
-            fan_out(
-                {"window_start": floor_time("event_time", size), "event_count": 1},
-                {"window_start": floor_time("arrived_at", size), "arrival_count": 1},
-            )
-        )
-        .groupBy("window_start")
-        .agg(*(F.sum(name).alias(name) for name in ("event_count", "arrival_count")))
-    )
-    number = period_number("window_start", size)
-    span = counts.where(F.col("arrival_count") > 0).agg(
-        F.min(number).alias("first"), (F.max(number) - F.min(number) + 1).alias("length")
-    )
-    series = with_numbered_copies(span, "length", "step").select(
-        F.timestamp_seconds((F.col("first") + F.col("step")) * size).alias("window_start")
+    by_both_times = fan_out(
+        {"window_start": floor_time("event_time", size), "event_count": 1},
+        {"window_start": floor_time("arrived_at", size), "arrival_count": 1},
     )
+    sums = (F.sum(name).alias(name) for name in ("event_count", "arrival_count"))
+    counts = arrivals.select(by_both_times).groupBy("window_start").agg(*sums)
+    number = F.when(F.col("arrival_count") > 0, period_number("window_start", size))
+    counts, _, first, stop = measure(counts, F.min(number), F.max(number) + 1)
+
+    numbers = arrivals.sparkSession.range(first or 0, stop or 0)
+    series = numbers.select(F.timestamp_seconds(F.col("id") * size).alias("window_start"))
     return series.join(counts, "window_start", "left").fillna(0)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.distributed.staging import materialize
 from tidemark.functions.instants import utc_wall_time
 from tidemark.jobs.window_tables import BackfilledCounts
 from tidemark.operators import panes
@@ -15,7 +16,7 @@ from tidemark.plans.sql import (
     instant_sql,
     stream_sql,
 )
-from tidemark.session import materialize, scratch_path
+from tidemark.session import scratch_path
 from tidemark.settings import WindowSettings
 from tidemark.sources.tables import ARRIVALS, FOREIGN_EVENTS
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.distributed.staging import spool
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.jobs import end_to_end, json_files
 from tidemark.jobs.publishing import publish_outbox
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators import codec, producer
 from tidemark.plans.sql import KNOWN_MODE, floor_sql, instant_sql
-from tidemark.session import materialize, scratch_path
+from tidemark.session import scratch_path
 from tidemark.sources.tables import FOREIGN_EVENTS, OUTBOX, PRODUCER_RUNS
 from tidemark.sources.topics import TOPIC_ADDRESS, FolderTopic, open_topic
 
@@ -35,7 +36,7 @@ FROM numbered"""
 
 
 def _created_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(OUTBOX.read(spark, data_dir).select("run_id", "seq").distinct())
+    return spool(OUTBOX.read(spark, data_dir).select("run_id", "seq").distinct())
 
 
 def arrival_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,13 @@ class Folder:
             draft.remove()
             raise
 
+    @contextmanager
+    def scratch(self) -> Iterator["Draft"]:
+        """A draft that is removed when the block ends."""
+        with self.drafting() as draft:
+            yield draft
+            draft.remove()
+
     @contextmanager
     def publishing(self, name: str) -> Iterator["Draft"]:
         """A draft that becomes the subfolder ``name`` when the block ends without an error."""
@@ -94,3 +101,7 @@ class Draft(Folder):
     def remove(self) -> None:
         files, path = self._locate()
         files.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        files, path = self._locate()
+        files.deleteOnExit(path)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.distributed.staging import measure
 from tidemark.functions.frames import no_rows
 from tidemark.sinks.folders import Draft, Folder
 
@@ -33,13 +34,19 @@ class StoredTable:
 class AppendTable(StoredTable):
     """Grows by one subfolder ``part=LABEL`` per write. Any reader of its file format can use it."""
 
-    def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, folder: Folder, schema: str, file_format: str = "parquet", *, partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(folder, schema, file_format)
+        self.partition_by = partition_by
+
+    def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has already succeeded."""
         name = f"part={label}"
         if not (self.folder / name).exists():
             with self.folder.publishing(name) as draft:
                 writer = rows.to(self.schema).write.format(self.file_format)
-                writer.partitionBy(*partition_by).mode("append").save(draft.path)
+                writer.partitionBy(*self.partition_by).mode("append").save(draft.path)
 
     def labels(self) -> list[str]:
         return [name.removeprefix("part=") for name in self.folder.names()]
@@ -110,13 +117,13 @@ class MergeTable(StoredTable):
         return self._load(*self._newest.values())
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Merge ``changes`` in, unless a merge with this label has succeeded. Reads them twice."""
+        """Merge ``changes`` in, unless a merge with this label has succeeded."""
         if label in self._labels:
             return
         rows = changes.to(self.schema)
         if self._newest:
-            touched = {f"shard={row.shard}" for row in rows.select(self._shard).distinct().collect()}
-            stored = [self._newest[shard] for shard in touched & self._newest.keys()]
+            rows, _, touched = measure(rows, F.collect_set(self._shard))
+            stored = [self._newest[shard] for shard in {f"shard={n}" for n in touched} & self._newest.keys()]
             rows = rows.unionByName(self._load(*stored))
         merged = rows.groupBy(*self._keys).agg(*self._rule).select(*self.schema.names, self._shard)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.sizing import rows_per_task
+from tidemark.distributed.staging import QUICK_WRITE
 from tidemark.functions.frames import Extent
 from tidemark.functions.instants import floor_div
 from tidemark.operators.clock import ARRIVAL_ORDER
@@ -20,8 +21,6 @@ REPLAY_BATCHES = "spark.tidemark.replayBatches"
 
 # A batch keeps every core busy for about this many tasks in a row.
 _WAVES_PER_BATCH = 4
-# Building dictionaries takes half the time of a write, and does not pay for a short-lived copy.
-_QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 
 
 def replay(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
@@ -51,12 +50,12 @@ def replay_together(job: StreamJob, tables: Sequence[tuple[DataFrame, str]]) ->
     periods = _period_count(spark, extent.row_count)
     first, last = extent.first or 0, extent.last or 0
 
-    with Folder(spark, shared_folder(spark)).drafting() as traffic:
+    with Folder(spark, shared_folder(spark)).scratch() as traffic:
         streams = []
         for n, (rows, time) in enumerate(tables):
             period = floor_div(F.unix_micros(time) - first, (last - first) // periods + 1)
             cut = rows.withColumn("period", F.least(F.greatest(period, F.lit(0)), F.lit(periods - 1)))
-            cut.write.options(**_QUICK_WRITE).partitionBy("period").parquet((traffic / f"waiting-{n}").path)
+            cut.write.options(**QUICK_WRITE).partitionBy("period").parquet((traffic / f"waiting-{n}").path)
             (traffic / f"watched-{n}").create()
             streams.append(watch_folder(spark, (traffic / f"watched-{n}").path, rows.schema))
 
@@ -70,7 +69,6 @@ def replay_together(job: StreamJob, tables: Sequence[tuple[DataFrame, str]]) ->
                 query.processAllAvailable()
         finally:
             query.stop()
-        traffic.remove()
     return job.result()
 
 

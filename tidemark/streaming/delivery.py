@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.instants import HALF_HOUR_S, MINUTE_S, floor_time, period_number, shift
 from tidemark.functions.wire_format import EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.operators.clock import ARRIVAL_ORDER
-from tidemark.session import materialize
 from tidemark.settings import require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import MicroBatch, StatefulJob
@@ -47,7 +46,7 @@ class DeduplicationJob(StatefulJob):
             .where(F.isnotnull("first.arrival_id") & ~F.col("is_repeat"))
             .select("event_id", "first.*")
         )
-        self.events.append(firsts.unionByName(batch.rows.where(~has_id)), batch.label)
+        batch.append(self.events, firsts.unionByName(batch.rows.where(~has_id)))
 
         now = batch.advance(batch.extent("arrived_at").last)
         recent = sightings.where(shift("arrived_at", self.memory_s) >= now)
@@ -93,10 +92,10 @@ class DeliveryTimeoutJob(StatefulJob):
         covers = batch.plus_held("covers", self._covers(batch.rows))
         batch.hold("covers", covers.where(outbox_clock.isNull() | (F.col("until") >= outbox_clock)))
 
-        undelivered = materialize(self._uncovered(batch.plus_held("pending", created), covers))
+        undelivered = batch.spool(self._uncovered(batch.plus_held("pending", created), covers))
         deadline = shift("event_time", self.timeout_s)
         is_overdue = F.coalesce(deadline < arrival_clock, F.lit(False))
-        self.timeouts.append(undelivered.where(is_overdue).withColumn("deadline", deadline), batch.label)
+        batch.append(self.timeouts, undelivered.where(is_overdue).withColumn("deadline", deadline))
         batch.hold("pending", undelivered.where(~is_overdue))
 
     def _covers(self, rows: DataFrame) -> DataFrame:

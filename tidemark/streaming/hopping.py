@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.staging import materialize
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.operators.lateness import has_passed, with_deadlines
 from tidemark.operators.trailing import hop_offsets
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import MicroBatch, StatefulJob
@@ -59,7 +59,7 @@ class HoppingCountJob(StatefulJob):
         )
         is_closed = batch.advance(traffic.latest) >= shift("window_end", self.watermark_s)
         closed = counts.where(is_closed).withColumn("window_start", shift("window_end", -self.span_s))
-        self.counts.append(closed, batch.label)
+        batch.append(self.counts, closed)
         batch.hold("windows", counts.where(~is_closed))
 
     def result(self) -> DataFrame:

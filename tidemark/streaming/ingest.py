@@ -4,30 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import Extent
-from tidemark.functions.instants import (
-    DAY_S,
-    HOUR_S,
-    MICROS_PER_SECOND,
-    MINUTE_S,
-    floor_time,
-    instant,
-    period_number,
-)
+from tidemark.functions.instants import DAY_S, HOUR_S, MINUTE_S, floor_time, instant, period_number
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.operators.clock import RECORD_ORDER
-from tidemark.operators.codec import (
-    DECODED_SCHEMA,
-    QUARANTINE_SCHEMA,
-    RECORD_ID,
-    REJECT_REASONS,
-    accepted,
-    decode,
-    rejected,
-)
-from tidemark.session import materialize
-from tidemark.settings import require_at_least
+from tidemark.operators.codec import DECODED_SCHEMA, QUARANTINE_SCHEMA, RECORD_ID, REJECT_REASONS, accepted, rejected
 from tidemark.sinks.tables import AppendTable, MergeTable
-from tidemark.streaming.job import MicroBatch, StatefulJob, StreamJob, batch_label
+from tidemark.streaming.job import MicroBatch, StatefulJob
 from tidemark.streaming.offsets import decode_batch
 
 
@@ -41,7 +23,9 @@ class IngestJob(StatefulJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.events = AppendTable(
-            self.folder / "events", f"{DECODED_SCHEMA}, event_date date, event_hour int"
+            self.folder / "events",
+            f"{DECODED_SCHEMA}, event_date date, event_hour int",
+            partition_by=("event_date", "event_hour"),
         )
         self.rejects = AppendTable(self.folder / "rejects", QUARANTINE_SCHEMA)
 
@@ -56,8 +40,8 @@ class IngestJob(StatefulJob):
             "event_hour": F.pmod(period_number("event_time", HOUR_S), 24).cast("int"),
         }
         events = _not_yet_in(self.events, accepted(records), doubtful).withColumns(placement)
-        self.events.append(events, batch.label, partition_by=list(placement))
-        self.rejects.append(_not_yet_in(self.rejects, rejected(records), doubtful), batch.label)
+        batch.append(self.events, events)
+        batch.append(self.rejects, _not_yet_in(self.rejects, rejected(records), doubtful))
 
     def result(self) -> DataFrame:
         """What has landed, per destination and hour."""
@@ -88,54 +72,39 @@ def _not_yet_in(table: AppendTable, records: DataFrame, doubtful: Extent) -> Dat
     return records.where(~F.col("maybe_seen")).unionByName(stragglers)
 
 
-class RejectRateJob(StreamJob):
-    """Keeps each minute's share of undecodable records, and the leading reason, in ``minutes``.
+class RejectRateJob(StatefulJob):
+    """Keeps each minute's records, and its rejects by reason, in ``minutes``.
 
-    The minutes are those of the broker's clock, by which a topic is in order. So Spark's own
-    watermark is exact here, as long as no partition is read more than ``max_lag_s`` behind another.
+    The minutes are those of the broker's clock. A record that is delivered again counts once.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, path: str, max_lag_s: int = 600) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        require_at_least(1, max_lag_s=max_lag_s)
-        self.max_lag_s = max_lag_s
-        figures = ("records", "rejected", "reject_share", "top_reason")
+        counts = ("records", *REJECT_REASONS)
         self.minutes = MergeTable(
             self.folder / "minutes",
-            "minute_start timestamp, records long, rejected long, reject_share double, "
-            "top_reason string",
-            rule={name: F.max_by(name, "records") for name in figures},
+            ", ".join(["minute_start timestamp", *(f"{name} long" for name in counts)]),
+            rule={name: F.sum(name) for name in counts},
             shard_by=period_number("minute_start", DAY_S),
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        # Spark's watermark starts at the epoch, and would discard whatever is not after it.
-        progress = F.greatest("appended_at", instant(MICROS_PER_SECOND)).alias("progress")
-        minute = floor_time("appended_at", MINUTE_S).alias("minute_start")
-        standings = (
-            F.struct((-F.count_if(F.col("reason") == name)).alias("lead"), F.lit(name).alias("name"))
-            for name in REJECT_REASONS
-        )
-        return (
-            decode(records)
-            .select(*RECORD_ID, "reason", progress, minute)
-            .withWatermark("progress", f"{self.max_lag_s} seconds")
-            .dropDuplicates([*RECORD_ID, "progress"])
-            .groupBy(F.window("progress", "1 minute"), "minute_start")
-            .agg(
-                F.count("*").alias("records"),
-                F.count("reason").alias("rejected"),
-                (F.count("reason") / F.count("*")).alias("reject_share"),
-                F.when(F.count("reason") > 0, F.least(*standings)["name"]).alias("top_reason"),
-            )
-        )
+        return records.select(*RECORD_ORDER, "record_value")
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        changed = materialize(rows)
-        if not changed.isEmpty():
-            self.minutes.merge(changed, batch_label(number))
+    def process(self, batch: MicroBatch) -> None:
+        records = decode_batch(batch).where(~F.col("maybe_seen"))
+        rejects = (F.count_if(F.col("reason") == name).alias(name) for name in REJECT_REASONS)
+        minutes = records.groupBy(floor_time("appended_at", MINUTE_S).alias("minute_start"))
+        batch.merge(self.minutes, minutes.agg(F.count("*").alias("records"), *rejects))
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        """Each minute's share of rejects and its leading reason, the alphabetically first on a tie."""
+        rejects = sum(F.col(name) for name in REJECT_REASONS)
+        standings = (F.struct((-F.col(name)).alias("lead"), F.lit(name).alias("name")) for name in REJECT_REASONS)
+        return self.minutes.read().select(
+            "minute_start",
+            "records",
+            rejects.alias("rejected"),
+            (rejects / F.col("records")).alias("reject_share"),
+            F.when(rejects > 0, F.least(*standings)["name"]).alias("top_reason"),
+        )

@@ -10,21 +10,28 @@ that Spark runs again starts from the same state, and adds only what is still mi
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent.futures import Future
+from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemark.distributed.staging import measure, side_by_side, spool
 from tidemark.functions.frames import Extent, no_rows
 from tidemark.functions.instants import instant
 from tidemark.sinks.folders import Draft, Folder
+from tidemark.sinks.tables import AppendTable, MergeTable
 
 # The labels of the batches before and after the stream's own. All labels sort in the order they run.
 BACKLOG = "backlog"
 LAST = "last"
 
 _VALUES_FILE = "values.json"
+_HELD_COUNTS = "held_rows"
 
 
 def batch_label(number: int) -> str:
@@ -66,15 +73,27 @@ class MicroBatch:
     """The rows of one batch, what the previous batch left behind, and what this one leaves.
 
     ``values`` are JSON values that stay until they are changed. A table stays only if it is held
-    again.
+    again. Outputs and held tables are written side by side, and the batch ends when all are stored.
     """
 
-    def __init__(self, rows: DataFrame, label: str, before: Folder | None, after: Draft) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        label: str,
+        before: Folder | None,
+        after: Draft,
+        scratch: Draft,
+        start: Callable[..., Future],
+    ) -> None:
         self.rows = rows
         self.label = label
         self.values: dict[str, Any] = before.read_json(_VALUES_FILE) if before else {}
+        self._held_counts: dict[str, int] = self.values.get(_HELD_COUNTS, {})
+        self.values[_HELD_COUNTS] = {}
         self._before = before
         self._after = after
+        self._spools = (scratch / f"spool-{n}" for n in count())
+        self._start = start
 
     @property
     def is_last(self) -> bool:
@@ -87,13 +106,33 @@ class MicroBatch:
             return no_rows(spark, schema)
         return spark.read.schema(schema).parquet((self._before / name).path)
 
+    def held_count(self, name: str) -> int:
+        """The number of rows in ``held(name)``."""
+        return self._held_counts[name] if self._before else 0
+
     def plus_held(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the held table of the same columns."""
         return rows.unionByName(self.held(name, rows.schema)) if self._before else rows
 
-    def hold(self, name: str, rows: DataFrame) -> None:
-        """Leave a table for the next batch."""
-        rows.write.parquet((self._after / name).path)
+    def hold(self, name: str, rows: DataFrame, **totals: Column) -> None:
+        """Leave a table for the next batch, and its ``totals`` among the values."""
+
+        def write() -> None:
+            _, row_count, *values = measure(rows, *totals.values(), store=partial(spool, folder=self._after / name))
+            self.values[_HELD_COUNTS][name] = row_count
+            self.values.update(zip(totals, values))
+
+        self._start(write)
+
+    def append(self, table: AppendTable, rows: DataFrame) -> None:
+        self._start(table.append, rows, self.label)
+
+    def merge(self, table: MergeTable, changes: DataFrame) -> None:
+        self._start(table.merge, changes, self.label)
+
+    def spool(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a copy that goes when the batch ends."""
+        return spool(rows, next(self._spools))
 
     def extent(self, time: str) -> Extent:
         return Extent.of(self.rows, time)
@@ -121,7 +160,7 @@ class StatefulJob(StreamJob):
 
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
-        """Write the batch's outputs under its label, and hold what later batches need."""
+        """Append or merge the batch's outputs, and hold what later batches need."""
 
     def catch_up(self, backlog: DataFrame) -> None:
         """Process recorded rows as one batch, and leave the state for ``start`` to go on from."""
@@ -151,11 +190,12 @@ class StatefulJob(StreamJob):
     def _step(self, rows: DataFrame, label: str) -> None:
         before = self.state()
         with self._states.publishing(label) as after:
-            batch = MicroBatch(rows, label, before, after)
-            if batch.values.setdefault("job", self._signature) != self._signature:
-                raise ValueError(f"{self._signature} cannot resume {batch.values['job']}")
-            batch.values.setdefault(BACKLOG, label == BACKLOG)
-            self.process(batch)
+            with self.folder.scratch() as scratch, side_by_side(rows.sparkSession) as start:
+                batch = MicroBatch(rows, label, before, after, scratch, start)
+                if batch.values.setdefault("job", self._signature) != self._signature:
+                    raise ValueError(f"{self._signature} cannot resume {batch.values['job']}")
+                batch.values.setdefault(BACKLOG, label == BACKLOG)
+                self.process(batch)
             after.write_json(_VALUES_FILE, batch.values)
         if self._own_state is not None:
             self._own_state.remove()

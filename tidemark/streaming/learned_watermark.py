@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.quantiles import nearest_rank
+from tidemark.distributed.staging import materialize
 from tidemark.functions.instants import delay_ms, floor_div, period_number
 from tidemark.operators.clock import timed
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings, require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import MicroBatch, StatefulJob
@@ -81,7 +81,7 @@ class LearnedWatermarkJob(StatefulJob):
             .withColumn("fired_at", F.timestamp_seconds(F.unix_seconds("window_end") + F.col("wait_s")))
         )
         is_due = F.col("fired_at") <= now
-        self.windows.append(windows.where(is_due), batch.label)
+        batch.append(self.windows, windows.where(is_due))
         batch.hold("windows", windows.where(~is_due).select("window_start", "event_count"))
 
     def _learn(self, batch: MicroBatch) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.staging import materialize, measure
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.operators.lateness import Traffic, classify
-from tidemark.operators.panes import firings_by, list_panes
-from tidemark.session import materialize
+from tidemark.operators.panes import firings_by, list_panes, panes_due
 from tidemark.settings import DEFAULT_SETTINGS, DROPPED, LATE, ON_TIME, WindowSettings
 from tidemark.streaming.job import MicroBatch, StatefulJob
 
@@ -24,6 +24,7 @@ class Ledger:
     """
 
     windows: DataFrame
+    pane_count: int
     settings: WindowSettings
     keys: Sequence[str]
 
@@ -44,15 +45,16 @@ class Ledger:
             (verdict == LATE).cast("long").alias("late_count"),
             F.lit(0).cast("long").alias("earlier_firings"),
         )
-        windows = materialize(
+        windows = (
             batch.plus_held("windows", entries)
             .groupBy(*window)
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .withColumn("firings", firings_by(clock, settings))
         )
+        windows, _, pane_count = measure(windows, panes_due(), store=batch.spool if keys else materialize)
         held = windows.where(clock.isNull() | (clock < settings.purge_time))
         batch.hold("windows", held.withColumn("earlier_firings", F.col("firings")).drop("firings"))
-        return cls(windows, settings, keys)
+        return cls(windows, pane_count, settings, keys)
 
     def newly_fired(self) -> DataFrame:
         """The windows that fired in this batch, for the first time or again."""
@@ -60,7 +62,7 @@ class Ledger:
 
     def new_panes(self) -> DataFrame:
         """One row for every firing of this batch."""
-        return list_panes(self.windows, self.settings, self.keys)
+        return list_panes(self.windows, self.pane_count, self.settings, self.keys)
 
 
 class WindowJob(StatefulJob):

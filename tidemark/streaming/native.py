@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.operators.panes import PANE_SCHEMA, list_panes
-from tidemark.session import materialize
+from tidemark.distributed.staging import materialize, measure
+from tidemark.functions.instants import floor_div
+from tidemark.operators.panes import PANE_SCHEMA, list_panes, panes_due
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import StreamJob, batch_label
 
 _FIRED = ("start_ms", "on_time_count", "late_count", "earlier_firings", "firings")
+_HELD = _FIRED[:-1]
+# Consecutive windows are dealt out to this many state keys. A backlog of many windows then takes
+# one call into Python per key, and not one per window.
+_STATE_KEYS = 64
 
 
 def _since_epoch(events: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ class TriggerCountJob(StreamJob):
 
 
 class TriggerPaneJob(StreamJob):
-    """Appends on-time and late firings to ``panes``, by a timer per window in Spark's state store."""
+    """Appends on-time and late firings to ``panes``, by state and timers in Spark's state store."""
 
     def __init__(
         self, spark: SparkSession, path: str, settings: WindowSettings = DEFAULT_SETTINGS
@@ -72,29 +77,31 @@ class TriggerPaneJob(StreamJob):
             for chunk in chunks:
                 windows = pa.table(chunk).group_by("start_ms")
                 counts = windows.aggregate([("time_ms", "count"), ("time_ms", "max")])
-                yield from counts.select(["start_ms", "time_ms_count", "time_ms_max"]).to_batches()
+                yield from counts.rename_columns({"time_ms_count": "arrived"}).to_batches()
 
-        def update_window(
+        def update_windows(
             key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
-            (start,), arrived = key, sum(int(chunk["time_ms_count"].sum()) for chunk in counts)
-            on_time, late, earlier_firings = state.getOption or (0, 0, 0)
+            windows = pd.DataFrame(zip(*state.getOption or ()), columns=_HELD).assign(arrived=0).astype("int64")
+            for chunk in counts:
+                arrived = chunk.reindex(columns=windows.columns, fill_value=0)
+                windows = pd.concat([windows, arrived]).groupby("start_ms", as_index=False).sum()
+
             watermark = state.getCurrentWatermarkMs()
-            age = watermark + purge_ms - start if watermark else 0
-            if age < fire_ms:
-                on_time += arrived
-            elif age < purge_ms:
-                late += arrived
-            firings = min(on_time, 1) + late if age >= fire_ms else 0
-            if age >= purge_ms:
-                state.remove()
-            else:
-                state.update((on_time, late, firings))
+            age = (watermark + purge_ms - windows["start_ms"]) * (watermark > 0)
+            has_fired, is_held = age >= fire_ms, age < purge_ms
+            windows["on_time_count"] += windows["arrived"] * ~has_fired
+            windows["late_count"] += windows["arrived"] * (has_fired & is_held)
+            windows["firings"] = (windows["on_time_count"].clip(upper=1) + windows["late_count"]) * has_fired
+            if is_held.any():
+                held = windows.assign(earlier_firings=windows["firings"])[is_held]
+                state.update(tuple(held[name].tolist() for name in _HELD))
                 # A timer goes off when the watermark is beyond it, so it is set a millisecond early.
-                next_age = fire_ms if age < fire_ms else purge_ms
-                state.setTimeoutTimestamp(max(int(start) + next_age - purge_ms - 1, 1))
-            if firings > earlier_firings:
-                yield pd.DataFrame([(start, on_time, late, earlier_firings, firings)], columns=_FIRED)
+                next_change = (windows["start_ms"] - (purge_ms - fire_ms) * ~has_fired)[is_held].min()
+                state.setTimeoutTimestamp(max(int(next_change) - 1, 1))
+            else:
+                state.remove()
+            yield windows.loc[windows["firings"] > windows["earlier_firings"], list(_FIRED)]
 
         # Spark discards rows behind its watermark. Held back this far, it discards only dropped events.
         return (
@@ -103,14 +110,15 @@ class TriggerPaneJob(StreamJob):
                 F.unix_millis(self.settings.start).alias("start_ms"),
                 F.unix_millis("event_time").alias("time_ms"),
             )
-            .mapInArrow(count_in_task, "start_ms long, time_ms_count long, time_ms_max long")
+            .mapInArrow(count_in_task, "start_ms long, arrived long, time_ms_max long")
             .withColumn("latest", F.timestamp_millis("time_ms_max"))
             .withWatermark("latest", f"{self.settings.purge_after_s} seconds")
-            .groupBy("start_ms")
+            .withColumn("key", F.pmod(floor_div(F.col("start_ms"), 1_000 * self.settings.window_s), _STATE_KEYS))
+            .groupBy("key")
             .applyInPandasWithState(
-                update_window,
+                update_windows,
                 ", ".join(f"{name} long" for name in _FIRED),
-                "on_time_count long, late_count long, firings long",
+                ", ".join(f"{name} array<long>" for name in _HELD),
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
             )
@@ -118,7 +126,8 @@ class TriggerPaneJob(StreamJob):
         )
 
     def write(self, rows: DataFrame, number: int) -> None:
-        self.panes.append(list_panes(materialize(rows), self.settings), batch_label(number))
+        windows, _, pane_count = measure(rows, panes_due())
+        self.panes.append(list_panes(windows, pane_count, self.settings), batch_label(number))
 
     def result(self) -> DataFrame:
         return self.panes.read()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import look_up
 from tidemark.operators.codec import decode_once
-from tidemark.session import materialize
 from tidemark.streaming.job import MicroBatch
 
 _FRONTIER_SCHEMA = (
@@ -22,12 +21,16 @@ def decode_batch(batch: MicroBatch, *fields: str) -> DataFrame:
     frontier = batch.held("frontier", _FRONTIER_SCHEMA)
     place = F.struct("appended_at", "record_offset")
     is_behind = (F.col("record_offset") <= F.col("top_offset")) & (place <= F.col("newest"))
-    decoded = decode_once(batch.rows, *fields)
-    records = materialize(
-        look_up(decoded, frontier, "partition_id", spread_by=["record_offset"], source=batch.rows)
-        .withColumn("maybe_seen", F.coalesce(is_behind, F.lit(False)))
-        .drop("top_offset", "newest")
+    records = look_up(
+        decode_once(batch.rows, *fields),
+        frontier,
+        "partition_id",
+        spread_by=["record_offset"],
+        source=batch.rows,
+        table_count=batch.held_count("frontier"),
     )
+    flagged = records.withColumn("maybe_seen", F.coalesce(is_behind, F.lit(False)))
+    records = batch.spool(flagged.drop("top_offset", "newest"))
     reached = frontier.union(records.select("partition_id", "record_offset", place))
     tops = (F.max(name).alias(name) for name in ("top_offset", "newest"))
     batch.hold("frontier", reached.groupBy("partition_id").agg(*tops))

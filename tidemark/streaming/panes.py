@@ -27,7 +27,7 @@ class PaneJob(WindowJob):
         self.panes = AppendTable(self.folder / "panes", self.schema)
 
     def process(self, batch: MicroBatch) -> None:
-        self.panes.append(self.post(batch, batch.rows).new_panes(), batch.label)
+        batch.append(self.panes, self.post(batch, batch.rows).new_panes())
 
     def result(self) -> DataFrame:
         return self.panes.read()
@@ -48,7 +48,7 @@ class CatchUpPaneJob(PaneJob):
     def process(self, batch: MicroBatch) -> None:
         panes = self.post(batch, batch.rows).new_panes()
         phase = "batch" if batch.label == BACKLOG else "stream"
-        self.panes.append(panes.withColumn("phase", F.lit(phase)), batch.label)
+        batch.append(self.panes, panes.withColumn("phase", F.lit(phase)))
 
 
 class PeriodicPaneJob(PaneJob):
@@ -102,7 +102,7 @@ class LateDropJob(WindowJob):
     def process(self, batch: MicroBatch) -> None:
         events = clocked_events(batch).events.select("*", self.settings.start)
         dropped = events.where(F.col("clock") >= self.settings.purge_time)
-        self.dropped.append(dropped.withColumnRenamed("clock", "max_event_time"), batch.label)
+        batch.append(self.dropped, dropped.withColumnRenamed("clock", "max_event_time"))
 
     def result(self) -> DataFrame:
         return self.dropped.read()

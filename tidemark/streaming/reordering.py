@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidemark.distributed.running import Frame, running_count, with_running
 from tidemark.functions.instants import HALF_HOUR_S, floor_time, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.clock import clocked_events, is_behind_watermark
@@ -34,9 +33,9 @@ class EventTimeSortJob(StatefulJob):
         return timed(arrivals).select(*ARRIVAL_ORDER, "event_id", "event_time")
 
     def process(self, batch: MicroBatch) -> None:
-        events = materialize(clocked_events(batch).events)
+        events = batch.spool(clocked_events(batch).events)
         is_discarded = is_behind_watermark(self.watermark_s)
-        self.discarded.append(events.where(is_discarded), batch.label)
+        batch.append(self.discarded, events.where(is_discarded))
 
         waiting = batch.plus_held("waiting", events.where(~is_discarded).select(*batch.rows.columns))
         is_due = F.col("event_time") < shift(batch.clock(), -self.watermark_s)
@@ -51,7 +50,7 @@ class EventTimeSortJob(StatefulJob):
             row_count=due_count,
         )
         numbered = ranked.withColumn("release_pos", F.col("rank") + released_before)
-        self.released.append(numbered, batch.label)
+        batch.append(self.released, numbered)
         batch.values["released"] = released_before + due_count
 
     def result(self) -> DataFrame:
@@ -88,9 +87,9 @@ class SessionJob(StatefulJob):
             F.col("event_time").alias("last_time"),
             F.lit(1).cast("long").alias("event_count"),
         )
-        sessions = materialize(self._join_up(batch.plus_held("sessions", pieces)))
+        sessions = batch.spool(self._join_up(batch.plus_held("sessions", pieces)))
         is_closed = batch.clock() > shift("last_time", self.gap_s + self.watermark_s)
-        self.sessions.append(sessions.where(is_closed), batch.label)
+        batch.append(self.sessions, sessions.where(is_closed))
         batch.hold("sessions", sessions.where(~is_closed))
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from tidemark.functions.instants import DAY_S, HALF_HOUR_S, MINUTE_S, floor_time
 from tidemark.operators.clock import timed
 from tidemark.operators.panes import kept_count
 from tidemark.operators.watermarks import CLOCK_TOLERANCE_S, is_future_dated
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.tables import AppendTable, MergeTable
 from tidemark.sources.tables import ARRIVALS
@@ -40,7 +39,7 @@ class LatestCountJob(WindowJob):
 
     def upsert(self, batch: MicroBatch, events: DataFrame) -> None:
         fired = self.post(batch, events).newly_fired()
-        self.counts.merge(fired.select("*", self.settings.end, kept_count()), batch.label)
+        batch.merge(self.counts, fired.select("*", self.settings.end, kept_count()))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -65,7 +64,7 @@ class GuardedCountJob(LatestCountJob):
 
     def process(self, batch: MicroBatch) -> None:
         is_suspect = is_future_dated(self.tolerance_s)
-        self.quarantine.append(batch.rows.where(is_suspect), batch.label)
+        batch.append(self.quarantine, batch.rows.where(is_suspect))
         self.upsert(batch, batch.rows.where(~is_suspect))
 
 
@@ -95,7 +94,7 @@ class DistinctCountJob(WindowJob):
             F.sum(kept_count()).alias("delivery_count"),
             F.sum(F.when(F.isnull("event_id"), kept_count()).otherwise(1)).alias("event_count"),
         )
-        self.counts.merge(materialize(counts), batch.label)
+        batch.merge(self.counts, counts)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -139,7 +138,7 @@ class RollupJob(WindowJob):
             kept_count().alias("peak_count"),
             F.col("window_start").alias("peak_window_start"),
         )
-        self.totals.merge(changes, batch.label)
+        batch.merge(self.totals, changes)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.frames import Extent
+from tidemark.distributed.staging import measure
 from tidemark.functions.instants import (
     DAY_S,
     HALF_HOUR_S,
@@ -14,7 +14,6 @@ from tidemark.functions.instants import (
 )
 from tidemark.functions.sketches import estimated_users, user_sketch
 from tidemark.operators.marks import mark_time, over_trailing_marks
-from tidemark.session import materialize
 from tidemark.settings import require_at_least
 from tidemark.sinks.tables import MergeTable
 from tidemark.streaming.job import MicroBatch, StatefulJob
@@ -47,16 +46,17 @@ class ActiveUsersJob(StatefulJob):
     def process(self, batch: MicroBatch) -> None:
         events = F.sum("event_count").alias("event_count")
         fresh = batch.rows.groupBy(mark_time()).agg(F.count("*").alias("event_count"), user_sketch())
-        minutes = materialize(
+        minutes, _, last_mark = measure(
             batch.plus_held("minutes", fresh)
             .groupBy("mark_time")
-            .agg(events, F.hll_union_agg("sketch").alias("sketch"))
+            .agg(events, F.hll_union_agg("sketch").alias("sketch")),
+            F.max(F.unix_micros("mark_time")),
         )
         mark, previous_mark = F.col("mark_time"), batch.clock()
         marks = over_trailing_marks(minutes, self.minutes, events, estimated_users())
-        self.marks.merge(marks.where(previous_mark.isNull() | (mark >= previous_mark)), batch.label)
+        batch.merge(self.marks, marks.where(previous_mark.isNull() | (mark >= previous_mark)))
 
-        newest_mark = batch.advance(Extent.of(minutes, "mark_time").last)
+        newest_mark = batch.advance(last_mark)
         batch.hold("minutes", minutes.where(shift(mark, self.minutes * MINUTE_S) > newest_mark))
 
     def result(self) -> DataFrame:
@@ -100,13 +100,14 @@ class HeavyUsersJob(StatefulJob):
             .agg(F.sum("period_total").alias("period_total"))
         )
         counts = visits.unionByName(held.select("period_start", F.inline("users")))
-        summaries = materialize(totals.join(self._largest_counters(counts), "period_start"))
+        summaries = totals.join(self._largest_counters(counts), "period_start")
+        summaries, _, last_period = measure(summaries, F.max(F.unix_micros("period_start")))
 
         threshold = F.col("period_total") * (3 * self.percent)
         heavy = F.filter("users", lambda user: user["approx_count"] * 400 >= threshold)
-        self.periods.merge(summaries.withColumn("users", heavy), batch.label)
+        batch.merge(self.periods, summaries.withColumn("users", heavy))
 
-        current = batch.advance(Extent.of(summaries, "period_start").last)
+        current = batch.advance(last_period)
         batch.hold("summary", summaries.where(F.col("period_start") == current))
 
     def _largest_counters(self, counts: DataFrame) -> DataFrame:

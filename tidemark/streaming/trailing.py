@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.running import running_sum, with_running
-from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.operators.trailing import clicks, exit_time, with_trailing_sums
-from tidemark.session import materialize
 from tidemark.settings import DEFAULT_SETTINGS, require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.clock import clocked_events, is_behind_watermark
@@ -40,34 +38,38 @@ class TrailingCountJob(StatefulJob):
 
     def process(self, batch: MicroBatch) -> None:
         exit_at = exit_time("event_time", self.span_s)
-        is_expired = exit_at <= F.col("clock_after")
-        entries = materialize(
-            clocked_events(batch).events.select(
-                *ARRIVAL_ORDER,
-                F.col("clock_after").alias("clock_time"),
-                is_expired.alias("expired"),
-                exit_at.alias("exit_at"),
-                (~is_expired).cast("long").alias("event_count"),
-                F.when(is_expired, 0).otherwise(F.col("clicks")).alias("click_count"),
-            )
+        is_expired = exit_at <= F.col("clock_time")
+        traffic = clocked_events(batch)
+        events = batch.spool(traffic.events.drop("clock").withColumnRenamed("clock_after", "clock_time"))
+        entries = events.select(
+            *ARRIVAL_ORDER,
+            "clock_time",
+            (~is_expired).cast("long").alias("event_count"),
+            F.when(is_expired, 0).otherwise(F.col("clicks")).alias("click_count"),
+            is_expired.alias("expired"),
         )
-        own_exits = entries.where(~F.col("expired")).select(
-            F.col("exit_at").alias("clock_time"), *((-F.col(name)).alias(name) for name in _COUNTS)
+        # Having no arrival time, an exit sorts before the arrivals of its clock reading.
+        own_exits = events.where(~is_expired).select(
+            "arrival_id",
+            exit_at.alias("clock_time"),
+            F.lit(-1).alias("event_count"),
+            (-F.col("clicks")).alias("click_count"),
         )
-        sums = [F.sum(name).alias(name) for name in _COUNTS]
-        exits = materialize(batch.plus_held("exits", own_exits).groupBy("clock_time").agg(*sums))
+        held_exits = batch.held("exits", "clock_time timestamp, event_count long, click_count long")
+        exits = own_exits.unionByName(held_exits, allowMissingColumns=True)
         is_past = F.col("clock_time") <= batch.clock()
-        batch.hold("exits", exits.where(~is_past))
 
-        # What the window held before this batch enters at a null clock reading, which sorts first.
-        inherited = batch.held("exits", own_exits.schema).agg(*((-F.sum(n)).alias(n) for n in _COUNTS))
-        others = exits.where(is_past).unionByName(inherited, allowMissingColumns=True)
-        counts = with_running(
-            entries.unionByName(others, allowMissingColumns=True),
+        changes = with_running(
+            entries.unionByName(exits.where(is_past), allowMissingColumns=True),
             {name: running_sum(name) for name in _COUNTS},
             order=["clock_time", *ARRIVAL_ORDER],
+            row_count=2 * traffic.event_count + batch.held_count("exits"),
         )
-        self.counts.append(counts.where(F.isnotnull("arrival_id")), batch.label)
+        counts = changes.withColumns({name: F.col(name) + (batch.values.get(name) or 0) for name in _COUNTS})
+        batch.append(self.counts, counts.where(F.isnotnull("arrived_at")))
+
+        coming = exits.where(~is_past).groupBy("clock_time").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        batch.hold("exits", coming, **{name: -F.sum(name) for name in _COUNTS})
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -101,14 +103,20 @@ class UserTrailingCountJob(StatefulJob):
     def process(self, batch: MicroBatch) -> None:
         time = F.col("event_time")
         was_final = F.coalesce(time < shift(batch.clock(), -self.watermark_s), F.lit(False))
-        kept = clocked_events(batch).events.where(~is_behind_watermark(self.watermark_s))
+        traffic = clocked_events(batch)
+        kept = traffic.events.where(~is_behind_watermark(self.watermark_s))
         watermark = shift(batch.clock(), -self.watermark_s)
 
-        events = batch.plus_held("events", materialize(kept.select("arrival_id", "user_id", time)))
+        events = batch.plus_held("events", batch.spool(kept.select("arrival_id", "user_id", time)))
         counted = with_trailing_sums(
-            events, {"event_count": F.lit(1)}, self.span_s, keys=["user_id"], row_id="arrival_id"
+            events,
+            {"event_count": F.lit(1)},
+            self.span_s,
+            keys=["user_id"],
+            row_id="arrival_id",
+            row_count=traffic.event_count + batch.held_count("events"),
         )
-        self.counts.append(counted.where((time < watermark) & ~was_final), batch.label)
+        batch.append(self.counts, counted.where((time < watermark) & ~was_final))
         batch.hold("events", events.where(exit_time(time, self.span_s) > watermark))
 
     def result(self) -> DataFrame:

@@ -49,12 +49,10 @@ class WindowCountJob(WindowJob):
 
     def process(self, batch: MicroBatch) -> None:
         records = decode_batch(batch, "event_time").where(~F.col("maybe_seen"))
-        self.quarantine.append(rejected(records), batch.label)
-        panes = self.post(batch, accepted(records)).new_panes()
-        self.firings.append(panes.withColumn("line", summary_line()), batch.label)
-
-        fired = self.firings.read(batch.label)
-        self.lines.append(fired.sortWithinPartitions("window_start", "pane_no"), batch.label)
+        batch.append(self.quarantine, rejected(records))
+        fired = self.post(batch, accepted(records)).new_panes().withColumn("line", summary_line())
+        batch.append(self.firings, fired)
+        batch.append(self.lines, fired.sortWithinPartitions("window_start", "pane_no"))
         if self.console:
             for row in fired.orderBy("window_start", "pane_no").select("line").toLocalIterator():
                 WINDOW_LOG.info(row.line)
