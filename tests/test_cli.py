@@ -1,5 +1,6 @@
 """The command line, run in the tests' own session."""
 
+import json
 import logging
 
 import pytest
@@ -12,6 +13,7 @@ from tidemark.sources.tables import ARRIVALS
 from tidemark.streaming.ingest import IngestJob
 from tidemark.streaming.panes import LateDropJob
 from tidemark.streaming.trailing import TrailingCountJob
+from tidemark.streaming.window_count import WindowCountJob
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,6 +50,28 @@ def test_produced_events_are_counted_and_logged(tmp_path, caplog):
     assert sorted(line for file in output.glob("lines/*/*.txt") for line in file.read_text().splitlines()) == lines
 
 
+def test_strict_count_stops_at_the_first_bad_record_and_can_go_on_leniently(spark, odd, watched, tmp_path, capsys):
+    command = ("count", "--dump", watched("topic_records"), "--output", tmp_path / "out", "--once", "--quiet")
+    first = next(row for row in test_topics.records(odd) if row["reason"])
+
+    assert run(*command, "--strict") == 1
+    assert f"partition {first['partition_id']} at offset {first['record_offset']}" in capsys.readouterr().err
+    assert WindowCountJob(spark, tmp_path / "out").result().isEmpty()
+
+    assert run(*command) == 0
+    assert_same_rows(WindowCountJob(spark, tmp_path / "out").result(), test_topics.expected_firings(odd))
+
+
+def test_status_shows_the_clock_and_the_state(odd, watched, tmp_path, capsys):
+    assert run("trailing", "--arrivals", watched("event_arrivals"), "--output", tmp_path / "out", "--once") == 0
+    assert run("status", "--output", tmp_path / "out") == 0
+
+    *_, (_, clock, event_count, _, _) = brute_force.trailing_on_arrival(odd.rows(ARRIVALS))
+    status = json.loads(capsys.readouterr().out)
+    assert (status["batch"], status["clock"], status["event_count"]) == ("batch-0000000000", clock, event_count)
+    assert 0 < status["held_rows"]["exits"] <= event_count
+
+
 def test_ingest_reads_a_dump(spark, odd, watched, tmp_path):
     assert run("ingest", "--dump", watched("topic_records"), "--output", tmp_path / "out", "--once") == 0
 

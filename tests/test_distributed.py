@@ -4,6 +4,7 @@ from collections import Counter
 from math import ceil
 from operator import itemgetter
 from random import Random
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from tidemark.distributed.intervals import NO_END, aggregate_covering
 from tidemark.distributed.joins import GROUP_ROWS, join_back, look_up
 from tidemark.distributed.quantiles import exact_quantiles
 from tidemark.distributed.running import Frame, running_max, running_sum, with_running
+from tidemark.distributed.slices import SLICE, Slices
 from tidemark.distributed.sliding_quantiles import ranked_values
+from tidemark.distributed.sliding_sums import with_sliding_sums
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
@@ -69,16 +72,37 @@ def test_running_totals_in_every_frame(spark, rows, keys):
     assert largest_task(result) < SIZE / 6
 
 
-def test_rows_that_tie_see_each_other_across_tasks(spark, rows):
-    totals = {"total": running_sum("value")}
-    result = with_running(frame(spark, rows, SCHEMA), totals, keys=["key"], order=["time"], row_id="id")
+@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("lifetime", [1, 9, 1_000])
+def test_sliding_sums_let_rows_that_tie_see_each_other_across_tasks(spark, rows, keys, lifetime):
+    options = {"time": F.col("time"), "lifetime": lifetime, "keys": keys, "row_id": "id"}
+    result = with_sliding_sums(frame(spark, rows, SCHEMA), {"total": F.col("value")}, **options)
 
-    groups = grouped(rows, "key")
-    expected = [(r["id"], sum(o["value"] for o in groups[r["key"]] if o["time"] <= r["time"])) for r in rows]
+    expected = [
+        (row["id"], sum(other["value"] for other in group if 0 <= row["time"] - other["time"] < lifetime))
+        for group in grouped(rows, lambda r: keys and r["key"] or 0).values()
+        for row in group
+    ]
     assert_same_rows(result.select("id", "total"), expected)
     assert largest_task(result) < SIZE / 6
 
 
+def test_slices_cut_only_hot_groups(spark, rows):
+    table = frame(spark, rows, SCHEMA)
+    slices = Slices.of(table, ["time", "id"], 8, SIZE, keys=["key"])
+    groups = grouped(rows_of(slices.assign(table).withColumn("is_cut", slices.is_cut())), "key")
+
+    spread = {key for key, own in groups.items() if len({row[SLICE] for row in own}) > 1}
+    assert {"hot"} <= spread <= {"hot", None}
+    assert all(row["is_cut"] for key in spread for row in groups[key])
+    assert not Slices.of(table, ["time"], 8, SIZE, keys=["id"]).cuts()
+
+
+def test_texts_cannot_order_slices(spark, rows):
+    with pytest.raises(TypeError, match="key"):
+        Slices.of(frame(spark, rows, SCHEMA), ["time", "key"], 8, SIZE)
+
+
 def test_weight_that_precedes_in_two_orderings(spark, rows):
     first, second = itemgetter("time", "id"), itemgetter("value", "id")
     result = with_weight_preceding(
@@ -102,6 +126,25 @@ def test_exact_quantiles(spark, rows):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("within", [9, 10**6])
+def test_medians_near_zero_are_found_without_the_far_values(spark, rows, within):
+    hot = [row for row in rows if row["key"] == "hot"]
+    result = exact_quantiles(frame(spark, hot, SCHEMA).withColumn("count", F.lit(1)), ["key"], [50], within)
+
+    assert_same_rows(result, [("hot", len(hot), 50, median_low(row["value"] for row in hot))])
+
+
+def test_medians_of_narrow_sliding_windows(spark, rows):
+    values = [{"time": n * SECOND, "value": row["value"], "count": 1} for n, row in enumerate(rows)]
+    windows = [[row["value"] for row in values[max(n - 9, 0) : n + 1]] for n in range(SIZE)]
+    expected = [(n * SECOND, (len(window) + 1) // 2, median_low(window)) for n, window in enumerate(windows)]
+    questions = frame(spark, [{"time": time, "rank": rank} for time, rank, _ in expected], "time timestamp, rank long")
+
+    result = ranked_values(frame(spark, values, "time timestamp, value long, count long"), questions, 9, widest=10)
+    assert_same_rows(result, expected)
+    assert largest_task(result) < SIZE / 6
+
+
 def test_any_rank_in_a_sliding_window(spark, rows):
     counts, draw = Counter((row["time"] * SECOND, row["value"]) for row in rows), Random(1)
     values = [{"time": time, "value": value, "count": count} for (time, value), count in counts.items()]

@@ -14,9 +14,10 @@ from tests.feeding import crashing_after_publication
 from tests.support import arrivals_at, assert_same_rows, frame, rows_of
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.jobs import json_files
-from tidemark.jobs.decoding import EventStore, InvalidRecordError
+from tidemark.jobs.decoding import EventStore
 from tidemark.jobs.window_logs import WindowLogStore
 from tidemark.jobs.window_tables import BackfilledCounts, IncrementalCounts, rebuild_from_topic
+from tidemark.operators.codec import InvalidRecordError
 from tidemark.plans.catalog import plain_sql
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable, MergeTable, SnapshotTable
@@ -45,6 +46,7 @@ def test_an_append_happens_once_per_label(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.append(failing(spark), "b")
     table.append(spark.range(7, 8), "b")
+    table.append(spark.range(0), "nothing")
 
     assert ids(table) == [0, 1, 7]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["part=a", "part=b"]

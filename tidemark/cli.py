@@ -1,6 +1,7 @@
 """The command line. ``tidemark --help`` lists the commands; Spark is configured as usual."""
 
 import inspect
+import json
 import logging
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
@@ -10,20 +11,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.instants import HALF_HOUR_S
-from tidemark.jobs.decoding import EventStore, InvalidRecordError
+from tidemark.jobs.decoding import EventStore
 from tidemark.jobs.end_to_end import produce_and_count
 from tidemark.jobs.publishing import publish_outbox, publish_synthetic
 from tidemark.jobs.window_tables import rebuild_from_topic
+from tidemark.operators.codec import InvalidRecordError
 from tidemark.operators.producer import DEFAULT_EVENT_COUNT, DEFAULT_INTERVAL_MS, NORMAL, SEND_MODES
 from tidemark.plans.catalog import QUERIES
 from tidemark.session import active_session, scratch_path
 from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings
 from tidemark.sources.files import watch_folder
 from tidemark.sources.tables import ARRIVALS, OUTBOX, PRODUCER_RUNS, TOPIC_RECORDS
-from tidemark.sources.topics import open_topic
+from tidemark.sources.topics import KafkaTopic, open_topic
 from tidemark.streaming import panes, serving
 from tidemark.streaming.ingest import IngestJob
-from tidemark.streaming.job import StreamJob
+from tidemark.streaming.job import StreamJob, progress
 from tidemark.streaming.trailing import TrailingCountJob
 from tidemark.streaming.window_count import WindowCountJob
 
@@ -37,7 +39,7 @@ WINDOW_JOBS = {
     "rollup": serving.RollupJob,
 }
 
-_TOPIC_HELP = "kafka://HOST:PORT/NAME, or a folder"
+_TOPIC = {"default": f"kafka://{KafkaTopic.servers}/{KafkaTopic.name}", "help": "a Kafka topic, or a folder"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -61,7 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def count(args: Namespace) -> None:
     """Count a topic's events per tumbling window, and log a line whenever a window fires."""
     spark = active_session()
-    job = WindowCountJob(spark, args.output, args.settings, console=not args.quiet)
+    output = args.output or scratch_path(spark, "window-count")
+    job = WindowCountJob(spark, output, args.settings, console=not args.quiet, strict=args.strict)
     _run(job, _records(spark, args), args)
 
 
@@ -83,6 +86,11 @@ def windows(args: Namespace) -> None:
     _run(WINDOW_JOBS[args.job](spark, args.output, args.settings), _arrivals(spark, args), args)
 
 
+def status(args: Namespace) -> None:
+    """Show how far a streaming job has got and how much state it holds, as JSON."""
+    print(json.dumps(progress(active_session(), args.output), indent=2))
+
+
 def produce(args: Namespace) -> None:
     """Publish one run of synthetic events."""
     spark = active_session()
@@ -140,7 +148,7 @@ def queries(args: Namespace) -> None:
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger} seconds"}
-    job.start(stream, **trigger).awaitTermination()
+    job.run(stream, **trigger)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,7 +187,9 @@ def _parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = add(count, _topic_source, _output, _window_options, _trigger_options)
+    sub = add(count, _topic_source, _window_options, _trigger_options)
+    sub.add_argument("--output", help="folder to store in and resume from; else the topic is counted anew")
+    sub.add_argument("--strict", action="store_true", help="stop at the first invalid record")
     sub.add_argument("--quiet", action="store_true", help="write the lines to the output folder only")
 
     add(ingest, _topic_source, _output, _trigger_options)
@@ -190,15 +200,17 @@ def _parser() -> ArgumentParser:
     sub = add(windows, _arrival_source, _output, _window_options, _trigger_options)
     sub.add_argument("job", choices=WINDOW_JOBS)
 
+    add(status, _output)
+
     sub = add(produce, _run_options)
-    sub.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    sub.add_argument("--topic", **_TOPIC)
     sub.add_argument("--mode", type=str.upper, choices=SEND_MODES, default=NORMAL, help="send order")
     sub.add_argument("--run-id", type=int, help="names the run; else its start in epoch milliseconds")
 
     sub = add(publish)
     sub.add_argument("--outbox", required=True, help="Parquet table of created events")
     sub.add_argument("--runs", required=True, help="Parquet table of producer runs")
-    sub.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    sub.add_argument("--topic", **_TOPIC)
     sub.add_argument("--rejects", required=True, help="folder for the rows that cannot be published")
     sub.add_argument("--label", default="outbox", help="names the publication; a rerun takes the same")
 
@@ -221,7 +233,7 @@ def _parser() -> ArgumentParser:
 
 def _topic_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--topic", help=_TOPIC_HELP)
+    source.add_argument("--topic", **_TOPIC)
     source.add_argument("--dump", help="folder into which Parquet files of topic records are put")
 
 

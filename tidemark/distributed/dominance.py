@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.sizing import task_count
 from tidemark.distributed.slices import SLICE, Slices
-from tidemark.distributed.staging import materialize
+from tidemark.distributed.staging import materialize, measure, spool
 
 WEIGHT = "weight"
 PRECEDING = "preceding_weight"
@@ -32,21 +32,26 @@ _SortKeys = list[tuple[str, str]]
 
 
 def with_weight_preceding(
-    rows: DataFrame, *, first: Sequence[str], second: Sequence[str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    *,
+    first: Sequence[str],
+    second: Sequence[str],
+    keys: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``PRECEDING``: the total ``WEIGHT`` of the group's rows that precede in both orderings.
 
-    Each ordering is ascending, has no nulls, and must tell the rows of a group apart. ``rows`` is read
-    several times, so materialize it if it is costly.
+    Each ordering is ascending, has no nulls or texts, and must tell the rows of a group apart. ``rows``
+    is read several times, so store it if it is costly. ``row_count`` is its size, if that is known.
     """
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     # Few enough slices that their grid is well smaller than the input, which ends the recursion.
     count = max(1, min(task_count(rows.sparkSession, row_count), isqrt(row_count) // 2))
-    by_first = Slices.of(rows, [*keys, *first], count, row_count)
+    by_first = Slices.of(rows, first, count, row_count, keys)
     rows = by_first.assign(rows, "_first").withColumn(PRECEDING, F.lit(0).cast("long"))
-    if count > 1:
-        is_cut = by_first.is_cut(keys, "_first")
-        cut_rows = _add_earlier_slices(materialize(rows.where(is_cut)), second, keys, count)
+    if by_first.cuts():
+        is_cut = by_first.is_cut(name="_first")
+        cut_rows = _add_earlier_slices(rows.where(is_cut), second, keys, count)
         rows = rows.where(~is_cut).unionByName(cut_rows)
     sliced = by_first.distribute(rows.withColumnRenamed("_first", SLICE))
     return _add_within_slices(sliced, _ascending(first), _ascending(second), keys).drop(SLICE)
@@ -56,11 +61,11 @@ def _add_earlier_slices(
     rows: DataFrame, second: Sequence[str], keys: Sequence[str], max_slices: int
 ) -> DataFrame:
     """Add the weight that precedes each row from earlier slices of the first ordering."""
-    row_count = rows.count()
+    rows, row_count = measure(rows, store=spool)
     count = min(task_count(rows.sparkSession, row_count), max_slices)
-    by_second = Slices.of(rows, [*keys, *second], count, row_count)
+    by_second = Slices.of(rows, second, count, row_count, keys)
     sliced = by_second.assign(rows)
-    if count > 1:
+    if by_second.cuts():
         # Each ordering runs backwards through the other's ties, so ties never precede in both.
         in_cells = sliced.drop(PRECEDING).withColumn("_cell", F.struct(*keys, "_first", SLICE))
         grid = in_cells.groupBy(
@@ -69,9 +74,10 @@ def _add_earlier_slices(
             (F.col("_first").cast("long") * max_slices - F.col(SLICE)).alias("_across"),
             (F.col(SLICE).cast("long") * max_slices - F.col("_first")).alias("_down"),
         ).agg(F.sum(WEIGHT).alias(WEIGHT), F.count("*").alias(GROUP_ROWS))
-        grid = with_weight_preceding(materialize(grid), first=["_across"], second=["_down"], keys=keys)
+        grid, cell_count = measure(grid)
+        grid = with_weight_preceding(grid, first=["_across"], second=["_down"], keys=keys, row_count=cell_count)
         cells = materialize(grid.select(F.col("_of_cell").alias("_cell"), PRECEDING, GROUP_ROWS))
-        sliced = join_back(in_cells, cells, ["_cell"]).drop("_cell")
+        sliced = join_back(in_cells, cells, ["_cell"], cell_count).drop("_cell")
     by_slice_only, sliced = _ascending(["_first"]) + _descending(second), by_second.distribute(sliced)
     return _add_within_slices(sliced, by_slice_only, _ascending(second), keys).drop(SLICE)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.sizing import broadcast_rows, rows_per_task
@@ -20,6 +20,9 @@ def join_back(
     groups that hold more than one limit-th of the rows are broadcast; there cannot be more of those
     than the limit. The rest are shuffled, and none of them is large enough to overload a task.
     ``group_count`` is an upper bound on the number of groups that saves counting them.
+
+    ``groups`` may leave out keys whose rows are not wanted, but none that ``is_crowded``: its rows would
+    be shuffled to one task, only to find no partner there.
     """
     keys, limit = list(keys), broadcast_rows(rows.sparkSession)
     if (groups.count() if group_count is None else group_count) <= limit:
@@ -32,6 +35,11 @@ def join_back(
     return rows.join(hot, keys).unionByName(cold_rows.join(cold, keys)).drop(GROUP_ROWS)
 
 
+def is_crowded(spark: SparkSession) -> Column:
+    """Whether a group has more ``GROUP_ROWS`` than one task should be given."""
+    return F.col(GROUP_ROWS) > rows_per_task(spark)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

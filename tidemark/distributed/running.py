@@ -1,8 +1,8 @@
 """Running sums, maxima and minima over a whole table, or over groups of any size.
 
 A window function sorts each group in one task. Here the ordering is cut into slices of equal size,
-whatever the groups are. Each slice is scanned alone and then corrected by the totals of the others.
-The rows are shuffled once; the totals are a few rows per slice.
+whatever the groups are. Each slice is scanned alone, and a group that spans several is then corrected
+by the totals of the others. The rows are shuffled once; the totals are a few rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,15 +28,11 @@ class Frame(Enum):
     FROM_HERE = auto()
     WHOLE = auto()
 
-    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        group = Window.partitionBy(*partition)
-        if self is Frame.FROM_HERE:
-            # Spark computes a frame that shrinks anew for every row, so this one is taken backwards.
-            return group.orderBy(*map(F.desc, order))
-        if self is Frame.SO_FAR:
-            return group.orderBy(*order)
-        last = -1 if self is Frame.BEFORE else Window.unboundedFollowing
-        return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    def window(self, group: WindowSpec, order: Sequence[str]) -> WindowSpec:
+        # Spark computes a frame that shrinks anew for every row, so that one is taken backwards.
+        ordered = group.orderBy(*map(F.desc if self is Frame.FROM_HERE else F.asc, order))
+        last = {Frame.BEFORE: -1, Frame.WHOLE: Window.unboundedFollowing}.get(self, Window.currentRow)
+        return ordered.rowsBetween(Window.unboundedPreceding, last)
 
 
 @dataclass(frozen=True)
@@ -72,43 +68,41 @@ def with_running(
     *,
     order: Sequence[str],
     keys: Sequence[str] = (),
-    row_id: str | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
     """Add ``totals``, each taken in ascending ``order`` within the row's group of ``keys``.
 
-    Null is a key like any other. ``order`` should tell the rows of a group apart, unless all frames
-    are ``SO_FAR``. Then rows that tie see each other, and the column ``row_id`` lets any number of
-    them be spread over tasks.
+    Null is a key like any other, and ``order`` must tell the rows of a group apart.
 
-    ``rows`` is read several times, so materialize it if it is costly. ``row_count`` is an upper bound
-    on its size that saves one of the passes.
+    ``rows`` is read several times, so store it if it is costly. ``row_count`` is an upper bound on its
+    size that saves one of the passes.
     """
-    if row_id and any(total.frame is not Frame.SO_FAR for total in totals.values()):
-        raise ValueError("only totals so far can be taken over rows that tie")
     row_count = rows.count() if row_count is None else row_count
-    cut_by = [*keys, *order, *filter(None, [row_id])]
-    slices = Slices.of(rows, cut_by, task_count(rows.sparkSession, row_count), row_count)
-    sliced = slices.assign(rows)
-    # The keys lead the sort, because Spark compares rows quickest if their first column differs.
-    scanned = slices.distribute(sliced).withColumns(
-        {
-            f"_here_{name}": total.aggregate(total.value).over(total.frame.window([*keys, SLICE], order))
-            for name, total in totals.items()
-        }
-    )
+    slices = Slices.of(rows, order, task_count(rows.sparkSession, row_count), row_count, keys)
+    sliced, group = slices.assign(rows), slices.window()
+    here = {name: t.aggregate(t.value).over(t.frame.window(group, order)) for name, t in totals.items()}
+    completed = add_other_slices(slices.distribute(sliced).withColumns(here), sliced, slices, totals)
+    return completed.select(*(name for name in rows.columns if name not in totals), *totals)
+
+
+def add_other_slices(
+    scanned: DataFrame, sliced: DataFrame, slices: Slices, totals: Mapping[str, Running], tied_by: str | None = None
+) -> DataFrame:
+    """Complete the ``totals`` that the ``scanned`` rows have from their own slice by the ``sliced`` rows of others.
+
+    Rows of a group that are equal in the non-null column ``tied_by`` see each other across slices too.
+    """
     elsewhere = dict.fromkeys(totals, F.lit(None))
-    if slices.count > 1:
-        part = {f"_part_{name}": F.col(name) for name in (SLICE, *keys)}
-        if row_id:
-            part[_TIE] = F.when(slices.is_cut([*keys, *order]), F.struct(*order))
-        parts = sliced.where(slices.is_cut(keys)).withColumns(part).groupBy(*part)
+    if slices.cuts():
+        part = {f"_part_{name}": F.col(name) for name in (SLICE, *slices.keys)}
+        if tied_by and slices.cuts(tied_by):
+            part[_TIE] = F.when(slices.is_cut(tied_by), F.col(tied_by))
+        parts = sliced.where(slices.is_cut()).withColumns(part).groupBy(*part)
         parts = parts.agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         in_part = reduce(and_, (own.eqNullSafe(F.col(name)) for name, own in part.items()))
-        scanned = scanned.join(F.broadcast(_totals_elsewhere(parts, totals, keys)), in_part, "left")
+        scanned = scanned.join(F.broadcast(_totals_elsewhere(parts, totals, slices.keys)), in_part, "left")
         elsewhere = {name: F.col(f"_elsewhere_{name}") for name in totals}
-    merged = (t.merge(F.col(f"_here_{n}"), elsewhere[n]).alias(n) for n, t in totals.items())
-    return scanned.select(*(name for name in rows.columns if name not in totals), *merged)
+    return scanned.withColumns({name: total.merge(F.col(name), elsewhere[name]) for name, total in totals.items()})
 
 
 def _totals_elsewhere(parts: DataFrame, totals: Mapping[str, Running], keys: Sequence[str]) -> DataFrame:

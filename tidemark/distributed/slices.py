@@ -1,70 +1,140 @@
 """Cut an ordering of rows into consecutive slices of about equal size.
 
 ``repartitionByRange`` does the same, but it draws new boundaries for every use of the DataFrame.
-Here they are drawn once and stored, so a row's slice is a pure function of its values: all branches
-of a plan agree on it, and so does a task that is run again after an executor is lost.
+Here they are drawn once and become constants, so a row's slice is a pure function of its values: all
+branches of a plan agree on it, and so does a task that is run again after an executor is lost.
+
+A boundary is moved to the end of a small group, so that only hot groups are cut. If there are none,
+the slices need to know nothing of each other.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.distributed.staging import materialize
 from tidemark.functions.frames import computed_once
 
 SLICE = "_slice"
 
 _SAMPLE_PER_SLICE = 400
 _MAX_SAMPLE = 2_000_000
+# A group is kept whole if it has no more than this share of a slice's rows.
+_SMALL_GROUP = 1 / 8
+
+_WHOLE_NUMBERS = ("boolean", "tinyint", "smallint", "int", "bigint")
+_LEAST = -(2**63)
+
+# The leading values of a slice's last row. Whatever else begins with them is in that slice too.
+Boundary = tuple[int | float, ...]
 
 
 @dataclass(frozen=True)
 class Slices:
-    """``count`` ranges of the columns ``order``, separated by the sorted array ``boundaries``."""
+    """Ranges of the groups of ``keys`` and an order within them, all expressed as ``numbers``."""
 
-    count: int
-    order: Sequence[str]
-    boundaries: Column | None = None
+    keys: Sequence[str]
+    numbers: Mapping[str, Column]
+    boundaries: Sequence[Boundary] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], count: int, row_count: int) -> "Slices":
-        """Find boundaries from a bounded sample of ``rows``, of which there are at most ``row_count``.
+    def of(
+        cls, rows: DataFrame, order: Sequence[str], count: int, row_count: int, keys: Sequence[str] = ()
+    ) -> "Slices":
+        """At most ``count`` slices, from a bounded sample of ``rows``, which are at most ``row_count``.
 
-        Rows that are equal in all of ``order`` share a slice, so it should tell rows apart.
+        ``order`` has numbers and instants. Rows of a group that are equal in it share a slice.
         """
+        types = dict(rows.dtypes)
+        numbers = {name: _as_number(name, types[name], is_key=name in keys) for name in (*keys, *order)}
         if count == 1:
-            return cls(1, order)
+            return cls(keys, numbers)
         share = min(count * _SAMPLE_PER_SLICE, _MAX_SAMPLE) / max(row_count, 1)
-        sample = rows.select(F.struct(*order).alias("key")).sample(min(share, 1.0), seed=0)
-        picks = f"transform(sequence(1L, {count - 1}), n -> get(keys, n * size(keys) div {count}))"
-        keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        return cls(count, order, materialize(keys.selectExpr(f"{picks} AS boundaries")).scalar())
+        sample = rows.withColumns(numbers).select(*numbers).sample(min(share, 1.0), seed=0)
+        return cls(keys, numbers, _boundaries(sample.toArrow(), count))
+
+    @property
+    def count(self) -> int:
+        return len(self.boundaries) + 1
 
     def assign(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
         """Add each row's slice, which is the number of boundaries below it.
 
         The binary search takes one projection per step, so that it runs as generated code.
         """
-        rows, below = rows.withColumn("_key", F.struct(*self.order)), F.lit(0)
-        for bit in reversed(range((self.count - 1).bit_length())):
-            is_beyond = F.get(self.boundaries, below + ((1 << bit) - 1)) < F.col("_key")
-            rows = rows.withColumn(name, below + F.when(is_beyond, 1 << bit).otherwise(0))
-            below = F.col(name)
-        return rows.drop("_key").withColumn(name, computed_once(below))
-
-    def is_cut(self, leading: Sequence[str], name: str = SLICE) -> Column:
-        """Whether the rows that share a row's ``leading`` sort columns may go on in another slice."""
-        if self.boundaries is None or not leading:
-            return F.lit(self.boundaries is not None)
-        lower, upper = (
-            F.struct(*(boundary[column].alias(column) for column in leading))
-            for boundary in (F.get(self.boundaries, F.col(name) - back) for back in (1, 0))
-        )
-        group = F.struct(*leading)
-        return (group == lower) | (group == upper)
+        depth = max(map(len, self.boundaries), default=0)
+        compared = {f"_number_{n}": number for n, number in zip(range(depth), self.numbers.values())}
+        rows, node = rows.withColumns(compared), F.lit(0)
+        for bit in reversed(range(len(self.boundaries).bit_length())):
+            level, is_beyond = self.boundaries[(1 << bit) - 1 :: 2 << bit], F.lit(False)
+            for n, number in reversed(list(enumerate(map(F.col, compared)))):
+                limit = _pick([boundary[n] if n < len(boundary) else None for boundary in level], node)
+                is_beyond = (limit < number) | ((limit == number) & is_beyond)
+            rows, node = rows.withColumn(name, 2 * node + F.when(is_beyond, 1).otherwise(0)), F.col(name)
+        return rows.drop(*compared).withColumn(name, computed_once(node))
+
+    def end(self) -> Column:
+        """The first of the numbers with which a row's slice ends; null in the last slice."""
+        return _pick([boundary[0] for boundary in self.boundaries], F.col(SLICE))
+
+    def cuts(self, *ties: str) -> bool:
+        """Whether a boundary separates rows of one group; with ``ties``, rows equal in these columns too."""
+        return any(len(boundary) > len(self.keys) + len(ties) for boundary in self.boundaries)
+
+    def is_cut(self, *ties: str, name: str = SLICE) -> Column:
+        """Whether a row's group, or its part that is equal in ``ties``, may go on in another slice."""
+        leading = [self.numbers[column] for column in (*self.keys, *ties)]
+        cut_below = cut_above = F.lit(self.cuts(*ties))
+        for n, number in enumerate(leading):
+            limits = [boundary[n] if len(boundary) > len(leading) else None for boundary in self.boundaries]
+            cut_below &= number.eqNullSafe(_pick(limits, F.col(name) - 1))
+            cut_above &= number.eqNullSafe(_pick(limits, F.col(name)))
+        return cut_below | cut_above
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each slice of the assigned ``rows`` a task of its own."""
         return rows.repartitionById(self.count, SLICE)
+
+    def window(self) -> WindowSpec:
+        """The part of a group that lies in one slice. Over distributed rows it needs no shuffle.
+
+        Spark sorts quickest if rows differ in their first eight bytes, so a key's number leads.
+        """
+        return Window.partitionBy(*(self.numbers[key] for key in self.keys[:1]), *self.keys, SLICE)
+
+
+def _as_number(name: str, kind: str, is_key: bool) -> Column:
+    """A non-null number in the order of a column. For a key any order will do, so a text is hashed."""
+    if kind == "timestamp" or kind in _WHOLE_NUMBERS:
+        return F.coalesce(F.unix_micros(name) if kind == "timestamp" else F.col(name).cast("long"), F.lit(_LEAST))
+    if is_key:
+        return F.xxhash64(name)
+    if kind == "double":
+        return F.coalesce(F.nanvl(name, F.lit(np.inf)), F.lit(-np.inf))
+    raise TypeError(f"rows cannot be sliced in the order of {name}, which is of type {kind}")
+
+
+def _boundaries(sample: pa.Table, count: int) -> list[Boundary]:
+    """Evenly spaced rows of the sample, each cut off where the rows that share its beginning are few."""
+    if not sample.num_rows:
+        return []
+    in_order = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    columns = [column.to_numpy() for column in in_order.columns]
+    picks = np.arange(1, count) * sample.num_rows // count
+    lengths, differs = np.ones_like(picks), np.zeros(sample.num_rows, bool)
+    for column in columns[:-1]:
+        differs[1:] |= column[1:] != column[:-1]
+        groups = np.cumsum(differs)
+        lengths += np.bincount(groups)[groups[picks]] > max(1, _SMALL_GROUP * sample.num_rows / count)
+    picked = zip(*(column[picks].tolist() for column in columns))
+    return list(dict.fromkeys(row[:length] for row, length in zip(picked, lengths)))
+
+
+def _pick(constants: Sequence[int | float | None], index: Column) -> Column:
+    """One of many constants; null beyond them. They travel as one text, which the optimizer folds."""
+    kind = "double" if any(isinstance(constant, float) for constant in constants) else "long"
+    return F.get(F.expr(f"from_json('{json.dumps(constants)}', 'array<{kind}>')"), index)

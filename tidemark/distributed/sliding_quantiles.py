@@ -3,9 +3,10 @@
 Every value is a pair of *changes* on the time line: its count enters, and later leaves. A quantile
 at some time is a *question*: which value has a certain rank among the changes up to then?
 
-The values are cut into *bands* of equal size. A first pass over stretches of the time line finds the
-band that holds each answer, and the rank within it. A second pass sends the questions to their bands.
-No task sees more than one stretch, or one band, however wide the window is.
+The time line is cut into *stretches* of equal size. If no window is larger than a stretch, each stretch
+gets the values that live in it and answers its own questions. Otherwise the values are cut into *bands*
+of equal size too: the stretches find the band that holds each answer, and the rank within it, and a
+second pass sends the questions to their bands. So a task's load does not grow with the window.
 """
 
 import numpy as np
@@ -22,23 +23,44 @@ from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import MICROS_PER_SECOND
 
 
-def ranked_values(
-    values: DataFrame, questions: DataFrame, span_s: int, sizes: tuple[int, int] | None = None
-) -> DataFrame:
+def ranked_values(values: DataFrame, questions: DataFrame, span_s: int, widest: int | None = None) -> DataFrame:
     """Answer each question with the ``rank``-th smallest ``value`` in ``[time - span_s, time]``.
 
     ``values`` has one row per distinct ``time`` and non-null ``value``, with its ``count``.
     ``questions`` has a ``time``, a ``rank`` between 1 and the size of its window, and any other
-    columns, which are kept. Both are read several times, so materialize them if they are costly.
-    ``sizes`` are upper bounds on the rows of the two that save counting them.
+    columns, which are kept. Both are read several times, so store them if they are costly.
+    ``widest`` is the most values that any window holds, if that is known.
     """
-    spark = values.sparkSession
-    value_count, question_count = sizes or (values.count(), questions.count())
+    value_count, question_count = values.count(), questions.count()
     values = values.select(F.unix_micros("time").alias("_at"), "value", "count")
     asked = questions.withColumns({"_at": F.unix_micros("time"), "_rank": F.col("rank")})
     lifetime = span_s * MICROS_PER_SECOND + 1
 
-    tasks = task_count(spark, 2 * value_count + question_count)
+    tasks = task_count(values.sparkSession, 2 * value_count + question_count)
+    if (value_count if widest is None else min(widest, value_count)) * tasks <= value_count:
+        answers = _answer_in_stretches(values, asked, lifetime, tasks, 2 * value_count + question_count)
+    else:
+        answers = _answer_in_bands(values, asked, lifetime, tasks, value_count, question_count)
+    return answers.select(*questions.columns, "value")
+
+
+def _stretches(values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, row_count: int) -> Slices:
+    changes = values.select(F.explode(F.array("_at", F.col("_at") + lifetime)).alias("_at"))
+    return Slices.of(changes.unionByName(asked.select("_at")), ["_at"], tasks, row_count)
+
+
+def _answer_in_stretches(values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, row_count: int) -> DataFrame:
+    stretches = _stretches(values, asked, lifetime, tasks, row_count)
+    entered = stretches.assign(values, "_first").withColumns({"_since": F.col("_at"), "_at": F.col("_at") + lifetime})
+    alive = stretches.assign(entered, "_last").withColumn(SLICE, F.explode(F.sequence("_first", "_last")))
+    entry, leave = {"_at": F.col("_since"), "count": F.col("count")}, {"_at": F.col("_at"), "count": -F.col("count")}
+    return _answer(alive.select(SLICE, "value", fan_out(entry, leave)), stretches.assign(asked), "value", tasks)
+
+
+def _answer_in_bands(
+    values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, value_count: int, question_count: int
+) -> DataFrame:
+    stretches = _stretches(values, asked, lifetime, tasks, 2 * value_count + question_count)
     bands = Slices.of(values, ["value", "_at"], tasks, value_count)
     changes = bands.assign(values, "_band").select(
         "_band",
@@ -48,10 +70,7 @@ def ranked_values(
             {"_at": F.col("_at") + lifetime, "count": -F.col("count")},
         ),
     )
-    if tasks == 1:
-        only_band = (side.withColumn(SLICE, F.lit(0)) for side in (changes, asked))
-        return _answer(*only_band, "value", tasks).select(*questions.columns, "value")
-    located = spool(_find_bands(changes, asked, tasks, 2 * value_count + question_count))
+    located = spool(_find_bands(changes, asked, stretches))
 
     # Quantiles move slowly, so most questions go to a few bands. Those get more than one task.
     shares = F.ceil(F.count("*") / (question_count // tasks + 1)).cast("int")
@@ -65,15 +84,12 @@ def ranked_values(
     dealt = located.join(demand, "_band").withColumn(
         SLICE, F.col("_last") - F.pmod(F.hash("_at"), "_tasks")
     )
-    answers = _answer(copied, dealt.drop("_band", "_tasks", "_last"), "value", 2 * tasks)
-    return answers.select(*questions.columns, "value")
+    return _answer(copied, dealt.drop("_band", "_tasks", "_last"), "value", 2 * tasks)
 
 
-def _find_bands(changes: DataFrame, asked: DataFrame, tasks: int, row_count: int) -> DataFrame:
+def _find_bands(changes: DataFrame, asked: DataFrame, stretches: Slices) -> DataFrame:
     """Give each question the ``_band`` of its answer, and its ``_rank`` inside that band."""
-    moments = changes.select("_at").unionByName(asked.select("_at"))
-    stretches = Slices.of(moments, ["_at"], tasks, row_count)
-    changes = stretches.assign(changes)
+    changes, tasks = stretches.assign(changes), stretches.count
 
     # A stretch opens with what each band holds at its start, as changes before all others.
     band_history = Window.partitionBy("_band").orderBy(SLICE)
@@ -87,7 +103,7 @@ def _find_bands(changes: DataFrame, asked: DataFrame, tasks: int, row_count: int
         .select(SLICE, "_band", F.lit(np.iinfo(np.int64).min).alias("_at"), "count")
     )
     # An instant with more changes than fit a stretch is a boundary, and is summed up per band.
-    at_boundary = stretches.is_cut(["_at"])
+    at_boundary = F.col("_at").eqNullSafe(stretches.end())
     timeline = (
         changes.where(at_boundary)
         .groupBy(SLICE, "_band", "_at")

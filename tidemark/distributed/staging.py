@@ -14,8 +14,8 @@ from tidemark.sinks.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Building dictionaries takes half the time of a write, and does not pay for a short-lived copy.
-QUICK_WRITE = {"parquet.enable.dictionary": "false"}
+# A short-lived copy needs no marker file, and no dictionaries, which take half the time of a write.
+QUICK_WRITE = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tidemark.operators.codec import (
     QUARANTINE_SCHEMA,
     RECORD_ID,
     REPAIRS,
+    InvalidRecordError,
     accepted,
     decode,
     decode_once,
@@ -20,14 +21,6 @@ from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable, SnapshotTable
 
 
-class InvalidRecordError(ValueError):
-    """A record that stops a strict reader."""
-
-    def __init__(self, partition_id: int, record_offset: int, reason: str) -> None:
-        super().__init__(f"invalid record in partition {partition_id} at offset {record_offset}: {reason}")
-        self.partition_id, self.record_offset, self.reason = partition_id, record_offset, reason
-
-
 class EventStore:
     """A table of decoded ``events`` and a ``quarantine`` of raw rejects, keyed by partition and offset.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.dominance import PRECEDING, WEIGHT, with_weight_preceding
-from tidemark.distributed.joins import GROUP_ROWS, join_back, look_up
+from tidemark.distributed.joins import GROUP_ROWS, is_crowded, join_back, look_up
 from tidemark.distributed.quantiles import exact_quantiles, value_at
 from tidemark.distributed.staging import materialize, measure, spool
 from tidemark.functions.instants import delay_ms
@@ -46,6 +46,7 @@ def disorder_by_run(arrivals: DataFrame) -> DataFrame:
     greatest depth is the size of the buffer that would restore the order.
     """
     events = timed(arrivals).where(F.isnotnull("run_id")).select("run_id", *ARRIVAL_ORDER, "event_time")
+    per_run = {"keys": ["run_id"], "row_count": events.count()}
     # Latest time first. Equal times go against the order of arrival, so they add no depth.
     backwards = {
         "time_back": F.bitwise_not(F.unix_micros("event_time")),
@@ -55,7 +56,7 @@ def disorder_by_run(arrivals: DataFrame) -> DataFrame:
     weighted = events.withColumns({**backwards, WEIGHT: F.lit(1)}).drop("event_time")
     depth = F.col(PRECEDING)
     depths = (
-        with_weight_preceding(weighted, keys=["run_id"], first=ARRIVAL_ORDER, second=list(backwards))
+        with_weight_preceding(weighted, first=ARRIVAL_ORDER, second=list(backwards), **per_run)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("arrivals"),
@@ -65,7 +66,7 @@ def disorder_by_run(arrivals: DataFrame) -> DataFrame:
         )
     )
     lag_ms = F.unix_millis("clock_after") - F.unix_millis("event_time")
-    lags = with_clock(events, keys=["run_id"]).groupBy("run_id").agg(F.max(lag_ms).alias("max_lag_ms"))
+    lags = with_clock(events, **per_run).groupBy("run_id").agg(F.max(lag_ms).alias("max_lag_ms"))
     return depths.join(lags, "run_id")
 
 
@@ -110,7 +111,7 @@ def conflicting_ids(arrivals: DataFrame) -> DataFrame:
     conflicts, conflict_count = measure(
         events.groupBy("event_id")
         .agg(F.count("*").alias(GROUP_ROWS), (F.min("version") != F.max("version")).alias("differs"))
-        .where("differs")
+        .where(F.col("differs") | is_crowded(arrivals.sparkSession))
     )
     versions = (
         join_back(events, conflicts, ["event_id"], conflict_count)
@@ -130,7 +131,7 @@ def conflicting_ids(arrivals: DataFrame) -> DataFrame:
             F.max("first")["arrival_id"].alias("conflict_arrival_id"),
         )
     )
-    return totals.join(first_two, "event_id")
+    return totals.where(F.col("versions") > 1).join(first_two, "event_id")
 
 
 def estimated_delay_quantiles(

@@ -54,21 +54,25 @@ def with_deadlines(
     )
     latest = F.max(F.unix_micros("event_time")).alias("latest")
     summaries = events.groupBy("window_start").agg(F.count("*").alias(GROUP_ROWS), latest, *firsts)
-    summaries, window_count, event_count, final_clock = measure(summaries, F.sum(GROUP_ROWS), F.max("latest"))
 
     # A position is noted at the last window whose deadline it reaches, and holds for all before that.
-    notes = [{"window_start": F.col("window_start"), GROUP_ROWS: F.col(GROUP_ROWS)}]
+    notes = [{name: F.col(name) for name in ("window_start", GROUP_ROWS, "latest")}]
     for name, after_s in deadlines.items():
         for rest in sorted({0, after_s % window_s}):
             last_reached = floor_time(shift("window_start", rest - after_s), window_s)
             notes.append({"window_start": last_reached, name: F.col(f"from_{rest}")})
+    totals = F.sum(GROUP_ROWS).alias(GROUP_ROWS), F.max("latest").alias("latest")
+    earliest = (F.min(name).alias(name) for name in deadlines)
+    noted = summaries.select(fan_out(*notes)).groupBy("window_start").agg(*totals, *earliest)
+    noted, window_count, event_count, final_clock = measure(noted, *totals)
+
     windows = with_running(
-        summaries.select(fan_out(*({**note, "note": n} for n, note in enumerate(notes)))),
+        noted.drop("latest"),
         {name: running_min(name, Frame.FROM_HERE) for name in deadlines},
-        order=["window_start", "note"],
-        row_count=len(notes) * window_count,
+        order=["window_start"],
+        row_count=window_count,
     )
-    events = join_back(events, windows.where(F.col("note") == 0).drop("note"), ["window_start"], window_count)
+    events = join_back(events, windows, ["window_start"], window_count)
     return Traffic(events, event_count or 0, final_clock)
 
 

@@ -1,8 +1,4 @@
-"""Exact trailing windows: at time ``t``, everything in ``[t - span, t]``, to the microsecond.
-
-A row enters the window at its own time and leaves it one microsecond after the span. So a trailing
-sum is a running sum of entries and exits, and costs the same however many rows a window holds.
-"""
+"""Exact trailing windows: at time ``t``, everything in ``[t - span, t]``, to the microsecond."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,9 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.distributed.dominance import PRECEDING, WEIGHT, with_weight_preceding
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.running import running_max, running_sum, with_running
+from tidemark.distributed.sliding_sums import with_sliding_sums
 from tidemark.distributed.staging import measure, spool
 from tidemark.functions.frames import fan_out
-from tidemark.functions.instants import HALF_HOUR_S, HOUR_S, floor_time, millis_between, shift
+from tidemark.functions.instants import HALF_HOUR_S, HOUR_S, MICROS_PER_SECOND, floor_time, millis_between, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.settings import OptionError
 
@@ -43,25 +40,10 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add the ``sums`` of whole numbers over each row's trailing window of ``event_time``.
 
-    Rows of one group and time see each other; if there can be many, name their ``row_id``. ``rows`` is
-    read several times, so materialize it if it is costly; ``row_count`` is an upper bound on its size.
+    The options are those of ``with_sliding_sums``.
     """
-    shared = [*keys, *filter(None, [row_id])]
-    entry = {name: F.col(name) for name in rows.columns if name not in shared}
-    exits = {name: -value for name, value in sums.items()}
-    changes = fan_out(
-        {**entry, "_enters": True, **sums},
-        {"event_time": exit_time("event_time", span_s), "_enters": False, **exits},
-    )
-    totals = with_running(
-        rows.select(*shared, changes),
-        {name: running_sum(name) for name in sums},
-        keys=keys,
-        order=["event_time"],
-        row_id=row_id,
-        row_count=2 * (rows.count() if row_count is None else row_count),
-    )
-    return totals.where("_enters").select(*rows.columns, *sums)
+    time, lifetime = F.unix_micros("event_time"), span_s * MICROS_PER_SECOND + 1
+    return with_sliding_sums(rows, sums, time=time, lifetime=lifetime, keys=keys, row_id=row_id, row_count=row_count)
 
 
 def trailing_counts(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> DataFrame:
@@ -88,6 +70,7 @@ def trailing_counts_as_known(arrivals: DataFrame, span_s: int = HALF_HOUR_S) ->
     What was known is the sum of the entries and exits that precede it both in arrival and in time.
     """
     events = timed(arrivals).select(*ARRIVAL_ORDER, "user_id", "event_time")
+    event_count = events.count()
     changes = events.select(
         *ARRIVAL_ORDER,
         "user_id",
@@ -101,9 +84,15 @@ def trailing_counts_as_known(arrivals: DataFrame, span_s: int = HALF_HOUR_S) ->
         keys=["user_id"],
         first=[*ARRIVAL_ORDER, WEIGHT],
         second=["moment", *ARRIVAL_ORDER],
+        row_count=2 * event_count,
     ).where(F.col(WEIGHT) > 0)
     final = with_trailing_sums(
-        events.drop("arrived_at"), {"final": F.lit(1)}, span_s, keys=["user_id"], row_id="arrival_id"
+        events.drop("arrived_at"),
+        {"final": F.lit(1)},
+        span_s,
+        keys=["user_id"],
+        row_id="arrival_id",
+        row_count=event_count,
     )
     known_count = F.col(PRECEDING) + 1
     return known.join(final, "arrival_id").select(

@@ -39,11 +39,12 @@ def trailing_statistics(events: DataFrame, span_s: int = HALF_HOUR_S) -> DataFra
         F.min(value).alias("value_min"),
         F.max(value).alias("value_max"),
     )
-    windows = spool(_window_statistics(spool(per_time), span_s, size))
+    windows = _window_statistics(spool(per_time), span_s, size)
+    windows, _, widest = measure(windows, F.max("value_count"), store=spool)
 
     has_values = F.col("value_count") > 0
     questions = windows.where(has_values).withColumn("rank", nearest_rank(F.col("value_count"), 50))
-    medians = ranked_values(values.where(value.isNotNull()), questions, span_s, (size, size))
+    medians = ranked_values(values.where(value.isNotNull()), questions, span_s, widest)
     without_values = windows.where(~has_values).select("time", "event_count")
     return medians.unionByName(without_values, allowMissingColumns=True).select(
         F.col("time").alias("event_time"),
@@ -88,19 +89,20 @@ def trailing_delay_quantiles(
     arrivals: DataFrame, minutes: int = 30, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """At the end of each minute with arrivals, exact quantiles of the last ``minutes`` of delays."""
-    delays = timed(arrivals).groupBy(mark_time(), delay_ms().alias("value")).count()
-    delays, delay_count = measure(delays, store=spool)
-    per_minute = delays.groupBy("mark_time").agg(F.sum("count").alias("count"))
-    questions, question_count = measure(
-        over_trailing_marks(per_minute, minutes, F.sum("count").alias("event_count"))
+    delays = spool(timed(arrivals).groupBy(mark_time(), delay_ms().alias("value")).count())
+    per_minute = delays.groupBy("mark_time").agg(F.sum("count").alias("event_count"), F.count("*").alias("delays"))
+    sizes = (F.sum(name).alias(name) for name in ("event_count", "delays"))
+    questions = (
+        over_trailing_marks(per_minute, minutes, *sizes)
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", nearest_rank(F.col("event_count"), F.col("percent")))
     )
+    questions, _, widest = measure(questions, F.max("delays"))
     answers = ranked_values(
         delays.withColumnRenamed("mark_time", "time"),
         questions.withColumnRenamed("mark_time", "time"),
         (minutes - 1) * MINUTE_S,
-        (delay_count, question_count),
+        widest,
     )
     return answers.groupBy(F.col("time").alias("mark_time"), "event_count").agg(
         *(value_at(percent).alias(f"p{percent}_delay_ms") for percent in percents)

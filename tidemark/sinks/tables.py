@@ -4,9 +4,9 @@ A write carries a *label*, such as the number of a micro-batch. The label ends u
 the rename that publishes the rows also records that they are there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,8 @@ from tidemark.distributed.staging import measure
 from tidemark.functions.frames import no_rows
 from tidemark.sinks.folders import Draft, Folder
 
+_NEWEST_COPIES = "_shards.json"
+
 
 class StoredTable:
     """A folder of files with a declared schema."""
@@ -41,12 +43,22 @@ class AppendTable(StoredTable):
         self.partition_by = partition_by
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless a write with this label has already succeeded."""
-        name = f"part={label}"
-        if not (self.folder / name).exists():
-            with self.folder.publishing(name) as draft:
-                writer = rows.to(self.schema).write.format(self.file_format)
-                writer.partitionBy(*self.partition_by).mode("append").save(draft.path)
+        """Add ``rows``, unless a write with this label has already succeeded. No rows leave no trace."""
+        part = self.folder / f"part={label}"
+        if part.exists():
+            return
+        rows = rows.to(self.schema)
+        if self.partition_by:
+            # Each task then writes to few folders, and Spark splits a folder that gets too many rows.
+            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
+        with self.folder.drafting() as draft:
+            written = Observation()
+            writer = rows.observe(written, F.count("*").alias("rows")).write.format(self.file_format)
+            writer.partitionBy(*self.partition_by).mode("append").save(draft.path)
+            if written.get["rows"]:
+                draft.move_to(part)
+            else:
+                draft.remove()
 
     def labels(self) -> list[str]:
         return [name.removeprefix("part=") for name in self.folder.names()]
@@ -82,8 +94,8 @@ class MergeTable(StoredTable):
     """One row per key. A merge combines changes with the stored rows by the aggregates of ``rule``.
 
     The rows are spread over ``shards`` folders by the whole number ``shard_by``, and a merge writes
-    only the shards it touches, as ``NUMBER-LABEL/shard=N``. The newest copy of each shard holds.
-    Copies that this process wrote are removed once two newer ones exist.
+    only the shards it touches, as ``NUMBER-LABEL/shard=N``. Beside them it notes which merge has the
+    newest copy of each shard. Copies that this process wrote are removed once two newer ones exist.
     """
 
     def __init__(
@@ -100,21 +112,22 @@ class MergeTable(StoredTable):
         self._rule = [aggregate.alias(name) for name, aggregate in rule.items()]
         self._shard = F.pmod(shard_by, shards).alias("shard")
         self._labels: dict[str, None] = {}
-        self._newest: dict[str, Folder] = {}
+        self._newest: dict[str, str] = {}
         self._own_copies: dict[str, list[Draft]] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Take note of merges that another process has made since."""
-        for name in self.folder.names()[len(self._labels) :]:
-            self._note(name)
+        if names := self.folder.names():
+            self._labels = dict.fromkeys(name.partition("-")[2] for name in names)
+            self._newest = (self.folder / names[-1]).read_json(_NEWEST_COPIES)
 
     def labels(self) -> list[str]:
         """The labels of the merges so far, oldest first."""
         return list(self._labels)
 
     def read(self) -> DataFrame:
-        return self._load(*self._newest.values())
+        return self._read_shards(self._newest)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge ``changes`` in, unless a merge with this label has succeeded."""
@@ -123,21 +136,21 @@ class MergeTable(StoredTable):
         rows = changes.to(self.schema)
         if self._newest:
             rows, _, touched = measure(rows, F.collect_set(self._shard))
-            stored = [self._newest[shard] for shard in {f"shard={n}" for n in touched} & self._newest.keys()]
-            rows = rows.unionByName(self._load(*stored))
+            rows = rows.unionByName(self._read_shards({f"shard={n}" for n in touched} & self._newest.keys()))
         merged = rows.groupBy(*self._keys).agg(*self._rule).select(*self.schema.names, self._shard)
 
         name = f"{len(self._labels):010d}-{label}"
         with self.folder.publishing(name) as draft:
             merged.write.partitionBy("shard").mode("append").parquet(draft.path)
-        for shard in self._note(name):
+            written = draft.names()
+            newest = self._newest | dict.fromkeys(written, name)
+            draft.write_json(_NEWEST_COPIES, newest)
+        self._newest, self._labels[label] = newest, None
+        for shard in written:
             copies = self._own_copies.setdefault(shard, [])
             copies.append(draft / shard)
             if len(copies) > 2:
                 copies.pop(0).remove()
 
-    def _note(self, name: str) -> list[str]:
-        shards = (self.folder / name).names()
-        self._newest |= {shard: self.folder / name / shard for shard in shards}
-        self._labels[name.partition("-")[2]] = None
-        return shards
+    def _read_shards(self, shards: Iterable[str]) -> DataFrame:
+        return self._load(*(self.folder / self._newest[shard] / shard for shard in shards))

@@ -1,8 +1,11 @@
 """Jobs that catch events which are delivered twice, or not at all."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.distributed.joins import GROUP_ROWS, is_crowded, join_back
+from tidemark.distributed.staging import measure
+from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, MINUTE_S, floor_time, period_number, shift
 from tidemark.functions.wire_format import EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.operators.clock import ARRIVAL_ORDER
@@ -83,44 +86,64 @@ class DeliveryTimeoutJob(StatefulJob):
         outbox_clock = batch.advance(last_creation, "outbox")
 
         # Copies of an outbox row share its time, so only the newest rows can still come again.
-        copies = batch.rows.where(F.isnull("arrived_at")).drop("arrived_at")
-        newest = batch.held("newest", copies.schema)
-        created = copies.distinct().join(newest, ["run_id", "seq"], "left_anti")
-        newest = copies.unionByName(newest).where(F.col("event_time") == outbox_clock)
-        batch.hold("newest", newest.distinct())
-
-        covers = batch.plus_held("covers", self._covers(batch.rows))
-        batch.hold("covers", covers.where(outbox_clock.isNull() | (F.col("until") >= outbox_clock)))
-
-        undelivered = batch.spool(self._uncovered(batch.plus_held("pending", created), covers))
+        created = batch.rows.where(F.isnull("arrived_at")).drop("arrived_at")
+        judged = batch.held("newest", created.schema)
+        batch.hold("newest", created.unionByName(judged).where(F.col("event_time") == outbox_clock).distinct())
+        candidates = batch.plus_held("pending", created.withColumn("is_fresh", F.lit(True)))
+
+        arrivals = batch.plus_held("arrivals", batch.rows.select("event_id", "arrived_at").dropna())
+        can_match = outbox_clock.isNull() | (shift("arrived_at", self.timeout_s) >= outbox_clock)
+        batch.hold("arrivals", self._outermost(arrivals.where(can_match)))
+
+        missing = self._undelivered(candidates, arrivals).distinct()
+        is_copy = F.col("is_fresh") & (F.struct("run_id", "seq") == F.col("judged"))
+        undelivered = batch.spool(
+            missing.join(judged.select(F.struct("run_id", "seq").alias("judged")), is_copy, "left_anti")
+        )
         deadline = shift("event_time", self.timeout_s)
         is_overdue = F.coalesce(deadline < arrival_clock, F.lit(False))
         batch.append(self.timeouts, undelivered.where(is_overdue).withColumn("deadline", deadline))
-        batch.hold("pending", undelivered.where(~is_overdue))
-
-    def _covers(self, rows: DataFrame) -> DataFrame:
-        """The stretches of event time that an id's arrivals vouch for; at most one per timeout."""
-        return (
-            rows.dropna(subset=["event_id", "arrived_at"])
-            .groupBy("event_id", floor_time("arrived_at", self.timeout_s).alias("block"))
+        batch.hold("pending", undelivered.where(~is_overdue).withColumn("is_fresh", F.lit(False)))
+
+    def _outermost(self, arrivals: DataFrame) -> DataFrame:
+        """An id's first and last arrival per timeout. They match whatever those between them match."""
+        ends = F.array_distinct(F.array(F.min("arrived_at"), F.max("arrived_at")))
+        blocks = arrivals.groupBy("event_id", floor_time("arrived_at", self.timeout_s)).agg(ends.alias("ends"))
+        return blocks.select("event_id", F.explode("ends").alias("arrived_at"))
+
+    def _undelivered(self, created: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The created events that no arrival matches, found without pairing the two.
+
+        An arrival matches event times over two timeouts: the tail of one block of that length, and the
+        head of the next. So one aggregation, which shrinks a hot id where it lies, gives each id and
+        block the gap between its head and its tail. Few blocks have created events near their gap.
+        """
+
+        def block(time: Column) -> Column:
+            return period_number(time, 2 * self.timeout_s)
+
+        def meets_gap(first: str, last: str) -> Column:
+            is_matched = (F.col(last) <= F.col("head_until")) | (F.col(first) >= F.col("tail_since"))
+            return ~F.coalesce(is_matched, F.lit(False))
+
+        since, until = (shift("arrived_at", seconds) for seconds in (-self.timeout_s, self.timeout_s))
+        reaches = fan_out({"block": block(since), "tail_since": since}, {"block": block(until), "head_until": until})
+        placed = created.withColumn("block", block(F.col("event_time")))
+        gaps, gap_count = measure(
+            arrivals.select("event_id", reaches)
+            .unionByName(placed.select("event_id", "block", "event_time"), allowMissingColumns=True)
+            .groupBy("event_id", "block")
             .agg(
-                shift(F.min("arrived_at"), -self.timeout_s).alias("since"),
-                shift(F.max("arrived_at"), self.timeout_s).alias("until"),
+                F.max("head_until").alias("head_until"),
+                F.min("tail_since").alias("tail_since"),
+                F.min("event_time").alias("first"),
+                F.max("event_time").alias("last"),
+                F.count("event_time").alias(GROUP_ROWS),
             )
-            .drop("block")
-        )
-
-    def _uncovered(self, created: DataFrame, covers: DataFrame) -> DataFrame:
-        """Joins on a slot of time as well as the id, so an event meets only a few stretches."""
-        slot_s = 10 * self.timeout_s
-        slots = F.sequence(period_number("since", slot_s), period_number("until", slot_s))
-        covers = covers.withColumn("slot", F.explode(slots)).withColumnRenamed("event_id", "covered_id")
-        is_covered = (
-            (F.col("event_id") == F.col("covered_id"))
-            & (period_number("event_time", slot_s) == F.col("slot"))
-            & F.col("event_time").between(F.col("since"), F.col("until"))
+            .where((F.col(GROUP_ROWS) > 0) & (meets_gap("first", "last") | is_crowded(self.spark)))
         )
-        return created.join(covers, is_covered, "left_anti")
+        near_gaps = join_back(placed, gaps, ["event_id", "block"], gap_count)
+        return near_gaps.where(meets_gap("event_time", "event_time")).select(*created.columns)
 
     def result(self) -> DataFrame:
         return self.timeouts.read()

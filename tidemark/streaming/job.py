@@ -16,6 +16,7 @@ from functools import partial
 from itertools import count
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from tidemark.distributed.staging import measure, side_by_side, spool
 from tidemark.functions.frames import Extent, no_rows
 from tidemark.functions.instants import instant
+from tidemark.settings import OptionError
 from tidemark.sinks.folders import Draft, Folder
 from tidemark.sinks.tables import AppendTable, MergeTable
 
@@ -30,6 +32,7 @@ from tidemark.sinks.tables import AppendTable, MergeTable
 BACKLOG = "backlog"
 LAST = "last"
 
+_STATES = "state"
 _VALUES_FILE = "values.json"
 _HELD_COUNTS = "held_rows"
 
@@ -39,14 +42,23 @@ def batch_label(number: int) -> str:
     return BACKLOG if number < 0 else f"batch-{number:010d}"
 
 
+def progress(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The last ``batch`` of the stateful job in a folder, with its clocks and the sizes of what it holds.
+
+    Empty if no batch has ended there yet.
+    """
+    states = Folder(spark, path) / _STATES
+    label = max(states.names(), default=None)
+    return {"batch": label, **(states / label).read_json(_VALUES_FILE)} if label else {}
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its output tables, all under one folder."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._failure: Exception | None = None
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -62,11 +74,25 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job, or resume it from its folder. ``trigger`` goes to Spark's ``trigger``."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        writer = self.prepare(*streams).writeStream.queryName(f"{type(self).__name__} in {self.folder.path}")
         if trigger:
             writer = writer.trigger(**trigger)
         checkpoint = (self.folder / "checkpoint").path
-        return writer.option("checkpointLocation", checkpoint).foreachBatch(self.write).start()
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._write_noting_failure).start()
+
+    def run(self, *streams: DataFrame, **trigger: Any) -> None:
+        """Start the job and wait for its end. The error of a failed batch is raised as it was."""
+        try:
+            self.start(*streams, **trigger).awaitTermination()
+        except StreamingQueryException as error:
+            raise self._failure or error from None
+
+    def _write_noting_failure(self, rows: DataFrame, number: int) -> None:
+        try:
+            self.write(rows, number)
+        except Exception as error:
+            self._failure = error
+            raise
 
 
 class MicroBatch:
@@ -155,7 +181,7 @@ class StatefulJob(StreamJob):
         """``options`` is whatever gives the state its meaning; a resumed job must have the same."""
         super().__init__(spark, path)
         self._signature = f"{type(self).__name__}({options!r})"
-        self._states = self.folder / "state"
+        self._states = self.folder / _STATES
         self._own_state: Draft | None = None
 
     @abstractmethod
@@ -193,7 +219,7 @@ class StatefulJob(StreamJob):
             with self.folder.scratch() as scratch, side_by_side(rows.sparkSession) as start:
                 batch = MicroBatch(rows, label, before, after, scratch, start)
                 if batch.values.setdefault("job", self._signature) != self._signature:
-                    raise ValueError(f"{self._signature} cannot resume {batch.values['job']}")
+                    raise OptionError(f"{self._signature} cannot resume {batch.values['job']}")
                 batch.values.setdefault(BACKLOG, label == BACKLOG)
                 self.process(batch)
             after.write_json(_VALUES_FILE, batch.values)

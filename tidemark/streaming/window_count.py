@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.summary_lines import summary_line
 from tidemark.operators.clock import RECORD_ORDER
-from tidemark.operators.codec import QUARANTINE_SCHEMA, accepted, rejected
+from tidemark.operators.codec import QUARANTINE_SCHEMA, RECORD_ID, InvalidRecordError, accepted, rejected
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.tables import AppendTable, text_lines
 from tidemark.streaming.job import MicroBatch
@@ -23,6 +23,8 @@ class WindowCountJob(WindowJob):
     Every firing goes to the table ``firings`` and, as a summary line, to the text folder ``lines``.
     With ``console`` the lines are also logged to ``WINDOW_LOG``, where a retried batch can repeat
     them. Invalid records go to ``quarantine``, and records delivered again count once.
+
+    With ``strict`` the first invalid record stops the job instead, before anything of its batch is stored.
     """
 
     order = RECORD_ORDER
@@ -34,9 +36,10 @@ class WindowCountJob(WindowJob):
         settings: WindowSettings = DEFAULT_SETTINGS,
         *,
         console: bool = False,
+        strict: bool = False,
     ) -> None:
         super().__init__(spark, path, settings)
-        self.console = console
+        self.console, self.strict = console, strict
         self.firings = AppendTable(
             self.folder / "firings",
             "window_start timestamp, window_end timestamp, pane_no long, event_count long, line string",
@@ -49,6 +52,8 @@ class WindowCountJob(WindowJob):
 
     def process(self, batch: MicroBatch) -> None:
         records = decode_batch(batch, "event_time").where(~F.col("maybe_seen"))
+        if self.strict and (culprit := rejected(records).orderBy(*RECORD_ORDER).select(*RECORD_ID, "reason").first()):
+            raise InvalidRecordError(*culprit)
         batch.append(self.quarantine, rejected(records))
         fired = self.post(batch, accepted(records)).new_panes().withColumn("line", summary_line())
         batch.append(self.firings, fired)
