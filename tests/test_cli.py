@@ -6,11 +6,12 @@ import logging
 import pytest
 
 from tests import brute_force, test_topics
-from tests.support import SECOND, assert_same_rows
+from tests.support import HALF_HOUR, SECOND, assert_same_rows
 from tidemark.cli import main
 from tidemark.plans.catalog import QUERIES
 from tidemark.sources.tables import ARRIVALS
 from tidemark.streaming.ingest import IngestJob
+from tidemark.streaming.job import progress
 from tidemark.streaming.panes import LateDropJob
 from tidemark.streaming.trailing import TrailingCountJob
 from tidemark.streaming.window_count import WindowCountJob
@@ -78,6 +79,17 @@ def test_ingest_reads_a_dump(spark, odd, watched, tmp_path):
     assert_same_rows(IngestJob(spark, tmp_path / "out").result(), test_topics.expected_landing(odd))
 
 
+def test_window_jobs_read_an_ingested_topic(spark, odd, watched, tmp_path):
+    landed = tmp_path / "landed"
+    assert run("ingest", "--dump", watched("topic_records"), "--output", landed, "--once") == 0
+    assert run("trailing", "--ingested", landed, "--output", tmp_path / "trailing", "--once") == 0
+
+    times = [row["event_time"] for row in test_topics.valid_records(odd)]
+    in_last_window = sum(time >= max(times) - HALF_HOUR for time in times)
+    assert TrailingCountJob(spark, tmp_path / "trailing").result().select("arrival_id").distinct().count() == len(times)
+    assert progress(spark, tmp_path / "trailing")["event_count"] == in_last_window
+
+
 def test_arrival_jobs_take_their_options(spark, odd, watched, tmp_path):
     source, rows = ("--arrivals", watched("event_arrivals"), "--once"), odd.rows(ARRIVALS)
     assert run("trailing", *source, "--output", tmp_path / "trailing", "--span", 90) == 0

@@ -158,6 +158,8 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.ingested:
+        return IngestJob(spark, args.ingested).arrivals()
     return watch_folder(spark, args.arrivals, ARRIVALS.schema)
 
 
@@ -242,7 +244,9 @@ def _dump_source(parser: ArgumentParser) -> None:
 
 
 def _arrival_source(parser: ArgumentParser) -> None:
-    parser.add_argument("--arrivals", required=True, help="folder into which Parquet arrivals are put")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--arrivals", help="folder into which Parquet arrivals are put")
+    source.add_argument("--ingested", help="output folder of the command ingest")
 
 
 def _output(parser: ArgumentParser) -> None:

@@ -39,6 +39,13 @@ def spool(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """A spool that goes when the block ends."""
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).scratch() as scratch:
+        yield spool(rows, scratch / "rows")
+
+
 def measure(rows: DataFrame, *totals: Column, store: Store = materialize) -> tuple[DataFrame, int, *tuple[Any, ...]]:
     """Store ``rows``, and return them with their number and their ``totals``, all from that one pass."""
     observation = Observation()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.distributed.staging import materialize, spool
+from tidemark.distributed.staging import materialize, spooled
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.operators.codec import (
     DECODED_SCHEMA,
@@ -35,9 +35,9 @@ class EventStore:
 
     def load(self, records: DataFrame) -> None:
         """Store the valid records as events, and put the others in quarantine."""
-        decoded = spool(decode_once(records, *EVENT_FIELDS))
-        self._add_events(_unrepaired(accepted(decoded)))
-        self._add_rejects(rejected(decoded))
+        with spooled(decode_once(records, *EVENT_FIELDS)) as decoded:
+            self._add_rejects(rejected(decoded))
+            self._add_events(_unrepaired(accepted(decoded)))
 
     def load_rejects(self, records: DataFrame) -> None:
         """Put the invalid records in quarantine, and store nothing else."""

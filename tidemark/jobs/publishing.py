@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import look_up
-from tidemark.distributed.staging import spool
+from tidemark.distributed.staging import spooled
 from tidemark.functions.instants import MICROS_PER_MILLI
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators import producer
@@ -24,7 +24,8 @@ def publish_outbox(
     no_run = F.when(F.isnull("started_at"), "unknown_run")
     events = look_up(outbox.distinct(), options, "run_id", spread_by=["seq"], source=outbox)
     checked = events.withColumn("reason", F.coalesce(no_run, "reason", incomplete_reason()))
-    _send(producer.in_mode_order(set_aside(spool(checked), rejects_path)), topic, label)
+    with spooled(checked) as stored:
+        _send(producer.in_mode_order(set_aside(stored, rejects_path)), topic, label)
 
 
 def publish_synthetic(runs: DataFrame, topic: Topic, rejects_path: str, label: str = "synthetic") -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.distributed.staging import spool
+from tidemark.distributed.staging import spooled
 from tidemark.functions.instants import DAY_S, period_number
 from tidemark.operators.codec import accepted, rejected
 from tidemark.operators.job_logs import check_lines, logged_windows
@@ -43,9 +43,9 @@ class WindowLogStore:
         )
 
     def load(self, log: DataFrame) -> None:
-        lines = spool(check_lines(log))
-        for table, rows in ((self.quarantine, rejected(lines)), (self.summaries, accepted(lines))):
-            table.append(rows.join(table.read(), _LINE_ID, "left_anti"), table.next_label())
+        with spooled(check_lines(log)) as lines:
+            for table, rows in ((self.quarantine, rejected(lines)), (self.summaries, accepted(lines))):
+                table.append(rows.join(table.read(), _LINE_ID, "left_anti"), table.next_label())
         # This also picks up the lines of a load that stopped before they were counted.
         for label in sorted(set(self.summaries.labels()) - set(self.counts.labels())):
             self.counts.merge(logged_windows(self.summaries.read(label)), label)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.distributed.staging import spool
+from tidemark.distributed.staging import spooled
 from tidemark.functions.instants import DAY_S, HOUR_S, MICROS_PER_SECOND, instant, period_number
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators.clock import RECORD_ORDER, timed
@@ -25,14 +25,13 @@ def rebuild_from_topic(
     Invalid records go to ``quarantine``. If the run fails, the old table stays as it is.
     """
     folder = Folder(records.sparkSession, path)
-    events = set_aside(spool(decode_once(records, "event_time")), (folder / "quarantine").path)
-    windows = window_outcomes(events, settings, RECORD_ORDER)
     table = SnapshotTable(
         folder / "counts",
-        "window_start timestamp, window_end timestamp, event_count long, dropped_count long, "
-        "fired boolean",
+        "window_start timestamp, window_end timestamp, event_count long, dropped_count long, fired boolean",
     )
-    table.replace(windows.select("*", settings.end, kept_count(), (F.col("firings") > 0).alias("fired")))
+    with spooled(decode_once(records, "event_time")) as decoded:
+        windows = window_outcomes(set_aside(decoded, (folder / "quarantine").path), settings, RECORD_ORDER)
+        table.replace(windows.select("*", settings.end, kept_count(), (F.col("firings") > 0).alias("fired")))
     return table.read()
 
 

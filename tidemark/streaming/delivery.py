@@ -1,9 +1,10 @@
 """Jobs that catch events which are delivered twice, or not at all."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import GROUP_ROWS, is_crowded, join_back
+from tidemark.distributed.running import Frame, running_max, with_running
 from tidemark.distributed.staging import measure
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, MINUTE_S, floor_time, period_number, shift
@@ -17,9 +18,7 @@ from tidemark.streaming.job import MicroBatch, StatefulJob
 class DeduplicationJob(StatefulJob):
     """Appends to ``events`` every arrival whose id has not been seen in the last ``memory_s``.
 
-    Every sighting renews the memory, and arrivals without an id always pass. Within a memory-long
-    block of time only an id's first sighting can be new, so a hot id shrinks to one row per block
-    before anything is shuffled.
+    Every sighting renews the memory, and arrivals without an id always pass.
     """
 
     def __init__(self, spark: SparkSession, path: str, memory_s: int = HALF_HOUR_S) -> None:
@@ -39,19 +38,19 @@ class DeduplicationJob(StatefulJob):
         remembered = batch.held("last_seen", "event_id string, arrived_at timestamp")
         sightings = batch.rows.where(has_id).unionByName(remembered, allowMissingColumns=True)
 
-        first = F.min(F.struct(*ARRIVAL_ORDER, "user_id", "event_type", "event_time"))
-        seen_before = F.lag("last").over(Window.partitionBy("event_id").orderBy("last"))
-        is_repeat = F.col("first.arrived_at") <= shift(seen_before, self.memory_s)
-        firsts = (
-            sightings.groupBy("event_id", floor_time("arrived_at", self.memory_s))
-            .agg(first.alias("first"), F.max("arrived_at").alias("last"))
-            .withColumn("is_repeat", F.coalesce(is_repeat, F.lit(False)))
-            .where(F.isnotnull("first.arrival_id") & ~F.col("is_repeat"))
-            .select("event_id", "first.*")
+        extent = batch.extent("arrived_at")
+        history = with_running(
+            sightings,
+            {"seen_at": running_max("arrived_at", Frame.BEFORE)},
+            keys=["event_id"],
+            order=ARRIVAL_ORDER,
+            row_count=extent.row_count + batch.held_count("last_seen"),
         )
+        is_new = F.isnull("seen_at") | (F.col("arrived_at") > shift("seen_at", self.memory_s))
+        firsts = history.where(F.isnotnull("arrival_id") & is_new).drop("seen_at")
         batch.append(self.events, firsts.unionByName(batch.rows.where(~has_id)))
 
-        now = batch.advance(batch.extent("arrived_at").last)
+        now = batch.advance(extent.last)
         recent = sightings.where(shift("arrived_at", self.memory_s) >= now)
         batch.hold("last_seen", recent.groupBy("event_id").agg(F.max("arrived_at").alias("arrived_at")))
 

@@ -9,6 +9,7 @@ from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.operators.clock import RECORD_ORDER
 from tidemark.operators.codec import DECODED_SCHEMA, QUARANTINE_SCHEMA, RECORD_ID, REJECT_REASONS, accepted, rejected
 from tidemark.sinks.tables import AppendTable, MergeTable
+from tidemark.sources.files import watch_folder
 from tidemark.streaming.job import MicroBatch, StatefulJob
 from tidemark.streaming.offsets import decode_batch
 
@@ -43,6 +44,20 @@ class IngestJob(StatefulJob):
         batch.append(self.events, events)
         batch.append(self.rejects, _not_yet_in(self.rejects, rejected(records), doubtful))
 
+    def arrivals(self) -> DataFrame:
+        """The landed events as a stream of arrivals, for any number of window jobs to read.
+
+        The ids of a partition rise with its offsets, from a start that is drawn from its number.
+        """
+        self.events.folder.create()
+        ids = {
+            "arrival_id": F.shiftrightunsigned(F.xxhash64("partition_id"), 2) + F.col("record_offset"),
+            "arrived_at": F.col("appended_at"),
+            "run_id": F.lit(None).cast("long"),
+        }
+        landed = watch_folder(self.spark, self.events.folder.path, DECODED_SCHEMA)
+        return landed.withColumns(ids).drop("record_offset", "appended_at")
+
     def result(self) -> DataFrame:
         """What has landed, per destination and hour."""
 
