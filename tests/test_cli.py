@@ -10,8 +10,9 @@ from tests.support import HALF_HOUR, SECOND, assert_same_rows
 from tidemark.cli import main
 from tidemark.plans.catalog import QUERIES
 from tidemark.sources.tables import ARRIVALS
+from tidemark.sources.topics import FolderTopic
 from tidemark.streaming.ingest import IngestJob
-from tidemark.streaming.job import progress
+from tidemark.streaming.job import batch_label, progress
 from tidemark.streaming.panes import LateDropJob
 from tidemark.streaming.trailing import TrailingCountJob
 from tidemark.streaming.window_count import WindowCountJob
@@ -51,6 +52,16 @@ def test_produced_events_are_counted_and_logged(tmp_path, caplog):
     assert sorted(line for file in output.glob("lines/*/*.txt") for line in file.read_text().splitlines()) == lines
 
 
+def test_topic_and_output_may_be_left_out(spark, tmp_path, monkeypatch, caplog):
+    topics = {"kafka://localhost:9094/events": FolderTopic(spark, tmp_path)}
+    monkeypatch.setattr("tidemark.cli.open_topic", lambda session, address: topics[address])
+    assert run("produce", "--count", 50, "--started-at", "2026-01-01T00:00:00") == 0
+    with caplog.at_level(logging.INFO, "tidemark"):
+        assert run("count", "--once") == 0
+
+    assert "Window[2026-01-01T00:00:00Z - 2026-01-01T00:00:10Z]: count=28" in caplog.messages
+
+
 def test_strict_count_stops_at_the_first_bad_record_and_can_go_on_leniently(spark, odd, watched, tmp_path, capsys):
     command = ("count", "--dump", watched("topic_records"), "--output", tmp_path / "out", "--once", "--quiet")
     first = next(row for row in test_topics.records(odd) if row["reason"])
@@ -69,7 +80,7 @@ def test_status_shows_the_clock_and_the_state(odd, watched, tmp_path, capsys):
 
     *_, (_, clock, event_count, _, _) = brute_force.trailing_on_arrival(odd.rows(ARRIVALS))
     status = json.loads(capsys.readouterr().out)
-    assert (status["batch"], status["clock"], status["event_count"]) == ("batch-0000000000", clock, event_count)
+    assert (status["batch"], status["clock"], status["window_event_count"]) == (batch_label(0), clock, event_count)
     assert 0 < status["held_rows"]["exits"] <= event_count
 
 
@@ -87,7 +98,7 @@ def test_window_jobs_read_an_ingested_topic(spark, odd, watched, tmp_path):
     times = [row["event_time"] for row in test_topics.valid_records(odd)]
     in_last_window = sum(time >= max(times) - HALF_HOUR for time in times)
     assert TrailingCountJob(spark, tmp_path / "trailing").result().select("arrival_id").distinct().count() == len(times)
-    assert progress(spark, tmp_path / "trailing")["event_count"] == in_last_window
+    assert progress(spark, tmp_path / "trailing")["window_event_count"] == in_last_window
 
 
 def test_arrival_jobs_take_their_options(spark, odd, watched, tmp_path):

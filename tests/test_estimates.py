@@ -3,10 +3,12 @@
 from collections import Counter
 from math import ceil, floor
 from operator import itemgetter
+from random import Random
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.feeding import Feed, cut
@@ -220,6 +222,19 @@ def test_forecast_beats_the_last_minute_and_the_mean(spark, request, size):
     assert error < squared_error([fmean(series[:half])] * len(rows), series[half:])
 
 
+def test_forecast_of_dense_traffic_is_not_misled_by_bursts(spark):
+    draw, bursts = Random(0), {40, 41, 42, 150, 151, 400, 401, 402, 403}
+    series = [round(draw.gauss(1_000, 60)) * (4 if minute in bursts else 1) for minute in range(600)]
+    minutes = spark.createDataFrame(enumerate(series), "minute long, arrivals long")
+    arrivals = minutes.withColumn("n", F.explode(F.sequence(F.lit(1), "arrivals"))).select(
+        F.timestamp_seconds(60 * F.col("minute") + F.pmod(F.hash("minute", "n"), 60)).alias("arrived_at")
+    )
+    predicted = [row.predicted_count for row in sorted(volume.forecast_arrivals(arrivals).collect())]
+
+    assert squared_error(predicted, series[300:]) < squared_error(series[299:-1], series[300:])
+    assert predicted[110:170] == pytest.approx([1_000] * 60, rel=0.25)
+
+
 def test_forecast_uses_only_earlier_minutes(spark, odd):
     def forecast(rows):
         result = rows_of(volume.forecast_arrivals(frame(spark, rows, ARRIVALS.schema)))

@@ -4,6 +4,7 @@ from functools import partial
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, test_topics
 from tests.feeding import Feed, cut
@@ -143,6 +144,15 @@ def test_job_does_not_resume_with_other_options(spark, tmp_path):
         feed.send(arrivals_at([2], first_id=1))
 
 
+def test_trailing_window_takes_any_sums(spark, tmp_path):
+    weight = F.when(F.col("arrival_id") != 1, F.pow(10, "arrival_id"))
+    feed = Feed(spark, tmp_path, partial(TrailingCountJob, span_s=10, sums={"weight": weight}), ARRIVALS)
+    feed.send(arrivals_at([0, 1, 5]))
+    job = feed.send(arrivals_at([10, 10.000001, 0], first_id=3))
+
+    assert_same_rows(job.result().select("arrival_id", "weight"), enumerate([1, 1, 101, 1_101, 11_100, 11_100]))
+
+
 def test_trailing_window_takes_any_span(spark, odd, tmp_path):
     rows = arrivals(odd)
     job = Feed(spark, tmp_path, partial(TrailingCountJob, span_s=7), ARRIVALS).send(rows)

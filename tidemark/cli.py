@@ -234,7 +234,7 @@ def _parser() -> ArgumentParser:
 
 
 def _topic_source(parser: ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
+    source = parser.add_mutually_exclusive_group()
     source.add_argument("--topic", **_TOPIC)
     source.add_argument("--dump", help="folder into which Parquet files of topic records are put")
 

@@ -42,7 +42,7 @@ def with_weight_preceding(
     """Add ``PRECEDING``: the total ``WEIGHT`` of the group's rows that precede in both orderings.
 
     Each ordering is ascending, has no nulls or texts, and must tell the rows of a group apart. ``rows``
-    is read several times, so store it if it is costly. ``row_count`` is its size, if that is known.
+    is read several times, so store it if it is costly. ``row_count`` is an upper bound on its size.
     """
     row_count = rows.count() if row_count is None else row_count
     # Few enough slices that their grid is well smaller than the input, which ends the recursion.

@@ -30,7 +30,8 @@ class Extent:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).to(fields.toNullable()).limit(0)
 
 
 def fan_out(*variants: Mapping[str, Column | int | bool]) -> Column:

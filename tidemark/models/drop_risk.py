@@ -24,7 +24,7 @@ def drop_examples(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SETTIN
     (how late was its last event, how long has it been silent, how much has it lost?).
     """
     events = timed(arrivals).select(*ARRIVAL_ORDER, "run_id", "event_time")
-    in_order = {"order": ARRIVAL_ORDER, "row_count": events.count()}
+    in_order = {"order": ARRIVAL_ORDER, "row_count": arrivals.count()}
     stream = {
         "clock": running_max("event_time", Frame.BEFORE),
         "last": running_max(F.struct(*ARRIVAL_ORDER, "event_time"), Frame.BEFORE),

@@ -32,7 +32,7 @@ def in_fixed_layout(examples: DataFrame, key: str, row_count: int) -> DataFrame:
 
 
 def least_squares(examples: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """The combination of ``features`` that best predicts a non-negative ``target``; 0 without examples.
+    """The combination of ``features`` that best predicts ``target``; 0 without examples.
 
     There is no constant term, so the prediction scales with the traffic. The normal equations are
     summed up in one aggregation.
@@ -41,5 +41,4 @@ def least_squares(examples: DataFrame, features: Sequence[Column], target: Colum
     products = (F.coalesce(F.sum(a * b), F.lit(0.0)) for a in terms[:-1] for b in terms)
     sums = np.reshape(examples.agg(*products).collect(), (len(features), len(terms)))
     weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)
-    prediction = reduce(add, (feature * float(weight) for feature, weight in zip(features, weights)))
-    return F.greatest(prediction, F.lit(0.0))
+    return reduce(add, (feature * float(weight) for feature, weight in zip(features, weights)))

@@ -40,7 +40,7 @@ def arrival_patterns(arrivals: DataFrame) -> DataFrame:
     pace_ms = (F.unix_millis(F.max("event_time")) - F.unix_millis(F.min("event_time"))) / size
     features = [size, pace_ms, F.min("least_delay"), *(F.count_if(sign) / size for sign in signs)]
     return (
-        with_running(events, context, keys=["run_id"], order=ARRIVAL_ORDER)
+        with_running(events, context, keys=["run_id"], order=ARRIVAL_ORDER, row_count=arrivals.count())
         .groupBy("run_id")
         .agg(size.alias("arrivals"), feature_vector(features).alias("features"))
     )

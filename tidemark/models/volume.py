@@ -1,9 +1,9 @@
 """Predict counts that are not known yet: a window's final count, and the next minute's arrivals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.staging import materialize, measure
+from tidemark.distributed.staging import measure
 from tidemark.functions.frames import Extent
 from tidemark.functions.instants import MINUTE_S, instant, period_number
 from tidemark.models.fitting import least_squares
@@ -15,6 +15,8 @@ from tidemark.settings import DEFAULT_SETTINGS, ON_TIME, WindowSettings
 _RECENT_WINDOWS = 60
 _LOOKBACK_MINUTES = (1, 10, 60)
 _CLOSING_SECONDS = 10
+# A difference of more than this many usual jumps between minutes is a change of level, and not noise.
+_NOISE_JUMPS = 2
 
 
 def nowcast_final_counts(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -44,16 +46,17 @@ def nowcast_final_counts(arrivals: DataFrame, settings: WindowSettings = DEFAULT
         F.col("event_time").alias("window_start"),
         on_time,
         "final_count",
-        (on_time + missing).alias("predicted_count"),
+        (on_time + F.greatest(missing, F.lit(0.0))).alias("predicted_count"),
     )
 
 
 def forecast_arrivals(arrivals: DataFrame) -> DataFrame:
     """Predict the arrivals of each minute in the second half of the traffic, from those before it.
 
-    The model is fitted to the first half. It weighs the mean counts of several look-backs, so that
-    it follows a lasting change of level, and the closing seconds of the last minute, which show the
-    runs that are still sending.
+    The model is fitted to the first half. It starts from the last minute's count, and corrects it towards
+    the means of longer look-backs and the rate of the closing seconds, which show the runs that are still
+    sending. Corrections are limited to the size of the noise, so a burst or a stall neither bends the fit
+    nor echoes through the look-backs. That matters most in dense traffic, which has little noise.
     """
     is_closing = F.pmod(F.unix_seconds("arrived_at"), MINUTE_S) >= MINUTE_S - _CLOSING_SECONDS
     counts = arrivals.groupBy(period_number("arrived_at", MINUTE_S).alias("minute")).agg(
@@ -74,12 +77,20 @@ def forecast_arrivals(arrivals: DataFrame) -> DataFrame:
         )
     )
     minutes = arrivals.sparkSession.range(length or 0).toDF("step").withColumn("minute", step + F.lit(first))
-    series = materialize(minutes.join(history, "minute", "left").fillna(0))
-    means = [F.try_divide(f"last_{back}", F.least(step, F.lit(back))) for back in _LOOKBACK_MINUTES]
+    count, last = F.col("arrival_count"), F.col("last_1")
     is_training = 2 * step < F.lit(length)
-    predicted = least_squares(
-        series.where(is_training), [*means, F.col("closing")], F.col("arrival_count")
-    )
+    is_example = is_training & (step > 0)
+    series = minutes.join(history, "minute", "left").fillna(0)
+    series, _, usual_jump = measure(series, F.avg(F.when(is_example, F.abs(count - last))))
+    limit = _NOISE_JUMPS * (usual_jump or 0.0)
+
+    def towards(level: Column) -> Column:
+        return F.least(F.greatest(level - last, F.lit(-limit)), F.lit(limit))
+
+    levels = [F.try_divide(f"last_{back}", F.least(step, F.lit(back))) for back in _LOOKBACK_MINUTES[1:]]
+    levels.append(F.col("closing") * MINUTE_S / _CLOSING_SECONDS)
+    correction = least_squares(series.where(is_example), [*map(towards, levels)], towards(count))
+    predicted = F.greatest(last + correction, F.lit(0.0))
     return series.where(~is_training).select(
         F.timestamp_seconds(F.col("minute") * MINUTE_S).alias("minute_start"),
         "arrival_count",

@@ -28,5 +28,7 @@ def with_clock(
     ``clock`` is null for the first event. With ``keys``, every group is a stream of its own.
     """
     clock = {"clock": running_max("event_time", Frame.BEFORE)}
+    # Counted before the filter, a Parquet table's rows come from its footers.
+    row_count = events.count() if row_count is None else row_count
     clocked = with_running(timed(events), clock, order=order, keys=keys, row_count=row_count)
     return clocked.withColumn("clock_after", F.greatest("clock", "event_time"))

@@ -46,7 +46,7 @@ def disorder_by_run(arrivals: DataFrame) -> DataFrame:
     greatest depth is the size of the buffer that would restore the order.
     """
     events = timed(arrivals).where(F.isnotnull("run_id")).select("run_id", *ARRIVAL_ORDER, "event_time")
-    per_run = {"keys": ["run_id"], "row_count": events.count()}
+    per_run = {"keys": ["run_id"], "row_count": arrivals.count()}
     # Latest time first. Equal times go against the order of arrival, so they add no depth.
     backwards = {
         "time_back": F.bitwise_not(F.unix_micros("event_time")),

@@ -49,7 +49,7 @@ def with_trailing_sums(
 def trailing_counts(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> DataFrame:
     """For each arrival: all events, its user's events and its user's clicks in its trailing window."""
     events = timed(arrivals)
-    per_arrival = {"row_id": "arrival_id", "row_count": events.count()}
+    per_arrival = {"row_id": "arrival_id", "row_count": arrivals.count()}
     overall = with_trailing_sums(
         events.select("arrival_id", "event_time"), {"all_count": F.lit(1)}, span_s, **per_arrival
     )
@@ -70,7 +70,7 @@ def trailing_counts_as_known(arrivals: DataFrame, span_s: int = HALF_HOUR_S) ->
     What was known is the sum of the entries and exits that precede it both in arrival and in time.
     """
     events = timed(arrivals).select(*ARRIVAL_ORDER, "user_id", "event_time")
-    event_count = events.count()
+    event_count = arrivals.count()
     changes = events.select(
         *ARRIVAL_ORDER,
         "user_id",
@@ -170,9 +170,8 @@ def last_view_before_click(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> Da
     )
     is_view = ~F.col("is_click") & F.isnotnull("user_id")
     latest_view = running_max(F.when(is_view, F.struct("event_time", "arrival_id")))
-    linked = with_running(
-        events, {"view": latest_view}, keys=["user_id"], order=["event_time", "is_click", "arrival_id"]
-    )
+    order = ["event_time", "is_click", "arrival_id"]
+    linked = with_running(events, {"view": latest_view}, keys=["user_id"], order=order, row_count=arrivals.count())
     view = F.when(F.col("event_time") < exit_time("view.event_time", span_s), F.col("view"))
     return linked.where("is_click").select(
         "arrival_id",

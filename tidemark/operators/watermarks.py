@@ -139,13 +139,13 @@ def _minute_summaries(arrivals: DataFrame, settings: WindowSettings, policy: Bou
         "clock": running_max("event_time", Frame.BEFORE),
         "previous_arrival": running_max("arrived_at", Frame.BEFORE),
     }
-    events = with_running(timed(arrivals), earlier, order=ARRIVAL_ORDER).select("*", settings.start)
+    events = with_running(timed(arrivals), earlier, order=ARRIVAL_ORDER, row_count=arrivals.count())
     minute, window_end = floor_time("arrived_at", MINUTE_S), F.unix_seconds(settings.end)
     overrun = F.unix_seconds("clock") - window_end
     is_doubtful = overrun.between(policy.least_s, policy.greatest_s - 1)
     # A minute's bound takes effect after its first event, which meets only the inherited watermark.
     own_overrun = F.when(F.col("previous_arrival") >= minute, overrun).otherwise(0)
-    cells = events.groupBy(
+    cells = events.select("*", settings.start).groupBy(
         F.unix_seconds(minute).alias("minute"),
         F.when(is_doubtful, window_end).alias("window_end"),
         F.when(is_doubtful, own_overrun).alias("overrun"),

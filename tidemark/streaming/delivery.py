@@ -86,8 +86,8 @@ class DeliveryTimeoutJob(StatefulJob):
 
         # Copies of an outbox row share its time, so only the newest rows can still come again.
         created = batch.rows.where(F.isnull("arrived_at")).drop("arrived_at")
-        judged = batch.held("newest", created.schema)
-        batch.hold("newest", created.unionByName(judged).where(F.col("event_time") == outbox_clock).distinct())
+        known = batch.held("newest", created.schema)
+        batch.hold("newest", created.unionByName(known).where(F.col("event_time") == outbox_clock).distinct())
         candidates = batch.plus_held("pending", created.withColumn("is_fresh", F.lit(True)))
 
         arrivals = batch.plus_held("arrivals", batch.rows.select("event_id", "arrived_at").dropna())
@@ -95,9 +95,9 @@ class DeliveryTimeoutJob(StatefulJob):
         batch.hold("arrivals", self._outermost(arrivals.where(can_match)))
 
         missing = self._undelivered(candidates, arrivals).distinct()
-        is_copy = F.col("is_fresh") & (F.struct("run_id", "seq") == F.col("judged"))
+        is_copy = F.col("is_fresh") & (F.struct("run_id", "seq") == F.col("known"))
         undelivered = batch.spool(
-            missing.join(judged.select(F.struct("run_id", "seq").alias("judged")), is_copy, "left_anti")
+            missing.join(known.select(F.struct("run_id", "seq").alias("known")), is_copy, "left_anti")
         )
         deadline = shift("event_time", self.timeout_s)
         is_overdue = F.coalesce(deadline < arrival_clock, F.lit(False))

@@ -1,6 +1,8 @@
 """Exact trailing windows on a stream, with state only for the events that are still inside them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.running import running_sum, with_running
@@ -12,64 +14,58 @@ from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.clock import clocked_events, is_behind_watermark
 from tidemark.streaming.job import MicroBatch, StatefulJob
 
-_COUNTS = ("event_count", "click_count")
-
 
 class TrailingCountJob(StatefulJob):
-    """For every arrival, appends the events and clicks so far in ``[clock - span, clock]``.
+    """For every arrival, appends the ``sums`` over the events so far in ``[clock - span, clock]``.
+
+    ``sums`` names whole numbers of an arrival. Without it, the job counts events and clicks.
 
     An event enters the window when it arrives, unless it has expired by then, and leaves at a clock
     reading that is known in advance. The clock never falls, so entries and exits can be put in one
-    order, and the counts are running sums along it. The state is the exits still to come.
+    order, and the results are running sums along it. The state is the exits still to come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, span_s: int = HALF_HOUR_S) -> None:
-        super().__init__(spark, path, span_s)
+    def __init__(
+        self, spark: SparkSession, path: str, span_s: int = HALF_HOUR_S, sums: Mapping[str, Column] | None = None
+    ) -> None:
         require_at_least(1, span_s=span_s)
-        self.span_s = span_s
+        self.span_s, self.sums = span_s, sums or {"event_count": F.lit(1), "click_count": clicks()}
+        super().__init__(spark, path, (span_s, *self.sums))
+        columns = ", ".join(f"{name} long" for name in self.sums)
         self.counts = AppendTable(
-            self.folder / "counts",
-            "arrival_id long, clock_time timestamp, event_count long, click_count long, "
-            "expired boolean",
+            self.folder / "counts", f"arrival_id long, clock_time timestamp, {columns}, expired boolean"
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return timed(arrivals).select(*ARRIVAL_ORDER, "event_time", clicks().alias("clicks"))
+        values = (F.coalesce(value.cast("long"), F.lit(0)).alias(name) for name, value in self.sums.items())
+        return timed(arrivals).select(*ARRIVAL_ORDER, "event_time", *values)
 
     def process(self, batch: MicroBatch) -> None:
         exit_at = exit_time("event_time", self.span_s)
         is_expired = exit_at <= F.col("clock_time")
         traffic = clocked_events(batch)
         events = batch.spool(traffic.events.drop("clock").withColumnRenamed("clock_after", "clock_time"))
-        entries = events.select(
-            *ARRIVAL_ORDER,
-            "clock_time",
-            (~is_expired).cast("long").alias("event_count"),
-            F.when(is_expired, 0).otherwise(F.col("clicks")).alias("click_count"),
-            is_expired.alias("expired"),
-        )
+
+        gains = (F.when(is_expired, 0).otherwise(F.col(name)).alias(name) for name in self.sums)
+        entries = events.select(*ARRIVAL_ORDER, "clock_time", *gains, is_expired.alias("expired"))
         # Having no arrival time, an exit sorts before the arrivals of its clock reading.
-        own_exits = events.where(~is_expired).select(
-            "arrival_id",
-            exit_at.alias("clock_time"),
-            F.lit(-1).alias("event_count"),
-            (-F.col("clicks")).alias("click_count"),
-        )
-        held_exits = batch.held("exits", "clock_time timestamp, event_count long, click_count long")
+        losses = ((-F.col(name)).alias(name) for name in self.sums)
+        own_exits = events.where(~is_expired).select("arrival_id", exit_at.alias("clock_time"), *losses)
+        held_exits = batch.held("exits", own_exits.drop("arrival_id").schema)
         exits = own_exits.unionByName(held_exits, allowMissingColumns=True)
         is_past = F.col("clock_time") <= batch.clock()
 
         changes = with_running(
             entries.unionByName(exits.where(is_past), allowMissingColumns=True),
-            {name: running_sum(name) for name in _COUNTS},
+            {name: running_sum(name) for name in self.sums},
             order=["clock_time", *ARRIVAL_ORDER],
             row_count=2 * traffic.event_count + batch.held_count("exits"),
         )
-        counts = changes.withColumns({name: F.col(name) + (batch.values.get(name) or 0) for name in _COUNTS})
-        batch.append(self.counts, counts.where(F.isnotnull("arrived_at")))
+        totals = {name: F.col(name) + (batch.values.get(f"window_{name}") or 0) for name in self.sums}
+        batch.append(self.counts, changes.withColumns(totals).where(F.isnotnull("arrived_at")))
 
-        coming = exits.where(~is_past).groupBy("clock_time").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        batch.hold("exits", coming, **{name: -F.sum(name) for name in _COUNTS})
+        coming = exits.where(~is_past).groupBy("clock_time").agg(*(F.sum(name).alias(name) for name in self.sums))
+        batch.hold("exits", coming, **{f"window_{name}": -F.sum(name) for name in self.sums})
 
     def result(self) -> DataFrame:
         return self.counts.read()
