@@ -20,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which Java's optimizing compiler only holds up.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # Off UTC by half hours and with summer time, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",

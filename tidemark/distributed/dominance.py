@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.distributed.joins import GROUP_ROWS, join_back
 from tidemark.distributed.sizing import task_count
@@ -88,6 +89,8 @@ def _add_within_slices(
     """Add the weight that precedes each row inside its own slice."""
     # The groups run backwards in the second ordering, so other groups never precede in both.
     orderings = _ascending(keys) + first, _descending(keys) + second
+    # Instants come in the session's time zone, and must go back in UTC.
+    result = to_arrow_schema(rows.schema)
 
     def add_preceding(table: pa.Table) -> pa.Table:
         # Keys are replaced by numbers, which are quicker to compare and never null.
@@ -109,7 +112,7 @@ def _add_within_slices(
             step = np.argsort(prefix, kind="stable")
             ranks, weights, totals = ranks[step], weights[step], totals[step]
         place = table.column_names.index(PRECEDING)
-        return table.take(by_second).set_column(place, table.field(place), pa.array(totals))
+        return table.take(by_second).set_column(place, table.field(place), pa.array(totals)).cast(result)
 
     return rows.groupBy(SLICE).applyInArrow(add_preceding, rows.schema)
 
