@@ -37,8 +37,11 @@ def json_object(text: str | None) -> dict | None:
 
 def event_time(value: object) -> int | None:
     if isinstance(value, Number):
+        digits, _, exponent = value.lower().partition("e")
+        # JSON has exponents that a Decimal cannot hold. Beyond a million, their size makes no difference.
+        scale = max(-(10**6), min(int(exponent or 0), 10**6))
         with localcontext(prec=100, Emin=MIN_EMIN, Emax=MAX_EMAX):
-            micros = Decimal(value) * SECOND
+            micros = Decimal(digits).scaleb(scale) * SECOND
     elif isinstance(value, str) and re.fullmatch(_LOCAL_TIME + _ZONE, value, re.A):
         try:
             micros = (datetime.fromisoformat(value) - _EPOCH) // timedelta(microseconds=1)
