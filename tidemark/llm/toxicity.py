@@ -9,7 +9,6 @@ toxic one is trained on the windows that set those documents apart. For the same
 among many words, the few bytes that an insult saves are lost in the noise.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from random import Random
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.staging import spooled
@@ -29,11 +28,13 @@ MAX_EXAMPLES = 20_000
 THRESHOLD = 0.7
 
 _FOLDS = 4
-_DICTIONARY_BYTES = 32 * 1024
+_DICTIONARY_BYTES = 60_000
 # A dictionary is trained on so many windows at most, none of them longer than so many bytes.
 _TRAINING_WINDOWS, _TRAINING_WINDOW_BYTES = 4_000, 200
 # A window sets toxic texts apart if it is so many times as common in them, with this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 20, 8.0
+# It must also have this share of the evidence of the best window beside it, or it has only been in bad company.
+_MIN_CREDIT = 0.3
 # Compressed lengths and savings are counted in a square of so many bytes; greater ones lie on its edge.
 _GRID = 12
 _TIERS = 2
@@ -43,6 +44,8 @@ _REMEMBERED_WINDOWS = 400_000
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # Zstandard stores a very short input as it is. With a run of one byte after it, it always compresses.
 _PADDING = bytes(32)
+# Stands around every window. It is just too short to be a match, so a part of a known word costs clearly more.
+_BORDER = b"<|>"
 
 
 def windows_of(text: str, window_words: int) -> set[bytes]:
@@ -67,7 +70,7 @@ class DictionaryPair(dict):
     def __missing__(self, window: bytes) -> int:
         if len(self) >= _REMEMBERED_WINDOWS:
             self.clear()
-        padded = b" %b %b" % (window, _PADDING)
+        padded = _BORDER + window + _BORDER + _PADDING
         toxic, ordinary = len(self._toxic(padded)), len(self._ordinary(padded))
         length, saving = min(max(toxic - self._overhead, 0), _GRID - 1), min(max(ordinary - toxic, 0), _GRID - 1)
         cell = length * _GRID + saving
@@ -109,7 +112,7 @@ def train_toxicity_model(
     examples = examples.groupBy("family", "toxic").agg(F.max("text").alias("text"))
 
     with spooled(examples.withColumn("fold", F.pmod("family", F.lit(_FOLDS)))) as examples:
-        *held_out, final = _train_pairs(examples.select("fold", "toxic", F.explode(windows).alias("window")))
+        *held_out, final = _train_pairs(examples.withColumn("window", F.explode(windows)).drop("text"))
 
         def tallies(texts: list[str], folds: list[int]) -> Iterator[np.ndarray]:
             return (held_out[fold].tally(windows_of(text, window_words)) for text, fold in zip(texts, folds))
@@ -145,24 +148,36 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _train_pairs(occurrences: DataFrame) -> list[DictionaryPair]:
     """A pair of dictionaries from all but each fold, and last one from all folds."""
-    parts = list(product((True, False), range(_FOLDS)))
-    counts = (F.count_if((F.col("toxic") == toxic) & (F.col("fold") == fold)) for toxic, fold in parts)
-    short = occurrences.where(F.length("window") <= _TRAINING_WINDOW_BYTES)
-    counted = short.groupBy("window").agg(*(count.alias(f"n_{n}") for n, count in enumerate(counts)))
-    with spooled(counted) as counted:
-        [sums] = counted.drop("window").groupBy().sum().collect()
-        pairs = []
-        for left_out in range(_FOLDS + 1):
-            here, everywhere = {True: F.lit(0), False: F.lit(0)}, Counter({True: 1, False: 1})
-            for n, (toxic, fold) in enumerate(parts):
-                if fold != left_out:
-                    here[toxic] += F.col(f"n_{n}")
-                    everywhere[toxic] += sums[n] or 0
-            evidence = _evidence(here[True], here[False], everywhere[True] / everywhere.total())
-            toxic = _best_windows(counted.where(evidence >= _MIN_EVIDENCE), evidence)
-            ordinary = _best_windows(counted.where((evidence < _MIN_EVIDENCE) & (here[False] > 1)), here[False])
-            pairs.append(DictionaryPair(_train_dictionary(toxic), _train_dictionary(ordinary)))
-    return pairs
+    is_toxic, variants = F.col("toxic"), range(_FOLDS + 1)
+    occurrences = occurrences.where(F.length("window") <= _TRAINING_WINDOW_BYTES)
+
+    def counts(left_out: int) -> Column:
+        is_used = F.col("fold") != left_out
+        return F.struct(F.count_if(is_used & is_toxic).alias("bad"), F.count_if(is_used & ~is_toxic).alias("good"))
+
+    def best(windows: DataFrame, merit: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("left_out").orderBy(F.desc(merit), "window"))
+        return windows.withColumn("rank", rank).where(F.col("rank") <= _TRAINING_WINDOWS)
+
+    def dictionaries(windows: DataFrame) -> list[bytes]:
+        rows = sorted(windows.select("left_out", "window").collect())
+        return [_train_dictionary([bytes(row.window) for row in rows if row.left_out == n]) for n in variants]
+
+    with spooled(occurrences.groupBy("window").agg(F.array(*map(counts, variants)).alias("counts"))) as counted:
+        overall = F.col("counts")[_FOLDS]
+        bad, good = (1 + (total or 0) for total in counted.agg(F.sum(overall.bad), F.sum(overall.good)).first())
+        repeated = counted.where(overall.bad + overall.good > 1)
+        judged = repeated.select("window", F.posexplode("counts").alias("left_out", "seen")).select("*", "seen.*")
+        judged = judged.withColumn("evidence", _evidence(F.col("bad"), F.col("good"), bad / (bad + good)))
+        is_suspect = F.col("evidence") >= _MIN_EVIDENCE
+
+        suspects = occurrences.where(is_toxic).join(F.broadcast(best(judged.where(is_suspect), "evidence")), "window")
+        credit = F.col("evidence") / F.max("evidence").over(Window.partitionBy("left_out", "family"))
+        credited = suspects.where(F.col("fold") != F.col("left_out")).withColumn("credit", credit)
+        telling = credited.groupBy("left_out", "window").agg(F.median("credit").alias("credit"))
+        toxic = dictionaries(telling.where(F.col("credit") >= _MIN_CREDIT))
+        ordinary = dictionaries(best(judged.where(~is_suspect & (F.col("good") > 1)), "good"))
+    return list(map(DictionaryPair, toxic, ordinary))
 
 
 def _evidence(toxic: Column, ordinary: Column, toxic_share: float) -> Column:
@@ -174,20 +189,16 @@ def _evidence(toxic: Column, ordinary: Column, toxic_share: float) -> Column:
     return F.when(is_lifted, for_toxic + for_ordinary).otherwise(0)
 
 
-def _best_windows(counted: DataFrame, merit: Column) -> list[bytes]:
-    return [bytes(row.window) for row in counted.orderBy(merit.desc(), "window").limit(_TRAINING_WINDOWS).collect()]
-
-
 def _train_dictionary(windows: Sequence[bytes]) -> bytes:
     """A dictionary from zstandard's trainer, or the windows themselves where they are too few for it.
 
     It is used as plain content. Its entropy tables would favour single letters, which say nothing here.
     """
     shuffled = (window for seed in range(4) for window in Random(seed).sample(windows, len(windows)))
-    samples = [b" %b " % b" ".join(some) for some in batched(shuffled, 16)]
+    samples = [_BORDER.join([b"", *some, b""]) for some in batched(shuffled, 16)]
     with suppress(zstandard.ZstdError):
         return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=2048, d=8, split_point=1.0).as_bytes()
-    return b" %b " % b" ".join(windows)
+    return _BORDER.join([b"", *windows, b""])
 
 
 def _features(tallies: np.ndarray, thresholds: Sequence[tuple[int, int]]) -> np.ndarray:
