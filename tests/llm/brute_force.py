@@ -69,7 +69,7 @@ def quality_counts(text: str | None) -> tuple:
 def license_places(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
     phrases = [(phrase.split(), label) for phrase, label in LICENSE_PHRASES.items()]
-    places = [(n, label) for n in range(len(words)) for phrase, label in phrases if words[n : n + len(phrase)] == phrase]
+    places = [(n, label) for n in range(len(words)) for run, label in phrases if words[n : n + len(run)] == run]
     starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
