@@ -72,6 +72,8 @@ def decode(text: str | None, repair: bool = False) -> Row:
     if micros is None:
         return {"reason": "bad_time"}
     texts = {n: str(members[n]) if isinstance(members[n], str) else json.dumps(members[n]) for n in TEXT_FIELDS}
+    # UTF-8 has no form for half of a surrogate pair, so a stored text has a question mark in its place.
+    texts = {name: text.encode(errors="replace").decode() for name, text in texts.items()}
     return {**texts, "event_time": micros, **(repairs if repair else {}), "reason": None}
 
 

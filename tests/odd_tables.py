@@ -49,6 +49,9 @@ ODD_TIMES = [
     "1772937000",
     "1772937000.9999999999999999999999999999999",
     "1.772937E9",
+    "1.7729370009999999999999999999999999999e9",
+    "17729370009999999999999999999999999999E-28",
+    "-0.00000000010000000000000000000000000001e+10",
     "17729370005e-1",
     "1772937000000",
     "-0",

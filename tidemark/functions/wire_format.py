@@ -4,12 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions import json_members
-from tidemark.functions.instants import (
-    CALENDAR_END_S,
-    ISO_SECONDS_PATTERN,
-    MICROS_PER_SECOND,
-    iso_text,
-)
+from tidemark.functions.instants import CALENDAR_END_S, ISO_SECONDS_PATTERN, iso_text
 
 TEXT_FIELDS = ("event_id", "user_id", "event_type")
 EVENT_FIELDS = (*TEXT_FIELDS, "event_time")
@@ -17,6 +12,7 @@ EVENT_SCHEMA = "event_id string, user_id string, event_type string, event_time t
 
 _LOCAL_TIME = rf"{ISO_SECONDS_PATTERN}(?:\.[0-9]{{1,9}})?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_NUMBER_PARTS = r"([0-9]++)\.?([0-9]*+)[eE]?(.*)"
 _PLAIN_TEXTS = ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in TEXT_FIELDS)
 _PLAIN_RECORD = rf'\A\{{{_PLAIN_TEXTS},"event_time":"{_LOCAL_TIME}Z"\}}\z'
 
@@ -63,10 +59,14 @@ def parse_event_time(token: Column) -> Column:
 
 
 def _from_epoch_seconds(number: Column) -> Column:
-    # One digit stands in for all beyond the sixth, so that the cast cannot carry into the result.
-    shortened = F.regexp_replace(number, r"(?<=\.[0-9]{6})0*+[1-9][0-9]*+\z", "1")
-    exact = F.floor(shortened.try_cast("decimal(38,25)"), 6) * MICROS_PER_SECOND
-    # Extreme exponents are settled as doubles; a decimal would spell out all their zeros.
+    """Cut the digits where the exponent puts the microseconds. A cast to a decimal would round them."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, part) for part in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    kept = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("int"), F.lit(0)) + 6
+    size = F.concat(F.lit("0"), F.rpad(digits, kept, "0")).try_cast("long")
+    has_rest = F.length(F.rtrim(digits, F.lit("0"))) > kept
+    exact = F.when(number.startswith("-"), -size - has_rest.cast("long")).otherwise(size)
+    # Extreme exponents are settled as doubles; their zeros are never spelt out.
     rough = number.try_cast("double")
     micros = F.when(F.abs(rough) < 1e-7, -number.rlike(r"\A-[0.]*+[1-9]").cast("long"))
-    return F.timestamp_micros(micros.when(F.abs(rough) <= CALENDAR_END_S, exact.cast("long")))
+    return F.timestamp_micros(micros.when(F.abs(rough) <= CALENDAR_END_S, exact))
