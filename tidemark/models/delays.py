@@ -1,19 +1,23 @@
 """Explain delivery delay: who causes it, and which kinds of it there are."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.joins import GROUP_ROWS, join_back
+from tidemark.distributed.joins import GROUP_ROWS, join_back, look_up
 from tidemark.distributed.quantiles import exact_quantiles
-from tidemark.distributed.staging import measure, spool
+from tidemark.distributed.sizing import rows_per_task
+from tidemark.distributed.staging import materialize, measure, spool
 from tidemark.functions.frames import no_rows
 from tidemark.functions.instants import delay_ms
 from tidemark.operators.clock import timed
 from tidemark.settings import require_at_least
 
-_SOURCE_KINDS = ("run", "partition")
+_RUN = ("run_id", "run_effect")
+_RUN_ROW_DELIVERIES = 10_000
 _REGIME_SCHEMA = "regime long, weight double, x_mean double, x_stddev double"
 _MIN_STDDEV = 0.01
 # |x| is below 32 for any two timestamps, so there are at most 128,000 bins.
@@ -26,39 +30,55 @@ def attribute_delays(arrivals: DataFrame, max_sweeps: int = 10) -> DataFrame:
     A sweep moves each run's effect by the median of what both effects leave unexplained, and then each
     partition's. After the first sweep, no effect can move further than those of the other kind just
     did. So the later sweeps get cheaper, and once nothing moves, nothing ever will.
+
+    The delays are shuffled once, into a row per run, where every sweep finds the run's median. Only the few
+    runs that are too long for a row are aggregated anew. A topic's partitions have one number each.
     """
     require_at_least(1, max_sweeps=max_sweeps)
+    spark = arrivals.sparkSession
     known = timed(arrivals).where(F.isnotnull("run_id"))
-    delays = spool(known.select("run_id", "partition_id", delay_ms().alias("delay")))
-
-    effects, sizes, moved = {}, {}, None
-    for step, kind in enumerate(max_sweeps * _SOURCE_KINDS):
-        explained = delays.withColumns({f"{k}_effect": F.lit(0) for k in _SOURCE_KINDS if k not in effects})
-        for k, table in effects.items():
-            explained = join_back(explained, table.drop("value"), [f"{k}_id"], sizes[k])
-        residual = F.col("delay") - F.col("run_effect") - F.col("partition_effect")
-        source, effect = f"{kind}_id", f"{kind}_effect"
-        medians = exact_quantiles(
-            explained.withColumns({"value": residual, "count": F.lit(1)}),
-            [source, effect],
-            [50],
-            within=moved if kind in effects else None,
-        )
-        updated = medians.select(source, GROUP_ROWS, (F.col(effect) + F.col("value")).alias(effect), "value")
-        effects[kind], sizes[kind], moved = measure(updated, F.max(F.abs("value")))
-        if step > 0 and not moved:
+    partitions = known.groupBy("partition_id").count().toPandas().sort_values("partition_id", ignore_index=True)
+    partitions["effect"] = 0
+    slots = spark.createDataFrame(partitions.reset_index()[["index", "partition_id"]], "slot int, partition_id long")
+    delays = look_up(known, slots, "partition_id", spread_by=["arrival_id"], table_count=len(partitions))
+    short, long, long_runs, long_count = _split_runs(delays.select("run_id", "slot", delay_ms().alias("delay")))
+
+    moved = None
+    for _ in range(max_sweeps):
+        effects = F.from_json(F.lit(partitions["effect"].to_json(orient="values")), "array<long>")
+        in_order = F.sort_array(F.transform("deliveries", lambda one: one.delay - effects[one.slot]))
+        short_runs = short.withColumn("run_effect", F.get(in_order, F.shiftright(F.size("deliveries") - 1, 1)))
+        explained = short_runs.select("run_id", "run_effect", F.inline("deliveries"))
+        if long_count:
+            steps = _median_residuals(join_back(long, long_runs, ["run_id"], long_count), effects, _RUN, moved)
+            updated = steps.select("run_id", GROUP_ROWS, (F.col("run_effect") + F.col("value")).alias("run_effect"))
+            long_runs = materialize(updated)
+            explained = explained.unionByName(join_back(long, long_runs, ["run_id"], long_count))
+        steps = _median_residuals(explained, effects, ["slot"], moved).toPandas().set_index("slot")["value"]
+        partitions["effect"] += steps
+        if not (moved := max(map(abs, steps.tolist()), default=0)):
             break
 
-    runs, partitions = (
-        table.select(
-            F.lit(kind).alias("source_kind"),
-            F.col(f"{kind}_id").alias("source_id"),
-            F.col(GROUP_ROWS).alias("event_count"),
-            F.col(f"{kind}_effect").alias("effect_ms"),
-        )
-        for kind, table in effects.items()
-    )
-    return runs.unionByName(partitions)
+    runs = short_runs.drop("deliveries").unionByName(long_runs).select("run_id", GROUP_ROWS, "run_effect")
+    by_partition = spark.createDataFrame(partitions, "source_id long, event_count long, effect_ms long")
+    return by_partition.select(F.lit("partition").alias("source_kind"), "*").union(runs.select(F.lit("run"), "*"))
+
+
+def _split_runs(delays: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """The short runs with their ``deliveries``; the rows of the long runs; those runs; and their number."""
+    limit = min(_RUN_ROW_DELIVERIES, rows_per_task(delays.sparkSession))
+    sizes = delays.groupBy("run_id").agg(F.count("*").alias(GROUP_ROWS))
+    long_runs, long_count = measure(sizes.where(F.col(GROUP_ROWS) > limit))
+    sized = look_up(delays, long_runs, "run_id", spread_by=["slot", "delay"], table_count=long_count)
+    gathered = F.count("*").alias(GROUP_ROWS), F.collect_list(F.struct("slot", "delay")).alias("deliveries")
+    short = spool(sized.where(F.isnull(GROUP_ROWS)).groupBy("run_id").agg(*gathered))
+    long = sized.where(F.isnotnull(GROUP_ROWS)).drop(GROUP_ROWS)
+    return short, spool(long) if long_count else long, long_runs.withColumn("run_effect", F.lit(0)), long_count
+
+
+def _median_residuals(explained: DataFrame, effects: Column, keys: Sequence[str], within: int | None) -> DataFrame:
+    residual = F.col("delay") - F.col("run_effect") - effects[F.col("slot")]
+    return exact_quantiles(explained.withColumns({"value": residual, "count": F.lit(1)}), keys, [50], within=within)
 
 
 def delay_regimes(arrivals: DataFrame, regimes: int = 3) -> DataFrame:
