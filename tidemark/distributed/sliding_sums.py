@@ -25,26 +25,30 @@ def with_sliding_sums(
     keys: Sequence[str] = (),
     row_id: str | None = None,
     row_count: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``sums`` of whole numbers over the rows of each row's group in ``(time - lifetime, time]``.
 
     ``time`` is a whole number and never null. Rows of one group and time see each other; if there can be
     many, name the column ``row_id`` by which they may be spread over tasks. ``rows`` is read several
-    times, so store it if it is costly. ``row_count`` is an upper bound on its size.
+    times. If it is costly, store it, or name a cheap ``source`` with the same rows in all columns that matter
+    here; it is then read once. ``row_count`` is an upper bound on its size.
     """
-    change_count = 2 * (rows.count() if row_count is None else row_count)
+    source = rows if source is None else source
+    change_count = 2 * (source.count() if row_count is None else row_count)
     ids = [row_id] if row_id else []
-    moments = rows.withColumn("_at", F.explode(F.array(time, time + lifetime)))
+    moments = source.withColumn("_at", F.explode(F.array(time, time + lifetime)))
     slices = Slices.of(moments, ["_at", *ids], task_count(rows.sparkSession, change_count), change_count, keys)
-    placed = slices.assign(rows.withColumn("_at", time + lifetime), "_exit_slice")
-    placed = slices.assign(placed.withColumn("_at", time))
 
-    own = {name: F.col(name) for name in rows.columns if name not in (*keys, *ids)}
-    entries = {**own, **sums, "_enters": True, "_at": time, SLICE: F.col(SLICE)}
-    exits = {name: -value for name, value in sums.items()}
-    exits |= {"_enters": False, "_at": time + lifetime, SLICE: F.col("_exit_slice")}
-    stays = F.col(SLICE) == F.col("_exit_slice")
-    changes = placed.select(*keys, *ids, stays.alias("_stays"), fan_out(entries, exits))
+    def changes(table: DataFrame) -> DataFrame:
+        placed = slices.assign(table.withColumn("_at", time + lifetime), "_exit_slice")
+        placed = slices.assign(placed.withColumn("_at", time))
+        own = {name: F.col(name) for name in table.columns if name not in (*keys, *ids)}
+        entries = {**own, **sums, "_enters": True, "_at": time, SLICE: F.col(SLICE)}
+        exits = {name: -value for name, value in sums.items()}
+        exits |= {"_enters": False, "_at": time + lifetime, SLICE: F.col("_exit_slice")}
+        stays = F.col(SLICE) == F.col("_exit_slice")
+        return placed.select(*keys, *ids, stays.alias("_stays"), fan_out(entries, exits))
 
     so_far = slices.window().orderBy("_at")
     expired = so_far.rangeBetween(Window.unboundedPreceding, -lifetime)
@@ -54,10 +58,10 @@ def with_sliding_sums(
         return F.sum(name).over(so_far) - F.coalesce(gone, F.lit(0))
 
     scanned = (
-        slices.distribute(changes.where(F.col("_enters") | ~F.col("_stays")))
+        slices.distribute(changes(rows).where(F.col("_enters") | ~F.col("_stays")))
         .withColumns({name: in_slice(name) for name in sums})
         .where("_enters")
     )
     totals = {name: running_sum(name) for name in sums}
-    completed = add_other_slices(scanned, changes, slices, totals, tied_by="_at")
+    completed = add_other_slices(scanned, changes(source), slices, totals, tied_by="_at")
     return completed.select(*rows.columns, *sums)

@@ -76,11 +76,10 @@ def panes(
     return list_panes(windows, pane_count, settings)
 
 
-def latest_panes(fired: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def latest_panes(events: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """What a reader of the pane log ends up with: the last pane of each window."""
-    return fired.groupBy(*keys, "window_start", "window_end").agg(
-        F.max("pane_no").alias("pane_no"), F.max_by("event_count", "pane_no").alias("event_count")
-    )
+    fired = window_outcomes(events, settings).where(F.col("firings") > 0)
+    return fired.select("window_start", settings.end, F.col("late_count").alias("pane_no"), kept_count())
 
 
 def panes_with_causes(arrivals: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -37,31 +37,24 @@ def with_trailing_sums(
     keys: Sequence[str] = (),
     row_id: str | None = None,
     row_count: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``sums`` of whole numbers over each row's trailing window of ``event_time``.
 
     The options are those of ``with_sliding_sums``.
     """
-    time, lifetime = F.unix_micros("event_time"), span_s * MICROS_PER_SECOND + 1
-    return with_sliding_sums(rows, sums, time=time, lifetime=lifetime, keys=keys, row_id=row_id, row_count=row_count)
+    window = {"time": F.unix_micros("event_time"), "lifetime": span_s * MICROS_PER_SECOND + 1}
+    return with_sliding_sums(rows, sums, **window, keys=keys, row_id=row_id, row_count=row_count, source=source)
 
 
 def trailing_counts(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> DataFrame:
     """For each arrival: all events, its user's events and its user's clicks in its trailing window."""
-    events = timed(arrivals)
-    per_arrival = {"row_id": "arrival_id", "row_count": arrivals.count()}
-    overall = with_trailing_sums(
-        events.select("arrival_id", "event_time"), {"all_count": F.lit(1)}, span_s, **per_arrival
-    )
-    per_user = with_trailing_sums(
-        events.select("arrival_id", "user_id", "event_time", clicks().alias("clicks")),
-        {"user_count": F.lit(1), "user_clicks": F.col("clicks")},
-        span_s,
-        keys=["user_id"],
-        **per_arrival,
-    )
-    both = overall.join(per_user, "arrival_id")
-    return both.select("arrival_id", "all_count", "user_count", "user_clicks")
+    events = timed(arrivals).select("arrival_id", "user_id", "event_time", clicks().alias("clicks"))
+    per_arrival = {"row_id": "arrival_id", "row_count": arrivals.count(), "source": events}
+    own = {"user_count": F.lit(1), "user_clicks": F.col("clicks")}
+    per_user = with_trailing_sums(events, own, span_s, keys=["user_id"], **per_arrival).drop("user_id", "clicks")
+    both = with_trailing_sums(per_user, {"all_count": F.lit(1)}, span_s, **per_arrival)
+    return both.select("arrival_id", "all_count", *own)
 
 
 def trailing_counts_as_known(arrivals: DataFrame, span_s: int = HALF_HOUR_S) -> DataFrame:
@@ -86,16 +79,17 @@ def trailing_counts_as_known(arrivals: DataFrame, span_s: int = HALF_HOUR_S) ->
         second=["moment", *ARRIVAL_ORDER],
         row_count=2 * event_count,
     ).where(F.col(WEIGHT) > 0)
-    final = with_trailing_sums(
-        events.drop("arrived_at"),
+    both = with_trailing_sums(
+        known.select("arrival_id", "user_id", F.col("moment").alias("event_time"), PRECEDING),
         {"final": F.lit(1)},
         span_s,
         keys=["user_id"],
         row_id="arrival_id",
         row_count=event_count,
+        source=events.drop("arrived_at"),
     )
     known_count = F.col(PRECEDING) + 1
-    return known.join(final, "arrival_id").select(
+    return both.select(
         "arrival_id",
         known_count.alias("known_count"),
         (F.col("final") - known_count).alias("missed_count"),

@@ -44,7 +44,7 @@ FROM panes JOIN causes USING (s, pane_no)"""
 
 def window_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last firing of every window: the count that a reader of the log is left with."""
-    return panes.latest_panes(panes.panes(ARRIVALS.read(spark, data_dir)))
+    return panes.latest_panes(ARRIVALS.read(spark, data_dir))
 
 
 WINDOW_LATEST_SQL = f"""
