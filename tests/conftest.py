@@ -38,13 +38,20 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def recorded() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def recorded_dense() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def recorded(data_dir: Path) -> Tables:
+    return Tables(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def recorded_dense(data_dir: Path) -> Tables:
+    return Tables(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -26,6 +26,7 @@ Row = dict[str, Any]
 
 TABLES = [table for table in vars(recorded_tables).values() if isinstance(table, RecordedTable)]
 _TYPES = {
+    "boolean": pa.bool_(),
     "long": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -45,6 +46,7 @@ def arrivals_at(seconds: Iterable[float | None], first_id: int = 0) -> list[Row]
             "arrival_id": n,
             "arrived_at": at(100 + n),
             "partition_id": 0,
+            "run_id": None,
             "event_id": f"event-{n}",
             "user_id": "user-0",
             "event_type": "view",

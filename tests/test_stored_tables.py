@@ -96,6 +96,29 @@ def test_loads_count_once_though_repeated_or_interrupted(spark, recorded, tmp_pa
     assert_same_rows(counts.read(), rows_of(recorded.sql(plain_sql("incremental_window_merge"))))
 
 
+def test_a_period_that_was_open_or_comes_late_is_made_complete(spark, recorded, tmp_path):
+    arrivals, arrived_at = ARRIVALS.read(spark, recorded.path), F.col("arrived_at")
+    ten, eleven = (datetime(2026, 3, 14, hour, tzinfo=UTC) for hour in (22, 23))
+    IncrementalCounts(spark, tmp_path).apply_pending(arrivals.where(arrived_at < ten), since=ten)
+    IncrementalCounts(spark, tmp_path).apply_pending(arrivals.where(arrived_at < eleven), since=ten)
+    counts = IncrementalCounts(spark, tmp_path)
+    assert len(counts.applied_loads()) == 1
+    counts.apply_pending(arrivals)
+
+    assert_same_rows(counts.read(), rows_of(recorded.sql(plain_sql("incremental_window_merge"))))
+
+
+def test_a_log_load_rewrites_only_the_shards_of_its_own_jobs(spark, tmp_path):
+    line = "Window[2026-01-01T00:00:00Z - 2026-01-01T00:00:10Z]: count=1"
+    log = [{"job_id": job_id, "line_no": 1, "line_text": line} for job_id in range(0, 1_000, 100)]
+    store = WindowLogStore(spark, tmp_path)
+    store.load(frame(spark, log, JOB_LOG.schema))
+    store.load(frame(spark, [log[0], log[0] | {"line_no": 2}], JOB_LOG.schema))
+
+    assert [len(list(merge.glob("shard=*"))) for merge in sorted((tmp_path / "counts").iterdir())] == [10, 1]
+    assert sorted(row.firings for row in store.read().collect()) == [*9 * [1], 2]
+
+
 def test_dropped_events_are_merged_in_once(spark, tmp_path):
     schema = "window_start timestamp, event_count long, dropped_count long"
     counts = frame(spark, [{"window_start": 0, "event_count": 3, "dropped_count": 2}], schema)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.staging import spooled
-from tidemark.functions.instants import DAY_S, period_number
+from tidemark.functions.instants import DAY_S, floor_div, period_number
 from tidemark.operators.codec import accepted, rejected
 from tidemark.operators.job_logs import check_lines, logged_windows
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable, MergeTable
 
+_SHARDS = 4_096
+_JOBS_PER_SHARD = 64
 _LINE_ID = ["job_id", "line_no"]
 _BOUNDS = "window_start timestamp, window_end timestamp"
 
@@ -17,16 +19,22 @@ _BOUNDS = "window_start timestamp, window_end timestamp"
 class WindowLogStore:
     """The ``summaries`` of all loaded logs, their last ``counts``, and a ``quarantine`` of broken lines.
 
-    Loads may overlap and come in any order, because only lines that are new reach the counts.
+    Loads may overlap and come in any order, because only lines that are new reach the counts. The
+    tables are sharded by job and day, and a load reads and rewrites only the shards of its own lines.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = Folder(spark, path)
+        # Jobs that start together have neighbouring ids, so a load touches few shards.
+        jobs = floor_div(F.col("job_id"), _JOBS_PER_SHARD)
+        self._job_shard = F.pmod(jobs, _SHARDS)
+        self._window_shard = F.pmod(F.xxhash64(jobs, period_number("window_start", DAY_S)), _SHARDS)
+        line = "shard long, job_id long, line_no long"
         self.summaries = AppendTable(
-            folder / "summaries", f"job_id long, line_no long, {_BOUNDS}, event_count long"
+            folder / "summaries", f"{line}, {_BOUNDS}, event_count long", partition_by=["shard"]
         )
         self.quarantine = AppendTable(
-            folder / "quarantine", "job_id long, line_no long, line_text string, reason string"
+            folder / "quarantine", f"{line}, line_text string, reason string", partition_by=["shard"]
         )
         self.counts = MergeTable(
             folder / "counts",
@@ -39,16 +47,25 @@ class WindowLogStore:
                 "first_line_no": F.min("first_line_no"),
                 "last_line_no": F.max("last_line_no"),
             },
-            shard_by=period_number("window_start", DAY_S),
+            shard_by=self._window_shard,
+            shards=_SHARDS,
         )
 
     def load(self, log: DataFrame) -> None:
         with spooled(check_lines(log)) as lines:
-            for table, rows in ((self.quarantine, rejected(lines)), (self.summaries, accepted(lines))):
-                table.append(rows.join(table.read(), _LINE_ID, "left_anti"), table.next_label())
+            _append_new(self.quarantine, rejected(lines).withColumn("shard", self._job_shard))
+            _append_new(self.summaries, accepted(lines).withColumn("shard", self._window_shard))
         # This also picks up the lines of a load that stopped before they were counted.
         for label in sorted(set(self.summaries.labels()) - set(self.counts.labels())):
             self.counts.merge(logged_windows(self.summaries.read(label)), label)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("first_line_no")
+
+
+def _append_new(table: AppendTable, lines: DataFrame) -> None:
+    """A line always falls in the same shard, so only the shards of these ``lines`` are searched for them."""
+    if table.labels():
+        [(shards,)] = lines.agg(F.collect_set("shard")).collect()
+        lines = lines.join(table.read().where(F.col("shard").isin(shards)), _LINE_ID, "left_anti")
+    table.append(lines, table.next_label())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.staging import spooled
-from tidemark.functions.instants import DAY_S, HOUR_S, MICROS_PER_SECOND, instant, period_number
+from tidemark.functions.instants import DAY_S, HOUR_S, MICROS_PER_SECOND, floor_time, instant, period_number
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators.clock import RECORD_ORDER, timed
 from tidemark.operators.codec import decode_once
@@ -14,7 +14,7 @@ from tidemark.operators.panes import kept_count, window_outcomes
 from tidemark.operators.windows import tumbling_counts
 from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings, require_at_least
 from tidemark.sinks.folders import Folder
-from tidemark.sinks.tables import MergeTable, SnapshotTable
+from tidemark.sinks.tables import AppendTable, MergeTable, SnapshotTable
 
 
 def rebuild_from_topic(
@@ -63,7 +63,12 @@ class BackfilledCounts:
 
 
 class IncrementalCounts:
-    """Window counts that grow by loads, one per period of arrival time. Each load counts once."""
+    """Window counts that grow by loads, one per period of arrival time. Each arrival counts once.
+
+    What a load adds is stored in ``additions`` and merged from there, under a label with the load's period
+    and its number of rows. So a period that has grown since it was applied, because it was still open or
+    was delivered late, is noticed, and adds only the difference.
+    """
 
     def __init__(
         self,
@@ -74,10 +79,12 @@ class IncrementalCounts:
     ) -> None:
         require_at_least(1, load_s=load_s)
         self.settings, self.load_s = settings, load_s
+        folder = Folder(spark, path)
+        schema = "window_start timestamp, event_count long, loads long, first_load timestamp, last_load timestamp"
+        self.additions = AppendTable(folder / "additions", schema)
         self.table = MergeTable(
-            Folder(spark, path),
-            "window_start timestamp, event_count long, loads long, first_load timestamp, "
-            "last_load timestamp",
+            folder / "counts",
+            schema,
             rule={
                 "event_count": F.sum("event_count"),
                 "loads": F.sum("loads"),
@@ -87,33 +94,53 @@ class IncrementalCounts:
             shard_by=period_number("window_start", DAY_S),
         )
 
-    def applied_loads(self) -> list[int]:
-        """The starts of the periods that are in the table, in epoch seconds."""
-        return sorted(map(int, self.table.labels()))
+    def applied_loads(self) -> dict[int, int]:
+        """The start of each period that is in the table, in epoch seconds, with the number of its rows there."""
+        return dict(sorted(tuple(map(int, label.split("_"))) for label in self.table.labels()))
 
     def apply_load(self, arrivals: DataFrame, start_s: int) -> None:
-        """Add the arrivals of the period that starts at this epoch second, unless they are in."""
+        """Add those arrivals of the period that starts at this epoch second which are not yet in."""
         if start_s % self.load_s:
             raise OptionError(f"no load of {self.load_s} s starts at epoch second {start_s}")
-        if start_s in self.applied_loads():
-            return
-        start, end = (instant(s * MICROS_PER_SECOND) for s in (start_s, start_s + self.load_s))
-        load = arrivals.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        stamps = {"loads": F.lit(1), "first_load": start, "last_load": start}
-        counts = tumbling_counts(load, self.settings).withColumns(stamps)
-        self.table.merge(counts, str(start_s))
-
-    def apply_pending(self, arrivals: DataFrame, until: datetime | None = None) -> None:
-        """Apply the loads after the last applied one; with ``until``, those that are over by then."""
-        number = period_number("arrived_at", self.load_s)
-        pending = timed(arrivals)
-        if applied := self.applied_loads():
-            next_start = instant((applied[-1] + self.load_s) * MICROS_PER_SECOND)
-            pending = pending.where(F.col("arrived_at") >= next_start)
+        self.apply_pending(self._load(arrivals, start_s))
+
+    def apply_pending(self, arrivals: DataFrame, since: datetime | None = None, until: datetime | None = None) -> None:
+        """Apply every period that has more rows than the table has from it.
+
+        Finding them takes a count of the arrivals by period. ``since`` limits that to the periods from the
+        one that holds it, and ``until`` to those that are over by then.
+        """
+        self._merge_additions()
+        number, candidates = period_number("arrived_at", self.load_s), timed(arrivals)
+        if since is not None:
+            candidates = candidates.where(F.col("arrived_at") >= floor_time(F.lit(since), self.load_s))
         if until is not None:
-            pending = pending.where(number < int(until.timestamp()) // self.load_s)
-        for (period,) in sorted(pending.select(number).distinct().collect()):
-            self.apply_load(arrivals, period * self.load_s)
+            candidates = candidates.where(F.col("arrived_at") < floor_time(F.lit(until), self.load_s))
+        applied = self.applied_loads()
+        for start_s, row_count in sorted(candidates.groupBy(number * self.load_s).count().collect()):
+            if row_count > applied.get(start_s, 0):
+                self.additions.append(self._difference(arrivals, start_s), f"{start_s}_{row_count}")
+                self._merge_additions()
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _load(self, arrivals: DataFrame, start_s: int) -> DataFrame:
+        start, end = (instant(s * MICROS_PER_SECOND) for s in (start_s, start_s + self.load_s))
+        return arrivals.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+
+    def _difference(self, arrivals: DataFrame, start_s: int) -> DataFrame:
+        """A period's counts, less what it has added before."""
+        counts = tumbling_counts(self._load(arrivals, start_s), self.settings)
+        changes = counts.select("window_start", "event_count", F.lit(1).alias("loads"))
+        for label in self.additions.labels():
+            if label.startswith(f"{start_s}_"):
+                earlier = self.additions.read(label)
+                changes = changes.union(earlier.select("window_start", -F.col("event_count"), -F.col("loads")))
+        added = changes.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in ("event_count", "loads")))
+        stamps = dict.fromkeys(("first_load", "last_load"), instant(start_s * MICROS_PER_SECOND))
+        return added.where(F.col("event_count") != 0).withColumns(stamps)
+
+    def _merge_additions(self) -> None:
+        for label in sorted(set(self.additions.labels()) - set(self.table.labels())):
+            self.table.merge(self.additions.read(label), label)

@@ -5,6 +5,7 @@ the rename that publishes the rows also records that they are there.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tidemark.functions.frames import no_rows
 from tidemark.sinks.folders import Draft, Folder
 
 _NEWEST_COPIES = "_shards.json"
+_NOTE = "_note.json"
 
 
 class StoredTable:
@@ -42,8 +44,11 @@ class AppendTable(StoredTable):
         super().__init__(folder, schema, file_format)
         self.partition_by = partition_by
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless a write with this label has already succeeded. No rows leave no trace."""
+    def append(self, rows: DataFrame, label: str, note: Any = None) -> None:
+        """Add ``rows``, unless a write with this label has already succeeded. No rows leave no trace.
+
+        A ``note`` is a JSON value that is published together with the rows.
+        """
         part = self.folder / f"part={label}"
         if part.exists():
             return
@@ -55,6 +60,8 @@ class AppendTable(StoredTable):
             written = Observation()
             writer = rows.observe(written, F.count("*").alias("rows")).write.format(self.file_format)
             writer.partitionBy(*self.partition_by).mode("append").save(draft.path)
+            if note is not None:
+                draft.write_json(_NOTE, note)
             if written.get["rows"]:
                 draft.move_to(part)
             else:
@@ -63,14 +70,17 @@ class AppendTable(StoredTable):
     def labels(self) -> list[str]:
         return [name.removeprefix("part=") for name in self.folder.names()]
 
+    def note(self, label: str) -> Any:
+        return (self.folder / f"part={label}").read_json(_NOTE)
+
     def next_label(self) -> str:
         """A label for writers that have none of their own and leave out the rows already stored."""
         return f"load-{len(self.labels()):010d}"
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The whole table, or the rows of one write."""
-        folder = self.folder if label is None else self.folder / f"part={label}"
-        return self._load(folder) if folder.exists() else self._load()
+    def read(self, *labels: str) -> DataFrame:
+        """The whole table, or the rows of some writes."""
+        folders = [self.folder / f"part={label}" for label in labels] or [self.folder]
+        return self._load(*(folder for folder in folders if folder.exists()))
 
 
 def text_lines(folder: Folder) -> AppendTable:
