@@ -104,17 +104,19 @@ def conflicting_ids(arrivals: DataFrame) -> DataFrame:
     """The event ids that stand for different events, with the first arrivals of two of them."""
     events = arrivals.where(F.isnotnull("event_id")).select(
         "event_id",
+        F.xxhash64("event_id").alias("id_hash"),
         F.struct("event_time", "user_id", "event_type").alias("version"),
         F.struct(*ARRIVAL_ORDER).alias("position"),
     )
-    # Conflicts are rare, so they are found in one aggregation before their versions are told apart.
+    # Conflicts are rare, so they are found in one aggregation before their versions are told apart. Ids may have
+    # any length, so that goes by their hash; two ids that share one are only looked at in vain.
     conflicts, conflict_count = measure(
-        events.groupBy("event_id")
+        events.groupBy("id_hash")
         .agg(F.count("*").alias(GROUP_ROWS), (F.min("version") != F.max("version")).alias("differs"))
         .where(F.col("differs") | is_crowded(arrivals.sparkSession))
     )
     versions = (
-        join_back(events, conflicts, ["event_id"], conflict_count)
+        join_back(events, conflicts, ["id_hash"], conflict_count)
         .groupBy("event_id", "version")
         .agg(F.count("*").alias("arrivals"), F.min("position").alias("first"))
     )

@@ -12,6 +12,7 @@ from tidemark.functions.wire_format import EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.operators.clock import ARRIVAL_ORDER
 from tidemark.settings import require_at_least
 from tidemark.sinks.tables import AppendTable
+from tidemark.streaming.expiring import ExpiringRows
 from tidemark.streaming.job import MicroBatch, StatefulJob
 
 
@@ -28,31 +29,33 @@ class DeduplicationJob(StatefulJob):
         self.events = AppendTable(
             self.folder / "events", f"arrival_id long, arrived_at timestamp, {EVENT_SCHEMA}"
         )
+        sighting, forgotten_at = "event_id string, arrived_at timestamp", shift("arrived_at", memory_s, micros=1)
+        self._seen = ExpiringRows(self.folder, "last_seen", sighting, forgotten_at, memory_s)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select(*ARRIVAL_ORDER, *EVENT_FIELDS)
 
     def process(self, batch: MicroBatch) -> None:
-        has_id = F.isnotnull("event_id")
+        has_id, extent = F.isnotnull("event_id"), batch.extent("arrived_at")
         # A remembered sighting has no arrival id, so it sorts before an arrival of the same instant.
-        remembered = batch.held("last_seen", "event_id string, arrived_at timestamp")
+        remembered, held_count = self._seen.read_matching(batch, batch.rows, "event_id", extent.row_count)
         sightings = batch.rows.where(has_id).unionByName(remembered, allowMissingColumns=True)
 
-        extent = batch.extent("arrived_at")
         history = with_running(
             sightings,
             {"seen_at": running_max("arrived_at", Frame.BEFORE)},
             keys=["event_id"],
             order=ARRIVAL_ORDER,
-            row_count=extent.row_count + batch.held_count("last_seen"),
+            row_count=extent.row_count + held_count,
         )
         is_new = F.isnull("seen_at") | (F.col("arrived_at") > shift("seen_at", self.memory_s))
         firsts = history.where(F.isnotnull("arrival_id") & is_new).drop("seen_at")
         batch.append(self.events, firsts.unionByName(batch.rows.where(~has_id)))
 
         now = batch.advance(extent.last)
-        recent = sightings.where(shift("arrived_at", self.memory_s) >= now)
-        batch.hold("last_seen", recent.groupBy("event_id").agg(F.max("arrived_at").alias("arrived_at")))
+        recent = batch.rows.where(has_id & (shift("arrived_at", self.memory_s) >= now))
+        last_seen = recent.groupBy("event_id").agg(F.max("arrived_at").alias("arrived_at"))
+        self._seen.renew(batch, last_seen, batch.values["clock"])
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -127,11 +130,13 @@ class DeliveryTimeoutJob(StatefulJob):
 
         since, until = (shift("arrived_at", seconds) for seconds in (-self.timeout_s, self.timeout_s))
         reaches = fan_out({"block": block(since), "tail_since": since}, {"block": block(until), "head_until": until})
-        placed = created.withColumn("block", block(F.col("event_time")))
+        # Ids may have any length, so what is broadcast is a digest of them.
+        digest = F.unhex(F.sha2("event_id", 256)).alias("digest")
+        placed = created.select("*", digest, block(F.col("event_time")).alias("block"))
         gaps, gap_count = measure(
-            arrivals.select("event_id", reaches)
-            .unionByName(placed.select("event_id", "block", "event_time"), allowMissingColumns=True)
-            .groupBy("event_id", "block")
+            arrivals.select(digest, reaches)
+            .unionByName(placed.select("digest", "block", "event_time"), allowMissingColumns=True)
+            .groupBy("digest", "block")
             .agg(
                 F.max("head_until").alias("head_until"),
                 F.min("tail_since").alias("tail_since"),
@@ -141,7 +146,7 @@ class DeliveryTimeoutJob(StatefulJob):
             )
             .where((F.col(GROUP_ROWS) > 0) & (meets_gap("first", "last") | is_crowded(self.spark)))
         )
-        near_gaps = join_back(placed, gaps, ["event_id", "block"], gap_count)
+        near_gaps = join_back(placed, gaps, ["digest", "block"], gap_count)
         return near_gaps.where(meets_gap("event_time", "event_time")).select(*created.columns)
 
     def result(self) -> DataFrame:

@@ -10,8 +10,9 @@ that Spark runs again starts from the same state, and adds only what is still mi
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 from functools import partial
 from itertools import count
 from typing import Any
@@ -35,6 +36,10 @@ LAST = "last"
 _STATES = "state"
 _VALUES_FILE = "values.json"
 _HELD_COUNTS = "held_rows"
+_HELD_PIECES = "held_pieces"
+
+# The label of the batch that wrote a piece of state, its period of expiry, and its number of rows.
+Piece = tuple[str, int, int]
 
 
 def batch_label(number: int) -> str:
@@ -49,7 +54,8 @@ def progress(spark: SparkSession, path: str) -> dict[str, Any]:
     """
     states = Folder(spark, path) / _STATES
     label = max(states.names(), default=None)
-    return {"batch": label, **(states / label).read_json(_VALUES_FILE)} if label else {}
+    values = {"batch": label, **(states / label).read_json(_VALUES_FILE)} if label else {}
+    return {name: value for name, value in values.items() if name != _HELD_PIECES}
 
 
 class StreamJob(ABC):
@@ -87,6 +93,16 @@ class StreamJob(ABC):
         except StreamingQueryException as error:
             raise self._failure or error from None
 
+    @contextmanager
+    def running(self, *streams: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run the job during the block. Gives a function that waits until it has taken all that has come."""
+        query = self.start(*streams)
+        try:
+            query.processAllAvailable()
+            yield query.processAllAvailable
+        finally:
+            query.stop()
+
     def _write_noting_failure(self, rows: DataFrame, number: int) -> None:
         try:
             self.write(rows, number)
@@ -115,11 +131,13 @@ class MicroBatch:
         self.label = label
         self.values: dict[str, Any] = before.read_json(_VALUES_FILE) if before else {}
         self._held_counts: dict[str, int] = self.values.get(_HELD_COUNTS, {})
-        self.values[_HELD_COUNTS] = {}
+        self._held_pieces: dict[str, list[Piece]] = self.values.get(_HELD_PIECES, {})
+        self.values |= {_HELD_COUNTS: {}, _HELD_PIECES: {}}
+        self.discarded: list[Draft] = []
+        self.start = start
         self._before = before
         self._after = after
         self._spools = (scratch / f"spool-{n}" for n in count())
-        self._start = start
 
     @property
     def is_last(self) -> bool:
@@ -148,13 +166,25 @@ class MicroBatch:
             self.values[_HELD_COUNTS][name] = row_count
             self.values.update(zip(totals, values))
 
-        self._start(write)
+        self.start(write)
+
+    def held_pieces(self, name: str) -> list[Piece]:
+        """The pieces of a table that lies outside the state's own folder, as the previous batch left them."""
+        return self._held_pieces.get(name, [])
+
+    def hold_pieces(self, name: str, pieces: list[Piece]) -> None:
+        self.values[_HELD_PIECES][name] = pieces
+        self.values[_HELD_COUNTS][name] = sum(size for *_, size in pieces)
+
+    def discard(self, folder: Draft) -> None:
+        """Remove a folder once this batch's state is published, and no attempt at the batch can need it."""
+        self.discarded.append(folder)
 
     def append(self, table: AppendTable, rows: DataFrame) -> None:
-        self._start(table.append, rows, self.label)
+        self.start(table.append, rows, self.label)
 
     def merge(self, table: MergeTable, changes: DataFrame) -> None:
-        self._start(table.merge, changes, self.label)
+        self.start(table.merge, changes, self.label)
 
     def spool(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, into a copy that goes when the batch ends."""
@@ -223,6 +253,6 @@ class StatefulJob(StreamJob):
                 batch.values.setdefault(BACKLOG, label == BACKLOG)
                 self.process(batch)
             after.write_json(_VALUES_FILE, batch.values)
-        if self._own_state is not None:
-            self._own_state.remove()
+        for folder in filter(None, [self._own_state, *batch.discarded]):
+            folder.remove()
         self._own_state = after

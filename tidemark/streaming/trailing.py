@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.running import running_sum, with_running
+from tidemark.distributed.staging import measure
 from tidemark.functions.instants import HALF_HOUR_S, shift
 from tidemark.operators.clock import ARRIVAL_ORDER, timed
 from tidemark.operators.trailing import clicks, exit_time, with_trailing_sums
 from tidemark.settings import DEFAULT_SETTINGS, require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.clock import clocked_events, is_behind_watermark
+from tidemark.streaming.expiring import ExpiringRows
 from tidemark.streaming.job import MicroBatch, StatefulJob
 
 
@@ -35,6 +37,8 @@ class TrailingCountJob(StatefulJob):
         self.counts = AppendTable(
             self.folder / "counts", f"arrival_id long, clock_time timestamp, {columns}, expired boolean"
         )
+        exits = f"clock_time timestamp, {columns}"
+        self._exits = ExpiringRows(self.folder, "exits", exits, F.col("clock_time"), span_s)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         values = (F.coalesce(value.cast("long"), F.lit(0)).alias(name) for name, value in self.sums.items())
@@ -44,14 +48,15 @@ class TrailingCountJob(StatefulJob):
         exit_at = exit_time("event_time", self.span_s)
         is_expired = exit_at <= F.col("clock_time")
         traffic = clocked_events(batch)
-        events = batch.spool(traffic.events.drop("clock").withColumnRenamed("clock_after", "clock_time"))
+        gains = [F.when(is_expired, 0).otherwise(F.col(name)).alias(name) for name in self.sums]
+        events = traffic.events.drop("clock").withColumnRenamed("clock_after", "clock_time")
+        events, _, *gained = measure(events, *map(F.sum, gains), store=batch.spool)
 
-        gains = (F.when(is_expired, 0).otherwise(F.col(name)).alias(name) for name in self.sums)
         entries = events.select(*ARRIVAL_ORDER, "clock_time", *gains, is_expired.alias("expired"))
         # Having no arrival time, an exit sorts before the arrivals of its clock reading.
         losses = ((-F.col(name)).alias(name) for name in self.sums)
         own_exits = events.where(~is_expired).select("arrival_id", exit_at.alias("clock_time"), *losses)
-        held_exits = batch.held("exits", own_exits.drop("arrival_id").schema)
+        held_exits, held_count = self._exits.read(batch, due_by=traffic.latest)
         exits = own_exits.unionByName(held_exits, allowMissingColumns=True)
         is_past = F.col("clock_time") <= batch.clock()
 
@@ -59,13 +64,15 @@ class TrailingCountJob(StatefulJob):
             entries.unionByName(exits.where(is_past), allowMissingColumns=True),
             {name: running_sum(name) for name in self.sums},
             order=["clock_time", *ARRIVAL_ORDER],
-            row_count=2 * traffic.event_count + batch.held_count("exits"),
+            row_count=2 * traffic.event_count + held_count,
         )
-        totals = {name: F.col(name) + (batch.values.get(f"window_{name}") or 0) for name in self.sums}
+        totals = {name: F.col(name) + batch.values.get(f"window_{name}", 0) for name in self.sums}
         batch.append(self.counts, changes.withColumns(totals).where(F.isnotnull("arrived_at")))
 
-        coming = exits.where(~is_past).groupBy("clock_time").agg(*(F.sum(name).alias(name) for name in self.sums))
-        batch.hold("exits", coming, **{f"window_{name}": -F.sum(name) for name in self.sums})
+        sums = [F.sum(name).alias(name) for name in self.sums]
+        self._exits.renew(batch, own_exits.groupBy("clock_time").agg(*sums), traffic.latest)
+        for name, gain, loss in zip(self.sums, gained, exits.where(is_past).agg(*sums).first()):
+            batch.values[f"window_{name}"] = batch.values.get(f"window_{name}", 0) + (gain or 0) + (loss or 0)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -92,6 +99,8 @@ class UserTrailingCountJob(StatefulJob):
             self.folder / "counts",
             "arrival_id long, user_id string, event_time timestamp, event_count long",
         )
+        held, lifetime_s = "arrival_id long, user_id string, event_time timestamp", span_s + watermark_s
+        self._events = ExpiringRows(self.folder, "events", held, exit_time("event_time", lifetime_s), lifetime_s)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return timed(arrivals).select(*ARRIVAL_ORDER, "user_id", "event_time")
@@ -103,17 +112,22 @@ class UserTrailingCountJob(StatefulJob):
         kept = traffic.events.where(~is_behind_watermark(self.watermark_s))
         watermark = shift(batch.clock(), -self.watermark_s)
 
-        events = batch.plus_held("events", batch.spool(kept.select("arrival_id", "user_id", time)))
+        # Only the users with an event that becomes final now have their history sorted.
+        fresh, becomes_final = batch.spool(kept.select("arrival_id", "user_id", time)), (time < watermark) & ~was_final
+        waiting = batch.plus_held("waiting", fresh)
+        due_count = traffic.event_count + batch.held_count("waiting")
+        history, held_count = self._events.read_matching(batch, waiting.where(becomes_final), "user_id", due_count)
         counted = with_trailing_sums(
-            events,
+            fresh.unionByName(history),
             {"event_count": F.lit(1)},
             self.span_s,
             keys=["user_id"],
             row_id="arrival_id",
-            row_count=traffic.event_count + batch.held_count("events"),
+            row_count=traffic.event_count + held_count,
         )
-        batch.append(self.counts, counted.where((time < watermark) & ~was_final))
-        batch.hold("events", events.where(exit_time(time, self.span_s) > watermark))
+        batch.append(self.counts, counted.where(becomes_final))
+        batch.hold("waiting", waiting.where(time >= watermark))
+        self._events.renew(batch, fresh, traffic.latest)
 
     def result(self) -> DataFrame:
         return self.counts.read()
