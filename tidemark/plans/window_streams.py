@@ -1,10 +1,12 @@
 """The streaming window jobs, run over a replay of the recorded arrivals."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import Extent
-from tidemark.functions.instants import instant
+from tidemark.functions.instants import HOUR_S, instant
 from tidemark.operators.clock import ARRIVAL_ORDER
 from tidemark.plans.late_data import PANE_CHANGELOG_SQL
 from tidemark.plans.sql import (
@@ -22,7 +24,7 @@ from tidemark.plans.sql import (
 )
 from tidemark.session import scratch_path
 from tidemark.settings import WindowSettings
-from tidemark.sources.replay import replay, replay_arrivals
+from tidemark.sources.replay import replay, replay_arrivals, replay_by_period
 from tidemark.sources.tables import ARRIVALS
 from tidemark.streaming.hopping import HoppingCountJob
 from tidemark.streaming.native import TriggerCountJob, TriggerPaneJob
@@ -196,29 +198,34 @@ SELECT user_id, {instant_sql("min(t)")} AS first_time, {instant_sql("max(t)")} A
 FROM numbered GROUP BY user_id, nth, final HAVING final > max(t) + {HALF_HOUR} + 5 * {SECOND}"""
 
 
-# The arrivals with the micro-batch that a replay in two periods puts them in.
-_IN_TWO_BATCHES = f"""
-    SELECT t, (a - low) // ((high - low) // 2 + 1) AS batch
-    FROM (SELECT epoch_us(event_time) AS t, epoch_us(arrived_at) AS a,
-                 min(a) OVER () AS low, max(a) OVER () AS high FROM event_arrivals)
-    WHERE t >= 1000"""
+# Spark's own watermark acts only between batches. These two queries take a batch per hour of arrival time,
+# whatever the size of the table, and window options on the scale of that interval.
+TRIGGER_S = HOUR_S
+TRIGGER_SETTINGS = WindowSettings(window_s=300, watermark_s=60, lateness_s=HOUR_S)
+
+_TRIGGERED_STREAM = stream_sql(TIMED_ARRIVALS, floor_sql("a", f"{TRIGGER_S} * {SECOND}"), **asdict(TRIGGER_SETTINGS))
+
+
+def _replay_by_trigger(job: TriggerCountJob | TriggerPaneJob, data_dir: str) -> DataFrame:
+    arrivals = ARRIVALS.read(job.spark, data_dir).select("arrived_at", "event_time")
+    return replay_by_period(job, arrivals, "arrived_at", TRIGGER_S)
 
 
 def trigger_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed windows under Spark's own watermark, which moves once per micro-batch."""
-    return replay_arrivals(TriggerCountJob(spark, scratch_path(spark, "trigger-counts")), data_dir)
+    """Closed five-minute windows under Spark's own watermark, which moves once per hourly micro-batch."""
+    return _replay_by_trigger(TriggerCountJob(spark, scratch_path(spark, "trigger-counts"), TRIGGER_SETTINGS), data_dir)
 
 
 TRIGGER_WINDOW_COUNTS_SQL = f"""
-WITH {stream_sql(_IN_TWO_BATCHES, "batch")}
+WITH {_TRIGGERED_STREAM}
 SELECT {WINDOW_BOUNDS}, event_count FROM panes WHERE pane_no = 0"""
 
 
 def trigger_window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Firings and corrections under Spark's own watermark, with state and timers in its state store."""
-    return replay_arrivals(TriggerPaneJob(spark, scratch_path(spark, "trigger-panes")), data_dir)
+    """Firings of those windows and an hour of corrections, with state and timers in Spark's state store."""
+    return _replay_by_trigger(TriggerPaneJob(spark, scratch_path(spark, "trigger-panes"), TRIGGER_SETTINGS), data_dir)
 
 
 TRIGGER_WINDOW_PANES_SQL = f"""
-WITH {stream_sql(_IN_TWO_BATCHES, "batch")}
+WITH {_TRIGGERED_STREAM}
 SELECT {WINDOW_BOUNDS}, pane, pane_no, event_count FROM panes"""

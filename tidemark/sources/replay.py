@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.sizing import rows_per_task
 from tidemark.distributed.staging import QUICK_WRITE
 from tidemark.functions.frames import Extent
-from tidemark.functions.instants import floor_div
+from tidemark.functions.instants import floor_div, period_number
 from tidemark.operators.clock import ARRIVAL_ORDER
 from tidemark.session import shared_folder
 from tidemark.sinks.folders import Folder
@@ -18,6 +18,7 @@ from tidemark.sources.tables import ARRIVALS, TOPIC_RECORDS
 from tidemark.streaming.job import StreamJob
 
 REPLAY_BATCHES = "spark.tidemark.replayBatches"
+BATCH = "batch"
 
 # A batch keeps every core busy for about this many tasks in a row.
 _WAVES_PER_BATCH = 4
@@ -39,39 +40,53 @@ def replay_topic(job: StreamJob, data_dir: str) -> DataFrame:
     return replay(job, TOPIC_RECORDS.read(job.spark, data_dir).drop("record_key"), "appended_at")
 
 
+def replay_by_period(job: StreamJob, rows: DataFrame, time: str, period_s: int) -> DataFrame:
+    """Replay with one micro-batch per epoch-aligned period that has rows, for a job that depends on its batches."""
+    play(job, [rows.withColumn(BATCH, period_number(time, period_s))])
+    return job.result()
+
+
 def replay_together(job: StreamJob, tables: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Run ``job`` over one stream per table, each in the order of the named column.
 
-    The time span of the first table is cut into equal periods. The rows are copied once, without a
-    shuffle, and each period is moved into a watched folder when the job is done with the one before.
+    The time span of the first table is cut into equal periods, so this is for jobs that no cut changes.
     """
-    spark = job.spark
     extent = Extent.of(*tables[0])
-    periods = _period_count(spark, extent.row_count)
+    periods = _period_count(job.spark, extent.row_count)
     first, last = extent.first or 0, extent.last or 0
 
-    with Folder(spark, shared_folder(spark)).scratch() as traffic:
-        streams = []
-        for n, (rows, time) in enumerate(tables):
-            period = floor_div(F.unix_micros(time) - first, (last - first) // periods + 1)
-            cut = rows.withColumn("period", F.least(F.greatest(period, F.lit(0)), F.lit(periods - 1)))
-            cut.write.options(**QUICK_WRITE).partitionBy("period").parquet((traffic / f"waiting-{n}").path)
-            (traffic / f"watched-{n}").create()
-            streams.append(watch_folder(spark, (traffic / f"watched-{n}").path, rows.schema))
-
-        query = job.start(*streams)
-        try:
-            for period in range(periods):
-                for n in range(len(tables)):
-                    due = traffic / f"waiting-{n}/period={period}"
-                    if due.exists():
-                        due.move_to(traffic / f"watched-{n}/period={period}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    def period(time: str) -> Column:
+        number = floor_div(F.unix_micros(time) - first, (last - first) // periods + 1)
+        return F.least(F.greatest(number, F.lit(0)), F.lit(periods - 1))
+
+    play(job, [rows.withColumn(BATCH, period(time)) for rows, time in tables])
     return job.result()
 
 
+def play(job: StreamJob, tables: Sequence[DataFrame], inboxes: Sequence[Folder] = ()) -> None:
+    """Run ``job`` over one stream per table, with a micro-batch for each number in the column ``BATCH``.
+
+    The rows are copied once, without a shuffle, and each batch is moved into a watched folder when the job
+    is done with the one before. Those folders go at the end, unless they are given as ``inboxes``.
+    """
+    spark = job.spark
+    with Folder(spark, shared_folder(spark)).scratch() as traffic:
+        inboxes = inboxes or [traffic / f"watched-{n}" for n in range(len(tables))]
+        waiting, streams = [traffic / f"waiting-{n}" for n in range(len(tables))], []
+        for rows, copy, inbox in zip(tables, waiting, inboxes):
+            rows.write.options(**QUICK_WRITE).partitionBy(BATCH).parquet(copy.path)
+            inbox.create()
+            streams.append(watch_folder(spark, inbox.path, rows.drop(BATCH).schema))
+        batches = sorted({name for copy in waiting for name in copy.names()}, key=lambda name: int(name.split("=")[1]))
+
+        with job.running(*streams) as catch_up:
+            for name in batches:
+                for copy, inbox in zip(waiting, inboxes):
+                    if (copy / name).exists():
+                        (copy / name).move_to(inbox / name)
+                catch_up()
+
+
 def _period_count(spark: SparkSession, row_count: int) -> int:
     """As configured; else two, or as many as keep a batch within what the cluster handles at once."""
     capacity = _WAVES_PER_BATCH * spark.sparkContext.defaultParallelism * rows_per_task(spark)

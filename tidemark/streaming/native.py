@@ -2,7 +2,8 @@
 
 That watermark moves once per micro-batch, so an event is compared only with earlier *batches*, and
 the result depends on the trigger interval. In exchange a batch is read once, which suits short
-triggers. Spark's watermark starts at the epoch, so events up to then are left out.
+triggers. Spark's watermark starts at the epoch and discards what lies before, so these jobs show it
+times that are moved far into the future.
 """
 
 from collections.abc import Iterator
@@ -14,21 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.distributed.staging import materialize, measure
-from tidemark.functions.instants import floor_div
+from tidemark.functions.instants import shift
+from tidemark.operators.clock import timed
 from tidemark.operators.panes import PANE_SCHEMA, list_panes, panes_due
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import StreamJob, batch_label
 
-_FIRED = ("start_ms", "on_time_count", "late_count", "earlier_firings", "firings")
-_HELD = _FIRED[:-1]
-# Consecutive windows are dealt out to this many state keys. A backlog of many windows then takes
-# one call into Python per key, and not one per window.
-_STATE_KEYS = 64
-
-
-def _since_epoch(events: DataFrame) -> DataFrame:
-    return events.where(F.unix_millis("event_time") > 0)
+_FIRED = ("start_s", "on_time_count", "late_count", "earlier_firings", "firings")
+_HELD = _FIRED[1:-1]
+# About 100,000 years.
+_AHEAD_S = 3 * 10**12
 
 
 class TriggerCountJob(StreamJob):
@@ -44,12 +41,14 @@ class TriggerCountJob(StreamJob):
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
+        ahead_s = _AHEAD_S - _AHEAD_S % self.settings.window_s
         return (
-            _since_epoch(events)
-            .withWatermark("event_time", f"{self.settings.watermark_s} seconds")
-            .groupBy(F.window("event_time", f"{self.settings.window_s} seconds"))
+            timed(events)
+            .select(shift("event_time", ahead_s).alias("moved"))
+            .withWatermark("moved", f"{self.settings.watermark_s} seconds")
+            .groupBy(F.window("moved", f"{self.settings.window_s} seconds"))
             .agg(F.count("*").alias("event_count"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumns({f"window_{side}": shift(f"window.{side}", -ahead_s) for side in ("start", "end")})
         )
 
     def write(self, rows: DataFrame, number: int) -> None:
@@ -71,58 +70,52 @@ class TriggerPaneJob(StreamJob):
         self.panes = AppendTable(self.folder / "panes", PANE_SCHEMA)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        fire_ms, purge_ms = 1_000 * self.settings.fire_after_s, 1_000 * self.settings.purge_after_s
+        """Deadlines are whole seconds, so a millisecond of the watermark stands for a second of event time.
+
+        That keeps the moved times within the years that pandas knows.
+        """
+        fire_s, purge_s = self.settings.fire_after_s, self.settings.purge_after_s
 
         def count_in_task(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks:
-                windows = pa.table(chunk).group_by("start_ms")
-                counts = windows.aggregate([("time_ms", "count"), ("time_ms", "max")])
-                yield from counts.rename_columns({"time_ms_count": "arrived"}).to_batches()
-
-        def update_windows(
-            key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            windows = pd.DataFrame(zip(*state.getOption or ()), columns=_HELD).assign(arrived=0).astype("int64")
-            for chunk in counts:
-                arrived = chunk.reindex(columns=windows.columns, fill_value=0)
-                windows = pd.concat([windows, arrived]).groupby("start_ms", as_index=False).sum()
-
-            watermark = state.getCurrentWatermarkMs()
-            age = (watermark + purge_ms - windows["start_ms"]) * (watermark > 0)
-            has_fired, is_held = age >= fire_ms, age < purge_ms
-            windows["on_time_count"] += windows["arrived"] * ~has_fired
-            windows["late_count"] += windows["arrived"] * (has_fired & is_held)
-            windows["firings"] = (windows["on_time_count"].clip(upper=1) + windows["late_count"]) * has_fired
-            if is_held.any():
-                held = windows.assign(earlier_firings=windows["firings"])[is_held]
-                state.update(tuple(held[name].tolist() for name in _HELD))
-                # A timer goes off when the watermark is beyond it, so it is set a millisecond early.
-                next_change = (windows["start_ms"] - (purge_ms - fire_ms) * ~has_fired)[is_held].min()
-                state.setTimeoutTimestamp(max(int(next_change) - 1, 1))
+                counts = pa.table(chunk).group_by("start_s").aggregate([("time_s", "count"), ("time_s", "max")])
+                yield from counts.rename_columns({"time_s_count": "arrived"}).to_batches()
+
+        def update_window(key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            start_s, arrived = int(key[0]), sum(int(chunk["arrived"].sum()) for chunk in counts)
+            on_time, late, earlier_firings = state.getOption or (0, 0, 0)
+            age = state.getCurrentWatermarkMs() + purge_s - (start_s + _AHEAD_S)
+            if age < fire_s:
+                on_time += arrived
+            elif age < purge_s:
+                late += arrived
+            firings = 0 if age < fire_s else min(on_time, 1) + late
+            if age < purge_s:
+                state.update((on_time, late, firings))
+                # A timer goes off when the watermark is beyond it, so it is set one step early.
+                next_age = fire_s if age < fire_s else purge_s
+                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + next_age - age - 1)
             else:
                 state.remove()
-            yield windows.loc[windows["firings"] > windows["earlier_firings"], list(_FIRED)]
+            if firings > earlier_firings:
+                yield pd.DataFrame([(start_s, on_time, late, earlier_firings, firings)], columns=_FIRED)
 
         # Spark discards rows behind its watermark. Held back this far, it discards only dropped events.
         return (
-            _since_epoch(events)
-            .select(
-                F.unix_millis(self.settings.start).alias("start_ms"),
-                F.unix_millis("event_time").alias("time_ms"),
-            )
-            .mapInArrow(count_in_task, "start_ms long, arrived long, time_ms_max long")
-            .withColumn("latest", F.timestamp_millis("time_ms_max"))
-            .withWatermark("latest", f"{self.settings.purge_after_s} seconds")
-            .withColumn("key", F.pmod(floor_div(F.col("start_ms"), 1_000 * self.settings.window_s), _STATE_KEYS))
-            .groupBy("key")
+            timed(events)
+            .select(F.unix_seconds(self.settings.start).alias("start_s"), F.unix_seconds("event_time").alias("time_s"))
+            .mapInArrow(count_in_task, "start_s long, arrived long, time_s_max long")
+            .withColumn("moved", F.timestamp_millis(F.col("time_s_max") + _AHEAD_S))
+            .withWatermark("moved", f"{purge_s} milliseconds")
+            .groupBy("start_s")
             .applyInPandasWithState(
-                update_windows,
+                update_window,
                 ", ".join(f"{name} long" for name in _FIRED),
-                ", ".join(f"{name} array<long>" for name in _HELD),
+                ", ".join(f"{name} long" for name in _HELD),
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
             )
-            .withColumn("window_start", F.timestamp_millis("start_ms"))
+            .withColumn("window_start", F.timestamp_seconds("start_s"))
         )
 
     def write(self, rows: DataFrame, number: int) -> None:
