@@ -13,11 +13,11 @@ from tidemark.operators.clock import ARRIVAL_ORDER, RECORD_ORDER
 from tidemark.plans.catalog import plain_sql
 from tidemark.settings import WindowSettings
 from tidemark.sources.tables import ARRIVALS, OUTBOX, TOPIC_RECORDS
-from tidemark.streaming import panes, serving
+from tidemark.streaming import offsets, panes, serving
 from tidemark.streaming.delivery import DeduplicationJob, DeliveryTimeoutJob
 from tidemark.streaming.hopping import HoppingCountJob
 from tidemark.streaming.ingest import IngestJob, RejectRateJob
-from tidemark.streaming.learned_watermark import LearnedWatermarkJob
+from tidemark.streaming.job import progress
 from tidemark.streaming.reordering import EventTimeSortJob, SessionJob
 from tidemark.streaming.trailing import TrailingCountJob, UserTrailingCountJob
 from tidemark.streaming.window_count import WindowCountJob
@@ -34,7 +34,6 @@ ARRIVAL_JOBS = {
     "hopping_30m_stream": HoppingCountJob,
     "event_time_sort_stream": EventTimeSortJob,
     "user_sessions_stream": SessionJob,
-    "learned_watermark_stream": LearnedWatermarkJob,
     "event_dedup_stream": DeduplicationJob,
     "trailing_30m_stream": UserTrailingCountJob,
     "trailing_30m_job": TrailingCountJob,
@@ -65,9 +64,10 @@ def assert_equals_plain_sql(result, tables, name):
 
 
 def held_rows(spark, job):
-    state = job.state()
+    """The rows in the job's newest state: those in its folder are counted, those in pieces beside it are as noted."""
+    state, noted = job.state(), progress(spark, job.folder.path)["held_rows"]
     tables = (name for name in state.names() if not name.endswith(".json"))
-    return sum(spark.read.parquet((state / name).path).count() for name in tables)
+    return sum((noted | {name: spark.read.parquet((state / name).path).count() for name in tables}).values())
 
 
 @pytest.mark.parametrize("name", ARRIVAL_JOBS)
@@ -88,6 +88,25 @@ def test_arrival_job_resumes_and_then_forgets(spark, odd, tmp_path, name):
         assert held_rows(spark, feed.send([newcomer])) <= 6
 
 
+def test_periodic_watermark_frees_its_windows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, panes.PeriodicPaneJob, ARRIVALS)
+
+    assert held_rows(spark, feed.send(arrivals_at([1, 11, 21]))) == 3
+    assert held_rows(spark, feed.send(arrivals_at([501, 502], first_id=3))) == 1
+
+
+def test_timeouts_forget_what_both_streams_have_passed(spark, tmp_path):
+    def created(rows):
+        return [row | {"run_id": 0, "seq": row["arrival_id"]} for row in rows]
+
+    early, later = arrivals_at(range(100, 120)), arrivals_at([10_100], first_id=10_000)
+    feed = Feed(spark, tmp_path, DeliveryTimeoutJob, ARRIVALS, OUTBOX)
+
+    assert held_rows(spark, feed.send(early[:10], created(early))) > 20
+    assert held_rows(spark, feed.send(later, created(later))) == 2
+    assert feed.job().result().count() == 10
+
+
 @pytest.mark.parametrize("make", TOPIC_JOBS)
 def test_topic_job_takes_each_record_once(spark, odd, tmp_path, make):
     records = sorted(odd.rows(TOPIC_RECORDS), key=itemgetter(*RECORD_ORDER))
@@ -97,10 +116,25 @@ def test_topic_job_takes_each_record_once(spark, odd, tmp_path, make):
     assert_same_rows(feed.send(records[::2]).result(), TOPIC_JOBS[make](odd))
 
 
-def test_ingest_takes_records_in_any_order(spark, odd, tmp_path):
-    job = send_in_pieces(Feed(spark, tmp_path, IngestJob, TOPIC_RECORDS), odd.rows(TOPIC_RECORDS), 0)
+@pytest.mark.parametrize("make", [IngestJob, RejectRateJob])
+def test_topic_job_takes_records_in_any_order(spark, odd, tmp_path, make):
+    job = send_in_pieces(Feed(spark, tmp_path, make, TOPIC_RECORDS), odd.rows(TOPIC_RECORDS), 0)
+
+    assert_same_rows(job.result(), TOPIC_JOBS[make](odd))
+
+
+def test_records_of_a_late_file_are_judged_where_they_come_and_only_once(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(offsets, "_RECENT_BATCHES", 2)
+    records, settings = test_topics.records(odd), WindowSettings(lateness_s=10**6)
+    prompt, late = [row for n, row in enumerate(records) if n % 10], records[::10]
+    feed = Feed(spark, tmp_path, partial(WindowCountJob, settings=settings), TOPIC_RECORDS)
+    feed.send(prompt)
+    feed.send_with_crash(late + prompt[::3])
+    job = feed.send(records)
 
-    assert_same_rows(job.result(), test_topics.expected_landing(odd))
+    _, firings = brute_force.run_windows((row["event_time"] for row in prompt + late if not row["reason"]), settings)
+    assert_same_rows(job.result().select("window_start", "pane_no", "event_count"), firings)
+    assert job.quarantine.read().count() == sum(bool(row["reason"]) for row in records)
 
 
 @pytest.mark.parametrize("lead", [0, 1])
@@ -135,10 +169,11 @@ def test_backlog_is_refused_once_the_stream_has_begun(spark, tmp_path):
         job.catch_up(frame(spark, [], ARRIVALS.schema))
 
 
-def test_job_does_not_resume_with_other_options(spark, tmp_path):
-    feed = Feed(spark, tmp_path, TrailingCountJob, ARRIVALS)
+@pytest.mark.parametrize(("make", "option"), [(TrailingCountJob, "span_s"), (serving.GuardedCountJob, "tolerance_s")])
+def test_job_does_not_resume_with_other_options(spark, tmp_path, make, option):
+    feed = Feed(spark, tmp_path, make, ARRIVALS)
     feed.send(arrivals_at([1]))
-    feed.make = partial(TrailingCountJob, span_s=60)
+    feed.make = partial(make, **{option: 77})
 
     with pytest.raises(Exception, match="cannot resume"):
         feed.send(arrivals_at([2], first_id=1))

@@ -6,15 +6,12 @@ from tidemark.jobs.rejects import set_aside
 from tidemark.operators import partition_watermarks, tuning, watermarks
 from tidemark.plans.sql import (
     ARRIVAL_STREAM,
-    DELAY_MS,
     MINUTE,
     OUTCOME_COUNTS,
     SECOND,
-    WINDOW_BOUNDS,
     WINDOW_START,
     floor_sql,
     instant_sql,
-    nth_smallest_sql,
     outcome_sql,
 )
 from tidemark.session import scratch_path
@@ -57,30 +54,11 @@ def adaptive_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows fired after a wait that is learned from each partition's recent delays."""
+    """Windows fired after a wait that is learned from their partitions' delays, once their events stop coming."""
     job = LearnedWatermarkJob(spark, scratch_path(spark, "learned-watermark"))
     return replay_arrivals(job, data_dir, "partition_id")
 
 
-LEARNED_WATERMARK_STREAM_SQL = f"""
-WITH {ARRIVAL_STREAM},
-lessons AS (
-    SELECT partition_id, least(greatest(ceil(({DELAY_MS}) / 1000)::BIGINT, 0), 120) AS delay_s,
-           {floor_sql("a", f"10 * {MINUTE}")} + unnest([1, 2, 3]) * 10 * {MINUTE} AS period
-    FROM stream),
-waits AS (
-    SELECT period, partition_id, {nth_smallest_sql("delay_s", 90)} AS learned
-    FROM lessons GROUP BY period, partition_id HAVING count(*) >= 20
-    QUALIFY row_number() OVER (PARTITION BY period ORDER BY learned DESC, partition_id) = 1),
-awaited AS (
-    SELECT s, e, a, coalesce(learned, 5) AS wait_s, waits.partition_id AS slowest_partition_id,
-           e + wait_s * {SECOND} AS fired, max(a) OVER () AS now
-    FROM stream LEFT JOIN waits ON period = {floor_sql("e", f"10 * {MINUTE}")})
-SELECT {WINDOW_BOUNDS}, count(*) AS event_count, wait_s, slowest_partition_id,
-       {instant_sql("fired")} AS fired_at
-FROM awaited WHERE a < fired AND fired <= now GROUP BY ALL"""
-
-
 def partition_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts of a parallel reader, whose slowest partition decides the watermark."""
     return partition_watermarks.slowest_partition_counts(ARRIVALS.read(spark, data_dir))

@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.frames import Extent
-from tidemark.functions.instants import DAY_S, HOUR_S, MINUTE_S, floor_time, instant, period_number
+from tidemark.functions.instants import DAY_S, HOUR_S, MINUTE_S, floor_time, period_number
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.operators.clock import RECORD_ORDER
-from tidemark.operators.codec import DECODED_SCHEMA, QUARANTINE_SCHEMA, RECORD_ID, REJECT_REASONS, accepted, rejected
+from tidemark.operators.codec import DECODED_SCHEMA, QUARANTINE_SCHEMA, REJECT_REASONS, accepted, rejected
 from tidemark.sinks.tables import AppendTable, MergeTable
 from tidemark.sources.files import watch_folder
 from tidemark.streaming.job import MicroBatch, StatefulJob
-from tidemark.streaming.offsets import decode_batch
+from tidemark.streaming.offsets import TakenRecords
 
 
 class IngestJob(StatefulJob):
     """Lands each record once: in ``events``, by UTC date and hour of its event, or in ``rejects``.
 
-    The records may come in any order. The landed tables are consulted only for records that lie
-    behind their partition's frontier, which an orderly topic does not deliver.
+    The records may come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,20 +27,19 @@ class IngestJob(StatefulJob):
             partition_by=("event_date", "event_hour"),
         )
         self.rejects = AppendTable(self.folder / "rejects", QUARANTINE_SCHEMA)
+        self._taken = TakenRecords(self.folder / "taken")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*RECORD_ORDER, "record_value")
 
     def process(self, batch: MicroBatch) -> None:
-        records = decode_batch(batch, *EVENT_FIELDS)
-        doubtful = Extent.of(records.where("maybe_seen"), "appended_at")
+        records = self._taken.decode_new(batch, *EVENT_FIELDS)
         placement = {
             "event_date": F.date_from_unix_date(period_number("event_time", DAY_S).cast("int")),
             "event_hour": F.pmod(period_number("event_time", HOUR_S), 24).cast("int"),
         }
-        events = _not_yet_in(self.events, accepted(records), doubtful).withColumns(placement)
-        batch.append(self.events, events)
-        batch.append(self.rejects, _not_yet_in(self.rejects, rejected(records), doubtful))
+        batch.append(self.events, accepted(records).withColumns(placement))
+        batch.append(self.rejects, rejected(records))
 
     def arrivals(self) -> DataFrame:
         """The landed events as a stream of arrivals, for any number of window jobs to read.
@@ -77,16 +74,6 @@ class IngestJob(StatefulJob):
         )
 
 
-def _not_yet_in(table: AppendTable, records: DataFrame, doubtful: Extent) -> DataFrame:
-    """The records that have not landed. Copies share their append time, which narrows the search."""
-    if not doubtful.row_count:
-        return records
-    appended_then = F.col("appended_at").between(instant(doubtful.first), instant(doubtful.last))
-    landed = table.read().where(appended_then)
-    stragglers = records.where("maybe_seen").join(landed, list(RECORD_ID), "left_anti")
-    return records.where(~F.col("maybe_seen")).unionByName(stragglers)
-
-
 class RejectRateJob(StatefulJob):
     """Keeps each minute's records, and its rejects by reason, in ``minutes``.
 
@@ -102,12 +89,13 @@ class RejectRateJob(StatefulJob):
             rule={name: F.sum(name) for name in counts},
             shard_by=period_number("minute_start", DAY_S),
         )
+        self._taken = TakenRecords(self.folder / "taken")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*RECORD_ORDER, "record_value")
 
     def process(self, batch: MicroBatch) -> None:
-        records = decode_batch(batch).where(~F.col("maybe_seen"))
+        records = self._taken.decode_new(batch)
         rejects = (F.count_if(F.col("reason") == name).alias(name) for name in REJECT_REASONS)
         minutes = records.groupBy(floor_time("appended_at", MINUTE_S).alias("minute_start"))
         batch.merge(self.minutes, minutes.agg(F.count("*").alias("records"), *rejects))

@@ -2,43 +2,52 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.distributed.quantiles import nearest_rank
-from tidemark.distributed.staging import materialize
-from tidemark.functions.instants import delay_ms, floor_div, period_number
-from tidemark.operators.clock import timed
-from tidemark.settings import DEFAULT_SETTINGS, WindowSettings, require_at_least
+from tidemark.distributed.joins import look_up
+from tidemark.distributed.staging import materialize, measure
+from tidemark.functions.instants import period_number
+from tidemark.operators.clock import ARRIVAL_ORDER, timed
+from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings, require_at_least
 from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import MicroBatch, StatefulJob
 
 
 @dataclass(frozen=True)
 class WaitPolicy:
-    """How the wait after a window's end is learned.
+    """How long a window waits after its end.
 
-    It is renewed every ``period_s``, from the arrivals of the last ``history_periods``. A partition
-    with at least ``min_events`` there asks for the wait that covers ``percent`` of its delays, at
-    most ``max_wait_s``, and the slowest partition decides.
+    Every ``period_s``, each partition gets the wait that ``percent`` of its events in the last
+    ``history_periods`` would have made. Its history is blended with ``blend_events`` that are spread like
+    the whole topic's, so a quiet partition follows the topic. The topic's history is blended likewise with
+    the fixed watermark bound, which is all there is at first.
+
+    A window starts from the mean wait of the events that came before its end. It then stays open until
+    it has been quiet for ``quiet_s``, with no second that brought ``busy_percent`` of its count so far.
     """
 
-    percent: int = 90
-    period_s: int = 600
-    history_periods: int = 3
-    min_events: int = 20
-    max_wait_s: int = 120
+    percent: int = 85
+    period_s: int = 1_800
+    history_periods: int = 12
+    blend_events: int = 200
+    quiet_s: int = 5
+    busy_percent: int = 1
 
     def __post_init__(self) -> None:
         require_at_least(1, **asdict(self))
+        if self.percent >= 100:
+            raise OptionError(f"percent must be below 100, not {self.percent}")
 
 
 class LearnedWatermarkJob(StatefulJob):
     """Appends each window to ``windows`` once, a learned wait after its end by the broker's clock.
 
     Event times do not move this watermark, so a producer with a fast clock cannot close windows
-    early. Until there is something to learn from, the wait is the settings' watermark bound. The
-    state is the open windows' counts, and a short histogram of delays per partition.
+    early. Every event is counted in a fired window, or is in an open one, or goes to ``missed``.
+
+    An event's *need* is the least wait, in seconds, under which it makes its window. The state is the
+    recent windows' counts by need, and a histogram of needs per partition and period.
     """
 
     def __init__(
@@ -52,66 +61,130 @@ class LearnedWatermarkJob(StatefulJob):
         self.settings, self.policy = settings, policy
         self.windows = AppendTable(
             self.folder / "windows",
-            "window_start timestamp, window_end timestamp, event_count long, wait_s long, "
-            "slowest_partition_id long, fired_at timestamp",
+            "window_start timestamp, window_end timestamp, event_count long, learned_wait_s long, wait_s long, "
+            "fired_at timestamp",
+        )
+        self.missed = AppendTable(
+            self.folder / "missed",
+            "arrival_id long, arrived_at timestamp, partition_id long, event_time timestamp, window_start timestamp",
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return timed(arrivals).select("partition_id", "arrived_at", "event_time", self.settings.start)
+        events = timed(arrivals).select(*ARRIVAL_ORDER, "partition_id", "event_time", self.settings.start)
+        overdue_s = F.unix_seconds("arrived_at") - F.unix_seconds(self.settings.end)
+        return events.withColumn("need_s", F.greatest(overdue_s + 1, F.lit(0)))
 
     def process(self, batch: MicroBatch) -> None:
-        settings, policy = self.settings, self.policy
-        now = batch.advance(batch.extent("arrived_at").last)
-        waits = self._learn(batch)
-
-        # The least wait under which an event makes its window. Held counts have made it already.
-        overdue_s = F.unix_seconds("arrived_at") - F.unix_seconds(settings.end)
-        needs = batch.rows.groupBy("window_start", F.greatest(overdue_s + 1, F.lit(0)).alias("need_s"))
-        held = batch.held("windows", "window_start timestamp, event_count long")
-        windows = materialize(
-            needs.agg(F.count("*").alias("event_count"))
-            .where(F.col("need_s") <= policy.max_wait_s)
-            .unionByName(held.withColumn("need_s", F.lit(0)))
-            .withColumn("period", period_number(settings.end, policy.period_s))
-            .join(waits, "period", "left")
-            .fillna({"wait_s": min(settings.watermark_s, policy.max_wait_s)})
-            .where(F.col("need_s") <= F.col("wait_s"))
-            .groupBy("window_start", settings.end, "wait_s", "slowest_partition_id")
-            .agg(F.sum("event_count").alias("event_count"))
-            .withColumn("fired_at", F.timestamp_seconds(F.unix_seconds("window_end") + F.col("wait_s")))
-        )
-        is_due = F.col("fired_at") <= now
-        batch.append(self.windows, windows.where(is_due))
-        batch.hold("windows", windows.where(~is_due).select("window_start", "event_count"))
-
-    def _learn(self, batch: MicroBatch) -> DataFrame:
-        """Add the batch's delays to the histograms, and return the wait of each period after them."""
+        before, extent = batch.clock(), batch.extent("arrived_at")
+        if batch.values.get("began") is None:
+            batch.advance(extent.first, "began")
+        now = batch.advance(extent.last)
+        waits = self._learn(batch, before, now)
+
+        early_partition = F.when(F.col("need_s") == 0, F.col("partition_id")).alias("partition_id")
+        cells = _add_to_counts(batch, "cells", batch.rows, "window_start", "need_s", early_partition)
+        windows, window_count = measure(self._decide(cells, waits))
+        has_fired = F.col("fired_at") <= now
+        is_news = has_fired & (before.isNull() | (F.col("fired_at") > before))
+        batch.append(self.windows, windows.where(is_news & (F.col("event_count") > 0)))
+
+        def with_wait(rows: DataFrame, *spread_by: str) -> DataFrame:
+            decided = windows.select("window_start", "wait_s", "fired_at", "settled_at")
+            return look_up(rows, decided, "window_start", spread_by=spread_by, table_count=window_count)
+
+        is_missed = F.col("need_s") > F.col("wait_s")
+        batch.append(self.missed, with_wait(batch.rows, "arrival_id").where(is_missed))
+        held = with_wait(cells, "need_s", "partition_id").where(~is_missed & (F.col("settled_at") > now))
+        open_events = F.sum(F.when(~has_fired, F.col("count")))
+        batch.hold("cells", held.select(*cells.columns, "fired_at"), open_events=open_events)
+
+        # A period's waits are needed while one of its windows is held, or can still be opened.
+        in_use = windows.where(F.col("settled_at") > now).groupBy("period").agg(F.count("*").alias("held_windows"))
+        longest_s = F.greatest(F.max("wait_s").over(Window.partitionBy("period")), F.lit(self.settings.watermark_s))
+        can_open = (F.col("period") + 1) * self.policy.period_s + longest_s >= F.unix_seconds(now)
+        is_needed = F.isnotnull("held_windows") | can_open
+        needed = waits.join(in_use, "period", "left").withColumn("is_needed", is_needed).where("is_needed")
+        batch.hold("waits", needed.select(*waits.columns))
+
+    def _learn(self, batch: MicroBatch, before: Column, now: Column) -> DataFrame:
+        """Add the batch's needs to the histograms, and return the waits of each period that matters.
+
+        A row without a partition has the wait of the whole topic. Events of windows that ended before the
+        stream began, as those of a clock that was reset, say nothing about how long to wait.
+        """
         policy, period = self.policy, F.col("period")
-        whole_seconds = floor_div(delay_ms() + 999, 1_000)
-        fresh = batch.rows.select(
-            period_number("arrived_at", policy.period_s).alias("period"),
-            "partition_id",
-            F.least(F.greatest(whole_seconds, F.lit(0)), F.lit(policy.max_wait_s)).alias("delay_s"),
-            F.lit(1).cast("long").alias("count"),
-        )
-        cell, count = ["period", "partition_id", "delay_s"], F.sum("count").alias("count")
-        histograms = materialize(batch.plus_held("delays", fresh).groupBy(*cell).agg(count))
-        oldest_open = floor_div(F.unix_seconds(batch.clock()) - policy.max_wait_s, policy.period_s)
-        batch.hold("delays", histograms.where(period >= oldest_open - policy.history_periods))
-
+        arrival_period = period_number("arrived_at", policy.period_s).alias("period")
+        telling = batch.rows.where(self.settings.end > batch.clock("began")).withColumn("wait_s", _bin(F.col("need_s")))
+        needs = _add_to_counts(batch, "needs", telling, arrival_period, "partition_id", "wait_s")
+        current = period_number(now, policy.period_s)
+        batch.hold("needs", needs.where(period > current - policy.history_periods))
+
+        # A period's history is complete as soon as the period has begun.
+        has_just_begun = (period <= current) & (before.isNull() | (period > period_number(before, policy.period_s)))
+        lessons = needs.withColumn("period", F.explode(F.sequence(period + 1, period + policy.history_periods)))
+        return materialize(batch.plus_held("waits", self._waits(lessons.where(has_just_begun))))
+
+    def _waits(self, lessons: DataFrame) -> DataFrame:
+        blend, count = self.policy.blend_events, F.col("count")
+        bound = {"wait_s": F.lit(self.settings.watermark_s), "count": F.lit(blend)}
+        topic = lessons.drop("partition_id").unionByName(lessons.select("period").distinct().withColumns(bound))
+        topic = topic.groupBy("period", "wait_s").agg(F.sum(count).alias("count"))
+        topic = topic.withColumn("count", blend * count / F.sum(count).over(Window.partitionBy("period")))
+
+        sources = lessons.select("period", F.explode(F.array("partition_id", F.lit(None))).alias("partition_id"))
+        blended = lessons.unionByName(sources.distinct().join(topic, "period"))
         history = Window.partitionBy("period", "partition_id")
-        so_far, total = F.sum("count").over(history.orderBy("delay_s")), F.sum("count").over(history)
-        is_enough = (total >= policy.min_events) & (so_far >= nearest_rank(total, policy.percent))
-        slowest = F.min(F.struct(-F.col("wait_s"), "partition_id"))["partition_id"]
-        return (
-            histograms.withColumn("period", F.explode(F.sequence(period + 1, period + policy.history_periods)))
-            .withColumn("is_enough", is_enough)
-            .where("is_enough")
-            .groupBy("period", "partition_id")
-            .agg(F.min("delay_s").alias("wait_s"))
-            .groupBy("period")
-            .agg(slowest.alias("slowest_partition_id"), F.max("wait_s").alias("wait_s"))
+        share = F.round(100 * F.sum(count).over(history.orderBy("wait_s")) / F.sum(count).over(history), 9)
+        enough = blended.withColumn("share", share).where(F.col("share") >= self.policy.percent)
+        return enough.groupBy("period", "partition_id").agg(F.min("wait_s").alias("wait_s"))
+
+    def _decide(self, cells: DataFrame, waits: DataFrame) -> DataFrame:
+        """Each window's wait and count as far as its ``cells`` tell; later arrivals can only add to both."""
+        policy, end, count = self.policy, self.settings.end, F.col("count")
+        topic_waits = waits.where(F.isnull("partition_id")).select("period", F.col("wait_s").alias("topic_wait_s"))
+        early = F.when(F.col("need_s") == 0, count)
+        mean_wait = F.ceil(F.sum(early * F.nvl("wait_s", "topic_wait_s")) / F.sum(early))
+        windows = (
+            cells.withColumn("period", period_number(end, policy.period_s))
+            .join(waits, ["period", "partition_id"], "left")
+            .join(topic_waits, "period", "left")
+            .fillna({"topic_wait_s": self.settings.watermark_s})
+            .groupBy("window_start", "period", "topic_wait_s")
+            .agg(
+                F.nvl(mean_wait, "topic_wait_s").alias("learned_wait_s"),
+                F.nvl(F.sum(early), F.lit(0)).alias("early_count"),
+                F.sort_array(F.collect_list(F.when(early.isNull(), F.struct("need_s", count)))).alias("seconds"),
+            )
         )
 
+        def admit(window: Column, second: Column) -> Column:
+            total = window.event_count + second["count"]
+            is_busy = (total > 0) & (100 * second["count"] >= policy.busy_percent * total)
+            wait = F.greatest(window.wait_s, F.when(is_busy, second.need_s + policy.quiet_s))
+            admitted = F.struct(wait.alias("wait_s"), total.alias("event_count"))
+            return F.when(second.need_s <= window.wait_s, admitted).otherwise(window)
+
+        nothing = F.lit(0).cast("long")
+        seconds = F.array_prepend("seconds", F.struct(nothing.alias("need_s"), F.col("early_count").alias("count")))
+        opened = F.struct(F.col("learned_wait_s").alias("wait_s"), nothing.alias("event_count"))
+        decided = windows.withColumn("decision", F.aggregate(seconds, opened, admit))
+        decided = decided.select("window_start", end, "period", "topic_wait_s", "learned_wait_s", "decision.*")
+        # Until the topic's wait is over, a straggler could open a forgotten window anew.
+        after_end = {"fired_at": F.col("wait_s"), "settled_at": F.greatest("wait_s", "topic_wait_s")}
+        end_s = F.unix_seconds("window_end")
+        return decided.withColumns({name: F.timestamp_seconds(end_s + wait) for name, wait in after_end.items()})
+
     def result(self) -> DataFrame:
         return self.windows.read()
+
+
+def _add_to_counts(batch: MicroBatch, name: str, rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The held table of counts by ``keys``, with ``rows`` counted in."""
+    fresh = rows.select(*keys, F.lit(1).cast("long").alias("count"))
+    return materialize(batch.plus_held(name, fresh).groupBy(*fresh.columns[:-1]).agg(F.sum("count").alias("count")))
+
+
+def _bin(seconds: Column) -> Column:
+    """Round up to four binary digits. Bins grow with the delay, so there are few of them and no last one."""
+    step = F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest(F.length(F.bin(seconds)) - 4, F.lit(0)))
+    return seconds + F.pmod(-seconds, step)

@@ -21,9 +21,11 @@ class Ledger:
     """The windows that a batch found held or added to, with their counts since the stream began.
 
     ``earlier_firings`` is how often a window had fired before the batch, and ``firings`` after it.
+    ``events`` are the batch's own, each with its ``outcome``.
     """
 
     windows: DataFrame
+    events: DataFrame
     pane_count: int
     settings: WindowSettings
     keys: Sequence[str]
@@ -54,7 +56,7 @@ class Ledger:
         windows, _, pane_count = measure(windows, panes_due(), store=batch.spool if keys else materialize)
         held = windows.where(clock.isNull() | (clock < settings.purge_time))
         batch.hold("windows", held.withColumn("earlier_firings", F.col("firings")).drop("firings"))
-        return cls(windows, pane_count, settings, keys)
+        return cls(windows, traffic.events, pane_count, settings, keys)
 
     def newly_fired(self) -> DataFrame:
         """The windows that fired in this batch, for the first time or again."""
@@ -72,9 +74,9 @@ class WindowJob(StatefulJob):
     order: Sequence[str] = ARRIVAL_ORDER
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: WindowSettings = DEFAULT_SETTINGS
+        self, spark: SparkSession, path: str, settings: WindowSettings = DEFAULT_SETTINGS, *other_options: object
     ) -> None:
-        super().__init__(spark, path, settings)
+        super().__init__(spark, path, (settings, *other_options) if other_options else settings)
         self.settings = settings
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

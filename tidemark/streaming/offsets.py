@@ -1,37 +1,57 @@
-"""Notice records that a topic delivers again, with one row of state per partition."""
+"""Take each record of a topic once, in whatever order and however often it is delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.joins import look_up
+from tidemark.distributed.staging import measure
+from tidemark.functions.instants import floor_div, instant
 from tidemark.operators.codec import decode_once
+from tidemark.sinks.folders import Folder
+from tidemark.sinks.tables import AppendTable
 from tidemark.streaming.job import MicroBatch
 
-_FRONTIER_SCHEMA = (
-    "partition_id long, top_offset long, newest struct<appended_at: timestamp, record_offset: long>"
-)
+_OFFSETS_PER_ROW = 64
+# The state says how far each of so many batches reached, which spares a small overlap a search of all history.
+_RECENT_BATCHES = 16
 
 
-def decode_batch(batch: MicroBatch, *fields: str) -> DataFrame:
-    """The batch's records, decoded and each once, with the flag ``maybe_seen``.
+class TakenRecords:
+    """The offsets that a job's batches have taken, as one bit each in a table that only grows.
 
-    A record is certainly new if it lies beyond all that earlier batches had in its partition, by offset
-    or by append time. If a partition comes in either order, all others are certainly repeats.
+    Copies of a record share their append time, so a record that was appended after all of the earlier
+    batches' is new. Only the others are looked up, and an orderly topic has none.
     """
-    frontier = batch.held("frontier", _FRONTIER_SCHEMA)
-    place = F.struct("appended_at", "record_offset")
-    is_behind = (F.col("record_offset") <= F.col("top_offset")) & (place <= F.col("newest"))
-    records = look_up(
-        decode_once(batch.rows, *fields),
-        frontier,
-        "partition_id",
-        spread_by=["record_offset"],
-        source=batch.rows,
-        table_count=batch.held_count("frontier"),
-    )
-    flagged = records.withColumn("maybe_seen", F.coalesce(is_behind, F.lit(False)))
-    records = batch.spool(flagged.drop("top_offset", "newest"))
-    reached = frontier.union(records.select("partition_id", "record_offset", place))
-    tops = (F.max(name).alias(name) for name in ("top_offset", "newest"))
-    batch.hold("frontier", reached.groupBy("partition_id").agg(*tops))
-    return records
+
+    def __init__(self, folder: Folder) -> None:
+        self._table = AppendTable(folder, "partition_id long, block long, bits long, newest timestamp, batch string")
+
+    def decode_new(self, batch: MicroBatch, *fields: str) -> DataFrame:
+        """The batch's records that no earlier batch had, each once, with these event ``fields`` or a ``reason``."""
+        is_doubtful = F.coalesce(F.col("appended_at") <= batch.clock("appended"), F.lit(False))
+        appended = F.unix_micros("appended_at")
+        totals = F.max(appended), F.min(F.when(is_doubtful, appended))
+        records, _, newest, oldest_doubt = measure(decode_once(batch.rows, *fields), *totals, store=batch.spool)
+
+        offset = F.col("record_offset")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, _OFFSETS_PER_ROW).cast("int"))
+        records = records.withColumn("block", floor_div(offset, _OFFSETS_PER_ROW))
+        if oldest_doubt is not None:
+            taken = self._taken_since(batch, oldest_doubt).toDF("taken_partition", "taken_block", "bits")
+            in_block = (F.col("partition_id") == F.col("taken_partition")) & (F.col("block") == F.col("taken_block"))
+            is_taken = in_block & (F.col("bits").bitwiseAND(bit) != 0)
+            stragglers = batch.spool(records.where(is_doubtful).join(taken, is_taken, "left_anti"))
+            records = records.where(~is_doubtful).union(stragglers)
+
+        marks = F.bit_or(bit).alias("bits"), F.max("appended_at").alias("newest"), F.lit(batch.label).alias("batch")
+        batch.append(self._table, records.groupBy("partition_id", "block").agg(*marks))
+        batch.advance(newest, "appended")
+        reaches = [*batch.values.get("reaches", []), (batch.label, batch.values["appended"])]
+        batch.values["reaches"] = [reach for reach in reaches if reach[1] is not None][-_RECENT_BATCHES:]
+        return records.drop("block")
+
+    def _taken_since(self, batch: MicroBatch, micros: int) -> DataFrame:
+        """What earlier batches took from that append time on. An earlier attempt at this batch does not count."""
+        labels = [label for label, reach in batch.values["reaches"] if reach >= micros]
+        taken = self._table.read(*labels) if len(labels) < _RECENT_BATCHES else self._table.read()
+        relevant = taken.where((F.col("newest") >= instant(micros)) & (F.col("batch") != batch.label))
+        return relevant.select("partition_id", "block", "bits")

@@ -23,9 +23,9 @@ class LatestCountJob(WindowJob):
     """Keeps the latest count of every fired window in the table ``counts``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: WindowSettings = DEFAULT_SETTINGS
+        self, spark: SparkSession, path: str, settings: WindowSettings = DEFAULT_SETTINGS, *other_options: object
     ) -> None:
-        super().__init__(spark, path, settings)
+        super().__init__(spark, path, settings, *other_options)
         self.counts = MergeTable(
             self.folder / "counts",
             "window_start timestamp, window_end timestamp, event_count long, late_count long, "
@@ -55,7 +55,7 @@ class GuardedCountJob(LatestCountJob):
         settings: WindowSettings = DEFAULT_SETTINGS,
         tolerance_s: int = CLOCK_TOLERANCE_S,
     ) -> None:
-        super().__init__(spark, path, settings)
+        super().__init__(spark, path, settings, tolerance_s)
         self.tolerance_s = tolerance_s
         self.quarantine = AppendTable(self.folder / "quarantine", ARRIVALS.schema)
 

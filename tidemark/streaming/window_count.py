@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.summary_lines import summary_line
 from tidemark.operators.clock import RECORD_ORDER
@@ -11,8 +10,8 @@ from tidemark.operators.codec import QUARANTINE_SCHEMA, RECORD_ID, InvalidRecord
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.tables import AppendTable, text_lines
 from tidemark.streaming.job import MicroBatch
-from tidemark.streaming.ledger import WindowJob
-from tidemark.streaming.offsets import decode_batch
+from tidemark.streaming.ledger import Ledger, WindowJob
+from tidemark.streaming.offsets import TakenRecords
 
 WINDOW_LOG = logging.getLogger("tidemark.windows")
 
@@ -22,7 +21,8 @@ class WindowCountJob(WindowJob):
 
     Every firing goes to the table ``firings`` and, as a summary line, to the text folder ``lines``.
     With ``console`` the lines are also logged to ``WINDOW_LOG``, where a retried batch can repeat
-    them. Invalid records go to ``quarantine``, and records delivered again count once.
+    them. Invalid records go to ``quarantine``, and records delivered again count once. A record
+    that is first delivered behind later ones is judged where it comes.
 
     With ``strict`` the first invalid record stops the job instead, before anything of its batch is stored.
     """
@@ -46,20 +46,29 @@ class WindowCountJob(WindowJob):
         )
         self.lines = text_lines(self.folder / "lines")
         self.quarantine = AppendTable(self.folder / "quarantine", QUARANTINE_SCHEMA)
+        self.taken = TakenRecords(self.folder / "taken")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*RECORD_ORDER, "record_value")
 
     def process(self, batch: MicroBatch) -> None:
-        records = decode_batch(batch, "event_time").where(~F.col("maybe_seen"))
+        self.count(batch, self.taken.decode_new(batch, "event_time"))
+
+    def count(self, batch: MicroBatch, records: DataFrame) -> Ledger:
         if self.strict and (culprit := rejected(records).orderBy(*RECORD_ORDER).select(*RECORD_ID, "reason").first()):
             raise InvalidRecordError(*culprit)
         batch.append(self.quarantine, rejected(records))
-        fired = self.post(batch, accepted(records)).new_panes().withColumn("line", summary_line())
-        batch.append(self.firings, fired)
-        batch.append(self.lines, fired.sortWithinPartitions("window_start", "pane_no"))
+        ledger = self.post(batch, accepted(records))
+        if ledger.pane_count:
+            self._fire(ledger.new_panes().withColumn("line", summary_line()), batch.label)
+        return ledger
+
+    def _fire(self, panes: DataFrame, label: str) -> None:
+        """Store the firings once, each file in order, and take the lines from there."""
+        self.firings.append(panes.sortWithinPartitions("window_start", "pane_no"), label)
+        self.lines.append(self.firings.read(label), label)
         if self.console:
-            for row in fired.orderBy("window_start", "pane_no").select("line").toLocalIterator():
+            for row in self.lines.read(label).toLocalIterator():
                 WINDOW_LOG.info(row.line)
 
     def result(self) -> DataFrame:
