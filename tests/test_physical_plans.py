@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from tidemark.jobs.publishing import outbox_records
 from tidemark.operators import codec, panes, producer, trailing, watermarks, windows
 from tidemark.operators.lateness import classify
-from tidemark.sources.tables import ARRIVALS, OUTBOX, TOPIC_RECORDS
+from tidemark.sources.tables import ARRIVALS, OUTBOX, PRODUCER_RUNS, TOPIC_RECORDS
 
 
 @pytest.fixture
@@ -55,6 +56,32 @@ def test_a_running_total_shuffles_its_rows_once_and_never_into_one_task(spark, o
     assert not re.search("SinglePartition|Python", plan)
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("operator", [trailing.trailing_counts, trailing.trailing_counts_as_known])
+def test_two_trailing_counts_take_no_join_of_the_events_with_themselves(spark, odd, plan_of, operator):
+    plan = plan_of(operator(ARRIVALS.read(spark, odd.path)))
+
+    assert not re.search(r"keys \[1\]: \[arrival_id", plan)
+
+
+def test_trailing_counts_shuffle_the_events_twice(spark, recorded, plan_of):
+    assert main_path(plan_of(trailing.trailing_counts(ARRIVALS.read(spark, recorded.path)))).count("Exchange") == 2
+
+
+def test_one_shuffle_drops_copies_orders_and_times_an_outbox(spark, recorded, plan_of, tmp_path):
+    outbox, runs = OUTBOX.read(spark, recorded.path), PRODUCER_RUNS.read(spark, recorded.path)
+    plan = plan_of(outbox_records(outbox, runs, str(tmp_path)))
+
+    assert main_path(plan).count("Exchange") == 1
+    assert "event_outbox.parquet" in plan and "Python" not in plan
+
+
+def test_latest_panes_take_one_aggregation_and_list_no_others(spark, recorded, plan_of):
+    steps = main_path(plan_of(panes.latest_panes(ARRIVALS.read(spark, recorded.path))))
+
+    assert (steps.count("Exchange"), steps.count("Generate")) == (1, 0)
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_runs_that_fit_a_task_are_ordered_in_one_scan(spark, recorded, plan_of):
     short_runs = OUTBOX.read(spark, recorded.path).where("seq < 2")

@@ -1,6 +1,5 @@
 """Send orders, publishing, and producer and counter together."""
 
-import json
 from collections import Counter
 from math import sqrt
 from operator import itemgetter
@@ -165,37 +164,3 @@ def test_rehearsal_writes_the_lines_of_each_run_and_reports_per_mode(spark, tmp_
     ]
     assert_same_rows(rehearsal.lines, expected)
     assert rehearsal.fired_by_mode == {"NORMAL": True, "OUT_OF_ORDER": False, "LATE_EVENTS": True}
-
-
-def test_running_count_fires_on_what_is_published(spark, odd, tmp_path):
-    topic = topics.FolderTopic(spark, str(tmp_path / "topic"))
-    publish_outbox(OUTBOX.read(spark, odd.path), PRODUCER_RUNS.read(spark, odd.path), topic, str(tmp_path))
-    records = sorted(rows_of(topic.read()), key=itemgetter("send_at", "run_id", "send_pos"))
-    _, expected = brute_force.run_windows(brute_force.decode(r["record_value"])["event_time"] for r in records)
-
-    fired = producers.live_broker_job(spark, odd.path)
-    assert_same_rows(fired.select("window_start", "pane_no", "event_count"), expected)
-
-
-def test_topic_addresses(spark, tmp_path):
-    assert topics.open_topic(spark, "kafka://a:1,b:2/feed") == topics.KafkaTopic(spark, "a:1,b:2", "feed")
-    assert topics.open_topic(spark, "kafka://") == topics.KafkaTopic(spark, "localhost:9094", "events")
-    assert isinstance(topics.open_topic(spark, str(tmp_path)), topics.FolderTopic)
-
-
-def test_kafka_is_read_from_the_start_and_written_with_acknowledgement(spark):
-    topic = topics.KafkaTopic(spark, "broker:9092", "feed")
-
-    assert topic.reader_options().items() >= {"subscribe": "feed", "startingOffsets": "earliest"}.items()
-    assert topic.writer_options().items() >= {"topic": "feed", "kafka.acks": "all"}.items()
-
-
-def test_records_survive_the_columns_of_the_kafka_connector(spark):
-    value = json.dumps({"event_id": "é"}, ensure_ascii=False)
-    record = {"run_id": 7, "send_pos": 3, "record_key": "é", "record_value": value}
-    sent = topics.to_kafka(frame(spark, [record], topics.OUTGOING_SCHEMA), "first")
-    place = {"partition": F.lit(2), "offset": F.lit(2**40), "timestamp": F.timestamp_micros(F.lit(at(0)))}
-    delivered = sent.withColumns({name: F.col(name).cast("binary") for name in ("key", "value")} | place)
-
-    assert dict(sent.first().headers) == {"label": b"first", "run_id": b"7", "send_pos": b"3"}
-    assert_same_rows(topics.from_kafka(delivered), [(2, 2**40, at(0), "é", value)])

@@ -85,6 +85,15 @@ def with_running(
     return completed.select(*(name for name in rows.columns if name not in totals), *totals)
 
 
+def with_running_in_tasks(
+    rows: DataFrame, totals: Mapping[str, Running], *, order: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """``with_running`` for groups that are known to fit a task. Rows that lie by ``keys`` are not shuffled again."""
+    group = Window.partitionBy(*keys)
+    own = {name: total.aggregate(total.value).over(total.frame.window(group, order)) for name, total in totals.items()}
+    return rows.withColumns({name: total.merge(own[name], F.lit(None)) for name, total in totals.items()})
+
+
 def add_other_slices(
     scanned: DataFrame, sliced: DataFrame, slices: Slices, totals: Mapping[str, Running], tied_by: str | None = None
 ) -> DataFrame:

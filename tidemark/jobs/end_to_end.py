@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.running import Frame, running_max, with_running
 from tidemark.distributed.staging import measure, spool
+from tidemark.functions.frames import Extent
+from tidemark.functions.instants import HOUR_S, MICROS_PER_SECOND, floor_time, shift
 from tidemark.functions.summary_lines import summary_line
 from tidemark.functions.wire_format import EVENT_SCHEMA
-from tidemark.jobs.publishing import publish_outbox, publish_synthetic
+from tidemark.jobs.publishing import outbox_records, publish_synthetic, synthetic_records
+from tidemark.jobs.rejects import set_aside
+from tidemark.operators.codec import RECORD_ID
 from tidemark.operators.lateness import outcome_counts
 from tidemark.operators.panes import firings_by, list_panes, panes_due
-from tidemark.operators.producer import SEND_MODES
+from tidemark.operators.producer import SEND_MODES, check_runs
 from tidemark.settings import DEFAULT_SETTINGS, WindowSettings
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import SnapshotTable
-from tidemark.sources.topics import FolderTopic, Topic
+from tidemark.sources.topics import FolderTopic, Topic, time_slices
+from tidemark.streaming.audited_count import TracingCountJob
 from tidemark.streaming.window_count import WINDOW_LOG, WindowCountJob
 
+ROUND_PAUSE_S = 28
+
 
 @dataclass(frozen=True)
 class Rehearsal:
@@ -70,14 +77,59 @@ def publish_while_counting(
     topic: Topic,
     path: str,
     settings: WindowSettings = DEFAULT_SETTINGS,
+    portion_s: int = 3 * HOUR_S,
 ) -> DataFrame:
-    """Start the window count on a topic, publish the outbox to it, and return the firings so far."""
+    """Start the window count on a topic, publish the outbox to it, and return the firings so far.
+
+    Each ``portion_s`` of sending time is a publication of its own, whose lines are out before the next begins.
+    """
     folder = Folder(outbox.sparkSession, path)
     job = WindowCountJob(folder.spark, (folder / "count").path, settings)
-    query = job.start(topic.stream())
-    try:
-        publish_outbox(outbox, runs, topic, (folder / "rejected_events").path)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    records = outbox_records(outbox, runs, (folder / "rejected_events").path)
+    with job.running(topic.stream()) as catch_up:
+        for number, portion in time_slices(records, portion_s):
+            topic.publish(portion, f"outbox-{number}")
+            catch_up()
     return job.result()
+
+
+@dataclass(frozen=True)
+class Drill:
+    """What became of each event, and each round's firings, late firings and drops."""
+
+    outcomes: DataFrame
+    rounds: DataFrame
+
+
+def drill_all_modes(
+    runs: DataFrame, path: str, settings: WindowSettings = DEFAULT_SETTINGS, *, console: bool = False
+) -> Drill:
+    """Send the runs of each mode as one round, all into the same topic and the same running count.
+
+    The first round keeps its times. Each later one is moved to start ``ROUND_PAUSE_S`` after the last send.
+    """
+    folder = Folder(runs.sparkSession, path)
+    topic = FolderTopic(folder.spark, (folder / "records").path)
+    job = TracingCountJob(folder.spark, (folder / "count").path, settings, console=console)
+    sending = set_aside(check_runs(runs), (folder / "rejected_runs").path).where(F.col("event_count") > 0)
+    sending = sending.withColumn("started_at", floor_time("started_at", millis=1))
+
+    modes, next_start = [], None
+    with job.running(topic.stream()) as catch_up:
+        for mode in SEND_MODES:
+            own = sending.where(F.col("send_mode") == mode)
+            if (start := Extent.of(own, "started_at").first) is None:
+                continue
+            delay = 0 if next_start is None else next_start - start
+            topic.publish(synthetic_records(own.withColumn("started_at", shift("started_at", micros=delay))), mode)
+            catch_up()
+            next_start = Extent.of(topic.read(mode), "send_at").last + ROUND_PAUSE_S * MICROS_PER_SECOND
+            modes.append(mode)
+
+    round_no = F.array_position(F.lit(list(SEND_MODES)), F.col("send_mode")).alias("round_no")
+    mode_sent = F.element_at(F.lit(modes).cast("array<string>"), F.col("portion_no").cast("int"))
+    rounds = job.progress.read().withColumn("send_mode", mode_sent)
+    rounds = rounds.select(round_no, "send_mode", "firings", F.col("late_count").alias("late_firings"), "dropped_count")
+    for report in sorted(rounds.collect()):
+        WINDOW_LOG.info("round %d, %s: %d firings, %d of them late; %d events dropped", *report)
+    return Drill(topic.read().select("*", round_no).join(job.outcomes(), list(RECORD_ID)), rounds)

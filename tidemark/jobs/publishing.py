@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import look_up
-from tidemark.distributed.staging import spooled
-from tidemark.functions.instants import MICROS_PER_MILLI
+from tidemark.distributed.running import with_running_in_tasks
+from tidemark.distributed.sizing import rows_per_task
+from tidemark.distributed.staging import measure, spool, spooled
+from tidemark.functions.frames import Extent
+from tidemark.functions.instants import instant
+from tidemark.functions.wire_format import TEXT_FIELDS
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators import producer
-from tidemark.operators.codec import encode, incomplete_reason
+from tidemark.operators.codec import accepted, encode, incomplete_reason, rejected
 from tidemark.sources.topics import Topic
 
 
@@ -17,26 +21,56 @@ def publish_outbox(
 ) -> None:
     """Publish the outbox, and return only when all its records are stored.
 
-    Rows without a run, with an unknown mode or with a null event field are set aside with the reason.
     ``label`` names this publication, so that a rerun after a stop can be told from a new one.
     """
+    topic.publish(outbox_records(outbox, runs, rejects_path), label)
+
+
+def publish_in_halves(outbox: DataFrame, runs: DataFrame, topic: Topic, rejects_path: str) -> None:
+    """Publish what is sent before the middle of the runs' starts under the label 1, and then the rest under 2."""
+    is_early = F.col("send_at") < instant(Extent.of(runs, "started_at").midpoint)
+    with spooled(outbox_records(outbox, runs, rejects_path)) as records:
+        topic.publish(records.where(is_early), "1")
+        topic.publish(records.where(~is_early), "2")
+
+
+def publish_synthetic(runs: DataFrame, topic: Topic, rejects_path: str, label: str = "synthetic") -> None:
+    """Generate and publish the events of each run. Runs with an unknown mode are set aside."""
+    topic.publish(synthetic_records(set_aside(producer.check_runs(runs), rejects_path)), label)
+
+
+def outbox_records(outbox: DataFrame, runs: DataFrame, rejects_path: str) -> DataFrame:
+    """The outbox as outgoing records, each event once.
+
+    Rows without a run, with an unknown mode or with a null event field are set aside with the reason.
+    """
     options = producer.check_runs(runs).drop("event_count")
     no_run = F.when(F.isnull("started_at"), "unknown_run")
-    events = look_up(outbox.distinct(), options, "run_id", spread_by=["seq"], source=outbox)
+    events = look_up(outbox, options, "run_id", spread_by=["seq"])
     checked = events.withColumn("reason", F.coalesce(no_run, "reason", incomplete_reason()))
-    with spooled(checked) as stored:
-        _send(producer.in_mode_order(set_aside(stored, rejects_path)), topic, label)
+    set_aside(rejected(checked).distinct(), rejects_path)
+    return encode(_scheduled(accepted(checked), outbox.groupBy("run_id").agg(F.count("*").alias("event_count"))))
 
 
-def publish_synthetic(runs: DataFrame, topic: Topic, rejects_path: str, label: str = "synthetic") -> None:
-    """Generate and publish the events of each run. Runs with an unknown mode are set aside."""
-    valid_runs = set_aside(producer.check_runs(runs), rejects_path)
-    # The fields are made last, so that ordering shuffles only numbers.
-    ordered = producer.in_mode_order(producer.with_sequence_numbers(valid_runs))
-    _send(producer.with_synthetic_fields(ordered), topic, label)
+def synthetic_records(checked_runs: DataFrame) -> DataFrame:
+    """The runs' synthetic events as outgoing records."""
+    events = producer.with_synthetic_fields(producer.with_sequence_numbers(checked_runs))
+    # The texts are made last, so that ordering shuffles only numbers.
+    return encode(producer.with_synthetic_fields(_scheduled(events.drop(*TEXT_FIELDS), checked_runs)))
 
 
-def _send(ordered: DataFrame, topic: Topic, label: str) -> None:
-    offset = producer.send_offset_ms(F.col("interval_ms")) * MICROS_PER_MILLI
-    send_at = F.timestamp_micros(F.unix_micros("started_at") + offset)
-    topic.publish(encode(ordered.withColumn("send_at", send_at)), label)
+def _scheduled(events: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each event once, with its place and time of sending. ``sizes`` has every run's ``event_count``.
+
+    One shuffle serves all of that for the runs that fit a task. The longer ones are cut into slices; there
+    is at most one of them for each task's worth of rows, so their ids are broadcast.
+    """
+    is_long = F.col("event_count") > rows_per_task(events.sparkSession)
+    long_runs, long_count = measure(sizes.where(is_long).select("run_id"))
+    short = events.join(F.broadcast(long_runs), "run_id", "left_anti") if long_count else events
+    ordered = producer.in_mode_order(short.repartition("run_id").distinct(), with_running_in_tasks)
+    scheduled = producer.with_send_times(ordered, with_running_in_tasks)
+    if not long_count:
+        return scheduled
+    long = spool(events.join(F.broadcast(long_runs), "run_id", "left_semi").distinct())
+    return scheduled.unionByName(producer.with_send_times(spool(producer.in_mode_order(long))))

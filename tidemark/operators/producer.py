@@ -4,15 +4,13 @@ Every draw is a hash of the run and a position in it, so the same input always g
 however it is partitioned and however often a task is run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.expand import with_numbered_copies
-from tidemark.distributed.running import Frame, Running, running_count, running_sum, with_running
+from tidemark.distributed.running import Frame, Running, running_count, running_max, running_sum, with_running
 from tidemark.functions.instants import MICROS_PER_SECOND
 
 NORMAL = "NORMAL"
@@ -31,7 +29,9 @@ CLOCK_LAG_STEP_MS = 200
 
 # OUT_OF_ORDER: a quarter of the sends pick any of the eight oldest unsent events.
 REORDER_REACH = 8
-REORDER_SHARE = 0.25
+REORDER_ONE_IN = 4
+# Sends that an event waits for: seldom more than the first number, and with a chance below 1e-29 the second.
+_USUAL_WAIT, _LONGEST_WAIT = 12, 64
 
 # LATE_EVENTS: every eighth event and 12% of the others are sent last, after a pause of 15 s.
 DEFER_EVERY = 8
@@ -95,7 +95,7 @@ def in_order(events: DataFrame) -> DataFrame:
 
 def reordered(events: DataFrame) -> DataFrame:
     """Add an out-of-order ``send_pos``, whether the event ``overtook`` others, and its ``displacement``."""
-    sent = _with_places(events, "rank", "run_size").withColumn("send", _reordered_send(F.lit(True)))
+    sent = _with_places(events, "rank", "run_size").withColumn("send", _reordered_send())
     displacement = F.col("send.send_pos") - F.col("rank")
     return sent.select(*events.columns, "send.*", displacement.alias("displacement"))
 
@@ -109,17 +109,28 @@ def deferred(events: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataF
     )
 
 
-def in_mode_order(events: DataFrame) -> DataFrame:
-    """Add ``deferred`` and ``send_pos`` as the ``send_mode`` of each event's run has them."""
+def in_mode_order(events: DataFrame, running: Callable[..., DataFrame] = with_running) -> DataFrame:
+    """Add ``deferred`` and ``send_pos`` as the ``send_mode`` of each event's run has them.
+
+    ``running`` is the way to take running totals over a run.
+    """
     is_late_run = F.col("send_mode") == LATE_EVENTS
-    reordered_pos = _reordered_send(F.col("send_mode") == OUT_OF_ORDER)["send_pos"]
-    return _with_places(events, "rank", "run_size", "deferred_before", "prompt_count").select(
+    reordered_pos = F.when(F.col("send_mode") == OUT_OF_ORDER, _reordered_send()["send_pos"])
+    return _with_places(events, "rank", "run_size", "deferred_before", "prompt_count", running=running).select(
         *events.columns,
         (is_late_run & _is_deferred()).alias("deferred"),
-        F.when(is_late_run, _deferred_pos()).otherwise(reordered_pos).alias("send_pos"),
+        reordered_pos.when(is_late_run, _deferred_pos()).otherwise(F.col("rank")).alias("send_pos"),
     )
 
 
+def with_send_times(ordered: DataFrame, running: Callable[..., DataFrame] = with_running) -> DataFrame:
+    """Add ``send_at``: when an event's turn comes, but not before it exists, nor before the one ahead of it."""
+    latest = {"send_at": running_max("event_time")}
+    due = F.timestamp_millis(F.unix_millis("started_at") + send_offset_ms(F.col("interval_ms")))
+    created = running(ordered, latest, keys=["run_id"], order=["send_pos"])
+    return created.withColumn("send_at", F.greatest("send_at", due))
+
+
 def send_offset_ms(interval_ms: Column | int) -> Column:
     """Milliseconds from the start of a run to the sending of an event."""
     return F.col("send_pos") * interval_ms + F.when(F.col("deferred"), DEFER_PAUSE_MS).otherwise(0)
@@ -135,7 +146,7 @@ def with_drill_arrivals(
     return events.withColumn("arrived_at", F.timestamp_micros(arrival))
 
 
-def _with_places(events: DataFrame, *names: str) -> DataFrame:
+def _with_places(events: DataFrame, *names: str, running: Callable[..., DataFrame] = with_running) -> DataFrame:
     """Add the named counts over each event's run, in the order of creation."""
     is_deferred = _is_deferred().cast("long")
     places: dict[str, Running] = {
@@ -145,7 +156,7 @@ def _with_places(events: DataFrame, *names: str) -> DataFrame:
         "prompt_count": running_sum(1 - is_deferred, Frame.WHOLE),
     }
     wanted = {name: places[name] for name in names}
-    return with_running(events, wanted, keys=["run_id"], order=["seq"])
+    return running(events, wanted, keys=["run_id"], order=["seq"])
 
 
 def _is_deferred() -> Column:
@@ -158,34 +169,34 @@ def _deferred_pos() -> Column:
     return F.when(_is_deferred(), F.col("prompt_count") + before).otherwise(F.col("rank") - before)
 
 
-def _reordered_send(is_reordered: Column) -> Column:
-    """The struct of ``send_pos`` and ``overtook``; events that are not reordered keep their rank.
+def _reordered_send() -> Column:
+    """The struct of an event's ``send_pos`` in an out-of-order run, and whether it ``overtook`` others.
 
     Which place in the queue of unsent events a send picks depends only on the run and the send's
     position. So an event can follow its own place through the sends, about eight of them, and needs
     no other row: a run of any size is ordered in parallel.
     """
-
-    @F.arrow_udf("send_pos long, overtook boolean")
-    def follow_queue(seed: pa.Array, rank: pa.Array, size: pa.Array, moves: pa.Array) -> pa.Array:
-        seeds, ranks, sizes = seed.to_numpy().view(np.uint64), rank.to_numpy(), size.to_numpy()
-        waiting = np.flatnonzero(moves.to_numpy(zero_copy_only=False))
-        place = np.zeros_like(ranks)
-        place[waiting] = np.minimum(ranks[waiting], REORDER_REACH - 1)
-        send = ranks - place
-        while waiting.size:
-            # The SplitMix64 generator, which can jump straight to the draw of any send.
-            draw = seeds[waiting] + send[waiting].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            draw = (draw ^ (draw >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-            draw = (draw ^ (draw >> 27)) * np.uint64(0x94D049BB133111EB)
-            draw ^= draw >> 31
-            choices = np.minimum(sizes[waiting] - send[waiting], REORDER_REACH)
-            any_place = (draw & 0xFFFFFFFF).astype(np.int64) % choices
-            picked = np.where((draw >> 32) < REORDER_SHARE * 2**32, any_place, 0)
-            stays = picked != place[waiting]
-            place[waiting] -= picked < place[waiting]
-            waiting = waiting[stays]
-            send[waiting] += 1
-        return pa.StructArray.from_arrays([send, place > 0], ["send_pos", "overtook"])
-
-    return follow_queue(F.xxhash64("run_id"), "rank", "run_size", is_reordered)
+    first_place = F.least("rank", F.lit(REORDER_REACH - 1))
+    first_send = F.col("rank") - first_place
+
+    def picked(wait: Column) -> Column:
+        choices = F.greatest(F.least(F.col("run_size") - first_send - wait, F.lit(REORDER_REACH)), F.lit(1))
+        draw = F.pmod(F.xxhash64("run_id", first_send + wait), REORDER_ONE_IN * choices)
+        return F.greatest(draw - (REORDER_ONE_IN - 1) * choices, F.lit(0))
+
+    # One number holds the event's place while it waits. Once it is negative, its complement holds the
+    # sends that the event waited for, above a bit that says whether it overtook.
+    def follow(place: Column, wait: Column) -> Column:
+        sent = F.bitwise_not(2 * wait + (place > 0).cast("long"))
+        fates = F.array(place - 1, sent, place)
+        return F.when(place < 0, place).otherwise(fates[F.sign(picked(wait) - place).cast("int") + 1])
+
+    def outcome(fate: Column) -> Column:
+        send_pos = first_send + F.shiftright(F.bitwise_not(fate), 1)
+        return F.struct(send_pos.alias("send_pos"), (fate % 2 == 0).alias("overtook"))
+
+    def follow_further(fate: Column) -> Column:
+        waits = F.sequence(F.lit(_USUAL_WAIT), F.lit(_LONGEST_WAIT))
+        return F.when(fate < 0, outcome(fate)).otherwise(F.aggregate(waits, fate, follow, outcome))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_USUAL_WAIT - 1)), first_place, follow, follow_further)

@@ -1,17 +1,18 @@
 """Generating, ordering, encoding and publishing events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.distributed.staging import spool
 from tidemark.functions.wire_format import EVENT_FIELDS
 from tidemark.jobs import end_to_end, json_files
-from tidemark.jobs.publishing import publish_outbox
+from tidemark.jobs.publishing import publish_in_halves, publish_outbox
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators import codec, producer
 from tidemark.plans.sql import KNOWN_MODE, floor_sql, instant_sql
 from tidemark.session import scratch_path
 from tidemark.sources.tables import FOREIGN_EVENTS, OUTBOX, PRODUCER_RUNS
-from tidemark.sources.topics import TOPIC_ADDRESS, FolderTopic, open_topic
+from tidemark.sources.topics import TOPIC_ADDRESS, FolderTopic, KeyedFolderTopic, open_topic
 
 
 def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,17 @@ def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{path}/records")
     outbox, runs = OUTBOX.read(spark, data_dir), PRODUCER_RUNS.read(spark, data_dir)
     publish_outbox(outbox, runs, topic, f"{path}/rejects")
-    return topic.read().drop("send_at")
+    return topic.read().select("run_id", "seq", "send_mode", "send_pos", "record_key", "record_value")
+
+
+def ordered_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each event lands when the outbox is appended to a keyed topic in two successive publications."""
+    path = scratch_path(spark, "appended")
+    topic = KeyedFolderTopic(spark, f"{path}/records")
+    publish_in_halves(OUTBOX.read(spark, data_dir), PRODUCER_RUNS.read(spark, data_dir), topic, f"{path}/rejects")
+    first, second = (topic.read(str(number)).withColumn("publication", F.lit(number).cast("long")) for number in (1, 2))
+    sent = "run_id", "seq", "send_pos", "deferred", F.col("send_at").alias("sent_at")
+    return first.union(second).select(*sent, "publication", "partition_id", "record_offset", "record_key")
 
 
 def produce_and_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +112,13 @@ def produce_and_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.produce_and_count(runs, scratch_path(spark, "rehearsal")).outcomes
 
 
+def three_round_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one running count makes of every event when the three send modes follow each other on its topic."""
+    drill = end_to_end.drill_all_modes(PRODUCER_RUNS.read(spark, data_dir), scratch_path(spark, "drill"))
+    sent = "run_id", "seq", "round_no", "send_pos", "deferred", F.col("send_at").alias("sent_at")
+    return drill.outcomes.select(*sent, "event_time", "window_start", "outcome", "logged_count")
+
+
 def live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firings of a running window count while the outbox is published to its topic.
 

@@ -3,11 +3,18 @@
 Both take the rows of ``OUTGOING_SCHEMA``, and give a stream with the columns of a topic dump.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.running import Frame, running_count, with_running
+from tidemark.distributed.staging import QUICK_WRITE, spooled
+from tidemark.functions.instants import period_number
+from tidemark.session import shared_folder
+from tidemark.settings import DEFAULT_SETTINGS, OptionError, require_at_least
 from tidemark.sinks.folders import Folder
 from tidemark.sinks.tables import AppendTable
 from tidemark.sources.files import watch_folder
@@ -16,19 +23,25 @@ from tidemark.sources.files import watch_folder
 TOPIC_ADDRESS = "spark.tidemark.topic"
 
 OUTGOING_SCHEMA = (
-    "run_id long, seq long, send_mode string, send_pos long, send_at timestamp, "
+    "run_id long, seq long, send_mode string, send_pos long, deferred boolean, send_at timestamp, "
     "record_key string, record_value string"
 )
+_STORED_SCHEMA = f"{OUTGOING_SCHEMA}, partition_id long, record_offset long"
 _SEND_ORDER = ("send_at", "run_id", "send_pos")
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
+    """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
+
+    ``options`` go to the connector, such as ``minPartitions``, ``maxOffsetsPerTrigger`` or ``kafka.*``.
+    """
 
     spark: SparkSession
     servers: str = "localhost:9094"
     name: str = "events"
+    options: Mapping[str, str] = field(default_factory=dict)
+    slice_s: int = DEFAULT_SETTINGS.watermark_s
 
     def reader_options(self) -> dict[str, str]:
         """A job with a new checkpoint gets a consumer group of its own and reads the whole topic."""
@@ -36,6 +49,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            **self.options,
         }
 
     def writer_options(self) -> dict[str, str]:
@@ -45,6 +60,7 @@ class KafkaTopic:
             "kafka.acks": "all",
             "kafka.linger.ms": "0",
             "kafka.enable.idempotence": "true",
+            **{name: value for name, value in self.options.items() if name.startswith("kafka.")},
         }
 
     def stream(self) -> DataFrame:
@@ -53,19 +69,51 @@ class KafkaTopic:
     def publish(self, records: DataFrame, label: str) -> None:
         """Return when all replicas have acknowledged every record.
 
-        Spark writes to Kafka at least once, and keeps the order only within a task. The headers
-        ``label``, ``run_id`` and ``send_pos`` let a reader drop repeats and restore a run's order.
+        Spark writes to Kafka at least once. The headers let ``from_kafka`` recognise a record that is sent again.
+        """
+        for messages in self.writes(records, label):
+            messages.write.format("kafka").options(**self.writer_options()).save()
+
+    def writes(self, records: DataFrame, label: str) -> Iterator[DataFrame]:
+        """The messages of each ``slice_s`` of sending time, to be written one slice after another.
+
+        Spark keeps the order only within a task, so a run's part of a slice lies in one. Tasks run side
+        by side, which can mix different runs by no more than a slice.
         """
-        ordered = records.repartitionByRange(*_SEND_ORDER).sortWithinPartitions(*_SEND_ORDER)
-        to_kafka(ordered, label).write.format("kafka").options(**self.writer_options()).save()
+        for _, part in time_slices(records, self.slice_s):
+            yield to_kafka(part.repartition("run_id").sortWithinPartitions(*_SEND_ORDER), label)
+
+
+def time_slices(records: DataFrame, slice_s: int) -> Iterator[tuple[int, DataFrame]]:
+    """Each epoch-aligned period of sending time that has records, in order: its number and its records."""
+    require_at_least(1, slice_s=slice_s)
+    spark = records.sparkSession
+    with Folder(spark, shared_folder(spark)).scratch() as scratch:
+        slices = scratch / "slices"
+        numbered = records.withColumn("slice", period_number("send_at", slice_s)).hint("rebalance", "slice")
+        numbered.write.options(**QUICK_WRITE).partitionBy("slice").parquet(slices.path)
+        for number in sorted(int(name.partition("=")[2]) for name in slices.names()):
+            yield number, spark.read.schema(records.schema).parquet((slices / f"slice={number}").path)
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """The rows of Spark's Kafka source as topic records."""
+    """The rows of Spark's Kafka source as topic records.
+
+    A message with the headers of ``to_kafka`` takes its place from them: a negative partition stands for its
+    publication and run, and its offset and time are those of its sending. So it gives the same row however
+    often it was sent, and readers count it once. Any other message has the place that the broker gave it.
+    """
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda one: one.key == name), 0)["value"].cast("string")
+
+    run, position, sent = (header(name).try_cast("long") for name in ("run_id", "send_pos", "send_at"))
+    is_own = header("label").isNotNull() & run.isNotNull() & position.isNotNull() & sent.isNotNull()
+    sender = F.xxhash64(header("label"), run).bitwiseOR(-(2**63))
     return messages.select(
-        F.col("partition").cast("long").alias("partition_id"),
-        F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("appended_at"),
+        F.when(is_own, sender).otherwise(F.col("partition")).alias("partition_id"),
+        F.when(is_own, position).otherwise(F.col("offset")).alias("record_offset"),
+        F.when(is_own, F.timestamp_micros(sent)).otherwise(F.col("timestamp")).alias("appended_at"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("record_value"),
     )
@@ -73,7 +121,12 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 
 def to_kafka(records: DataFrame, label: str) -> DataFrame:
     """Outgoing records as the rows of Spark's Kafka sink."""
-    values = {"label": F.lit(label), "run_id": F.col("run_id"), "send_pos": F.col("send_pos")}
+    values = {
+        "label": F.lit(label),
+        "run_id": F.col("run_id"),
+        "send_pos": F.col("send_pos"),
+        "send_at": F.unix_micros("send_at"),
+    }
     headers = (
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in values.items()
@@ -86,37 +139,73 @@ def to_kafka(records: DataFrame, label: str) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic in a folder. Each run is one partition, and its send positions are the offsets."""
+    """A topic in a folder, in which each run is a partition.
+
+    An offset is the number of the publication, followed by the bits of the send position. So a partition's
+    offsets rise from one publication to the next, and no earlier record need be read to know them.
+    """
+
+    _POSITION_BITS = 40
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._records = AppendTable(Folder(spark, path), OUTGOING_SCHEMA)
+        self._records = AppendTable(Folder(spark, path), _STORED_SCHEMA)
 
     def publish(self, records: DataFrame, label: str) -> None:
         """Store all records or none. Publishing under the same label again adds nothing."""
-        self._records.append(records, label)
+        offset = F.col("send_pos") + (len(self._records.labels()) << self._POSITION_BITS)
+        self._records.append(records.withColumns({"partition_id": F.col("run_id"), "record_offset": offset}), label)
 
-    def read(self) -> DataFrame:
-        """The records as they were published."""
-        return self._records.read()
+    def read(self, *labels: str) -> DataFrame:
+        """The records as they were published: all, or those of some publications."""
+        return self._records.read(*labels)
 
     def stream(self) -> DataFrame:
         self._records.folder.create()
-        return watch_folder(self.spark, self._records.folder.path, OUTGOING_SCHEMA).select(
-            F.col("run_id").alias("partition_id"),
-            F.col("send_pos").alias("record_offset"),
-            F.col("send_at").alias("appended_at"),
-            "record_key",
-            "record_value",
+        return watch_folder(self.spark, self._records.folder.path, _STORED_SCHEMA).select(
+            "partition_id", "record_offset", F.col("send_at").alias("appended_at"), "record_key", "record_value"
         )
 
 
+class KeyedFolderTopic(FolderTopic):
+    """A topic in a folder whose records are dealt out to ``partitions`` by their key, with gapless offsets."""
+
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 8) -> None:
+        require_at_least(1, partitions=partitions)
+        super().__init__(spark, path)
+        self.partitions = partitions
+
+    def publish(self, records: DataFrame, label: str) -> None:
+        """Append after each partition's last offset. Every publication notes how many records it added to each."""
+        earlier = {name: self._records.note(name) for name in self._records.labels()}
+        if any(len(sizes) != self.partitions for sizes in earlier.values()):
+            raise OptionError(f"{self._records.folder.path} does not have {self.partitions} partitions")
+        if label in earlier:
+            return
+        ends = [sum(sizes[n] for sizes in earlier.values()) for n in range(self.partitions)]
+        with spooled(records.withColumn("partition_id", F.pmod(F.xxhash64("record_key"), self.partitions))) as dealt:
+            added = dict(dealt.groupBy("partition_id").count().collect())
+            rank = {"rank": running_count(Frame.BEFORE)}
+            ranked = with_running(dealt, rank, keys=["partition_id"], order=_SEND_ORDER, row_count=sum(added.values()))
+            offset = F.col("rank") + F.get(F.lit(ends), F.col("partition_id").cast("int"))
+            sizes = [added.get(n, 0) for n in range(self.partitions)]
+            self._records.append(ranked.withColumn("record_offset", offset), label, note=sizes)
+
+
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://SERVERS/NAME``, where both parts may be left out, or else in a folder."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers or KafkaTopic.servers, name or KafkaTopic.name)
+    """The topic at ``kafka://SERVERS/NAME?OPTION=VALUE&...``, of which any part may be left out, or in a folder.
+
+    ``FOLDER?partitions=N`` is a folder that is partitioned by key.
+    """
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if place.startswith("kafka://"):
+        servers, _, name = place.removeprefix("kafka://").partition("/")
+        slice_s = int(options.pop("sliceSeconds", KafkaTopic.slice_s))
+        return KafkaTopic(spark, servers or KafkaTopic.servers, name or KafkaTopic.name, options, slice_s)
+    if options.keys() - {"partitions"}:
+        raise OptionError(f"a folder takes no option but partitions: {address}")
+    return KeyedFolderTopic(spark, place, int(options["partitions"])) if options else FolderTopic(spark, place)
