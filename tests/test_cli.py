@@ -11,6 +11,7 @@ from tidemark.cli import main
 from tidemark.plans.catalog import QUERIES
 from tidemark.sources.tables import ARRIVALS
 from tidemark.sources.topics import FolderTopic
+from tidemark.streaming.compaction import CompactingJob
 from tidemark.streaming.ingest import IngestJob
 from tidemark.streaming.job import batch_label, progress
 from tidemark.streaming.panes import LateDropJob
@@ -52,6 +53,24 @@ def test_produced_events_are_counted_and_logged(tmp_path, caplog):
     assert sorted(line for file in output.glob("lines/*/*.txt") for line in file.read_text().splitlines()) == lines
 
 
+def test_the_last_round_of_a_drill_fires_a_window_again(tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "tidemark"):
+        assert run("drill", "--output", tmp_path, "--count", 50, "--started-at", "2026-01-01T00:00:03") == 0
+
+    reports = [n for n, message in enumerate(caplog.messages) if message.startswith("round")]
+    windows = [message.partition("]")[0] for message in caplog.messages if message.startswith("Window[")]
+    assert len(reports) == 3 and " 0 of them late" not in caplog.messages[reports[-1]]
+    assert len(set(windows)) < len(windows)
+
+
+def test_a_backlog_is_drained_and_arrivals_are_archived(spark, odd, watched, tmp_path):
+    assert run("drain", "--dump", watched("topic_records"), "--output", tmp_path / "count", "--portion", 500) == 0
+    assert run("archive", "--arrivals", watched("event_arrivals"), "--output", tmp_path / "archive", "--once") == 0
+
+    assert_same_rows(WindowCountJob(spark, tmp_path / "count").result(), test_topics.expected_firings(odd))
+    assert_same_rows(CompactingJob(spark, tmp_path / "archive").events(), odd.rows(ARRIVALS))
+
+
 def test_topic_and_output_may_be_left_out(spark, tmp_path, monkeypatch, caplog):
     topics = {"kafka://localhost:9094/events": FolderTopic(spark, tmp_path)}
     monkeypatch.setattr("tidemark.cli.open_topic", lambda session, address: topics[address])

@@ -11,19 +11,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.instants import HALF_HOUR_S
+from tidemark.jobs.backlog import drain_backlog
 from tidemark.jobs.decoding import EventStore
-from tidemark.jobs.end_to_end import produce_and_count
+from tidemark.jobs.end_to_end import drill_all_modes, produce_and_count
 from tidemark.jobs.publishing import publish_outbox, publish_synthetic
 from tidemark.jobs.window_tables import rebuild_from_topic
 from tidemark.operators.codec import InvalidRecordError
 from tidemark.operators.producer import DEFAULT_EVENT_COUNT, DEFAULT_INTERVAL_MS, NORMAL, SEND_MODES
 from tidemark.plans.catalog import QUERIES
 from tidemark.session import active_session, scratch_path
-from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings
+from tidemark.settings import DEFAULT_SETTINGS, OptionError, WindowSettings, require_at_least
 from tidemark.sources.files import watch_folder
 from tidemark.sources.tables import ARRIVALS, OUTBOX, PRODUCER_RUNS, TOPIC_RECORDS
 from tidemark.sources.topics import KafkaTopic, open_topic
 from tidemark.streaming import panes, serving
+from tidemark.streaming.compaction import CompactingJob
 from tidemark.streaming.ingest import IngestJob
 from tidemark.streaming.job import StreamJob, progress
 from tidemark.streaming.trailing import TrailingCountJob
@@ -68,6 +70,20 @@ def count(args: Namespace) -> None:
     _run(job, _records(spark, args), args)
 
 
+def drain(args: Namespace) -> None:
+    """Count a recorded backlog in limited portions, and show the progress after each."""
+    records = TOPIC_RECORDS.load(active_session(), args.dump)
+    drained = drain_backlog(records, args.output, args.portion, args.settings, console=not args.quiet)
+    drained.orderBy("portion_no", ascending=False).show()
+
+
+def archive(args: Namespace) -> None:
+    """Land arrivals in a table by event hour, and merge its small files now and then."""
+    require_at_least(1, compact_every=args.compact_every)
+    spark, due = active_session(), range(0, sys.maxsize, args.compact_every)
+    _run(CompactingJob(spark, args.output, due, args.file_rows), _arrivals(spark, args), args)
+
+
 def ingest(args: Namespace) -> None:
     """Land a topic as a table of typed events and a table of rejects."""
     spark = active_session()
@@ -114,6 +130,12 @@ def rehearse(args: Namespace) -> None:
     outcomes.groupBy("send_mode", "outcome").count().orderBy("send_mode", "outcome").show()
 
 
+def drill(args: Namespace) -> None:
+    """Send one run in each send mode, one after another, into the same running count."""
+    runs = _runs(active_session(), dict(enumerate(SEND_MODES)), args)
+    drill_all_modes(runs, args.output, args.settings, console=True)
+
+
 def rebuild(args: Namespace) -> None:
     """Replay a topic dump as one batch, and replace the table of final window counts."""
     rebuild_from_topic(TOPIC_RECORDS.load(active_session(), args.dump), args.output, args.settings)
@@ -153,14 +175,14 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.dump:
-        return watch_folder(spark, args.dump, TOPIC_RECORDS.schema)
+        return watch_folder(spark, args.dump, TOPIC_RECORDS.schema, args.files_per_batch)
     return open_topic(spark, args.topic).stream()
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.ingested:
         return IngestJob(spark, args.ingested).arrivals()
-    return watch_folder(spark, args.arrivals, ARRIVALS.schema)
+    return watch_folder(spark, args.arrivals, ARRIVALS.schema, args.files_per_batch)
 
 
 def _runs(spark: SparkSession, modes: dict[int, str], args: Namespace) -> DataFrame:
@@ -194,6 +216,14 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="stop at the first invalid record")
     sub.add_argument("--quiet", action="store_true", help="write the lines to the output folder only")
 
+    sub = add(drain, _dump_source, _output, _window_options)
+    sub.add_argument("--portion", type=int, default=10_000_000, help="records in a portion")
+    sub.add_argument("--quiet", action="store_true", help="write the lines to the output folder only")
+
+    sub = add(archive, _arrival_source, _output, _trigger_options)
+    sub.add_argument("--compact-every", type=int, default=100, help="micro-batches between compactions")
+    sub.add_argument("--file-rows", type=int, help="most rows in a file; else as many as a task takes")
+
     add(ingest, _topic_source, _output, _trigger_options)
 
     sub = add(trailing, _arrival_source, _output, _trigger_options)
@@ -218,6 +248,8 @@ def _parser() -> ArgumentParser:
 
     add(rehearse, _output, _run_options, _window_options)
 
+    add(drill, _output, _run_options, _window_options)
+
     add(rebuild, _dump_source, _output, _window_options)
 
     policy = add(decode, _dump_source, _output).add_mutually_exclusive_group()
@@ -266,6 +298,7 @@ def _trigger_options(parser: ArgumentParser) -> None:
     trigger = parser.add_mutually_exclusive_group()
     trigger.add_argument("--trigger", type=int, default=5, help="seconds between micro-batches")
     trigger.add_argument("--once", action="store_true", help="stop when the source is caught up with")
+    parser.add_argument("--files-per-batch", type=int, help="most files of --dump or --arrivals in a micro-batch")
 
 
 def _run_options(parser: ArgumentParser) -> None:

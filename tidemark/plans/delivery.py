@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.instants import HOUR_S, period_number
 from tidemark.operators import delivery
 from tidemark.operators.clock import timed
 from tidemark.plans.sql import (
@@ -14,8 +15,9 @@ from tidemark.plans.sql import (
     nth_smallest_sql,
 )
 from tidemark.session import scratch_path
-from tidemark.sources.replay import replay_arrivals, replay_together
+from tidemark.sources.replay import replay_arrivals, replay_by_period, replay_together
 from tidemark.sources.tables import ARRIVALS, OUTBOX, PRODUCER_RUNS
+from tidemark.streaming.compaction import CompactingJob
 from tidemark.streaming.delivery import DeduplicationJob, DeliveryTimeoutJob
 
 
@@ -118,3 +120,26 @@ FROM event_outbox created
 WHERE event_id IS NOT NULL AND deadline < (SELECT max(arrived_at) FROM event_arrivals)
   AND NOT EXISTS (FROM event_arrivals seen WHERE seen.event_id = created.event_id
                   AND abs(epoch_us(seen.arrived_at) - epoch_us(created.event_time)) <= {MINUTE})"""
+
+
+def event_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of a table that gets an append per hour of arrivals, and is compacted halfway and at the end."""
+    arrivals = ARRIVALS.read(spark, data_dir)
+    appends = arrivals.select(period_number("arrived_at", HOUR_S)).distinct().count()
+    job = CompactingJob(spark, scratch_path(spark, "compacted"), {(appends + 1) // 2, appends})
+    return replay_by_period(job, arrivals, "arrived_at", HOUR_S)
+
+
+EVENT_COMPACTION_JOB_SQL = f"""
+WITH numbered AS (
+    SELECT {floor_sql("epoch_us(event_time)", f"60 * {MINUTE}")} AS hour, arrived_at,
+           dense_rank() OVER (ORDER BY {floor_sql("epoch_us(arrived_at)", f"60 * {MINUTE}")}) AS append
+    FROM event_arrivals),
+hours AS (
+    SELECT hour, count(*) AS event_count, min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+           count(DISTINCT append) AS appends,
+           count(DISTINCT append) FILTER (2 * append <= (SELECT max(append) + 1 FROM numbered)) AS early
+    FROM numbered GROUP BY hour)
+SELECT {instant_sql("hour")} AS hour_start, event_count, first_arrived_at, last_arrived_at, appends,
+       (early > 1)::BIGINT + (least(early, 1) + appends - early > 1)::BIGINT AS rewrites
+FROM hours"""

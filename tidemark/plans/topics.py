@@ -1,9 +1,12 @@
 """Decoding, checking, landing and counting the raw dump of a topic."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.wire_format import EVENT_FIELDS
+from tidemark.jobs.backlog import drain_backlog
 from tidemark.jobs.decoding import EventStore
 from tidemark.jobs.window_tables import rebuild_from_topic
 from tidemark.operators import topic_audit
@@ -14,12 +17,21 @@ from tidemark.sources.tables import TOPIC_RECORDS
 from tidemark.streaming.ingest import IngestJob, RejectRateJob
 from tidemark.streaming.window_count import WindowCountJob
 
+_PORTIONS = 20
+
 
 def window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on the recorded topic: every firing of the tumbling count, with its summary line."""
     return replay_topic(WindowCountJob(spark, scratch_path(spark, "window-count")), data_dir)
 
 
+def backlog_drain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The progress of the main job when it works off the recorded topic in twenty portions."""
+    records = TOPIC_RECORDS.read(spark, data_dir)
+    portion_records = max(ceil(records.select(*RECORD_ID).distinct().count() / _PORTIONS), 1)
+    return drain_backlog(records, scratch_path(spark, "backlog"), portion_records)
+
+
 def topic_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of final window counts, rebuilt from the whole topic in one batch."""
     return rebuild_from_topic(TOPIC_RECORDS.read(spark, data_dir), scratch_path(spark, "rebuilt"))
