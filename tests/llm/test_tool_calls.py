@@ -91,6 +91,13 @@ def test_every_call_comes_after_those_it_needs_and_right_before_its_result(spark
         assert all(places[conv_id, one, "tool_result"] < places[conv_id, call_id, "tool_call"] for one in needed)
 
 
+def test_a_chain_that_is_logged_backwards_is_turned_round(spark):
+    chain = [call("0"), *(call(str(n), str(n - 1)) for n in range(1, 7))]
+    chats = linked(spark, [asks(0, *reversed(chain)), asks(0, *chain[1::-1], conv_id=2), asks(0, *chain, conv_id=3)])
+
+    assert ["".join(row.call_id for row in chats[conv_id]) for conv_id in (1, 2, 3)] == ["0123456", "01", "0123456"]
+
+
 def test_problems_are_named_and_nothing_is_dropped(spark):
     cases = {
         "missing_id": [asks(0, call(None))],

@@ -8,11 +8,12 @@ No step gathers a conversation, so one may hold any share of the messages.
 """
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.distributed.staging import measure, spool
+from tidemark.distributed.staging import materialize, measure, spool
 from tidemark.llm.json_schema import Schema, violations
 
 # ``tool_calls`` is a JSON array of calls. A message with the role ``tool`` answers the call ``tool_call_id``.
@@ -23,6 +24,8 @@ MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 _CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 # A conversation is numbered in blocks of so many turns, each in a task of its own if need be.
 _BLOCK_TURNS = 4096
+# After so many passes, and whenever their number has doubled, conversations that are in order are left behind.
+_FIRST_NARROWING = 4
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -130,7 +133,7 @@ def _move_after_dependencies(needs: DataFrame) -> DataFrame:
     """
     pushes = needs.withColumn("path", F.array("needed.call_id"))
     state = None
-    while True:
+    for passes in count(1):
         behind = _place(F.col("place.anchor"), F.col("place.depth") + 1)
         pushed = pushes.where(behind > F.col("own")).groupBy("link")
         pushed = pushed.agg(F.max(F.struct(behind.alias("place"), "path")).alias("push"))
@@ -152,6 +155,9 @@ def _move_after_dependencies(needs: DataFrame) -> DataFrame:
         if not moving:
             return state
         front = state.where("has_moved").select(F.col("link").alias("needed"), "moved.*")
+        if passes >= _FIRST_NARROWING and passes.bit_count() == 1:
+            unsettled = front.select(F.struct("needed.conv_id").alias("chat")).distinct()
+            needs = materialize(needs.join(unsettled, F.struct("link.conv_id") == F.col("chat"), "left_semi"))
         pushes = needs.drop("place").join(front, "needed")
 
 
