@@ -8,17 +8,20 @@ row passes the toxicity stage and is packed as often as it occurs; the other sta
 Nulls in other columns, and further columns of any name, are passed on as they are.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.distributed.staging import spool
+from tidemark.distributed.staging import spool, spooled
 from tidemark.llm.corpus import DOCUMENTS, LABELS
 from tidemark.llm.exact_dedup import drop_copies
-from tidemark.llm.packing import pack_by_retrieval
+from tidemark.llm.packing import pack_by_retrieval, sequences
 from tidemark.llm.queries import domain_mixture, piece_report, toxicity_model
 from tidemark.llm.simhash import drop_near_copies
 from tidemark.llm.toxicity import drop_toxic
+from tidemark.session import active_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -44,7 +47,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens."""
+    """Cut the documents' token ids into pieces, each with its place in a sequence of 2,048 tokens."""
     return piece_report(pack_by_retrieval(docs))
 
 
@@ -59,7 +62,20 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written to the shared folder as Parquet, and read again."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
-    return docs
+    docs, (*filters, (_, last)) = DOCUMENTS.read(spark, sf_dir), STAGES
+    with ExitStack() as intermediates:
+        for _, stage in filters:
+            docs = intermediates.enter_context(spooled(stage(spark, docs, sf_dir)))
+        return spool(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed sequences")
+    args = parser.parse_args(argv)
+    sequences(run(active_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

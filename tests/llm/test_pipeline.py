@@ -8,9 +8,11 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import prose, write_corpus
+from tests.support import assert_same_rows
 from tidemark.distributed.staging import spool
 from tidemark.llm import queries
 from tidemark.llm.corpus import DOCUMENTS
+from tidemark.llm.packing import pack_by_retrieval, sequences
 
 WITHOUT_PYTHON = [
     queries.soft_domain_mixing,
@@ -48,8 +50,8 @@ def test_each_stage_removes_what_it_is_meant_to(spark, tmp_path):
     assert removed["simhash_near_dedup"] == set(range(510, 520))
     kept = Counter(row.lang for row in docs.collect())
     assert kept["en"] / kept.total() == pytest.approx(0.5 / 0.86, abs=0.08)
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
-    assert packed == {row.doc_id for row in docs.collect()}
+    corpus_pipeline.main(["--tables", folder, "--output", str(tmp_path / "packed")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "packed")), sequences(pack_by_retrieval(docs)).collect())
 
 
 def test_odd_rows_pass_all_stages_without_labels(spark, tmp_path, odd_documents, odd_rows):

@@ -41,14 +41,14 @@ def domain_mixture(documents: DataFrame, labels: DataFrame, max_rate: float = MA
 
 
 def piece_report(pieces: DataFrame) -> DataFrame:
-    """The layout of packed pieces, with a checksum in the place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "relevance")
+    """Packed pieces with a checksum of their ids."""
+    placed = "doc_tokens", "sequence_id", "offset", "relevance"
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placed, "ids")
 
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies among sequences of 2,048 tokens."""
-    return piece_report(pack_by_retrieval(DOCUMENTS.read(spark, data_dir)))
+    return piece_report(pack_by_retrieval(DOCUMENTS.read(spark, data_dir))).drop("ids")
 
 
 def soft_domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
