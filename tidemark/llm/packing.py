@@ -31,6 +31,7 @@ END_ID = 1
 # The usual constants of BM25: how soon a term's count saturates, and how much a document's length matters.
 _K1, _B = 1.2, 0.75
 _TERMS = 2**16
+_COMMON_SHARE = 1 / 20
 _BLOCK_BYTES = 32 * 2**20
 _SHARDS_PER_TASK = 32
 # A sequence is numbered within its shard, and the shard's number fills the bits above.
@@ -68,32 +69,38 @@ class CorpusStatistics:
 
 
 class InvertedIndex:
-    """For every term, the documents of a shard that hold it, each with its BM25 weight."""
+    """For every term, the documents of a shard that hold it, each with its BM25 weight.
+
+    A rare term has a list of postings. A common one has a row with a place for every document, which is
+    much quicker to add up.
+    """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics) -> None:
         self._size = len(lengths)
         documents, terms, counts = _term_counts(ids, lengths)
         telling = corpus.idf[terms] > 0
-        documents, self._terms, counts = documents[telling].astype(np.intp), terms[telling], counts[telling]
-        self._term_starts = np.searchsorted(documents, np.arange(self._size + 1))
+        documents, terms, counts = documents[telling].astype(np.intp), terms[telling], counts[telling]
+        self._terms_of = np.split(terms, np.searchsorted(documents, np.arange(1, self._size)))
         damping = _K1 * (1 - _B + _B * lengths / corpus.mean_length)
-        weights = corpus.idf[self._terms] * counts * (_K1 + 1) / (counts + damping[documents])
+        weights = (corpus.idf[terms] * counts * (_K1 + 1) / (counts + damping[documents])).astype(np.float32)
+
+        self._is_common = np.bincount(terms, minlength=_TERMS) > _COMMON_SHARE * self._size
+        self._row_of, in_row = np.cumsum(self._is_common) - 1, self._is_common[terms]
+        self._rows = np.zeros((self._is_common.sum(), self._size), np.float32)
+        self._rows[self._row_of[terms[in_row]], documents[in_row]] = weights[in_row]
 
-        # Lists of postings are kept as bytes, which are much quicker to join than arrays.
-        by_term = np.argsort(self._terms, kind="stable")
-        sizes = np.bincount(self._terms)
-        ends = np.cumsum(sizes)
-        documents, weights = documents[by_term], weights[by_term]
-        lists = {term: slice(ends[term] - sizes[term], ends[term]) for term in np.flatnonzero(sizes).tolist()}
-        self._holders = {term: documents[postings].tobytes() for term, postings in lists.items()}
-        self._weights = {term: weights[postings].tobytes() for term, postings in lists.items()}
+        listed = np.flatnonzero(~in_row)[np.argsort(terms[~in_row], kind="stable")]
+        self._holders, self._weights = documents[listed], weights[listed]
+        self._list_sizes = np.bincount(terms[listed], minlength=_TERMS)
+        self._list_ends = np.cumsum(self._list_sizes)
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document, with all terms of the document ``seed`` as the query."""
-        terms = self._terms[self._term_starts[seed] : self._term_starts[seed + 1]].tolist()
-        holders = np.frombuffer(b"".join(map(self._holders.get, terms)), np.intp)
-        weights = np.frombuffer(b"".join(map(self._weights.get, terms)), np.float64)
-        return np.bincount(holders, weights, self._size)
+        terms = self._terms_of[seed]
+        sizes = self._list_sizes[terms]
+        postings = np.repeat(self._list_ends[terms] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        from_lists = np.bincount(self._holders[postings], self._weights[postings], self._size)
+        return from_lists + self._rows[self._row_of[terms[self._is_common[terms]]]].sum(axis=0)
 
 
 def pack_by_retrieval(
@@ -130,8 +137,8 @@ def pack_by_retrieval(
         return _pack_shard(shard, corpus, sequence_tokens)
 
     shards = max(ceil(token_count / (sequence_tokens * shard_sequences)), 1)
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(shards / _SHARDS_PER_TASK), min(shards, 4 * cores))
+    least_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil(shards / _SHARDS_PER_TASK), min(shards, least_tasks))
     dealt = _with_shard(tokenized.where(F.isnotnull("doc_tokens")).drop("term", "holders"), shards, token_count)
     dealt = dealt.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
     return dealt.groupBy("task", "shard").applyInArrow(pack, from_arrow_schema(_PIECES))
