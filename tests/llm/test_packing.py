@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, prose
@@ -104,6 +105,13 @@ def test_copies_are_spread_over_shards_whatever_the_partitioning(spark):
     assert_same_rows(pack_by_retrieval(documents.repartition(3), sequence_tokens=256, shard_sequences=20), pieces)
 
 
+def test_very_many_empty_texts_do_not_crowd_one_shard(spark):
+    empty = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit(None).alias("text"))
+    shards = pack_by_retrieval(empty).groupBy(F.shiftright("sequence_id", 32)).count().collect()
+
+    assert sum(size for _, size in shards) == 100_000 > 6 * max(size for _, size in shards)
+
+
 def test_odd_rows_come_back_from_their_sequences(odd_documents, odd_rows, ids_of):
     pieces = pack_by_retrieval(odd_documents, shard_sequences=8)
     joined = {row.sequence_id: row for row in sequences(pieces, pad_id=7).collect()}

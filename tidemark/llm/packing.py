@@ -34,6 +34,8 @@ _TERMS = 2**16
 _COMMON_SHARE = 1 / 20
 _BLOCK_BYTES = 32 * 2**20
 _SHARDS_PER_TASK = 32
+# However short documents are, a shard gets no more than so many for each of the sequences that it has room for.
+_DOCUMENTS_PER_SEQUENCE = 32
 # A sequence is numbered within its shard, and the shard's number fills the bits above.
 _SEQUENCE_BITS = 32
 
@@ -126,8 +128,10 @@ def pack_by_retrieval(
     tokenizer = BatchTokenizer.from_file(tokenizer_path or default_tokenizer_path())
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     tokenized = texts.mapInArrow(partial(_tokenize, tokenizer, end_id), from_arrow_schema(_TOKENIZED))
-    totals = F.count("doc_tokens"), F.coalesce(F.sum("doc_tokens"), F.lit(0))
-    tokenized, _, document_count, token_count = measure(tokenized, *totals, store=spool)
+    is_document = F.isnotnull("doc_tokens")
+    load = F.when(is_document, F.greatest("doc_tokens", F.lit(sequence_tokens // _DOCUMENTS_PER_SEQUENCE)))
+    totals = F.count("doc_tokens"), *(F.nvl(F.sum(size), F.lit(0)) for size in ("doc_tokens", load))
+    tokenized, _, document_count, token_count, total_load = measure(tokenized, *totals, store=spool)
 
     held = tokenized.where(F.isnotnull("term")).groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(held["term"].to_numpy(), held["holders"].to_numpy(), _TERMS)
@@ -136,10 +140,10 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, corpus, sequence_tokens)
 
-    shards = max(ceil(token_count / (sequence_tokens * shard_sequences)), 1)
+    shards = max(ceil(total_load / (sequence_tokens * shard_sequences)), 1)
     least_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(ceil(shards / _SHARDS_PER_TASK), min(shards, least_tasks))
-    dealt = _with_shard(tokenized.where(F.isnotnull("doc_tokens")).drop("term", "holders"), shards, token_count)
+    dealt = _with_shard(tokenized.where(is_document).withColumn("load", load), shards, total_load)
     dealt = dealt.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
     return dealt.groupBy("task", "shard").applyInArrow(pack, from_arrow_schema(_PIECES))
 
@@ -204,15 +208,15 @@ def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
-def _with_shard(tokenized: DataFrame, shards: int, token_count: int) -> DataFrame:
-    """Lay the topics end to end, each as long as its tokens, and cut the line into equal shards.
+def _with_shard(tokenized: DataFrame, shards: int, total_load: int) -> DataFrame:
+    """Lay the topics end to end, each as long as its ``load``, and cut the line into equal shards.
 
     A document lies anywhere along its topic, so a large topic is split. There are at most ``_TERMS`` topics.
     """
-    topics = tokenized.groupBy("topic").agg(F.sum("doc_tokens").alias("extent")).coalesce(1)
+    topics = tokenized.groupBy("topic").agg(F.sum("load").alias("extent")).coalesce(1)
     topics = topics.withColumn("beginning", F.sum("extent").over(Window.orderBy("topic")) - F.col("extent"))
     place = F.col("beginning") + draw("shard", "doc_id", "doc_tokens") * F.col("extent")
-    shard = F.floor(place / max(token_count, 1) * shards)
+    shard = F.floor(place / max(total_load, 1) * shards)
     return tokenized.join(F.broadcast(topics), "topic").select("doc_id", "ids", "doc_tokens", shard.alias("shard"))
 
 
