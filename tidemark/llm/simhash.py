@@ -10,7 +10,7 @@ but cut again by a ring over those bits, until all are small. No link is lost, a
 fingerprint are bounded however large or skewed the corpus is.
 """
 
-from collections.abc import Iterable, Iterator
+import json
 from functools import reduce
 from itertools import islice, repeat
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.joins import look_up
 from tidemark.distributed.staging import measure, spool
 from tidemark.llm.components import connected_components
-from tidemark.llm.corpus import IDENTITY, chosen_rows, constant_table, identity, over_texts
+from tidemark.llm.corpus import IDENTITY, chosen_rows, identity, over_texts
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -31,6 +31,7 @@ BUCKET_ROWS = 256
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
+_RINGS = "map<string, array<struct<rest long, chain array<long>>>>"
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -97,13 +98,14 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_rows: int = B
     """
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}, not {max_distance}")
-    spark, segments = fingerprints.sparkSession, max_distance + 1
+    segments = max_distance + 1
     # Within a bucket, fingerprints agree in all but their ``free`` bits.
     pending, masks, found = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free")), [-1], []
     while masks:
-        rings = constant_table(spark, _rings(masks, segments), "free long, rest long, chain array<long>")
+        rings = F.from_json(F.lit(json.dumps({mask: _chains(mask, segments) for mask in masks})), _RINGS)
         bucket = F.struct("rest", F.col("fingerprint").bitwiseAND(F.bitwise_not("rest")).alias("agreed"))
-        entries = pending.join(F.broadcast(rings), "free").select("fingerprint", "chain", bucket.alias("bucket"))
+        entries = pending.select("fingerprint", F.inline(rings[F.col("free").cast("string")]))
+        entries = entries.select("fingerprint", "chain", bucket.alias("bucket"))
         crowded = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
         crowded = crowded.where((F.col("crowd") > bucket_rows) & (F.bit_count("bucket.rest") >= segments))
         crowded, crowded_count, masks = measure(crowded, F.collect_set("bucket.rest"))
@@ -116,13 +118,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_rows: int = B
     return reduce(DataFrame.unionByName, found)
 
 
-def _rings(masks: Iterable[int], segments: int) -> Iterator[tuple[int, int, list[int]]]:
-    """For each mask of free bits and each segment of them: the mask, its other bits, and the ring from there."""
-    for mask in masks:
-        bits = np.int64(1) << np.array([bit for bit in range(BITS) if mask >> bit & 1])
-        ring = [np.bitwise_or.reduce(part).item() for part in np.array_split(bits, segments)]
-        for start in range(segments):
-            yield mask, mask & ~ring[start], ring[start:] + ring[:start]
+def _chains(mask: int, segments: int) -> list[dict]:
+    """Cut the bits of a mask into a ring. For each segment: the ``rest`` of the bits, and the ``chain`` from there."""
+    bits = np.int64(1) << np.array([bit for bit in range(BITS) if mask >> bit & 1])
+    ring = [np.bitwise_or.reduce(part).item() for part in np.array_split(bits, segments)]
+    return [{"rest": mask & ~ring[start], "chain": ring[start:] + ring[:start]} for start in range(segments)]
 
 
 def _search_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
