@@ -12,6 +12,7 @@ among many words, the few bytes that an insult saves are lost in the noise.
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, islice, product
 from random import Random
 
@@ -117,7 +118,7 @@ def train_toxicity_model(
         def tallies(texts: list[str], folds: list[int]) -> Iterator[np.ndarray]:
             return (held_out[fold].tally(windows_of(text, window_words)) for text, fold in zip(texts, folds))
 
-        tallied = examples.select("family", "toxic", over_texts(tallies, "array<long>", "fold").alias("tally"))
+        tallied = examples.select("family", "toxic", over_texts(tallies, "array<int>", "fold").alias("tally"))
         tallied = tallied.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
     counts = tallied["tally"].combine_chunks().flatten().to_numpy().reshape(-1, _GRID**2)
     return ToxicityModel(final, window_words, *_calibrate(counts, tallied["toxic"].to_numpy().astype(float)))
@@ -156,8 +157,8 @@ def _train_pairs(occurrences: DataFrame) -> list[DictionaryPair]:
         return F.struct(F.count_if(is_used & is_toxic).alias("bad"), F.count_if(is_used & ~is_toxic).alias("good"))
 
     def best(windows: DataFrame, merit: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("left_out").orderBy(F.desc(merit), "window"))
-        return windows.withColumn("rank", rank).where(F.col("rank") <= _TRAINING_WINDOWS)
+        ranked = (windows.where(F.col("left_out") == n).orderBy(F.desc(merit), "window") for n in variants)
+        return reduce(DataFrame.union, (one.limit(_TRAINING_WINDOWS) for one in ranked))
 
     def dictionaries(windows: DataFrame) -> list[bytes]:
         rows = sorted(windows.select("left_out", "window").collect())
