@@ -65,10 +65,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     ``labels`` has a ``doc_id`` and a ``label``; rows with a null in either are left out. An id that comes
     twice gives one example, with its greatest label and text.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    ticket = draw("sample", "doc_id")
+    known, ticket = labels.select("doc_id", "label").dropna(), draw("sample", "doc_id")
     likely = known.where(ticket < 2 * limit / max(known.count(), 1))
-    chosen = likely.orderBy(ticket, "doc_id").limit(limit)
+    chosen = likely.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(ticket, "doc_id").limit(limit)
     examples = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
