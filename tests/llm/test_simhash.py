@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import column_of, documents_of, prose, table_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, conf
 from tidemark.llm import queries
 from tidemark.llm.components import connected_components
 from tidemark.llm.simhash import close_pairs, drop_near_copies, fingerprint, near_copy_groups, within_budgets
@@ -32,6 +32,7 @@ def test_report_equals_a_search_over_all_pairs(spark, recorded):
     assert_same_rows(queries.simhash_groups(spark, recorded.path), expected)
 
 
+@pytest.mark.usefixtures("small_tasks")
 @pytest.mark.parametrize(("max_distance", "bucket_rows"), [(0, 256), (2, 10_000), (2, 20), (3, 100)])
 def test_every_close_pair_is_found_however_often_buckets_are_cut(spark, max_distance, bucket_rows):
     draw = Random(1)
@@ -68,6 +69,14 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     assert_same_rows(drop_near_copies(documents_of(spark, rows)), [rows[root] for root in set(roots.values())])
 
 
+def test_dropping_rows_shuffles_the_texts_once(spark, odd_documents, capsys):
+    with conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_near_copies(odd_documents).explain()
+
+    above_join, _, below_join = capsys.readouterr().out.partition("SortMergeJoin")
+    assert "Exchange" not in above_join and "Exchange" in below_join
+
+
 def test_odd_rows_each_get_their_group(odd_documents, odd_rows):
     found = near_copy_groups(odd_documents).select("doc_id", "component_id")
     kept = drop_near_copies(odd_documents)

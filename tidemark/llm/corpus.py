@@ -74,8 +74,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
 
 def chosen_rows(documents: DataFrame, chosen: DataFrame, copies: Column | int = 1) -> DataFrame:
     """The ``documents`` whose ``IDENTITY`` is in ``chosen``, with all their columns, each ``copies`` times."""
-    wanted = chosen.select(F.struct(*IDENTITY).alias("identity"), F.lit(copies).cast("int").alias("copies"))
-    rows = documents.select(F.struct(*identity()).alias("identity"), F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("copies"))
-    once = rows.join(wanted.where("copies > 0"), "identity").withColumn("repeat", repeat).where("repeat = 1")
+    # Keys without nulls let the join, and the removal of repeated rows after it, share one shuffle.
+    key = {"id": F.nvl("doc_id", F.lit(0)), "check": F.xxhash64("text_hash", F.isnull("doc_id"))}
+    wanted = chosen.withColumns(key).select(*key, F.lit(copies).cast("int").alias("copies"))
+    rows = documents.select(*identity(), F.struct("*").alias("row")).withColumns(key).select(*key, "row")
+    repeat = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    once = rows.join(wanted.where("copies > 0"), [*key]).withColumn("repeat", repeat).where("repeat = 1")
     return once.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
