@@ -32,7 +32,7 @@ END_ID = 1
 _K1, _B = 1.2, 0.75
 _TERMS = 2**16
 _COMMON_SHARE = 1 / 20
-_BLOCK_BYTES = 32 * 2**20
+_BLOCK_BYTES, _CHUNK_ROWS = 48 * 2**20, 1024
 _SHARDS_PER_TASK = 32
 # However short documents are, a shard gets no more than so many for each of the sequences that it has room for.
 _DOCUMENTS_PER_SEQUENCE = 32
@@ -168,7 +168,7 @@ def _tokenize(tokenizer: BatchTokenizer, end_id: int, batches: Iterable[pa.Recor
     holders = np.zeros(_TERMS, np.int64)
     for block in _blocks(batches):
         encoded = pa.table({"doc_id": block["doc_id"], "ids": tokenizer.encode(block["text"])})
-        for some in encoded.to_batches(max_chunksize=1024):
+        for some in encoded.to_batches():
             lengths = some["ids"].value_lengths().to_numpy().astype(np.int64) + 1
             ids = np.insert(some["ids"].flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
             holders += np.bincount(_term_counts(ids, lengths)[1], minlength=_TERMS)
@@ -183,9 +183,9 @@ def _tokenized(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather small batches, since the more text is tokenized at once, the more of its words are repeats."""
+    """Tables of many small chunks. The more text is tokenized at once, the more of its words are repeats."""
     gathered, size = [], 0
-    for batch in batches:
+    for batch in (whole.slice(start, _CHUNK_ROWS) for whole in batches for start in range(0, len(whole), _CHUNK_ROWS)):
         if gathered and size + batch.nbytes > _BLOCK_BYTES:
             yield pa.Table.from_batches(gathered)
             gathered, size = [], 0

@@ -33,7 +33,7 @@ _PLAIN_WORD = r"^[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{17F}\
 _MARKS = '!"#$%&()*+,-./:;=?@[\\]^_`{}~'
 
 _WORDS_PER_LINE = 128
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
 
 
 def default_tokenizer_path() -> str:
@@ -68,14 +68,18 @@ class BatchTokenizer:
     def __reduce__(self) -> tuple:
         return type(self), (self._definition,)
 
-    def encode(self, texts: pa.ChunkedArray) -> pa.ListArray:
-        """The ids of each of the non-null texts, without special tokens around them."""
-        if not self.by_word:
-            return _encode_each(self._whole, texts)
-        words = pc.ascii_split_whitespace(texts)
-        word_counts = pc.list_value_length(words).to_numpy()
-        words = pc.dictionary_encode(pc.list_flatten(words)).combine_chunks()
-        return _concatenated(self._encode_words(words.dictionary).take(words.indices), word_counts)
+    def encode(self, texts: pa.ChunkedArray) -> pa.ChunkedArray:
+        """The ids of each of the non-null texts, without special tokens around them.
+
+        The chunks share their words, but only one at a time is spelt out word by word.
+        """
+        if not self.by_word or not texts.num_chunks:
+            return pa.chunked_array([_encode_each(self._whole, chunk) for chunk in texts.chunks], IDS)
+        split = map(pc.ascii_split_whitespace, texts.chunks)
+        counts, coded = zip(*((words.value_lengths(), words.flatten().dictionary_encode()) for words in split))
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        known = self._encode_words(coded[0].dictionary)
+        return pa.chunked_array([_concatenated(known.take(words.indices), n) for words, n in zip(coded, counts)])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A plain word's letters go straight to the model. Its marks, and any other word, take all the steps."""
@@ -107,7 +111,7 @@ def _encodes_by_word(parts: dict) -> bool:
     )
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     calls = batched(texts.to_pylist(), _TEXTS_PER_CALL)
     encoded = (tokenizer.encode_batch_fast(list(some), add_special_tokens=False) for some in calls)
     return pa.chunked_array([pa.array([one.ids for one in some], IDS) for some in encoded], IDS).combine_chunks()
@@ -121,6 +125,6 @@ def _after(words: pa.Array, skipped_bytes: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data).take(np.arange(1, len(cuts), 2))
 
 
-def _concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+def _concatenated(lists: pa.ListArray, counts: np.ndarray | pa.Array) -> pa.ListArray:
     """Join consecutive lists, so many at a time."""
     return pa.ListArray.from_arrays(lists.offsets.take(np.append(0, np.cumsum(counts))), lists.values)
