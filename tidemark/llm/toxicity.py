@@ -37,7 +37,7 @@ _MIN_LIFT, _MIN_EVIDENCE = 20, 8.0
 # It must also have this share of the evidence of the best window beside it, or it has only been in bad company.
 _MIN_CREDIT = 0.3
 # Compressed lengths and savings are counted in a square of so many bytes; greater ones lie on its edge.
-_GRID = 12
+_GRID = 8
 _TIERS = 2
 _REMEMBERED_WINDOWS = 400_000
 
@@ -72,9 +72,11 @@ class DictionaryPair(dict):
         if len(self) >= _REMEMBERED_WINDOWS:
             self.clear()
         padded = _BORDER + window + _BORDER + _PADDING
-        toxic, ordinary = len(self._toxic(padded)), len(self._ordinary(padded))
-        length, saving = min(max(toxic - self._overhead, 0), _GRID - 1), min(max(ordinary - toxic, 0), _GRID - 1)
-        cell = length * _GRID + saving
+        toxic = len(self._toxic(padded))
+        length = min(max(toxic - self._overhead, 0), _GRID - 1)
+        # No threshold reaches the edge of the grid, so a window that stays so long needs no comparison.
+        saving = len(self._ordinary(padded)) - toxic if length < _GRID - 1 else 0
+        cell = length * _GRID + min(max(saving, 0), _GRID - 1)
         if len(window) <= _TRAINING_WINDOW_BYTES:
             self[window] = cell
         return cell
@@ -216,6 +218,6 @@ def _calibrate(tallies: np.ndarray, toxic: np.ndarray) -> tuple[list[tuple[int,
     """Add the threshold that explains the labels best, one tier at a time, and fit the weights for them."""
     thresholds: list[tuple[int, int]] = []
     for _ in range(_TIERS):
-        choices = product(range(_GRID), range(1, _GRID))
+        choices = product(range(_GRID - 1), range(1, _GRID))
         thresholds.append(min(choices, key=lambda one: fit_logistic(_features(tallies, [*thresholds, one]), toxic)[1]))
     return thresholds, fit_logistic(_features(tallies, thresholds), toxic)[0]
