@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -68,6 +70,16 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path, [])).collect() == []
 
 
+@pytest.mark.parametrize("report", [queries.retrieval_packing, queries.quality_verdicts])
+def test_bytes_that_are_not_utf8_stop_no_python_task(spark, tmp_path, report):
+    # Deliberately corrupted text, made up for the test.
+    broken = pa.array([b"half a letter \xc3 here"]).view(pa.string())
+    folder = write_corpus(tmp_path, [], [(1, 1, 0)])
+    pq.write_table(pa.table({"doc_id": [1], "text": broken}), tmp_path / "documents.parquet")
+
+    assert [row.doc_id for row in report(spark, folder).collect()] == [1]
+
+
 @pytest.mark.parametrize("report", WITHOUT_PYTHON)
 def test_reports_of_dataframe_functions_need_no_python_and_pair_no_rows(spark, tmp_path, capsys, report):
     report(spark, write_corpus(tmp_path, [(1, prose(1), "en")], [(1, 1, 0)])).explain()

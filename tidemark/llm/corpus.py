@@ -28,6 +28,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The text as Python can take it, with a replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
@@ -56,7 +61,7 @@ def over_texts(compute: Callable[..., Iterable], result_type: str, *others: Colu
                 columns = batch.slice(start, _TEXTS_AT_ONCE).flatten()
                 yield pa.array(list(compute(*(column.to_pylist() for column in columns))), arrow_type)
 
-    return computed(F.struct(whole_text().alias("text"), *others))
+    return computed(F.struct(decodable_text(), *others))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.distributed.staging import measure, spool
-from tidemark.llm.corpus import draw, whole_text
+from tidemark.llm.corpus import decodable_text, draw
 from tidemark.llm.tokenizing import BatchTokenizer, default_tokenizer_path
 
 SEQUENCE_TOKENS = 2048
@@ -126,7 +126,7 @@ def pack_by_retrieval(
     if sequence_tokens < 1 or shard_sequences < 1:
         raise ValueError("sequences and shards must have room for something")
     tokenizer = BatchTokenizer.from_file(tokenizer_path or default_tokenizer_path())
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), decodable_text())
     tokenized = texts.mapInArrow(partial(_tokenize, tokenizer, end_id), from_arrow_schema(_TOKENIZED))
     is_document = F.isnotnull("doc_tokens")
     load = F.when(is_document, F.greatest("doc_tokens", F.lit(sequence_tokens // _DOCUMENTS_PER_SEQUENCE)))
