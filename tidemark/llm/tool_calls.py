@@ -78,12 +78,14 @@ def _items(messages: DataFrame) -> DataFrame:
         "tool_call_id",
         F.xxhash64(role, listed, "tool_call_id").alias("tie"),
         F.from_json(listed, _CALLS).alias("calls"),
-        (~listed.rlike(r"^\s*(null)?\s*$")).alias("lists_calls"),
+        (~listed.rlike(r"^\s*+(null)?\s*+$")).alias("lists_calls"),
     )
+    only_calls = (F.col("text") == "") & (F.nvl(F.array_size("calls"), F.lit(0)) > 0)
+    read = read.withColumns({"only_calls": only_calls, "unreadable": F.col("lists_calls") & F.isnull("calls")})
     # A null stands before the calls for the text. An empty text before calls is no item.
     parts = read.select("*", F.posexplode(F.array_prepend(F.nvl("calls", F.array()), None)).alias("index", "call"))
     is_call, is_result = F.col("index") > 0, role.eqNullSafe("tool")
-    parts = parts.where(is_call | is_result | (F.col("text") != "") | (F.nvl(F.array_size("calls"), F.lit(0)) == 0))
+    parts = parts.where(is_call | is_result | ~F.col("only_calls"))
     call_id = F.when(is_call, F.col("call.id")).when(is_result, F.col("tool_call_id")).alias("call_id")
     return parts.select(
         "conv_id",
@@ -97,7 +99,7 @@ def _items(messages: DataFrame) -> DataFrame:
         F.col("call.name").alias("tool"),
         "call.arguments",
         F.array_sort(F.array_distinct(F.array_compact("call.depends_on"))).alias("depends_on"),
-        (F.col("lists_calls") & F.isnull("calls")).alias("unreadable"),
+        "unreadable",
     )
 
 
