@@ -9,7 +9,6 @@ from tidemark.distributed.sizing import rows_per_task
 from tidemark.distributed.staging import measure, spool, spooled
 from tidemark.functions.frames import Extent
 from tidemark.functions.instants import instant
-from tidemark.functions.wire_format import TEXT_FIELDS
 from tidemark.jobs.rejects import set_aside
 from tidemark.operators import producer
 from tidemark.operators.codec import accepted, encode, incomplete_reason, rejected
@@ -49,28 +48,30 @@ def outbox_records(outbox: DataFrame, runs: DataFrame, rejects_path: str) -> Dat
     events = look_up(outbox, options, "run_id", spread_by=["seq"])
     checked = events.withColumn("reason", F.coalesce(no_run, "reason", incomplete_reason()))
     set_aside(rejected(checked).distinct(), rejects_path)
-    return encode(_scheduled(accepted(checked), outbox.groupBy("run_id").agg(F.count("*").alias("event_count"))))
+    sizes = outbox.groupBy("run_id").agg(F.count("*").alias("event_count"))
+    return encode(_scheduled(outbox.where(incomplete_reason().isNull()), accepted(options), sizes))
 
 
 def synthetic_records(checked_runs: DataFrame) -> DataFrame:
     """The runs' synthetic events as outgoing records."""
     events = producer.with_synthetic_fields(producer.with_sequence_numbers(checked_runs))
     # The texts are made last, so that ordering shuffles only numbers.
-    return encode(producer.with_synthetic_fields(_scheduled(events.drop(*TEXT_FIELDS), checked_runs)))
+    scheduled = _scheduled(events.select("run_id", "seq", "event_time"), checked_runs, sizes=checked_runs)
+    return encode(producer.with_synthetic_fields(scheduled))
 
 
-def _scheduled(events: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each event once, with its place and time of sending. ``sizes`` has every run's ``event_count``.
+def _scheduled(events: DataFrame, runs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each event of the ``runs`` once, with its place and time of sending. ``sizes`` has their ``event_count``.
 
     One shuffle serves all of that for the runs that fit a task. The longer ones are cut into slices; there
-    is at most one of them for each task's worth of rows, so their ids are broadcast.
+    is at most one of them for each task's worth of rows, so their options are broadcast.
     """
     is_long = F.col("event_count") > rows_per_task(events.sparkSession)
     long_runs, long_count = measure(sizes.where(is_long).select("run_id"))
     short = events.join(F.broadcast(long_runs), "run_id", "left_anti") if long_count else events
-    ordered = producer.in_mode_order(short.repartition("run_id").distinct(), with_running_in_tasks)
-    scheduled = producer.with_send_times(ordered, with_running_in_tasks)
+    short = short.repartition("run_id").distinct().join(runs, "run_id")
+    scheduled = producer.with_send_times(producer.in_mode_order(short, with_running_in_tasks), with_running_in_tasks)
     if not long_count:
         return scheduled
-    long = spool(events.join(F.broadcast(long_runs), "run_id", "left_semi").distinct())
+    long = spool(events.join(F.broadcast(runs.join(long_runs, "run_id")), "run_id").distinct())
     return scheduled.unionByName(producer.with_send_times(spool(producer.in_mode_order(long))))
