@@ -14,7 +14,7 @@ from tidemark.streaming.window_count import WindowCountJob
 
 
 class ProgressCountJob(WindowCountJob):
-    """Also appends a row to ``progress`` for every batch that brings new records, after its firings are stored."""
+    """Also appends a row to ``progress`` for every batch that brings new records."""
 
     def __init__(
         self, spark: SparkSession, path: str, settings: WindowSettings = DEFAULT_SETTINGS, *, console: bool = False

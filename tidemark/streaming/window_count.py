@@ -60,7 +60,7 @@ class WindowCountJob(WindowJob):
         batch.append(self.quarantine, rejected(records))
         ledger = self.post(batch, accepted(records))
         if ledger.pane_count:
-            self._fire(ledger.new_panes().withColumn("line", summary_line()), batch.label)
+            batch.start(self._fire, ledger.new_panes().withColumn("line", summary_line()), batch.label)
         return ledger
 
     def _fire(self, panes: DataFrame, label: str) -> None:
