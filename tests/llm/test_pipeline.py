@@ -13,6 +13,7 @@ from tests.llm.corpora import prose, write_corpus
 from tests.support import assert_same_rows
 from tidemark.distributed.staging import spool
 from tidemark.llm import queries
+from tidemark.llm.__main__ import main
 from tidemark.llm.corpus import DOCUMENTS
 from tidemark.llm.packing import pack_by_retrieval, sequences
 
@@ -65,6 +66,12 @@ def test_odd_rows_pass_all_stages_without_labels(spark, tmp_path, odd_documents,
     assert docs.where("start = 0").count() == len({brute_force.fingerprint(text) for _, text in odd_rows})
 
 
+def test_a_report_runs_from_the_command_line(spark, tmp_path):
+    main(["copies", "--tables", write_corpus(tmp_path, [(1, "same"), (2, "same")]), "--output", str(tmp_path / "out")])
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("doc_id", "kept"), [(1, False), (2, True)])
+
+
 @pytest.mark.parametrize("report", [*WITHOUT_PYTHON, *WITH_PYTHON, corpus_pipeline.run])
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path, [])).collect() == []

@@ -50,8 +50,9 @@ def find_licenses(
     Diagonals up to ``max_drift`` words apart are merged. Every place of an exact template is a notice; of
     other notices that overlap, only the best is, and on a tie that of the earlier template.
 
-    Null and empty texts have no words and no notices. Rows equal in id and text are one document, a null id
-    is an id like any other, other columns are ignored, and an empty table gives an empty one.
+    Null and empty texts have no words and no notices, and texts may have any length. Rows equal in id and
+    text are one document, a null id is an id like any other, other columns are ignored, and an empty table
+    gives an empty one.
     """
     places = _template_grams(documents.sparkSession, templates, gram_words)
     grams = _grams(documents.select(*identity(), _words(whole_text())), gram_words)

@@ -31,8 +31,9 @@ def find_personal_data(
     Without a ``classifier``, one is trained on these documents. It adds the candidates whose probability
     is at least ``threshold``, unless they lie within another span. The rules' spans may overlap.
 
-    Null and empty texts have no spans. Rows equal in id and text are one document, a null id is an id like
-    any other, other columns are ignored, and an empty table gives an empty one.
+    Spans with the same start are in the order of ``FORMS``. Null and empty texts have no spans, and texts may
+    have any length. Rows equal in id and text are one document, a null id is an id like any other, other
+    columns are ignored, and an empty table gives an empty one.
     """
     voted = voted_candidates(documents)
     if classifier is None:

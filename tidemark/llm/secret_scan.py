@@ -122,8 +122,10 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """For every row, its ``doc_id`` and the ``spans`` of the secrets in its whole text.
 
     The span of a rule is its whole match, and the rules' spans may overlap each other. The model adds the
-    tokens that lie within none of them. Null and empty texts have no spans. Repeated rows and null ids
-    each get their result, other columns are ignored, and an empty table gives an empty one.
+    tokens that lie within none of them. Spans with the same start are in the order of ``RULES``, the model's last.
+
+    Null and empty texts have no spans, and texts may have any length. Repeated rows and null ids each get
+    their result, other columns are ignored, and an empty table gives an empty one.
     """
     return documents.select("doc_id", over_texts(lambda texts: map(model.spans, texts), SPANS_TYPE).alias("spans"))
 

@@ -110,6 +110,7 @@ def train_toxicity_model(
     """
     sample = labelled_sample(documents, labels, max_examples)
     windows = over_texts(lambda texts: (list(windows_of(text, window_words)) for text in texts), "array<binary>")
+    # Texts that share their three least hashes are one family, which must not vouch for itself across folds.
     family = F.xxhash64(F.slice(F.sort_array(F.transform(windows, lambda window: F.xxhash64(window))), 1, 3))
     examples = sample.select(family.alias("family"), (F.col("label") > 0).alias("toxic"), "text")
     examples = examples.groupBy("family", "toxic").agg(F.max("text").alias("text"))
@@ -129,8 +130,9 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, its ``doc_id`` and a ``score`` from 0 to 1 that depends on its whole text alone.
 
-    A null text is empty, and scores like any text without a hit. Repeated rows and null ids each get
-    their result, other columns are ignored, and an empty table gives an empty one.
+    A null text is empty, and scores like any text without a hit. Texts may have any length, and equal texts
+    score the same. Repeated rows and null ids each get their result, other columns are ignored, and an
+    empty table gives an empty one.
     """
     return documents.select("doc_id", over_texts(model.scores, "double").alias("score"))
 
@@ -144,6 +146,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, window_log=16, hash_log=15, chain_log=15, search_log=7, min_match=4
     )
+    # Zstandard indexes neither the last eight bytes of a dictionary, nor one that is shorter than that.
     dictionary = zstandard.ZstdCompressionDict(content + b"\n" * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
