@@ -213,7 +213,7 @@ def _with_shard(tokenized: DataFrame, shards: int, total_load: int) -> DataFrame
 
     A document lies anywhere along its topic, so a large topic is split. There are at most ``_TERMS`` topics.
     """
-    topics = tokenized.groupBy("topic").agg(F.sum("load").alias("extent")).coalesce(1)
+    topics = tokenized.groupBy("topic").agg(F.sum("load").alias("extent")).repartition(1)
     topics = topics.withColumn("beginning", F.sum("extent").over(Window.orderBy("topic")) - F.col("extent"))
     place = F.col("beginning") + draw("shard", "doc_id", "doc_tokens") * F.col("extent")
     shard = F.floor(place / max(total_load, 1) * shards)
