@@ -50,6 +50,8 @@ def with_sliding_sums(
         stays = F.col(SLICE) == F.col("_exit_slice")
         return placed.select(*keys, *ids, stays.alias("_stays"), fan_out(entries, exits))
 
+    own_changes = changes(rows)
+    cheap_changes = own_changes if source is rows else changes(source)
     so_far = slices.window().orderBy("_at")
     expired = so_far.rangeBetween(Window.unboundedPreceding, -lifetime)
 
@@ -58,10 +60,10 @@ def with_sliding_sums(
         return F.sum(name).over(so_far) - F.coalesce(gone, F.lit(0))
 
     scanned = (
-        slices.distribute(changes(rows).where(F.col("_enters") | ~F.col("_stays")))
+        slices.distribute(own_changes.where(F.col("_enters") | ~F.col("_stays")))
         .withColumns({name: in_slice(name) for name in sums})
         .where("_enters")
     )
     totals = {name: running_sum(name) for name in sums}
-    completed = add_other_slices(scanned, changes(source), slices, totals, tied_by="_at")
+    completed = add_other_slices(scanned, cheap_changes, slices, totals, tied_by="_at")
     return completed.select(*rows.columns, *sums)
