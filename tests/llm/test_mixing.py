@@ -61,7 +61,10 @@ def test_without_repeats_the_scarcest_domain_sets_the_total(classifier, unseen):
     tokens = expected_tokens(rows)
 
     assert [tokens[name] / tokens["fr"] for name in ("en", "de")] == pytest.approx([0.5, 0.5], abs=0.01)
-    assert min(row.rate for row in rows if row.posteriors["fr"] > 0.99) > 0.98
+    french = [row for row in rows if max(row.posteriors, key=row.posteriors.get) == "fr"]
+    supply = sum(row.tokens * row.posteriors["fr"] for row in french)
+    assert tokens["fr"] == pytest.approx(supply, rel=2e-3)
+    assert max(row.copies for row in rows) == 1
 
 
 def test_targets_out_of_reach_leave_rates_at_their_bounds(classifier, unseen):
