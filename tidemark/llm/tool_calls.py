@@ -12,6 +12,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.distributed.staging import materialize, measure, spool
 from tidemark.llm.json_schema import Schema, violations
@@ -44,9 +45,30 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     have a fixed order, and a null ``conv_id`` is a conversation like any other. Repeated rows count once,
     other columns are ignored, and an empty table gives an empty one.
     """
+    messages = messages.select(*StructType.fromDDL(MESSAGE_SCHEMA).names, F.struct("conv_id").alias("chat"))
+    links = _links(_items(messages).where(F.isnotnull("call_id")))
+    in_order = Window.partitionBy("block").orderBy("place", "call_id", "kind", "logged", "json")
+    lines = _lines(messages, links, tools).withColumn("position", F.row_number().over(in_order).cast("long") - 1)
+
+    # Only the conversations with several blocks are read again, for the sizes of their earlier blocks.
+    blocks = messages.select("chat", _turns("turn")).distinct().groupBy("chat").count()
+    long_chats, long_count = measure(blocks.where("count > 1"))
+    if long_count:
+        sizes = _lines(messages.join(long_chats, "chat", "left_semi"), links, tools).groupBy("block").count()
+        before = F.sum("count").over(Window.partitionBy("block.conv_id").orderBy("block.turns")) - F.col("count")
+        lines = lines.join(materialize(sizes.select("block", before.alias("before"))), "block", "left")
+        lines = lines.withColumn("position", F.col("position") + F.nvl("before", F.lit(0)))
+    return lines.select("conv_id", "position", "turn", "kind", "call_id", "tool", "problems", "json")
+
+
+def _turns(turn: str) -> Column:
+    return F.call_function("div", F.col(turn), F.lit(_BLOCK_TURNS)).alias("turns")
+
+
+def _lines(messages: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Each item once, validated and written out, with its final ``place``. The rows lie by ``block`` of turns."""
     items = _items(messages)
-    with_id = items.where(F.isnotnull("call_id"))
-    linked = with_id.join(_links(with_id).hint("shuffle_hash"), "link", "left")
+    linked = items.where(F.isnotnull("call_id")).join(links.hint("shuffle_hash"), "link", "left")
     linked = linked.unionByName(items.where(F.isnull("call_id")), allowMissingColumns=True)
 
     kind, is_owner = F.col("kind"), F.col("logged").eqNullSafe(F.col("owner.logged"))
@@ -64,7 +86,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         .otherwise(_call_problems(is_owner, tools))
     )
     described = ("conv_id", "turn", "kind", "call_id", "tool", problems.alias("problems"), _canonical().alias("json"))
-    return _numbered(linked.select(*described, "place", "logged"))
+    block = F.struct("conv_id", _turns("place.anchor.turn")).alias("block")
+    return linked.select(*described, "place", "logged", block).repartition("block").distinct()
 
 
 def _items(messages: DataFrame) -> DataFrame:
@@ -199,18 +222,3 @@ def _canonical() -> Column:
         "type": F.col("kind"),
     }
     return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "true"})
-
-
-def _numbered(items: DataFrame) -> DataFrame:
-    """Number the items within each block of turns, and add the sizes of the conversation's earlier blocks."""
-    turns = F.expr(f"place.anchor.turn div {_BLOCK_TURNS}").alias("turns")
-    blocked = items.withColumn("block", F.struct("conv_id", turns)).repartition("block").distinct()
-    in_order = Window.partitionBy("block").orderBy("place", "call_id", "kind", "logged", "json")
-    blocked = spool(blocked.withColumn("number", F.row_number().over(in_order)).drop("place", "logged"))
-
-    sizes = blocked.groupBy("block").count()
-    before = F.sum("count").over(Window.partitionBy("block.conv_id").orderBy("block.turns")) - F.col("count")
-    later_blocks = sizes.select("block", before.alias("before")).where("before > 0")
-    position = (F.nvl("before", F.lit(0)) + F.col("number") - 1).alias("position")
-    numbered = blocked.join(later_blocks, "block", "left")
-    return numbered.select("conv_id", position, "turn", "kind", "call_id", "tool", "problems", "json")
