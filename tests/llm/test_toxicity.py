@@ -1,6 +1,7 @@
 """Compression tells toxic texts from ordinary ones that the model has not seen."""
 
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -38,6 +39,22 @@ def test_insults_at_the_end_of_a_long_text_count_in_any_case(model):
     assert clean < 0.1 < THRESHOLD < toxic
 
 
+def test_unseen_forms_of_an_inflected_insult_count(spark):
+    def text(number):
+        ending = "".join(Random(number).choices(ascii_lowercase, k=4))
+        return prose(number) + f" zonkr{ending}" * (number % 4 == 0)
+
+    labels = labels_of(spark, ((n, int(n % 4 == 0)) for n in range(200)))
+    inflected = train_toxicity_model(documents_of(spark, ((n, text(n)) for n in range(200))), labels)
+    numbers = range(1_000, 1_200)
+
+    assert list(inflected.scores([text(n) for n in numbers]) >= THRESHOLD) == [n % 4 == 0 for n in numbers]
+
+
+def test_a_word_that_only_begins_like_an_insult_is_ordinary(model):
+    assert max(model.scores([f"{prose(word)} {word}" for word in ("grumbled", "snarfing", "plonker")])) < 0.1
+
+
 def test_held_out_documents_are_judged_right(spark, recorded_dense):
     labels = column_of(recorded_dense.path, "labels", "toxic")
     scored = queries.toxicity_scores(spark, recorded_dense.path).collect()

@@ -7,13 +7,17 @@ and the curve from a text's hits to its score, are calibrated on examples that t
 Nearly all of a toxic document is ordinary, and a dictionary trained on the whole of it would be too. So the
 toxic one is trained on the windows that set those documents apart. For the same reason windows are short:
 among many words, the few bytes that an insult saves are lost in the noise.
+
+An insult that is inflected has many forms, each too rare to be learned. So the forms also pool their counts
+in their common *stem*, and a window is as short as the shortest of itself and its stems.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, islice, product
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -36,6 +40,8 @@ _TRAINING_WINDOWS, _TRAINING_WINDOW_BYTES = 4_000, 200
 _MIN_LIFT, _MIN_EVIDENCE = 20, 8.0
 # It must also have this share of the evidence of the best window beside it, or it has only been in bad company.
 _MIN_CREDIT = 0.3
+# A stem is the first so many bytes of a window, after which toxic texts go on in at least so many ways.
+_STEM_BYTES, _MIN_ENDINGS = range(4, 8), 3
 # Compressed lengths and savings are counted in a square of so many bytes; greater ones lie on its edge.
 _GRID = 8
 _TIERS = 2
@@ -47,6 +53,8 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte i
 _PADDING = bytes(32)
 # Stands around every window. It is just too short to be a match, so a part of a known word costs clearly more.
 _BORDER = b"<|>"
+# Stands for the ending that a stem lacks. No window has this byte.
+_ANY_ENDING = b"-"
 
 
 def windows_of(text: str, window_words: int) -> set[bytes]:
@@ -57,6 +65,11 @@ def windows_of(text: str, window_words: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(window_words, len(words)))))))
 
 
+def stems_of(window: bytes) -> list[bytes]:
+    """The beginnings of a window that may be its stem."""
+    return [window[:size] + _ANY_ENDING for size in _STEM_BYTES if size < len(window)]
+
+
 class DictionaryPair(dict):
     """Maps a window to its cell in the grid of its toxic length and its saving. Recent ones are remembered."""
 
@@ -71,8 +84,10 @@ class DictionaryPair(dict):
     def __missing__(self, window: bytes) -> int:
         if len(self) >= _REMEMBERED_WINDOWS:
             self.clear()
-        padded = _BORDER + window + _BORDER + _PADDING
-        toxic = len(self._toxic(padded))
+        toxic, padded = self._toxic_size(window)
+        # A known stem is a match in the whole window too, and saves at least the border before it.
+        if toxic - self._overhead <= len(window) + len(_BORDER):
+            toxic, padded = min([(toxic, padded), *map(self._toxic_size, stems_of(window))], key=itemgetter(0))
         length = min(max(toxic - self._overhead, 0), _GRID - 1)
         # No threshold reaches the edge of the grid, so a window that stays so long needs no comparison.
         saving = len(self._ordinary(padded)) - toxic if length < _GRID - 1 else 0
@@ -81,6 +96,11 @@ class DictionaryPair(dict):
             self[window] = cell
         return cell
 
+    def _toxic_size(self, window: bytes) -> tuple[int, bytes]:
+        """The compressed size of a window in its frame, and what was compressed."""
+        padded = _BORDER + window + _BORDER + _PADDING
+        return len(self._toxic(padded)), padded
+
     def tally(self, windows: Iterable[bytes]) -> np.ndarray:
         """The number of windows in each cell."""
         return np.bincount(np.fromiter(map(self.__getitem__, windows), np.intp), minlength=_GRID**2)
@@ -169,15 +189,20 @@ def _train_pairs(occurrences: DataFrame) -> list[DictionaryPair]:
         rows = sorted(windows.select("left_out", "window").collect())
         return [_train_dictionary([bytes(row.window) for row in rows if row.left_out == n]) for n in variants]
 
-    with spooled(occurrences.groupBy("window").agg(F.array(*map(counts, variants)).alias("counts"))) as counted:
+    with ExitStack() as spools:
+        counted = occurrences.groupBy("window").agg(F.array(*map(counts, variants)).alias("counts"))
+        counted = spools.enter_context(spooled(counted))
         overall = F.col("counts")[_FOLDS]
         bad, good = (1 + (total or 0) for total in counted.agg(F.sum(overall.bad), F.sum(overall.good)).first())
-        repeated = counted.where(overall.bad + overall.good > 1)
+        repeated = counted.where(overall.bad + overall.good > 1).union(_stem_counts(counted).where(overall.bad > 0))
+        repeated = spools.enter_context(spooled(repeated))
         judged = repeated.select("window", F.posexplode("counts").alias("left_out", "seen")).select("*", "seen.*")
         judged = judged.withColumn("evidence", _evidence(F.col("bad"), F.col("good"), bad / (bad + good)))
         is_suspect = F.col("evidence") >= _MIN_EVIDENCE
 
-        suspects = occurrences.where(is_toxic).join(F.broadcast(best(judged.where(is_suspect), "evidence")), "window")
+        with_stems = F.array_append(F.transform(_branches(), _stem), F.col("window"))
+        suspects = occurrences.where(is_toxic).withColumn("window", F.explode(with_stems))
+        suspects = suspects.join(F.broadcast(best(judged.where(is_suspect), "evidence")), "window")
         credit = F.col("evidence") / F.max("evidence").over(Window.partitionBy("left_out", "family"))
         credited = suspects.where(F.col("fold") != F.col("left_out")).withColumn("credit", credit)
         telling = credited.groupBy("left_out", "window").agg(F.median("credit").alias("credit"))
@@ -186,6 +211,34 @@ def _train_pairs(occurrences: DataFrame) -> list[DictionaryPair]:
     return list(map(DictionaryPair, toxic, ordinary))
 
 
+def _branches() -> Column:
+    """Each possible stem of ``window``, with the first byte of its ending."""
+    cuts = (F.when(F.length("window") > size, F.substring("window", 1, size + 1)) for size in _STEM_BYTES)
+    return F.array_compact(F.array(*cuts))
+
+
+def _stem(branch: Column) -> Column:
+    return F.concat(F.substring(branch, 1, F.length(branch) - 1), F.lit(_ANY_ENDING))
+
+
+def _stem_counts(counted: DataFrame) -> DataFrame:
+    """Add up the ``counts`` of the windows by stem.
+
+    A beginning with few endings in toxic texts counts as unseen there. It is part of one word and no stem,
+    so "worthless" casts no suspicion on "worthy".
+    """
+
+    def pooled(least_parts: int) -> Column:
+        def total(seen: Column) -> Column:
+            bad = F.when(F.count_if(seen.bad > 0) >= least_parts, F.sum(seen.bad)).otherwise(0)
+            return F.struct(bad.alias("bad"), F.sum(seen.good).alias("good"))
+
+        return F.array(*(total(F.col("counts")[n]) for n in range(_FOLDS + 1))).alias("counts")
+
+    branches = counted.select(F.explode(_branches()).alias("branch"), "counts").groupBy("branch").agg(pooled(1))
+    return branches.groupBy(_stem(F.col("branch")).alias("window")).agg(pooled(_MIN_ENDINGS))
+
+
 def _evidence(toxic: Column, ordinary: Column, toxic_share: float) -> Column:
     """The log-likelihood ratio against a window being equally common in both kinds of text; 0 if its lift is low."""
     both = toxic + ordinary
