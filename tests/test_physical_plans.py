@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tidemark.jobs.publishing import outbox_records
+from tidemark.models.delays import attribute_delays
 from tidemark.operators import codec, panes, producer, trailing, watermarks, windows
 from tidemark.operators.lateness import classify
 from tidemark.sources.tables import ARRIVALS, OUTBOX, PRODUCER_RUNS, TOPIC_RECORDS
@@ -82,6 +83,13 @@ def test_latest_panes_take_one_aggregation_and_list_no_others(spark, recorded, p
     assert (steps.count("Exchange"), steps.count("Generate")) == (1, 0)
 
 
+def test_the_effects_of_runs_are_found_where_their_stored_delays_lie(spark, odd, plan_of):
+    plan = plan_of(attribute_delays(ARRIVALS.read(spark, odd.path), max_sweeps=2))
+
+    assert "deliveries" in plan
+    assert not re.search("Exchange|Join|event_arrivals", plan)
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_runs_that_fit_a_task_are_ordered_in_one_scan(spark, recorded, plan_of):
     short_runs = OUTBOX.read(spark, recorded.path).where("seq < 2")
