@@ -17,7 +17,6 @@ from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, islice, product
-from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -55,6 +54,8 @@ _PADDING = bytes(32)
 _BORDER = b"<|>"
 # Stands for the ending that a stem lacks. No window has this byte.
 _ANY_ENDING = b"-"
+# A match in the dictionary is written in up to so many bytes.
+_MATCH_BYTES = 4
 
 
 def windows_of(text: str, window_words: int) -> set[bytes]:
@@ -65,11 +66,6 @@ def windows_of(text: str, window_words: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(window_words, len(words)))))))
 
 
-def stems_of(window: bytes) -> list[bytes]:
-    """The beginnings of a window that may be its stem."""
-    return [window[:size] + _ANY_ENDING for size in _STEM_BYTES if size < len(window)]
-
-
 class DictionaryPair(dict):
     """Maps a window to its cell in the grid of its toxic length and its saving. Recent ones are remembered."""
 
@@ -84,10 +80,14 @@ class DictionaryPair(dict):
     def __missing__(self, window: bytes) -> int:
         if len(self) >= _REMEMBERED_WINDOWS:
             self.clear()
-        toxic, padded = self._toxic_size(window)
-        # A known stem is a match in the whole window too, and saves at least the border before it.
-        if toxic - self._overhead <= len(window) + len(_BORDER):
-            toxic, padded = min([(toxic, padded), *map(self._toxic_size, stems_of(window))], key=itemgetter(0))
+        padded = _framed(window)
+        toxic = len(self._toxic(padded))
+        # A known stem is a match in the whole window too, so what the window has saved bounds the stem's size.
+        longest = min(len(window) + len(_BORDER) + _MATCH_BYTES - (toxic - self._overhead), len(window) - 1)
+        for size in range(_STEM_BYTES.start, min(_STEM_BYTES.stop, longest + 1)):
+            stem = _framed(window[:size] + _ANY_ENDING)
+            if (shorter := len(self._toxic(stem))) < toxic:
+                toxic, padded = shorter, stem
         length = min(max(toxic - self._overhead, 0), _GRID - 1)
         # No threshold reaches the edge of the grid, so a window that stays so long needs no comparison.
         saving = len(self._ordinary(padded)) - toxic if length < _GRID - 1 else 0
@@ -96,11 +96,6 @@ class DictionaryPair(dict):
             self[window] = cell
         return cell
 
-    def _toxic_size(self, window: bytes) -> tuple[int, bytes]:
-        """The compressed size of a window in its frame, and what was compressed."""
-        padded = _BORDER + window + _BORDER + _PADDING
-        return len(self._toxic(padded)), padded
-
     def tally(self, windows: Iterable[bytes]) -> np.ndarray:
         """The number of windows in each cell."""
         return np.bincount(np.fromiter(map(self.__getitem__, windows), np.intp), minlength=_GRID**2)
@@ -162,6 +157,10 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(over_texts(model.scores, "double") < threshold)
 
 
+def _framed(window: bytes) -> bytes:
+    return _BORDER + window + _BORDER + _PADDING
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, window_log=16, hash_log=15, chain_log=15, search_log=7, min_match=4
