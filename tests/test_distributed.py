@@ -7,6 +7,8 @@ from random import Random
 from statistics import median_low
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tests.support import SECOND, assert_same_rows, conf, frame, grouped, rows_of
@@ -16,6 +18,7 @@ from tidemark.distributed.intervals import NO_END, aggregate_covering
 from tidemark.distributed.joins import GROUP_ROWS, join_back, look_up
 from tidemark.distributed.quantiles import exact_quantiles
 from tidemark.distributed.running import Frame, running_max, running_sum, with_running
+from tidemark.distributed.sizing import ROWS_PER_CALL, ROWS_PER_TASK
 from tidemark.distributed.slices import SLICE, Slices
 from tidemark.distributed.sliding_quantiles import ranked_values
 from tidemark.distributed.sliding_sums import with_sliding_sums
@@ -30,6 +33,8 @@ PLAIN_SHUFFLES = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 32,
 }
+CALL_ROWS = 90
+SMALL_CALLS_IN_LARGE_TASKS = {ROWS_PER_TASK: SIZE // 2, ROWS_PER_CALL: CALL_ROWS}
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +53,23 @@ def rows():
     ]
 
 
+@pytest.fixture
+def call_sizes(spark, monkeypatch):
+    """An accumulator that lists how many rows each call of a grouped Arrow function is given."""
+    sizes = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+    apply_to_pairs = PandasCogroupedOps.applyInArrow
+
+    def count_pairs(groups, function, schema):
+        def counted(left, right):
+            sizes.add((left.num_rows + right.num_rows,))
+            return function(left, right)
+
+        return apply_to_pairs(groups, counted, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", count_pairs)
+    return sizes
+
+
 def largest_task(result):
     tasks = rows_of(result.select("*", F.spark_partition_id().alias("task")))
     return max(Counter(row["task"] for row in tasks).values())
@@ -163,6 +185,28 @@ def test_any_rank_in_a_sliding_window(spark, rows):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(("span_s", "per_second"), [(9, 1), (SIZE // 2, 1), (1, SIZE // 3)])
+def test_a_large_task_finds_its_medians_in_small_calls(spark, rows, call_sizes, span_s, per_second):
+    counts = Counter((n // per_second * SECOND, row["value"]) for n, row in enumerate(rows))
+    values = [{"time": time, "value": value, "count": count} for (time, value), count in counts.items()]
+    windows = {
+        time: [value for other, value in counts.elements() if time - span_s * SECOND <= other <= time]
+        for time in grouped(values, "time")
+    }
+    expected = [(time, (len(window) + 1) // 2, median_low(window)) for time, window in windows.items()]
+    questions = [{"time": time, "rank": rank} for time, rank, _ in expected]
+
+    with conf(spark, SMALL_CALLS_IN_LARGE_TASKS):
+        result = ranked_values(
+            frame(spark, values, "time timestamp, value long, count long"),
+            frame(spark, questions, "time timestamp, rank long"),
+            span_s,
+            widest=max(map(len, windows.values())),
+        )
+        assert_same_rows(result, expected)
+    assert max(call_sizes.value) < 2 * CALL_ROWS
+
+
 def test_intervals_that_cover_a_point(spark, rows):
     stops = (NO_END if row["weight"] == 3 else row["time"] + 9 * row["weight"] for row in rows)
     intervals = [{"start": row["time"], "stop": stop, "value": row["value"]} for row, stop in zip(rows, stops)]

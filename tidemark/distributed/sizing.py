@@ -1,13 +1,14 @@
-"""How many rows one task, or one broadcast, may be given."""
+"""How many rows one task, one call of Python or one broadcast may be given."""
 
 from math import ceil
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tidemark.rowsPerTask"
+ROWS_PER_CALL = "spark.tidemark.rowsPerCall"
 BROADCAST_ROWS = "spark.tidemark.broadcastRows"
 
-# Bounds everything that has one entry per task, such as slice boundaries and their totals.
+# Bounds everything that has one entry per task or slice, such as slice boundaries and their totals.
 MAX_TASKS = 100_000
 # Fewer rows than this do not pay for a task of their own, even when cores are idle.
 _MIN_ROWS_PER_TASK = 10_000
@@ -17,6 +18,10 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def rows_per_call(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_CALL, "250000"))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
@@ -26,3 +31,14 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     needed = ceil(row_count / rows_per_task(spark))
     worthwhile = min(spark.sparkContext.defaultParallelism, ceil(row_count / _MIN_ROWS_PER_TASK))
     return min(max(needed, worthwhile, 1), MAX_TASKS)
+
+
+def call_count(spark: SparkSession, row_count: int) -> int:
+    """The number of slices in which to hand ``row_count`` rows to Python, equally many for each task.
+
+    Spark spills what a task cannot hold, but Python holds the rows of a call whole, with several arrays
+    of their length. So a larger task makes more calls, one after the other, and not larger ones.
+    """
+    tasks = task_count(spark, row_count)
+    per_task = ceil(row_count / (tasks * rows_per_call(spark)))
+    return min(tasks * max(per_task, 1), MAX_TASKS)

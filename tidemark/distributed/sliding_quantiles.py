@@ -7,6 +7,9 @@ The time line is cut into *stretches* of equal size. If no window is larger than
 gets the values that live in it and answers its own questions. Otherwise the values are cut into *bands*
 of equal size too: the stretches find the band that holds each answer, and the rank within it, and a
 second pass sends the questions to their bands. So a task's load does not grow with the window.
+
+Stretches and bands are sized for one call of Python, and a task takes several of them in turn. So the
+memory of Python does not grow with the table either.
 """
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.distributed.sizing import task_count
+from tidemark.distributed.sizing import call_count, task_count
 from tidemark.distributed.slices import SLICE, Slices
 from tidemark.distributed.staging import materialize, spool
 from tidemark.functions.frames import fan_out
@@ -36,21 +39,24 @@ def ranked_values(values: DataFrame, questions: DataFrame, span_s: int, widest:
     asked = questions.withColumns({"_at": F.unix_micros("time"), "_rank": F.col("rank")})
     lifetime = span_s * MICROS_PER_SECOND + 1
 
-    tasks = task_count(values.sparkSession, 2 * value_count + question_count)
-    if (value_count if widest is None else min(widest, value_count)) * tasks <= value_count:
-        answers = _answer_in_stretches(values, asked, lifetime, tasks, 2 * value_count + question_count)
+    row_count = 2 * value_count + question_count
+    tasks, calls = task_count(values.sparkSession, row_count), call_count(values.sparkSession, row_count)
+    if (value_count if widest is None else min(widest, value_count)) * calls <= value_count:
+        answers = _answer_in_stretches(values, asked, lifetime, tasks, calls, row_count)
     else:
-        answers = _answer_in_bands(values, asked, lifetime, tasks, value_count, question_count)
+        answers = _answer_in_bands(values, asked, lifetime, tasks, calls, value_count, question_count)
     return answers.select(*questions.columns, "value")
 
 
-def _stretches(values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, row_count: int) -> Slices:
+def _stretches(values: DataFrame, asked: DataFrame, lifetime: int, count: int, row_count: int) -> Slices:
     changes = values.select(F.explode(F.array("_at", F.col("_at") + lifetime)).alias("_at"))
-    return Slices.of(changes.unionByName(asked.select("_at")), ["_at"], tasks, row_count)
+    return Slices.of(changes.unionByName(asked.select("_at")), ["_at"], count, row_count)
 
 
-def _answer_in_stretches(values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, row_count: int) -> DataFrame:
-    stretches = _stretches(values, asked, lifetime, tasks, row_count)
+def _answer_in_stretches(
+    values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, calls: int, row_count: int
+) -> DataFrame:
+    stretches = _stretches(values, asked, lifetime, calls, row_count)
     entered = stretches.assign(values, "_first").withColumns({"_since": F.col("_at"), "_at": F.col("_at") + lifetime})
     alive = stretches.assign(entered, "_last").withColumn(SLICE, F.explode(F.sequence("_first", "_last")))
     entry, leave = {"_at": F.col("_since"), "count": F.col("count")}, {"_at": F.col("_at"), "count": -F.col("count")}
@@ -58,10 +64,10 @@ def _answer_in_stretches(values: DataFrame, asked: DataFrame, lifetime: int, tas
 
 
 def _answer_in_bands(
-    values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, value_count: int, question_count: int
+    values: DataFrame, asked: DataFrame, lifetime: int, tasks: int, calls: int, value_count: int, question_count: int
 ) -> DataFrame:
-    stretches = _stretches(values, asked, lifetime, tasks, 2 * value_count + question_count)
-    bands = Slices.of(values, ["value", "_at"], tasks, value_count)
+    stretches = _stretches(values, asked, lifetime, calls, 2 * value_count + question_count)
+    bands = Slices.of(values, ["value", "_at"], calls, value_count)
     changes = bands.assign(values, "_band").select(
         "_band",
         "value",
@@ -70,30 +76,30 @@ def _answer_in_bands(
             {"_at": F.col("_at") + lifetime, "count": -F.col("count")},
         ),
     )
-    located = spool(_find_bands(changes, asked, stretches))
+    located = spool(_find_bands(changes, asked, stretches, tasks))
 
-    # Quantiles move slowly, so most questions go to a few bands. Those get more than one task.
-    shares = F.ceil(F.count("*") / (question_count // tasks + 1)).cast("int")
-    last_task = F.sum("_tasks").over(Window.orderBy("_band")).cast("int")
+    # Quantiles move slowly, so most questions go to a few bands. Those get more than one call.
+    shares = F.ceil(F.count("*") / (question_count // calls + 1)).cast("int")
+    last_call = F.sum("_calls").over(Window.orderBy("_band")).cast("int")
     # One row per band, so at most MAX_TASKS.
-    demand = located.groupBy("_band").agg(shares.alias("_tasks")).withColumn("_last", last_task)
+    demand = located.groupBy("_band").agg(shares.alias("_calls")).withColumn("_last", last_call)
     demand = F.broadcast(materialize(demand))
     copied = changes.join(demand, "_band").withColumn(
-        SLICE, F.explode(F.sequence(F.col("_last") - F.col("_tasks") + 1, "_last"))
+        SLICE, F.explode(F.sequence(F.col("_last") - F.col("_calls") + 1, "_last"))
     )
     dealt = located.join(demand, "_band").withColumn(
-        SLICE, F.col("_last") - F.pmod(F.hash("_at"), "_tasks")
+        SLICE, F.col("_last") - F.pmod(F.hash("_at"), "_calls")
     )
-    return _answer(copied, dealt.drop("_band", "_tasks", "_last"), "value", 2 * tasks)
+    return _answer(copied, dealt.drop("_band", "_calls", "_last"), "value", 2 * tasks)
 
 
-def _find_bands(changes: DataFrame, asked: DataFrame, stretches: Slices) -> DataFrame:
+def _find_bands(changes: DataFrame, asked: DataFrame, stretches: Slices, tasks: int) -> DataFrame:
     """Give each question the ``_band`` of its answer, and its ``_rank`` inside that band."""
-    changes, tasks = stretches.assign(changes), stretches.count
+    changes = stretches.assign(changes)
 
     # A stretch opens with what each band holds at its start, as changes before all others.
     band_history = Window.partitionBy("_band").orderBy(SLICE)
-    held_through = F.lead(SLICE, default=tasks - 1).over(band_history)
+    held_through = F.lead(SLICE, default=stretches.count - 1).over(band_history)
     openings = (
         changes.groupBy("_band", SLICE)
         .agg(F.sum("count").alias("count"))
@@ -117,7 +123,7 @@ def _find_bands(changes: DataFrame, asked: DataFrame, stretches: Slices) -> Data
 def _answer(changes: DataFrame, asked: DataFrame, value: str, tasks: int) -> DataFrame:
     """Within each ``SLICE``, add the ``value`` that has each question's ``_rank`` at its time ``_at``.
 
-    ``_rank`` becomes the rank among the copies of that value.
+    ``_rank`` becomes the rank among the copies of that value. The slices are dealt out to the ``tasks`` in turn.
     """
     schema = StructType([*asked.schema, changes.schema[value]])
     result = to_arrow_schema(schema)
