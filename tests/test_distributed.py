@@ -8,7 +8,7 @@ from statistics import median_low
 
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
-from pyspark.sql import PandasCogroupedOps
+from pyspark.sql import GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tests.support import SECOND, assert_same_rows, conf, frame, grouped, rows_of
@@ -57,7 +57,14 @@ def rows():
 def call_sizes(spark, monkeypatch):
     """An accumulator that lists how many rows each call of a grouped Arrow function is given."""
     sizes = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
-    apply_to_pairs = PandasCogroupedOps.applyInArrow
+    apply_to_groups, apply_to_pairs = GroupedData.applyInArrow, PandasCogroupedOps.applyInArrow
+
+    def count_groups(groups, function, schema):
+        def counted(table):
+            sizes.add((table.num_rows,))
+            return function(table)
+
+        return apply_to_groups(groups, counted, schema)
 
     def count_pairs(groups, function, schema):
         def counted(left, right):
@@ -66,6 +73,7 @@ def call_sizes(spark, monkeypatch):
 
         return apply_to_pairs(groups, counted, schema)
 
+    monkeypatch.setattr(GroupedData, "applyInArrow", count_groups)
     monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", count_pairs)
     return sizes
 
@@ -139,6 +147,23 @@ def test_weight_that_precedes_in_two_orderings(spark, rows):
     assert_same_rows(result.select("id", PRECEDING), expected)
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_a_large_task_finds_preceding_weights_in_small_calls(spark, rows, call_sizes, keys):
+    first, second = itemgetter("time", "id"), itemgetter("value", "id")
+    expected = [
+        (row["id"], sum(o["weight"] for o in group if first(o) < first(row) and second(o) < second(row)))
+        for group in grouped(rows, lambda r: keys and r["key"] or 0).values()
+        for row in group
+    ]
+
+    with conf(spark, SMALL_CALLS_IN_LARGE_TASKS):
+        result = with_weight_preceding(
+            frame(spark, rows, SCHEMA), keys=keys, first=["time", "id"], second=["value", "id"]
+        )
+        assert_same_rows(result.select("id", PRECEDING), expected)
+    assert max(call_sizes.value) < 2 * CALL_ROWS
+
+
 def test_exact_quantiles(spark, rows):
     keyed, percents = [row for row in rows if row["key"]], [1, 50, 99, 100]
     result = exact_quantiles(frame(spark, keyed, SCHEMA).withColumn("count", F.lit(3)), ["key"], percents)

@@ -9,6 +9,8 @@ pairs. Both orderings are cut into slices. A row that precedes another in both l
 
 The first two cases are counted inside the slices. The third is the same problem on the much smaller
 grid of slice pairs. Only groups that a slice boundary cuts need more than the first.
+
+A slice is sized for one call of Python, and a task takes several of them in turn.
 """
 
 from collections.abc import Sequence
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.distributed.joins import GROUP_ROWS, join_back
-from tidemark.distributed.sizing import task_count
+from tidemark.distributed.sizing import call_count, task_count
 from tidemark.distributed.slices import SLICE, Slices
 from tidemark.distributed.staging import materialize, measure, spool
 
@@ -47,14 +49,14 @@ def with_weight_preceding(
     """
     row_count = rows.count() if row_count is None else row_count
     # Few enough slices that their grid is well smaller than the input, which ends the recursion.
-    count = max(1, min(task_count(rows.sparkSession, row_count), isqrt(row_count) // 2))
+    count = max(1, min(call_count(rows.sparkSession, row_count), isqrt(row_count) // 2))
     by_first = Slices.of(rows, first, count, row_count, keys)
     rows = by_first.assign(rows, "_first").withColumn(PRECEDING, F.lit(0).cast("long"))
     if by_first.cuts():
         is_cut = by_first.is_cut(name="_first")
         cut_rows = _add_earlier_slices(rows.where(is_cut), second, keys, count)
         rows = rows.where(~is_cut).unionByName(cut_rows)
-    sliced = by_first.distribute(rows.withColumnRenamed("_first", SLICE))
+    sliced = _deal(rows.withColumnRenamed("_first", SLICE), by_first, row_count)
     return _add_within_slices(sliced, _ascending(first), _ascending(second), keys).drop(SLICE)
 
 
@@ -63,7 +65,7 @@ def _add_earlier_slices(
 ) -> DataFrame:
     """Add the weight that precedes each row from earlier slices of the first ordering."""
     rows, row_count = measure(rows, store=spool)
-    count = min(task_count(rows.sparkSession, row_count), max_slices)
+    count = min(call_count(rows.sparkSession, row_count), max_slices)
     by_second = Slices.of(rows, second, count, row_count, keys)
     sliced = by_second.assign(rows)
     if by_second.cuts():
@@ -79,10 +81,15 @@ def _add_earlier_slices(
         grid = with_weight_preceding(grid, first=["_across"], second=["_down"], keys=keys, row_count=cell_count)
         cells = materialize(grid.select(F.col("_of_cell").alias("_cell"), PRECEDING, GROUP_ROWS))
         sliced = join_back(in_cells, cells, ["_cell"], cell_count).drop("_cell")
-    by_slice_only, sliced = _ascending(["_first"]) + _descending(second), by_second.distribute(sliced)
+    by_slice_only, sliced = _ascending(["_first"]) + _descending(second), _deal(sliced, by_second, row_count)
     return _add_within_slices(sliced, by_slice_only, _ascending(second), keys).drop(SLICE)
 
 
+def _deal(rows: DataFrame, slices: Slices, row_count: int) -> DataFrame:
+    """Deal the slices of the assigned ``rows`` out to the tasks in turn."""
+    return rows.repartitionById(min(task_count(rows.sparkSession, row_count), slices.count), SLICE)
+
+
 def _add_within_slices(
     rows: DataFrame, first: _SortKeys, second: _SortKeys, keys: Sequence[str]
 ) -> DataFrame:
