@@ -1,11 +1,15 @@
 """Phrases are found at exactly their places, and notices even when they are reworded a little."""
 
+import string
+import sys
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpora import column_of, documents_of, prose, write_corpus
+from tests.llm.corpora import column_of, documents_of, prose, table_of, write_corpus
 from tests.support import assert_same_rows
 from tidemark.llm import queries
 from tidemark.llm.license_templates import TEMPLATES
@@ -13,6 +17,7 @@ from tidemark.llm.licenses import Template, find_licenses
 
 FRAGMENTS = "under the|MIT|mit license|MİT|Apache License,|version|2.0|CC BY-NC|cc_by|nc|é".split("|")
 NOTICE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+ACCENTED = Template("accented", "Édition libre déclarée", exact=True)
 
 
 def assert_exact(found, rows):
@@ -43,6 +48,58 @@ def test_other_columns_are_ignored(odd_documents, odd_rows):
     assert find_licenses(odd_documents, TEMPLATES).where("size(notices) = 0").count() == len(set(odd_rows))
 
 
+def test_texts_are_translated_only_if_lower_would_find_too_much(no_documents, capsys):
+    find_licenses(no_documents, TEMPLATES).explain("extended")
+    plan = capsys.readouterr().out.partition("== Analyzed Logical Plan ==")[2]
+
+    assert "lower(" in plan
+    assert plan.count("translate(") == plan.count("THEN translate(")
+
+
+@pytest.mark.parametrize("others", [[], [ACCENTED]])
+def test_only_a_to_z_match_in_either_case(spark, others):
+    characters = [chr(code) for code in range(sys.maxunicode) if code < 256 or chr(code).lower() != chr(code)]
+    letters = [Template(letter, f"the {letter} license", exact=True) for letter in string.ascii_lowercase]
+    expected = [[(one.lower(), 0, 2, 1.0)] if one in string.ascii_letters else [] for one in characters]
+
+    assert notices(spark, [f"THE {one} License é" for one in characters], [*letters, *others]) == expected
+
+
+def test_other_letters_of_a_template_match_as_they_are_written(spark):
+    texts = ["ÉDITION LIBRE DéCLARéE", "édition libre déclarée", "Édition libre dÉclarée"]
+
+    assert notices(spark, texts, [ACCENTED]) == [[("accented", 0, 2, 1.0)], [], []]
+
+
+def test_the_locale_changes_no_notice(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        found = notices(spark, ["under the MIT license é", "under the MİT license"], TEMPLATES)
+    finally:
+        locale.setDefault(usual)
+
+    assert found == [[("mit", 0, 3, 1.0)], []]
+
+
+@pytest.mark.parametrize("others", [[], [ACCENTED]])
+def test_words_are_counted_in_odd_rows_and_around_any_character(spark, odd_rows, others):
+    rows = [*odd_rows, *((1_000 + code, f"a{chr(code)}B") for code in [*range(400), 0x212A, 0x3000, 0x10400])]
+    found = find_licenses(documents_of(spark, rows), [*TEMPLATES, *others])
+
+    assert_same_rows(found.drop("notices"), [(n, brute_force.license_places(text)[0]) for n, text in set(rows)])
+
+
+def test_bytes_that_are_not_utf8_belong_to_words(spark):
+    # These corrupted texts are made up for the test.
+    texts = [b"\xe2\x84 CC BY-NC \xff", b"CC BY-NC\xc3", b"\xf0.\x80-CC BY NC"]
+    stored = table_of(spark, enumerate(texts), doc_id=pa.int64(), text=pa.binary())
+    found = find_licenses(stored.withColumn("text", F.col("text").cast("string")), TEMPLATES)
+
+    assert_same_rows(found.select("doc_id", "n_words", "notices.first_word"), [(0, 5, [1]), (1, 3, []), (2, 5, [2])])
+
+
 def test_neighbouring_diagonals_make_one_span(spark):
     texts = {
         f"so {NOTICE} {NOTICE}": [("greek", 1, 12, 1.0), ("greek", 13, 24, 1.0)],

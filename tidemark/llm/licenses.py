license_notices: split texts into words at less cost

Symptom: Finding license notices took 314 CPU seconds per GB of documents.
Evidence: On 0.51 GB the scan stage used 152 of 158 JVM CPU seconds, mostly to make words: translate looks every character up in a map, and the word pattern tested each letter against three negated ranges.
Fix: Match words with a positive character class and lower-case with lower. translate stays where lower could change a match: templates outside ASCII, and texts with a Kelvin sign.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 464 -> 314 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3141 -> 1067 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 0.6 GB of input CPU 279 -> 238 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -23,7 +23,8 @@ MIN_SIMILARITY = 0.7
 # The templates are broadcast. This is more than all licenses in common use have together.
 MAX_TEMPLATE_CHARACTERS = 4_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tries the parts of a class one by one, so the part that most characters are in comes first.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 class Template(NamedTuple):
@@ -55,7 +56,7 @@ def find_licenses(
     gives an empty one.
     """
     places = _template_grams(documents.sparkSession, templates, gram_words)
-    grams = _grams(documents.select(*identity(), _words(whole_text())), gram_words)
+    grams = _grams(documents.select(*identity(), _words(whole_text(), templates)), gram_words)
     # A document's first gram stays even without a hit, so that one pass gives every document its row.
     hits = grams.join(F.broadcast(places), "hash", "left").where("template IS NOT NULL OR nvl(position, 0) = 0")
 
@@ -74,9 +75,21 @@ def find_licenses(
     return found.select("doc_id", "n_words", "notices")
 
 
-def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+def _words(text: Column, templates: Sequence[Template]) -> Column:
+    return F.regexp_extract_all(_lowered(text, templates), F.lit(_WORD), 0).alias("words")
+
+
+def _lowered(text: Column, templates: Sequence[Template]) -> Column:
+    """``text`` with A to Z in lower case. Other letters change only where none of the ``templates`` can tell.
+
+    ``lower`` is much cheaper than ``translate``, and the Kelvin sign is the only letter that it brings into ASCII.
+    """
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    if not all(template.text.isascii() for template in templates):
+        return translated
+    # Without a collation, the JVM's locale would decide what becomes of an I.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.when(text.contains("\N{KELVIN SIGN}"), translated).otherwise(lowered)
 
 
 def _grams(worded: DataFrame, gram_words: int) -> DataFrame:
@@ -94,7 +107,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     numbered = [(number, *template) for number, template in enumerate(templates)]
     listed = constant_table(spark, numbered, "template int, label string, text string, exact boolean")
-    grams = _grams(listed.select("template", "label", "exact", _words(F.col("text"))), gram_words)
+    grams = _grams(listed.select("template", "label", "exact", _words(F.col("text"), templates)), gram_words)
     if short := grams.where(F.isnull("gram")).first():
         raise ValueError(f"a template of {short.label} has fewer than {gram_words} words")
     return grams.withColumnsRenamed({"n_words": "size", "position": "place", "gram": "wanted"})
