@@ -269,6 +269,19 @@ def test_joining_back_leaves_a_hot_group_where_it_is(spark, rows):
         assert largest_task(result) < SIZE / 6
 
 
+@pytest.mark.parametrize("common_key", ["hot", None])
+def test_a_left_join_back_keeps_every_row_and_gathers_no_common_key(spark, rows, common_key):
+    rows = [row | {"key": common_key} if row["key"] == "hot" else row for row in rows]
+    sizes = {key: len(group) for key, group in grouped(rows, "key").items() if key and not key.endswith("0")}
+    groups = spark.createDataFrame(sizes.items(), "key string, size long").withColumn(GROUP_ROWS, F.col("size"))
+    keyed = frame(spark, rows, SCHEMA).repartition(16)
+
+    with conf(spark, PLAIN_SHUFFLES):
+        result = join_back(keyed, groups, ["key"], how="left")
+        assert_same_rows(result.select("id", "size"), [(row["id"], sizes.get(row["key"])) for row in rows])
+        assert largest_task(result) < SIZE / 6
+
+
 def test_looking_up_salts_a_hot_key(spark, rows):
     names = {key: key.upper() for key in ("hot", *(f"key-{n}" for n in range(30, 90)))}
     table = spark.createDataFrame(names.items(), "key string, name string")

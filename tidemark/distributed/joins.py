delivery_timeouts_stream: read each batch twice instead of six times

Symptom: Matching 2.3 million created and arrived events read 17.3 million rows.
Evidence: A filter on a micro-batch does not reach its sources, so the clocks, two state tables, both sides of the aggregation and the join each scanned both streams in full.
Fix: One pass aggregates both streams and measures the clocks. A second stores just the rows that timeouts and state need, through a new left-join option of join_back that leaves null keys unshuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 457 -> 492 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 2.75 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1983 -> 1716 s, shuffle 16.56 -> 16.34 GB, spill 3.00 -> 0.23 GB, read 45.59 -> 22.43 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 872 -> 1007 MB; with hot keys, at 1 GB of input CPU 588 -> 548 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 3.53 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,9 @@
 """Join a table with one row per key to rows of which any share may have the same key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +15,13 @@ GROUP_ROWS = "group_rows"
 
 
 def join_back(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], group_count: int | None = None
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    group_count: int | None = None,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Inner-join ``rows`` to ``groups``, which has one row per key and its size in ``GROUP_ROWS``.
+    """Join ``rows`` to ``groups``, which has one row per key and its size in ``GROUP_ROWS``.
 
     Few groups are broadcast, and the rows stay where they are. Beyond the broadcast limit, only the
     groups that hold more than one limit-th of the rows are broadcast; there cannot be more of those
@@ -22,17 +29,19 @@ def join_back(
     ``group_count`` is an upper bound on the number of groups that saves counting them.
 
     ``groups`` may leave out keys whose rows are not wanted, but none that ``is_crowded``: its rows would
-    be shuffled to one task, only to find no partner there.
+    be shuffled to one task, only to find no partner there. Rows with a null key are never shuffled.
     """
     keys, limit = list(keys), broadcast_rows(rows.sparkSession)
     if (groups.count() if group_count is None else group_count) <= limit:
-        return rows.join(F.broadcast(groups.drop(GROUP_ROWS)), keys)
+        return rows.join(F.broadcast(groups.drop(GROUP_ROWS)), keys, how)
 
     [(total,)] = groups.agg(F.sum(GROUP_ROWS)).collect()
     is_hot = F.col(GROUP_ROWS) > (total or 0) // limit
     hot, cold = F.broadcast(groups.where(is_hot)), groups.where(~is_hot)
-    cold_rows = rows.join(hot, keys, "left_anti")
-    return rows.join(hot, keys).unionByName(cold_rows.join(cold, keys)).drop(GROUP_ROWS)
+    is_keyless = reduce(or_, map(F.isnull, keys))
+    in_place = rows.join(hot, keys, how).where(F.isnotnull(GROUP_ROWS) | is_keyless)
+    cold_rows = rows.where(~is_keyless).join(hot, keys, "left_anti")
+    return in_place.unionByName(cold_rows.join(cold, keys, how)).drop(GROUP_ROWS)
 
 
 def is_crowded(spark: SparkSession) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import GROUP_ROWS, is_crowded, join_back
 from tidemark.distributed.running import Frame, running_max, with_running
-from tidemark.distributed.staging import measure
+from tidemark.distributed.staging import materialize, measure
 from tidemark.functions.frames import fan_out
 from tidemark.functions.instants import HALF_HOUR_S, MINUTE_S, floor_time, period_number, shift
 from tidemark.functions.wire_format import EVENT_FIELDS, EVENT_SCHEMA
@@ -82,22 +82,27 @@ class DeliveryTimeoutJob(StatefulJob):
         return created.unionByName(arrivals.select("event_id", "arrived_at"), allowMissingColumns=True)
 
     def process(self, batch: MicroBatch) -> None:
-        latest = (F.max(F.unix_micros(time)) for time in ("arrived_at", "event_time"))
-        [(last_arrival, last_creation)] = batch.rows.agg(*latest).collect()
+        # A pass over the batch reads both streams, whatever it filters for. So the two stay in one table, in
+        # which held rows, like new ones, have nulls in the columns of the other stream.
+        rows = batch.plus_held("pending", batch.rows.withColumn("is_fresh", F.lit(True)))
+        gaps, gap_count, last_arrival, last_creation = self._gaps(batch.plus_held("arrivals", rows))
         arrival_clock = batch.advance(last_arrival, "arrivals")
         outbox_clock = batch.advance(last_creation, "outbox")
 
         # Copies of an outbox row share its time, so only the newest rows can still come again.
-        created = batch.rows.where(F.isnull("arrived_at")).drop("arrived_at")
-        known = batch.held("newest", created.schema)
-        batch.hold("newest", created.unionByName(known).where(F.col("event_time") == outbox_clock).distinct())
-        candidates = batch.plus_held("pending", created.withColumn("is_fresh", F.lit(True)))
-
-        arrivals = batch.plus_held("arrivals", batch.rows.select("event_id", "arrived_at").dropna())
+        is_newest = F.col("event_time") == outbox_clock
         can_match = outbox_clock.isNull() | (shift("arrived_at", self.timeout_s) >= outbox_clock)
+        marked = self._undelivered(rows.where(F.isnotnull("event_time") | can_match), gaps, gap_count)
+        needed = batch.spool(marked.where(F.col("is_missing") | is_newest | can_match))
+
+        newest = needed.select("run_id", "seq", "event_id", "event_time").where(is_newest)
+        known = batch.held("newest", newest.schema)
+        batch.hold("newest", newest.unionByName(known.where(is_newest)).distinct())
+
+        arrivals = batch.plus_held("arrivals", needed.select("event_id", "arrived_at").dropna())
         batch.hold("arrivals", self._outermost(arrivals.where(can_match)))
 
-        missing = self._undelivered(candidates, arrivals).distinct()
+        missing = needed.where("is_missing").select(*newest.columns, "is_fresh").distinct()
         is_copy = F.col("is_fresh") & (F.struct("run_id", "seq") == F.col("known"))
         undelivered = batch.spool(
             missing.join(known.select(F.struct("run_id", "seq").alias("known")), is_copy, "left_anti")
@@ -113,41 +118,57 @@ class DeliveryTimeoutJob(StatefulJob):
         blocks = arrivals.groupBy("event_id", floor_time("arrived_at", self.timeout_s)).agg(ends.alias("ends"))
         return blocks.select("event_id", F.explode("ends").alias("arrived_at"))
 
-    def _undelivered(self, created: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The created events that no arrival matches, found without pairing the two.
+    def _gaps(self, rows: DataFrame) -> tuple[DataFrame, int, int | None, int | None]:
+        """The gaps that created events may lie in, their number, and the micros of the last arrival and creation.
 
         An arrival matches event times over two timeouts: the tail of one block of that length, and the
         head of the next. So one aggregation, which shrinks a hot id where it lies, gives each id and
         block the gap between its head and its tail. Few blocks have created events near their gap.
         """
-
-        def block(time: Column) -> Column:
-            return period_number(time, 2 * self.timeout_s)
-
-        def meets_gap(first: str, last: str) -> Column:
-            is_matched = (F.col(last) <= F.col("head_until")) | (F.col(first) >= F.col("tail_since"))
-            return ~F.coalesce(is_matched, F.lit(False))
-
         since, until = (shift("arrived_at", seconds) for seconds in (-self.timeout_s, self.timeout_s))
-        reaches = fan_out({"block": block(since), "tail_since": since}, {"block": block(until), "head_until": until})
-        # Ids may have any length, so what is broadcast is a digest of them.
-        digest = F.unhex(F.sha2("event_id", 256)).alias("digest")
-        placed = created.select("*", digest, block(F.col("event_time")).alias("block"))
-        gaps, gap_count = measure(
-            arrivals.select(digest, reaches)
-            .unionByName(placed.select("digest", "block", "event_time"), allowMissingColumns=True)
+        reaches = fan_out(
+            {"block": self._block(F.coalesce("event_time", since)), "tail_since": since, "time": F.col("event_time")},
+            {"block": self._block(until), "head_until": until},
+        )
+        blocks = (
+            rows.withColumn("digest", _id_digest())
+            .select("digest", reaches)
+            .where(F.isnotnull("block"))
             .groupBy("digest", "block")
             .agg(
                 F.max("head_until").alias("head_until"),
                 F.min("tail_since").alias("tail_since"),
-                F.min("event_time").alias("first"),
-                F.max("event_time").alias("last"),
-                F.count("event_time").alias(GROUP_ROWS),
+                F.min("time").alias("first"),
+                F.max("time").alias("last"),
+                F.count("time").alias(GROUP_ROWS),
             )
-            .where((F.col(GROUP_ROWS) > 0) & (meets_gap("first", "last") | is_crowded(self.spark)))
         )
-        near_gaps = join_back(placed, gaps, ["digest", "block"], gap_count)
-        return near_gaps.where(meets_gap("event_time", "event_time")).select(*created.columns)
+        is_wanted = (F.col(GROUP_ROWS) > 0) & (_meets_gap("first", "last") | is_crowded(self.spark))
+        latest = (F.max(F.unix_micros(time)) for time in (shift("head_until", -self.timeout_s), "last"))
+        gaps, _, gap_count, last_arrival, last_creation = measure(
+            blocks, F.count_if(is_wanted), *latest, store=lambda measured: materialize(measured.where(is_wanted))
+        )
+        return gaps, gap_count, last_arrival, last_creation
+
+    def _undelivered(self, rows: DataFrame, gaps: DataFrame, gap_count: int) -> DataFrame:
+        """Add ``is_missing`` to ``rows``: whether one is a created event in a gap, which no arrival matches."""
+        placed = rows.withColumns({"digest": _id_digest(), "block": self._block("event_time")})
+        near_gaps = join_back(placed, gaps, ["digest", "block"], gap_count, "left")
+        is_missing = F.isnotnull("first") & _meets_gap("event_time", "event_time")
+        return near_gaps.select(*rows.columns, is_missing.alias("is_missing"))
+
+    def _block(self, time: Column | str) -> Column:
+        return period_number(time, 2 * self.timeout_s)
 
     def result(self) -> DataFrame:
         return self.timeouts.read()
+
+
+def _id_digest() -> Column:
+    """Ids may have any length, so what is broadcast is a digest of them."""
+    return F.unhex(F.sha2("event_id", 256))
+
+
+def _meets_gap(first: str, last: str) -> Column:
+    is_matched = (F.col(last) <= F.col("head_until")) | (F.col(first) >= F.col("tail_since"))
+    return ~F.coalesce(is_matched, F.lit(False))
