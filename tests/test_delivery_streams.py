@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import arrivals_at, assert_same_rows, at, conf, frame
-from tidemark.distributed.sizing import BROADCAST_ROWS
+from tidemark.distributed.sizing import BROADCAST_ROWS, ROWS_PER_TASK
 from tidemark.sources.tables import ARRIVALS, OUTBOX
-from tidemark.streaming.delivery import DeliveryTimeoutJob
+from tidemark.streaming.delivery import DeduplicationJob, DeliveryTimeoutJob
 
 
 def passes_to_write(job, rows, number):
@@ -69,3 +69,29 @@ def test_timeouts_among_nulls_copies_and_empty_batches(spark, tmp_path, broadcas
             job.write(both_streams(job, *streams), number)
 
     assert_same_rows(job.result(), [(0, 0, "lost", at(70)), (0, 5, "", at(61)), (0, 7, "late", at(80))])
+
+
+@pytest.mark.parametrize(("memory_s", "passes"), [(10, 4), (1_800, 6)])
+def test_deduplication_takes_few_passes_over_a_batch(spark, tmp_path, memory_s, passes):
+    rows = [row | {"event_id": f"event-{(n + 1) // 2}"} for n, row in enumerate(arrivals_at(range(400)))]
+    job = DeduplicationJob(spark, str(tmp_path), memory_s)
+    with conf(spark, {ROWS_PER_TASK: 90}):
+        for number, batch in enumerate([rows[:200], rows[200:]]):
+            assert passes_to_write(job, job.prepare(frame(spark, batch, ARRIVALS.schema)), number) <= passes
+
+    assert_same_rows(job.result().select("arrival_id"), [(n,) for n in (0, *range(1, 400, 2))])
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+@pytest.mark.parametrize("end", [125, 1_000])
+def test_deduplication_among_nulls_repeats_and_empty_batches(spark, tmp_path, broadcast_rows, end):
+    first = [("old", 0), (None, 50), ("edge", 100), ("beyond", 100), ("renewed", 100), ("", 100), (None, 100)]
+    repeats = [("", 100), ("renewed", 105), ("edge", 110), ("renewed", 114), ("middle", 113)]
+    fresh = [(None, 100), ("beyond", 110.000001), ("middle", 112), (None, 112), ("last", end - 10), (None, end)]
+    batches = [[], arrived(*first), [], arrived(*fresh, first_id=10) + arrived(*repeats, first_id=20)]
+    job = DeduplicationJob(spark, str(tmp_path), memory_s=10)
+    with conf(spark, {BROADCAST_ROWS: broadcast_rows}):
+        for number, batch in enumerate([*batches, arrived(("last", end), first_id=30)]):
+            job.write(job.prepare(frame(spark, batch, ARRIVALS.schema)), number)
+
+    assert_same_rows(job.result().select("arrival_id"), [(n,) for n in (*range(7), *range(10, 16))])

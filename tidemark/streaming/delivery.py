@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidemark.distributed.joins import GROUP_ROWS, is_crowded, join_back
 from tidemark.distributed.running import Frame, running_max, with_running
 from tidemark.distributed.staging import materialize, measure
-from tidemark.functions.frames import fan_out
-from tidemark.functions.instants import HALF_HOUR_S, MINUTE_S, floor_time, period_number, shift
+from tidemark.functions.frames import Extent, fan_out
+from tidemark.functions.instants import HALF_HOUR_S, MICROS_PER_SECOND, MINUTE_S, floor_time, period_number, shift
 from tidemark.functions.wire_format import EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.operators.clock import ARRIVAL_ORDER
 from tidemark.settings import require_at_least
@@ -37,8 +37,20 @@ class DeduplicationJob(StatefulJob):
 
     def process(self, batch: MicroBatch) -> None:
         has_id, extent = F.isnotnull("event_id"), batch.extent("arrived_at")
+        # Only early rows can repeat a remembered sighting, and only recent ones will be remembered.
+        is_early = F.col("arrived_at") <= shift(batch.clock(), self.memory_s)
+        now = batch.advance(extent.last)
+        is_recent = shift("arrived_at", self.memory_s) >= now
+
+        # One pass sets aside all rows that are needed apart from the sort.
+        aside, early_count = batch.rows.where(~has_id | is_early | is_recent), extent.row_count
+        if self._is_long(extent):
+            aside, _, early_count = measure(aside, F.count_if(is_early), store=batch.spool)
+
+        remembered, held_count = self._seen.read_matching(batch, aside.where(is_early), "event_id", early_count)
+        if held_count:
+            remembered = batch.spool(remembered)
         # A remembered sighting has no arrival id, so it sorts before an arrival of the same instant.
-        remembered, held_count = self._seen.read_matching(batch, batch.rows, "event_id", extent.row_count)
         sightings = batch.rows.where(has_id).unionByName(remembered, allowMissingColumns=True)
 
         history = with_running(
@@ -50,13 +62,15 @@ class DeduplicationJob(StatefulJob):
         )
         is_new = F.isnull("seen_at") | (F.col("arrived_at") > shift("seen_at", self.memory_s))
         firsts = history.where(F.isnotnull("arrival_id") & is_new).drop("seen_at")
-        batch.append(self.events, firsts.unionByName(batch.rows.where(~has_id)))
+        batch.append(self.events, firsts.unionByName(aside.where(~has_id)))
 
-        now = batch.advance(extent.last)
-        recent = batch.rows.where(has_id & (shift("arrived_at", self.memory_s) >= now))
-        last_seen = recent.groupBy("event_id").agg(F.max("arrived_at").alias("arrived_at"))
+        last_seen = aside.where(has_id & is_recent).groupBy("event_id").agg(F.max("arrived_at").alias("arrived_at"))
         self._seen.renew(batch, last_seen, batch.values["clock"])
 
+    def _is_long(self, extent: Extent) -> bool:
+        """Whether most of a batch's time is neither early nor recent. If not, a copy costs more than it saves."""
+        return extent.last is not None and extent.last - extent.first > 4 * self.memory_s * MICROS_PER_SECOND
+
     def result(self) -> DataFrame:
         return self.events.read()
 
